@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _QUOTE_AND_BODY = '"(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = f",((?:{_QUOTE_AND_BODY})?+[^,]*+)"
 _SOUND_FIELD = f'(?:{_QUOTE_AND_BODY}"|(?!")[^,]*+)'
+_SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 # The spellings accepted for each column type.
 _SPELLINGS = {
@@ -34,9 +35,7 @@ def split_fields(line: str) -> Column:
 
 def has_broken_quotes(line: str) -> Column:
     """Whether a quoted field is left open, or goes on after its closing quote."""
-    return F.expr(
-        rf"""contains({line}, '"') AND NOT {line} RLIKE r'\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z'"""
-    )
+    return F.col(line).contains('"') & ~F.col(line).rlike(_SOUND_LINE)
 
 
 def field_text(fields: str, position: int) -> Column:

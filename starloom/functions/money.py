@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def cents(column: str) -> Column:
-    """An amount in whole cents, halves away from zero and null as 0, so that sums are exact."""
-    return F.expr(f"coalesce(CAST(CAST({column} AS DECIMAL(18, 2)) * 100 AS BIGINT), 0)")
+    """An amount in whole cents, halves away from zero and null as 0, so that sums are exact.
+
+    Only an amount near half a cent needs slow decimal arithmetic to round the way it is written.
+    """
+    scaled = f"{column} * 100"
+    return F.expr(
+        f"""coalesce(if(abs({scaled} - rint({scaled})) < 0.25, bigint(rint({scaled})),
+                        bigint(CAST({column} AS DECIMAL(18, 2)) * 100)), 0)"""
+    )
 
 
 def by_revenue(label: str) -> list[Column]:

@@ -20,7 +20,7 @@ MAX_CLASSES = 1000
 
 
 def impute_categories(star: Star, test_share: float = 0.2) -> DataFrame:
-    """Each product with its known category, its ``split`` and the category that its measures suggest.
+    """Each product with its known category, its ``split`` and the category its measures suggest.
 
     A Gaussian naive Bayes model on the logarithms of the measures is learned from the 'train'
     products. The 'test' products show its accuracy, and the 'unlabelled' ones get their proposal.
@@ -28,13 +28,14 @@ def impute_categories(star: Star, test_share: float = 0.2) -> DataFrame:
     products = _split(_products(star), test_share)
     result = ["product_id", "known_category", "split", "predicted_category"]
     training = products.where("split = 'train'")
-    commonest = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
+    sizes = training.groupBy("known_category").count()
+    commonest = sizes.orderBy(F.desc("count"), "known_category")
     classes = [row.known_category for row in commonest.take(MAX_CLASSES)]
     if len(classes) < 2:
         only = F.lit(classes[0] if classes else None).cast("string")
         return products.withColumn("predicted_category", only).select(result)
 
-    means = training.selectExpr(*(f"coalesce(avg({name}), 0) AS {name}" for name in MEASURES)).first()
+    means = training.select(*(F.zeroifnull(F.avg(name)).alias(name) for name in MEASURES)).first()
     assembler = VectorAssembler(inputCols=MEASURES, outputCol="features")
     rows = assembler.transform(products.fillna(means.asDict()))
     indexer = StringIndexerModel.from_labels(classes, "known_category", "label", "skip")

@@ -67,7 +67,8 @@ def predict_late_risk(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     orders = VectorAssembler(inputCols=["overrun"], outputCol="features").transform(
         materialize(orders, "overruns")
     )
-    known = orders.where("is_past AND is_late IS NOT NULL").selectExpr("*", "double(is_late) AS label")
+    known = orders.selectExpr("*", "double(is_late) AS label")
+    known = known.where("is_past AND label IS NOT NULL")
     scored = orders.where("NOT is_past")
     (late_share,) = known.selectExpr("coalesce(avg(label), 0)").first()
     if late_share in (0, 1):
@@ -78,17 +79,18 @@ def predict_late_risk(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
 
 
 def _orders(star: Star, cutoff: date) -> DataFrame:
-    """One row per dated order, with its outcome and with the seller and weight of its first item."""
-    first_item = "min(struct(coalesce(order_item_id, 2147483647) AS position, seller_id, product_id))"
+    """One row per dated order, with its outcome and the seller and weight of its first item."""
+    item = F.struct(F.isnull("order_item_id"), "order_item_id", "seller_id", "product_id")
     baskets = (
         star.raw("order_items")
         .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.expr(first_item).alias("first"))
+        .agg(F.count("*").alias("item_count"), F.min(item).alias("first"))
         .select("order_id", "item_count", "first.seller_id", "first.product_id")
     )
     orders = star.one_per_id("orders", "customer_id", _PURCHASED, _PROMISED, _DELIVERED)
     orders = orders.where(f"{_PURCHASED} IS NOT NULL").join(baskets, "order_id", "left")
-    orders = skew_join(orders, star.one_per_id("products", "product_weight_g"), "product_id", "left")
+    weights = star.one_per_id("products", "product_weight_g")
+    orders = skew_join(orders, weights, "product_id", "left")
     described = (
         star.with_seller_state(star.with_customer_state(orders))
         .withColumn("promised_days", calendar_days(_PURCHASED, _PROMISED))
@@ -132,7 +134,8 @@ def _with_expected_days(orders: DataFrame) -> DataFrame:
     )
     expected = fitted = materialize(fitted, "fitted")
     # A past order's own residual is left out, so that its estimate is as honest as a new order's.
-    effect = f"(total - coalesce(residual, 0)) / (seen - int(residual IS NOT NULL) + {_SHRINKAGE_ORDERS})"
+    others = "seen - int(residual IS NOT NULL)"
+    effect = f"(total - coalesce(residual, 0)) / ({others} + {_SHRINKAGE_ORDERS})"
     for key in ("seller_id", "route"):
         history = fitted.groupBy(key).agg(F.sum("residual"), F.count("residual"))
         expected = (

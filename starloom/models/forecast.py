@@ -30,7 +30,7 @@ def forecast_revenue(
     start: date = FORECAST_START,
     end: date = FORECAST_END,
 ) -> DataFrame:
-    """Actual and forecast revenue from ``start`` through ``end``, for each state that sold before."""
+    """Actual and forecast revenue from ``start`` through ``end``, per state that sold before."""
     series = _daily_series(star, history_start, start, end)
     rhythm = _rhythm(series.groupBy("date_day", "day").agg(F.sum("history").alias("history")))
     level = f"if(day >= -{_TREND_DAYS}, try_divide(history, rhythm), NULL)"
@@ -38,17 +38,24 @@ def forecast_revenue(
     return (
         series.join(F.broadcast(rhythm), "date_day")
         .selectExpr(
-            "customer_state", "date_day", "revenue AS actual_revenue", f"{forecast} AS forecast_revenue"
+            "customer_state",
+            "date_day",
+            "revenue AS actual_revenue",
+            f"{forecast} AS forecast_revenue",
         )
         .where(F.col("date_day") >= start)
     )
 
 
 def _daily_series(star: Star, history_start: date, start: date, end: date) -> DataFrame:
-    """Gap-free revenue per state and date. ``day`` counts from ``start``, where ``history`` ends."""
+    """Gap-free revenue per state and date. ``day`` is 0 at ``start``, where ``history`` ends."""
     sales = star.order_sales.where(F.col("order_date").between(history_start, end))
-    sold = star.with_customer_state(sales).groupBy("customer_state", F.expr("order_date AS date_day"))
-    sold = materialize(sold.agg(F.sum("price").alias("revenue")), "daily")
+    sold = (
+        star.with_customer_state(sales)
+        .groupBy("customer_state", F.col("order_date").alias("date_day"))
+        .agg(F.sum("price").alias("revenue"))
+    )
+    sold = materialize(sold, "daily")
     every_day = (
         sold.where(F.col("date_day") < start)
         .select("customer_state")
@@ -76,14 +83,15 @@ def _rhythm(totals: DataFrame) -> DataFrame:
                                 sum(trend) OVER (PARTITION BY {season}(date_day))), 1)"""
         for season in ("dayofweek", "month")
     ]
-    trended = totals.selectExpr("*", f"if(day < 0, greatest({_trend('history')}, 0), NULL) AS trend")
+    trend = f"greatest({_trend('history')}, 0)"
+    trended = totals.selectExpr("*", f"if(day < 0, {trend}, NULL) AS trend")
     return trended.selectExpr("date_day", f"{' * '.join(factors)} AS rhythm")
 
 
 def _trend(value: str, window: str = "") -> str:
     """The least-squares line through the non-null values of a window, at each row's day."""
-    intercept, slope = (f"regr_{part}({value}, day) OVER ({window})" for part in ("intercept", "slope"))
-    return f"({intercept} + day * {slope})"
+    points = f"({value}, day) OVER ({window})"
+    return f"(regr_intercept{points} + day * regr_slope{points})"
 
 
 def run_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

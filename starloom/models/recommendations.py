@@ -1,8 +1,13 @@
-"""Recommend new products to each buyer by item-to-item collaborative filtering.
+"""Recommend new products to each buyer from association rules learned on the orders.
 
-The model is, for each product, the products that its buyers bought most often besides. A buyer's
-candidates are those of their own purchases, and the bestsellers that they lack. No buyer is ever
-scored against the whole catalog, so the work grows with the purchases alone.
+A rule says what share of the orders with an anchor product also hold another product. The rules
+without an anchor, which apply to everybody, are the products' shares of all orders. A candidate
+scores as the strongest rule that the buyer's purchases give it (Sarwar et al., "Analysis of
+Recommendation Algorithms for E-Commerce", 2000).
+
+No buyer is scored against the whole catalog, yet the result is exact. For a buyer who owns n
+products, each of the k best new ones is among the first n + k rules of its best anchor: whatever
+stands before it there is either owned or better.
 """
 
 from __future__ import annotations
@@ -13,14 +18,18 @@ from pyspark.sql import functions as F
 from starloom.operators.baskets import Baskets
 from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
-from starloom.operators.ranking import rank_all
+from starloom.operators.ranking import rank_within
 from starloom.operators.star import Star
 from starloom.sources.scratch import materialize
 
 _BUYER = "customer_unique_id"
 
-# With this many buyers, half of what a product's buyers bought besides is believed.
-_SHRINKAGE_BUYERS = 20
+# With this many orders of an anchor, half of what they hold besides is believed.
+SHRINKAGE_ORDERS = 20
+
+# Rule lists are joined in tiers that double in length: places 1 to 16, 17 to 32, 33 to 64 and so
+# on. A buyer thus meets only the head of a bestseller's long list.
+_TIER = "length(bin(greatest({place} - 1, 15))) - 4"
 
 
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
@@ -29,59 +38,47 @@ def recommend_products(star: Star, count: int = 10) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """Rank new products for the buyers in ``purchases`` (customer_unique_id, product_id).
+    """Rank new products for the buyers in ``purchases`` (customer_unique_id, order_id, product_id).
 
-    A candidate's ``score`` is the share of all buyers who bought it, plus the mean over the buyer's
-    products of the share of their buyers who did. Lists are short only if the catalog runs out.
+    A buyer's list is short only if they own nearly every product that was ever sold.
     """
-    baskets = Baskets(purchases, _BUYER)
-    buyers = baskets.sizes.selectExpr(f"basket_id AS {_BUYER}", "size")
-    owned = skew_join(baskets.held.toDF(_BUYER, "product_id"), buyers, _BUYER)
-    chart = rank_all(baskets.products, [F.desc("basket_count"), F.asc("product_id")]).selectExpr(
-        "product_id", "position", f"basket_count / {max(buyers.count(), 1)} AS popularity"
-    )
-    chart = materialize(chart, "chart")
-
-    related = skew_join(owned, _related_products(baskets, count), "product_id").selectExpr(
-        _BUYER, "related AS product_id", "affinity / size AS affinity"
-    )
-    candidates = (
-        union_all([related, _bestsellers(buyers, owned, chart, count), owned])
-        .groupBy(_BUYER, "product_id")
-        .agg(F.expr("coalesce(sum(affinity), 0) AS affinity"), F.expr("count(size) = 0 AS is_new"))
-        .where("is_new")
-    )
+    purchases = purchases.select(_BUYER, "order_id", "product_id").dropna()
+    purchases = materialize(purchases, "purchases")
+    owned = purchases.select(_BUYER, "product_id").distinct()
+    rules = _rules(Baskets(purchases, "order_id"))
+    offers = skew_join(_anchors(owned, count), rules, ["anchor", "tier"], nulls_match=True)
     best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        skew_join(candidates, chart, "product_id")
-        .withColumn("score", F.round(F.col("affinity") + F.col("popularity"), 12))
+        union_all([offers.where("place <= depth"), owned])
+        .groupBy(_BUYER, "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where("NOT is_owned")
         .select(_BUYER, F.row_number().over(best_first).alias("position"), "product_id", "score")
         .where(F.col("position") <= count)
     )
 
 
-def _related_products(baskets: Baskets, count: int) -> DataFrame:
-    """The model: for each product, the ``count`` products that most of its buyers also bought."""
+def _rules(orders: Baskets) -> DataFrame:
+    """All rules as (anchor, product_id, score), with their ``place`` and ``tier`` per anchor."""
     both_ways = "stack(2, product_a, baskets_a, product_b, product_b, baskets_b, product_a)"
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("shared"), "related")
-    return (
-        baskets.repeated_pairs()
-        .selectExpr("shared", f"{both_ways} AS (product_id, buyers, related)")
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= count)
-        .selectExpr("product_id", "related", f"shared / (buyers + {_SHRINKAGE_BUYERS}) AS affinity")
+    anchored = (
+        orders.repeated_pairs()
+        .selectExpr("shared", f"{both_ways} AS (anchor, orders, product_id)")
+        .selectExpr("anchor", "product_id", f"shared / (orders + {SHRINKAGE_ORDERS}) AS score")
     )
-
-
-def _bestsellers(buyers: DataFrame, owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Products that include, for each buyer, the ``count`` highest in the chart that they lack.
-
-    Each of those lies at most ``count`` places after the top of the chart or after a product owned.
-    """
-    in_the_way = skew_join(owned, chart, "product_id").where(f"position < size + {count}")
-    starts = buyers.selectExpr(_BUYER, "0L AS position").union(in_the_way.select(_BUYER, "position"))
-    places = starts.selectExpr(_BUYER, f"explode(sequence(position + 1, position + {count})) AS position")
-    return skew_join(places, chart, "position").select(_BUYER, "product_id")
+    share = F.col("basket_count") / max(orders.sizes.count(), 1)
+    general = orders.products.select("product_id", share.alias("score"))
+    rules = materialize(union_all([anchored, general]), "rules")
+    placed = rank_within(rules, "anchor", [F.desc("score"), F.asc("product_id")])
+    return placed.withColumn("tier", F.expr(_TIER.format(place="place")))
+
+
+def _anchors(owned: DataFrame, count: int) -> DataFrame:
+    """For each buyer the rule lists that apply, the ``depth`` to read them to, and its tiers."""
+    buyers = owned.groupBy(_BUYER).agg((F.count("*") + count).alias("depth"))
+    anchored = skew_join(owned.withColumnRenamed("product_id", "anchor"), buyers, _BUYER)
+    tiers = f"explode(sequence(0, {_TIER.format(place='depth')})) AS tier"
+    return union_all([anchored, buyers]).selectExpr("*", tiers)
 
 
 def run_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

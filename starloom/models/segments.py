@@ -26,7 +26,7 @@ _FEATURES = {
 def segment_buyers(
     star: Star, as_of: date = DEFAULT_AS_OF, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each buyer's figures before ``as_of``, with the k-means segment of their standardized values."""
+    """Each buyer's figures before ``as_of``, with the k-means segment of their scaled values."""
     buyers = (
         star.with_buyer(star.order_sales.where(F.col("order_date") < as_of))
         .groupBy("customer_unique_id")
@@ -58,5 +58,6 @@ def run_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 BUYER_FIGURES_SQL = f"""{STAR_SQL}
 SELECT customer_unique_id, (DATE '{DEFAULT_AS_OF}' - max(order_date))::INT AS recency_days,
        count(DISTINCT order_id) AS order_count, ifnull(sum(price), 0) AS revenue
-FROM described WHERE customer_unique_id IS NOT NULL AND order_date < DATE '{DEFAULT_AS_OF}' GROUP BY 1
+FROM described
+WHERE customer_unique_id IS NOT NULL AND order_date < DATE '{DEFAULT_AS_OF}' GROUP BY 1
 """

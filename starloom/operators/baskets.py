@@ -1,8 +1,8 @@
 """The network of products that share baskets, computed exactly without listing a basket's pairs.
 
 A basket of n products has n² pairs, and one basket may hold a third of all rows. The results here
-set each product's largest basket apart and account for it by arithmetic or by one lookup, so a giant
-basket yields no pairs at all. The pairings that remain are cut into tiles of bounded size.
+set each product's largest basket apart and account for it by arithmetic or by one lookup, so a
+giant basket yields no pairs at all. The pairings that remain are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -26,18 +26,20 @@ class Baskets:
 
     - ``held``: the distinct ``basket_id`` and ``product_id``.
     - ``sizes``: each ``basket_id`` with its key ``basket`` and its ``size``.
-    - ``products``: each ``product_id`` with its key ``product``, its ``basket_count``, its ``weight``
-      (the other products in its baskets, repeats included) and its ``largest`` (size, basket).
-    - ``contents``: each ``basket`` of several products with each ``product`` and that one's figures.
+    - ``products``: each ``product_id`` with its key ``product``, its ``basket_count``, its
+      ``weight`` (the other products in its baskets, repeats included) and its ``largest`` basket
+      as (size, basket).
+    - ``contents``: each ``basket`` of several products, with each ``product`` and its figures.
     """
 
     def __init__(self, rows: DataFrame, basket_id: str, tile_side: int = TILE_SIDE) -> None:
-        """``basket_id`` names the column that groups ``product_id``. Nulls and repeats are ignored."""
+        """The column ``basket_id`` groups ``product_id``. Nulls and repeats are ignored."""
         self._tile_side = tile_side
         held = rows.selectExpr(f"{basket_id} AS basket_id", "product_id").dropna().distinct()
         self.held = materialize(held, "held")
         sizes = self.held.groupBy("basket_id").agg(F.count("*").alias("size"))
-        self.sizes = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()), "sizes")
+        sizes = sizes.withColumn("basket", F.monotonically_increasing_id())
+        self.sizes = materialize(sizes, "sizes")
         sized = skew_join(self.held, self.sizes, "basket_id")
         products = sized.groupBy("product_id").agg(
             F.count("*").alias("basket_count"),
@@ -47,7 +49,8 @@ class Baskets:
         products = products.withColumn("product", F.monotonically_increasing_id())
         self.products = materialize(products, "products")
         shared = skew_join(sized.where("size > 1"), self.products, "product_id")
-        self.contents = materialize(shared.select("basket", "product", "weight", "largest"), "contents")
+        contents = shared.select("basket", "product", "weight", "largest")
+        self.contents = materialize(contents, "contents")
 
     def repeated_pairs(self) -> DataFrame:
         """The pairs that share at least two baskets, ``product_a`` sorting before ``product_b``.

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds edges, shortens long chains geometrically, and needs only the smallest neighbour of a node, so
-a node with very many neighbours is never gathered in one place.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+never adds edges, shortens long chains geometrically, and needs only the smallest neighbour of a
+node, so a node with very many neighbours is never gathered in one place.
 """
 
 from __future__ import annotations

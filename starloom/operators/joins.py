@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One-to-one recodings of a key. They keep its matches but hide its partitioning from the planner.
-_RECODED = {"string": "CAST({} AS BINARY)", "bigint": "~{}", "int": "~{}"}
-
 
 def skew_join(
     left: DataFrame,
@@ -18,28 +15,37 @@ def skew_join(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over many tasks.
+    """An equi-join whose hot keys adaptive execution can split over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle made for the
     join, and nothing downstream relies on its partitioning. Neither holds in the usual star query:
-    the dimension has just been grouped by the key, or the result is grouped by it next. Joining
-    on a recoded key gives the join shuffles of its own. A side that Spark measures to be small is
-    still broadcast, and then the recoding costs nothing.
+    the dimension has just been grouped by the key, or the result is grouped by it next. Matching
+    on a hash of the key gives the join shuffles of its own, and sorts numbers instead of long ids.
+    The keys themselves are compared too, so a collision of hashes changes nothing.
 
-    ``how`` is inner, left, left_semi or left_anti. The key columns are those of ``left``.
+    ``how`` is inner, left, left_semi or left_anti. The key columns returned are those of ``left``.
+    Only an inner join can split ``right`` too; for the others, reduce it to few rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    types = dict(left.dtypes)
     others = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    conditions = []
+    conditions = [f"{_hash(keys, nulls_match)} = {_hash(list(others.values()), nulls_match)}"]
     for key, other in others.items():
-        recoded = _RECODED.get(types[key], "{}")
-        conditions.append(f"{recoded.format(key)} {equals} {recoded.format(other)}")
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the join key {key} must have the same type on both sides")
+        # Written with "=", the comparison would become a part of the shuffle key.
+        equal = f"{key} <= {other} AND {key} >= {other}"
+        both_null = f" OR {key} IS NULL AND {other} IS NULL" if nulls_match else ""
+        conditions.append(f"({equal}{both_null})")
     joined = left.join(right.withColumnsRenamed(others), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*others.values())
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark stored ``rows`` for broadcast if a count shows few enough; else leave them to shuffle."""
+    """Mark stored ``rows`` for broadcast if a count shows few enough; else let them shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def _hash(keys: Sequence[str], nulls_match: bool) -> str:
+    hashed = f"xxhash64({', '.join(keys)})"
+    any_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    return hashed if nulls_match else f"if({any_null}, NULL, {hashed})"

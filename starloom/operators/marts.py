@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import staging
 from starloom.operators.joins import skew_join
+from starloom.operators.parsing import RAW_AND_LOADED_SQL
 
 # The span of the calendar dimension.
 CALENDAR_START = date(2016, 1, 1)
@@ -94,8 +95,13 @@ FROM ({items}) JOIN ({orders}) USING (order_id)
 
 FACT_ORDERS_SQL = FACTS_OF_SQL.format(items="FROM raw_order_items", orders="FROM raw_orders")
 
+FACTS_AFTER_LOAD_SQL = FACTS_OF_SQL.format(
+    items=RAW_AND_LOADED_SQL["order_items"], orders=RAW_AND_LOADED_SQL["orders"]
+)
+
 DIM_CUSTOMER_SQL = """
-SELECT DISTINCT * EXCLUDE (customer_zip_code_prefix) FROM raw_customers WHERE customer_id IS NOT NULL
+SELECT DISTINCT * EXCLUDE (customer_zip_code_prefix)
+FROM raw_customers WHERE customer_id IS NOT NULL
 """
 
 DIM_PRODUCT_SQL = """
@@ -103,4 +109,6 @@ SELECT product_id, ifnull(product_category_name, 'unknown') AS product_category_
 FROM raw_products WHERE product_id IS NOT NULL GROUP BY 1, 2
 """
 
-CALENDAR_SQL = f"SELECT DATE '{CALENDAR_START}' + range::INT AS date_day FROM range({CALENDAR_DAYS})"
+CALENDAR_SQL = f"""
+SELECT DATE '{CALENDAR_START}' + range::INT AS date_day FROM range({CALENDAR_DAYS})
+"""

@@ -113,8 +113,9 @@ def _parsed_sql(table: str) -> str:
 
 
 LOADED_VERSIONS_SQL = {
-    table: f"SELECT {', '.join([*columns, *LINEAGE_COLUMNS])} FROM ({_parsed_sql(table)}) WHERE sound"
-    for table, columns in RAW_COLUMNS.items()
+    table: f"""SELECT * EXCLUDE (target_table, line_text, sound)
+               FROM ({_parsed_sql(table)}) WHERE sound"""
+    for table in RAW_TABLES
 }
 
 LOADED_ROWS_SQL = {
@@ -140,7 +141,8 @@ headers AS (
     SELECT file_name, target_table,
            regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
     FROM stage_lines WHERE line_no = 1)
-SELECT file_name, target_table, len(fields)::INT AS header_fields, len(names)::INT AS expected_fields,
+SELECT file_name, target_table,
+       len(fields)::INT AS header_fields, len(names)::INT AS expected_fields,
        CASE WHEN len(fields) <> len(names) THEN 'wrong_count'
             WHEN [lower(trim(field, '"')) FOR field IN fields] = names THEN 'match'
             ELSE 'renamed' END AS outcome

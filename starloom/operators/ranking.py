@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import skew_join
 from starloom.sources.scratch import materialize
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], amount: str | None = None) -> DataFrame:
     """Add each row's ``position`` in ``order``, from 1, with ``running_total`` and ``grand_total``.
 
-    The totals add up the column ``amount``, or count rows if there is none. Rows are cut into sorted
-    ranges, each range is numbered on its own, and the totals of the ranges before it are added.
-    Range bounds come from a sample, so the ranges are stored to be the same for both of their uses.
+    The totals add up the column ``amount``, or count rows if there is none. Rows are cut into
+    sorted ranges, each range is numbered on its own, and the totals of the ranges before it are
+    added. Range bounds come from a sample, so the ranges are stored to be the same for both uses.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
@@ -40,3 +41,11 @@ def rank_all(rows: DataFrame, order: Sequence[Column], amount: str | None = None
         "running_total": F.col("running_total") + F.sum(value).over(so_far),
     }
     return ranged.join(F.broadcast(offsets), "_range").withColumns(within_range).drop("_range")
+
+
+def rank_within(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1. A large group is ranked by many tasks."""
+    ranked = rank_all(rows, [F.col(group), *order])
+    starts = ranked.groupBy(group).agg(F.min("position").alias("start"))
+    placed = skew_join(ranked, starts, group, nulls_match=True)
+    return placed.select(*rows.columns, (F.col("position") - F.col("start") + 1).alias("place"))

@@ -1,4 +1,4 @@
-"""The star schema as reports see it: computed on the fly from raw tables, or read from the marts."""
+"""The star schema as reports see it: computed on the fly from raw tables, or read from marts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import marts, staging
+from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
+from starloom.operators.parsing import loaded_rows
 from starloom.sources.exports import read_raw
 from starloom.sources.schemas import RAW_COLUMNS, key_column
 from starloom.sources.warehouse import Warehouse
@@ -35,21 +37,15 @@ class Star:
     @staticmethod
     def from_raw(warehouse: Warehouse) -> Star:
         """The star that a refresh would build from the raw tables of a warehouse."""
+        return Star(warehouse.spark, partial(_stored_raw, warehouse))
 
-        def raw(table: str) -> DataFrame:
-            return warehouse.snapshot(f"raw.{table}").selectExpr(*RAW_COLUMNS[table])
+    def after_loading(self, lines: DataFrame) -> Star:
+        """The star with staged lines appended. Only the raw rows that they bring have a lineage."""
 
-        return Star(warehouse.spark, raw)
+        def raw(table: str) -> DataFrame:
+            return union_all([self.raw(table), loaded_rows(lines, table)])
 
-    @staticmethod
-    def from_marts(warehouse: Warehouse) -> Star:
-        """The stored marts as they stand now. A later refresh doesn't change what is read."""
-        star = Star.from_raw(warehouse)
-        star.fact = warehouse.snapshot(marts.FACT)
-        star.order_sales = star.fact.selectExpr("*", "1L AS item_count")
-        star.dim_customer = staging.CUSTOMERS.project(warehouse.snapshot(marts.DIM_CUSTOMER))
-        star.dim_product = warehouse.snapshot(marts.DIM_PRODUCT)
-        return star
+        return Star(self.spark, raw)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -82,14 +78,16 @@ class Star:
 
     def with_customer_state(self, rows: DataFrame) -> DataFrame:
         """Add ``customer_state``, which is null for unknown customers."""
-        return skew_join(rows, self.one_per_id("customers", "customer_state"), "customer_id", "left")
+        states = self.one_per_id("customers", "customer_state")
+        return skew_join(rows, states, "customer_id", "left")
 
     def with_seller_state(self, rows: DataFrame) -> DataFrame:
         """Add ``seller_state``, which is null for unknown sellers."""
-        return skew_join(rows, self.one_per_id("sellers", "seller_state"), "seller_id", "left")
+        states = self.one_per_id("sellers", "seller_state")
+        return skew_join(rows, states, "seller_id", "left")
 
     def with_category(self, rows: DataFrame) -> DataFrame:
-        """Add ``product_category_name``: 'unknown' if a product has none, null if it is not listed."""
+        """Add ``product_category_name``: 'unknown' if a product has none, null if unlisted."""
         categories = self.one_per_id("products", "product_category_name")
         categories = categories.fillna({"product_category_name": staging.UNKNOWN_CATEGORY})
         return skew_join(rows, categories, "product_id", "left")
@@ -106,6 +104,21 @@ class Star:
         return self.raw(table).where(f"{key} IS NOT NULL").groupBy(key).agg(*smallest)
 
 
+class StoredStar(Star):
+    """The marts of a warehouse as they stand now. A later refresh doesn't change what is read."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, partial(_stored_raw, warehouse))
+        self.fact = warehouse.snapshot(marts.FACT)
+        self.order_sales = self.fact.selectExpr("*", "1L AS item_count")
+        self.dim_customer = staging.CUSTOMERS.project(warehouse.snapshot(marts.DIM_CUSTOMER))
+        self.dim_product = warehouse.snapshot(marts.DIM_PRODUCT)
+
+
+def _stored_raw(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.snapshot(f"raw.{table}").selectExpr(*RAW_COLUMNS[table])
+
+
 # The same star for DuckDB, as a WITH clause that the reports' test statements begin with.
 # ``described`` is the fact with one value of each attribute per id.
 

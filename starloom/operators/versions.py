@@ -17,7 +17,7 @@ from starloom.sources.schemas import LINEAGE_COLUMNS
 
 
 def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key. Unlike a window, the aggregate shrinks hot keys before shuffling."""
+    """The latest row of each key. Unlike a window, this shrinks hot keys before the shuffle."""
     values = [name for name in rows.columns if name not in keys and name not in LINEAGE_COLUMNS]
     version = ", ".join([*LINEAGE_COLUMNS, *values])
     newest = rows.groupBy(*keys).agg(F.expr(f"max(struct({version})) AS version"))
@@ -40,5 +40,6 @@ def replace_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 LATEST_SQL = """
 SELECT * FROM ({versions})
-QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY staged_at DESC, file_name DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY {keys}
+                           ORDER BY staged_at DESC, file_name DESC, line_no DESC) = 1
 """

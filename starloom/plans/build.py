@@ -6,18 +6,18 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import marts, staging
 from starloom.operators.frames import union_all
 from starloom.operators.marts import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT
 from starloom.operators.parsing import LOADED_ROWS_SQL
-from starloom.operators.star import Star
-from starloom.plans.loading import attached_warehouse, load_raw
+from starloom.operators.star import StoredStar
+from starloom.plans.loading import attached_warehouse, load_stage
 from starloom.plans.monthly import write_by_month
 from starloom.plans.threads import concurrently
 from starloom.quality.gates import STAR_CHECKS_SQL, star_checks
 from starloom.quality.profile import RAW_ROW_COUNTS_SQL, row_counts
-from starloom.sources.definitions import Table
 from starloom.sources.exports import read_lines
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.stage import list_stage, read_stage, restore_stage
@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 MARTS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)
 DIMENSION_VIEWS = {DIM_CUSTOMER: staging.CUSTOMERS, DIM_PRODUCT: staging.PRODUCTS}
 
-# The raw tables that the fact is made of.
+# The raw tables that the fact is made of, and those that all marts are.
 FACT_SOURCES = ("orders", "order_items")
+MART_SOURCES = (*FACT_SOURCES, "customers", "products")
 
 
 def refresh_view(warehouse: Warehouse, rule: staging.Staging) -> None:
@@ -82,11 +83,14 @@ def rebuild_marts(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, [partial(rebuild_fact, warehouse), *jobs])
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Drop the marts, staging views, raw tables and quarantines. Staged files are not touched."""
-    loaded = [f"{layer}.{table}" for layer in ("raw", "quarantine") for table in RAW_TABLES]
-    for name in [*MARTS, *(rule.name for rule in staging.VIEWS), *loaded]:
-        warehouse.drop(name)
+def cover_order_dates(warehouse: Warehouse) -> None:
+    """Replace the calendar with one stretched as far as needed to hold every purchase date."""
+    dates = warehouse.table(staging.ORDERS.name).select(F.to_date("purchase_ts").alias("day"))
+    start, end = dates.select(
+        F.least(F.min("day"), F.lit(marts.CALENDAR_START)),
+        F.greatest(F.max("day"), F.lit(marts.CALENDAR_END)),
+    ).first()
+    warehouse.replace(DIM_DATE, marts.dim_date(warehouse.spark, start, (end - start).days + 1))
 
 
 def verify(warehouse: Warehouse) -> DataFrame:
@@ -95,7 +99,7 @@ def verify(warehouse: Warehouse) -> DataFrame:
     counts = row_counts({name: warehouse.snapshot(name) for name in names}, "name").selectExpr(
         "split_part(name, '.', 1) AS layer", "split_part(name, '.', 2) AS item", "row_count"
     )
-    orphans = star_checks(Star.from_marts(warehouse)).unpivot(
+    orphans = star_checks(StoredStar(warehouse)).unpivot(
         [], ["orphaned_customers", "orphaned_products"], "item", "row_count"
     )
     return union_all([counts, orphans.selectExpr("'check' AS layer", "*")])
@@ -108,13 +112,14 @@ def full_build(warehouse: Warehouse, stage: str) -> DataFrame:
     same tables. Orphans are reported but don't fail the build.
     """
     spark = warehouse.spark
-    files, size = list_stage(spark, stage).selectExpr("count(*)", "sum(size_bytes)").first()
+    files, size = list_stage(spark, stage).select(F.count("*"), F.sum("size_bytes")).first()
     log.info("found %d staged files with %d bytes in %s", files, size or 0, stage)
-    reset(warehouse)
-    load_raw(warehouse, read_stage(spark, stage))
+    lines = read_stage(spark, stage)
+    warehouse.reset()
+    load_stage(warehouse, lines)
     refresh_views(warehouse)
-    warehouse.replace(DIM_DATE, marts.dim_date(spark))
-    rebuild_marts(warehouse)
+    calendar = partial(warehouse.replace, DIM_DATE, marts.dim_date(spark))
+    concurrently(spark, [partial(rebuild_marts, warehouse), calendar])
     return verify(warehouse)
 
 
@@ -125,6 +130,13 @@ def staged_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareho
     return warehouse
 
 
+def fact_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse that holds the fact of a data folder's orders and items."""
+    warehouse = staged_warehouse(spark, data_dir, *FACT_SOURCES)
+    rebuild_fact(warehouse)
+    return warehouse
+
+
 def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the stage of a data folder, and build a warehouse from those files alone."""
     return full_build(Warehouse.temporary(spark), restore_stage(read_lines(spark, data_dir)))
@@ -140,11 +152,28 @@ def run_stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_warehouse(spark, data_dir, "order_items").table(staging.ORDER_ITEMS.name)
 
 
+def run_stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the staging view of a data folder's customers, and return its rows."""
+    return staged_warehouse(spark, data_dir, "customers").table(staging.CUSTOMERS.name)
+
+
+def run_stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the staging view of a data folder's products, and return its rows."""
+    return staged_warehouse(spark, data_dir, "products").table(staging.PRODUCTS.name)
+
+
 def run_stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the staging view of a data folder's payments, and return its rows."""
     return staged_warehouse(spark, data_dir, "payments").table(staging.PAYMENTS.name)
 
 
+def run_dim_date_covering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a calendar that holds every purchase date of a data folder, and return its rows."""
+    warehouse = staged_warehouse(spark, data_dir, "orders")
+    cover_order_dates(warehouse)
+    return warehouse.table(DIM_DATE)
+
+
 def run_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension of a data folder, and return the stored rows."""
     warehouse = staged_warehouse(spark, data_dir, "customers")
@@ -161,9 +190,7 @@ def run_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of a data folder, and return the stored rows."""
-    warehouse = staged_warehouse(spark, data_dir, *FACT_SOURCES)
-    rebuild_fact(warehouse)
-    return warehouse.table(FACT)
+    return fact_warehouse(spark, data_dir).table(FACT)
 
 
 # DuckDB statements of the same results, which the tests compare with.
@@ -183,6 +210,17 @@ STG_PAYMENTS_SQL = """
 SELECT * EXCLUDE (payment_sequential) FROM raw_payments WHERE order_id IS NOT NULL
 """
 
+COVERING_CALENDAR_SQL = f"""
+WITH dates AS ({marts.CALENDAR_SQL} UNION SELECT purchase_ts::DATE FROM ({STG_ORDERS_SQL})),
+days AS (
+    SELECT unnest(generate_series(min(date_day), max(date_day), INTERVAL 1 DAY))::DATE AS date_day
+    FROM dates)
+SELECT date_day, year(date_day)::INT AS year, month(date_day)::INT AS month,
+       day(date_day)::INT AS day, strftime(date_day, '%a') AS day_name,
+       strftime(date_day, '%b') AS month_name, quarter(date_day)::INT AS quarter
+FROM days
+"""
+
 FULL_BUILD_SQL = f"""
 WITH {", ".join(f"raw_{table} AS ({rows})" for table, rows in LOADED_ROWS_SQL.items())},
 checks AS ({STAR_CHECKS_SQL})

@@ -1,11 +1,12 @@
-"""Slowly changing dimensions: overwrite re-sent customers, and keep each product's category history."""
+"""Slowly changing dimensions: overwrite re-sent customers, and keep each product's history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import staging, versions
+from starloom.operators.history import product_history
 from starloom.operators.joins import skew_join
 from starloom.operators.marts import DIM_CUSTOMER, DIM_CUSTOMER_SQL
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
@@ -47,35 +48,6 @@ def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-def product_history(products: DataFrame) -> DataFrame:
-    """The versions of each product's category, from raw products with their lineage.
-
-    Rows from before any delivery give the first state, their smallest category. Each delivery adds
-    the state of its last line, and consecutive equal states form one version. The windows see at
-    most one row per delivery, however often a product is repeated.
-    """
-    category = f"""
-        coalesce(if(staged_at IS NULL, min(product_category_name),
-                    max_by(product_category_name, struct(file_name, line_no))),
-                 '{staging.UNKNOWN_CATEGORY}')"""
-    timeline = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("staged_at"))
-    return (
-        products.where("product_id IS NOT NULL")
-        .groupBy("product_id", "staged_at")
-        .agg(F.expr(category).alias("category"))
-        .withColumn("previous", F.lag("category").over(timeline))
-        .where("NOT category <=> previous")
-        .select(
-            "product_id",
-            F.row_number().over(timeline).alias("version"),
-            F.col("category").alias("product_category_name"),
-            F.col("staged_at").alias("valid_from"),
-            F.lead("staged_at").over(timeline).alias("valid_to"),
-        )
-        .selectExpr("*", "valid_to IS NULL AS is_current")
-    )
-
-
 def rebuild_product_history(warehouse: Warehouse) -> None:
     """Replace the history table from the raw products, which hold each delivery once."""
     warehouse.replace(PRODUCT_HISTORY, product_history(warehouse.snapshot("raw.products")))
@@ -89,40 +61,29 @@ def run_dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged products of a data folder to its catalog, and return the category history."""
+    """Append the staged products of a data folder to its catalog, and return their history."""
     warehouse = copied_warehouse(spark, data_dir, ["products"])
     append_raw(warehouse, read_lines(spark, data_dir), ["products"])
     rebuild_product_history(warehouse)
     return warehouse.table(PRODUCT_HISTORY)
 
 
-# DuckDB statements of the same results, which the tests compare with.
+# A DuckDB statement of the same result, which the tests compare with.
+
+_SENT_SQL = versions.LATEST_SQL.format(
+    versions=LOADED_VERSIONS_SQL["customers"], keys="customer_id"
+)
 
 DIM_CUSTOMER_UPSERT_SQL = f"""
 WITH start AS ({DIM_CUSTOMER_SQL}),
 winners AS (
     SELECT * EXCLUDE (customer_zip_code_prefix, staged_at, file_name, line_no)
-    FROM ({versions.LATEST_SQL.format(versions=LOADED_VERSIONS_SQL["customers"], keys="customer_id")})
-    WHERE customer_id IS NOT NULL),
+    FROM ({_SENT_SQL}) WHERE customer_id IS NOT NULL),
 same AS (FROM winners INTERSECT (FROM start QUALIFY count(*) OVER (PARTITION BY customer_id) = 1))
 SELECT *, 'untouched' AS outcome FROM start ANTI JOIN winners USING (customer_id)
 UNION ALL
 SELECT *, CASE WHEN customer_id IN (SELECT customer_id FROM same) THEN 'unchanged'
-               WHEN customer_id IN (SELECT customer_id FROM start) THEN 'updated' ELSE 'inserted' END
+               WHEN customer_id IN (SELECT customer_id FROM start) THEN 'updated'
+               ELSE 'inserted' END
 FROM winners
 """
-
-DIM_PRODUCT_HISTORY_SQL = f"""
-WITH states AS (
-    SELECT product_id, NULL::TIMESTAMP AS time, ifnull(min(product_category_name), 'unknown') AS category
-    FROM raw_products GROUP BY 1
-    UNION ALL
-    SELECT product_id, staged_at, ifnull(product_category_name, 'unknown')
-    FROM ({versions.LATEST_SQL.format(versions=LOADED_VERSIONS_SQL["products"], keys="product_id, staged_at")})),
-changes AS (
-    FROM states WHERE product_id IS NOT NULL
-    QUALIFY category IS DISTINCT FROM lag(category) OVER (PARTITION BY product_id ORDER BY time NULLS FIRST))
-SELECT product_id, (row_number() OVER w)::INT AS version, category AS product_category_name,
-       time AS valid_from, lead(time) OVER w AS valid_to, lead(category) OVER w IS NULL AS is_current
-FROM changes WINDOW w AS (PARTITION BY product_id ORDER BY time NULLS FIRST)
-"""

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_OF_SQL, fact_from_raw
-from starloom.operators.parsing import RAW_AND_LOADED_SQL
+from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL, fact_from_raw
+from starloom.operators.star import Star
 from starloom.plans import build
 from starloom.plans.loading import append_raw, copied_warehouse
 from starloom.plans.monthly import rewrite_months
+from starloom.quality.drift import fact_drift
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, IN_DEFAULT_RANGE_SQL
 from starloom.sources.exports import read_lines
 from starloom.sources.warehouse import Warehouse
@@ -92,11 +93,27 @@ def run_fact_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(F.count("*").alias("item_count"), F.sum("price").alias("revenue"))
 
 
+def run_fact_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact of a data folder, and list the months that its staged lines leave stale."""
+    warehouse = build.fact_warehouse(spark, data_dir)
+    expected = Star.from_raw(warehouse).after_loading(read_lines(spark, data_dir))
+    return fact_drift(warehouse.snapshot(FACT), expected.fact)
+
+
 # DuckDB statements of the same results, which the tests compare with.
 
-FACTS_AFTER_LOAD_SQL = FACTS_OF_SQL.format(
-    items=RAW_AND_LOADED_SQL["order_items"], orders=RAW_AND_LOADED_SQL["orders"]
-)
+FACT_DRIFT_SQL = f"""
+WITH stored AS ({FACT_ORDERS_SQL}), expected AS ({FACTS_AFTER_LOAD_SQL}),
+sides AS (
+    SELECT order_date, 'stored' AS side FROM stored
+    UNION ALL SELECT order_date, 'expected' FROM expected
+    UNION ALL SELECT order_date, 'differs' FROM (FROM stored EXCEPT ALL FROM expected)
+    UNION ALL SELECT order_date, 'differs' FROM (FROM expected EXCEPT ALL FROM stored))
+SELECT date_trunc('month', order_date)::DATE AS month_start,
+       count(*) FILTER (side = 'stored') AS stored_facts,
+       count(*) FILTER (side = 'expected') AS expected_facts
+FROM sides GROUP BY 1 HAVING bool_or(side = 'differs')
+"""
 
 FACT_RANGE_BACKFILL_SQL = f"""
 SELECT order_date, count(*) AS item_count, sum(price) AS revenue

@@ -22,8 +22,8 @@ def cluster_fact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> No
     """Rewrite the fact as sorted files whose date ranges share at most a boundary date.
 
     Parquet's statistics then let a date filter skip nearly all row groups. Ranges are cut by date
-    and position in the stored files, so a date with very many facts, even equal ones, is spread over
-    several files. That position is the same when a lost task is run again.
+    and position in the stored files, so a date with very many facts, even equal ones, is spread
+    over several files. That position is the same when a lost task is run again.
     """
     stored = warehouse.stored(FACT)
     facts = warehouse.read(stored)
@@ -79,16 +79,14 @@ def files_by_date(stored: DataFrame) -> DataFrame:
 
 def run_fact_cluster_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, cluster it, and sum the written files by date."""
-    warehouse = build.staged_warehouse(spark, data_dir, *build.FACT_SOURCES)
-    build.rebuild_fact(warehouse)
+    warehouse = build.fact_warehouse(spark, data_dir)
     cluster_fact(warehouse)
     return files_by_date(warehouse.snapshot(FACT))
 
 
 def run_fact_layout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, and report its layout before and after clustering."""
-    warehouse = build.staged_warehouse(spark, data_dir, *build.FACT_SOURCES)
-    build.rebuild_fact(warehouse)
+    warehouse = build.fact_warehouse(spark, data_dir)
     plain = warehouse.snapshot(FACT)
     cluster_fact(warehouse)
     return union_all(

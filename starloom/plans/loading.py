@@ -19,9 +19,12 @@ from starloom.sources.definitions import INITIAL_LOAD, LOAD_ID, Table
 from starloom.sources.exports import raw_path, read_lines, read_raw
 from starloom.sources.folders import Folder
 from starloom.sources.schemas import LINEAGE_COLUMNS, RAW_COLUMNS, RAW_TABLES
-from starloom.sources.stage import read_stage, restore_stage
+from starloom.sources.stage import FILE_COLUMNS, read_stage, restore_stage
 from starloom.sources.warehouse import Warehouse
 
+# The files that the raw tables were last replaced from. A later ingest of the stage skips them.
+LOADED_FILES = "state.loaded_files"
+
 REJECT_COLUMNS = ("file_name", "line_no", "target_table", "line_text", "reason")
 
 # Lines staged at the same time form a delivery, whose load id reads like 20190815T030000.
@@ -29,7 +32,7 @@ DELIVERY_ID = "translate(string(staged_at), ' :-', 'T')"
 
 
 def load_raw(warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = RAW_TABLES) -> None:
-    """Replace raw tables and their quarantines with what ``lines`` holds; a rerun doubles nothing."""
+    """Replace raw tables and their quarantines with the rows of ``lines``; safe to rerun."""
 
     def load(table: str) -> None:
         loaded, rejected = _write_lines(warehouse, lines, table, F.lit(INITIAL_LOAD))
@@ -39,6 +42,12 @@ def load_raw(warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = RAW
     concurrently(warehouse.spark, [partial(load, table) for table in tables])
 
 
+def load_stage(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace all raw tables with the lines of a whole stage, and record which files it had."""
+    record = partial(warehouse.replace, LOADED_FILES, lines.select(FILE_COLUMNS).distinct())
+    concurrently(warehouse.spark, [partial(load_raw, warehouse, lines), record])
+
+
 def append_raw(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -67,6 +76,8 @@ def attach_raw(warehouse: Warehouse, data_dir: str, tables: Iterable[str] = RAW_
     """Use the Parquet exports of a data folder as read-only raw tables, without copying them."""
     for table in tables:
         export = Folder.at(warehouse.spark, raw_path(data_dir, table))
+        if not export.exists():
+            raise FileNotFoundError(f"there is no export of {table} at {export.uri}")
         warehouse.publish(f"raw.{table}", Table(RAW_COLUMNS[table] | LINEAGE_COLUMNS, export.uri))
 
 
@@ -83,7 +94,8 @@ def copy_raw(warehouse: Warehouse, data_dir: str, tables: Iterable[str] = RAW_TA
 def write_typed_rows(warehouse: Warehouse, rows: DataFrame, table: str, load_id: str) -> Table:
     """Write rows that came typed, and so have no lineage, as one load of a raw table."""
     lineage = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in LINEAGE_COLUMNS.items()]
-    return warehouse.write_load(f"raw.{table}", rows.selectExpr(*RAW_COLUMNS[table], *lineage), load_id)
+    typed = rows.selectExpr(*RAW_COLUMNS[table], *lineage)
+    return warehouse.write_load(f"raw.{table}", typed, load_id)
 
 
 def rejected_lines(warehouse: Warehouse) -> DataFrame:
@@ -94,11 +106,11 @@ def rejected_lines(warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.read(table) for table in quarantines if table)
 
 
-def load_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The outcome of each file that ``load_raw`` was given, counted on what it wrote."""
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """The outcome of each file that ``load_stage`` was given, counted on what it wrote."""
     file = ["target_table", "file_name"]
     entries = [
-        lines.where(F.col("target_table").isin(*RAW_TABLES)).select(*file),
+        warehouse.snapshot(LOADED_FILES).where(F.col("target_table").isin(*RAW_TABLES)),
         rejected_lines(warehouse).selectExpr(*file, "false AS loaded"),
     ]
     for table in RAW_TABLES:
@@ -148,9 +160,8 @@ def _write_lines(
 def run_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the stage of a data folder, load all its files, and report each file's outcome."""
     warehouse = Warehouse.temporary(spark)
-    lines = read_stage(spark, restore_stage(read_lines(spark, data_dir)))
-    load_raw(warehouse, lines)
-    return load_report(warehouse, lines)
+    load_stage(warehouse, read_stage(spark, restore_stage(read_lines(spark, data_dir))))
+    return load_report(warehouse)
 
 
 def run_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merge re-sent orders and items, so that a new version replaces the old and doesn't multiply it."""
+"""Merge re-sent orders and items, so that a new version replaces the old instead of joining it."""
 
 from __future__ import annotations
 
@@ -26,12 +26,14 @@ def upsert_orders(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge staged orders into the table of current orders, which starts as the raw orders.
 
     The latest line of an order replaces all its rows. Rows keep their lineage, so deliveries may be
-    merged singly, together, out of sequence or twice. Only months with a changed order are rewritten.
+    merged singly, together, out of sequence or twice. Only the months touched are rewritten.
     """
     if not warehouse.definition(CURRENT_ORDERS):
         keyed = warehouse.snapshot("raw.orders").where("order_id IS NOT NULL")
-        warehouse.publish(CURRENT_ORDERS, write_by_month(warehouse, CURRENT_ORDERS, keyed, _PURCHASED))
-    rivals = contenders(warehouse.snapshot(CURRENT_ORDERS), loaded_rows(lines, "orders"), "order_id")
+        initial = write_by_month(warehouse, CURRENT_ORDERS, keyed, _PURCHASED)
+        warehouse.publish(CURRENT_ORDERS, initial)
+    changes = loaded_rows(lines, "orders")
+    rivals = contenders(warehouse.snapshot(CURRENT_ORDERS), changes, "order_id")
 
     def merged(stored: DataFrame) -> DataFrame:
         return versions.replace_keys(stored, versions.latest(rivals, ["order_id"]), "order_id")
@@ -91,7 +93,7 @@ def run_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of a data folder, merge its staged orders and items in, and return the fact."""
+    """Store the fact of a data folder, merge its staged orders and items in, and return it."""
     warehouse = warehouse_with_fact(spark, data_dir, by_month=True)
     append_raw(warehouse, read_lines(spark, data_dir), build.FACT_SOURCES)
     merge_fact(warehouse)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.operators.marts import DIM_CUSTOMER, DIM_PRODUCT, FACT, FACT_COLUMNS
 from starloom.operators.star import Star
+from starloom.plans.build import MART_SOURCES
 from starloom.plans.loading import attached_warehouse
 from starloom.plans.threads import concurrently
 from starloom.quality import gates
@@ -24,21 +25,21 @@ def publish_gated(warehouse: Warehouse) -> None:
     A failed gate raises ``GateFailed``. Then, as after a stop, readers keep the earlier marts.
     """
     spark, star = warehouse.spark, Star.from_raw(warehouse)
-    dimensions = {DIM_CUSTOMER: star.dim_customer, DIM_PRODUCT: star.dim_product}
-    writes = [partial(warehouse.write, name, rows) for name, rows in dimensions.items()]
+    writes = [
+        partial(warehouse.write, DIM_CUSTOMER, star.dim_customer),
+        partial(warehouse.write, DIM_PRODUCT, star.dim_product),
+    ]
     customers, products = concurrently(spark, writes)
-    star.dim_customer, star.dim_product = warehouse.read(customers), warehouse.read(products)
+    dimensions = {"customer": warehouse.read(customers), "product": warehouse.read(products)}
 
-    orphaned = F.expr("orphaned_customer OR orphaned_product")
-    candidate, orphans = warehouse.write_split(FACT, gates.flag_orphans(star), orphaned)
+    flagged = gates.flag_orphans(star.fact, dimensions)
+    orphaned = F.col("orphaned_customer") | F.col("orphaned_product")
+    candidate, orphans = warehouse.write_split(FACT, flagged, orphaned)
     warehouse.publish(ORPHANED_FACTS, orphans)
 
     facts = warehouse.read(candidate)
-    checks = [
-        partial(gates.require_facts, facts),
-        partial(gates.require_no_orphans, facts, star.dim_customer, "customer_id"),
-        partial(gates.require_no_orphans, facts, star.dim_product, "product_id"),
-    ]
+    gates.require_facts(facts)
+    checks = [partial(gates.require_no_orphans, facts, *about) for about in dimensions.items()]
     concurrently(spark, checks)
 
     warehouse.publish(DIM_CUSTOMER, customers)
@@ -47,8 +48,8 @@ def publish_gated(warehouse: Warehouse) -> None:
 
 
 def run_fact_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the facts of a data folder through the gates, and return each with its destination."""
-    warehouse = attached_warehouse(spark, data_dir, ["orders", "order_items", "customers", "products"])
+    """Put the facts of a data folder through the gates, and return each with its destination."""
+    warehouse = attached_warehouse(spark, data_dir, MART_SOURCES)
     try:
         publish_gated(warehouse)
     except gates.GateFailed:

@@ -6,6 +6,7 @@ from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import marts, staging
 from starloom.operators.frames import union_all
@@ -23,18 +24,14 @@ from starloom.sources.warehouse import Warehouse
 
 STAGED_TABLES = tuple(rule.table for rule in staging.VIEWS)
 
-# Each rebuild task with its mart and the tasks that it waits for.
+# Each rebuild task with its mart and the staging views that it waits for.
 _REBUILDS = {
-    "rebuild_fact_orders": (FACT, ["refresh_stg_orders", "refresh_stg_order_items"]),
-    "rebuild_dim_customer": (DIM_CUSTOMER, ["refresh_stg_customers"]),
-    "rebuild_dim_product": (DIM_PRODUCT, ["refresh_stg_products"]),
+    "rebuild_fact_orders": (FACT, [staging.ORDERS, staging.ORDER_ITEMS]),
+    "rebuild_dim_customer": (DIM_CUSTOMER, [staging.CUSTOMERS]),
+    "rebuild_dim_product": (DIM_PRODUCT, [staging.PRODUCTS]),
 }
 _ROW_COUNT_GATE = "dq_check_row_count"
-# Each orphan gate with its dimension and key.
-_ORPHAN_GATES = {
-    "dq_check_orphaned_customers": (DIM_CUSTOMER, "customer_id"),
-    "dq_check_orphaned_products": (DIM_PRODUCT, "product_id"),
-}
+_ORPHAN_GATES = {"dq_check_orphaned_customers": "customer", "dq_check_orphaned_products": "product"}
 
 
 def refresh(warehouse: Warehouse, run: Run | None = None) -> Run:
@@ -46,19 +43,27 @@ def refresh(warehouse: Warehouse, run: Run | None = None) -> Run:
     """
     run, spark = run or Run(warehouse), warehouse.spark
 
-    def define(rule: staging.Staging) -> None:
-        run.perform(f"refresh_stg_{rule.table}", partial(build.refresh_view, warehouse, rule))
+    def define(rule: staging.Staging) -> str:
+        task = f"refresh_stg_{rule.table}"
+        run.perform(task, partial(build.refresh_view, warehouse, rule))
+        return task
 
-    def rebuild(task: str, mart: str, views: list[str]) -> None:
+    def rebuild(task: str) -> None:
+        mart, rules = _REBUILDS[task]
+        views = [define(rule) for rule in rules]
         run.perform(task, partial(_rebuild_and_count, warehouse, mart), after=views)
 
-    def check(task: str, dimension: str, key: str) -> None:
-        run.perform(task, partial(_check_orphans, warehouse, dimension, key), [_ROW_COUNT_GATE])
+    def check(task: str) -> None:
+        gate = partial(_check_orphans, warehouse, _ORPHAN_GATES[task])
+        run.perform(task, gate, after=[_ROW_COUNT_GATE])
+
+    def rebuild_and_check() -> None:
+        concurrently(spark, [partial(rebuild, task) for task in _REBUILDS])
+        run.perform(_ROW_COUNT_GATE, lambda: require_facts(warehouse.table(FACT)), after=_REBUILDS)
+        concurrently(spark, [partial(check, task) for task in _ORPHAN_GATES])
 
-    concurrently(spark, [partial(define, rule) for rule in staging.VIEWS])
-    concurrently(spark, [partial(rebuild, task, *about) for task, about in _REBUILDS.items()])
-    run.perform(_ROW_COUNT_GATE, lambda: require_facts(warehouse.table(FACT)), after=_REBUILDS)
-    concurrently(spark, [partial(check, task, *about) for task, about in _ORPHAN_GATES.items()])
+    # No mart reads the payments view, so nothing waits for it or for its retry.
+    concurrently(spark, [rebuild_and_check, partial(define, staging.PAYMENTS)])
     run.raise_on_failure()
     return run
 
@@ -76,7 +81,7 @@ def load_and_refresh(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
 
     def count(moment: str) -> DataFrame:
-        return materialize(object_counts(warehouse).selectExpr("*", f"'{moment}' AS moment"), moment)
+        return materialize(object_counts(warehouse).withColumn("moment", F.lit(moment)), moment)
 
     moments = ["rows_before", "rows_after_load", "rows_after_refresh"]
     before = count(moments[0])
@@ -95,12 +100,13 @@ def _rebuild_and_count(warehouse: Warehouse, mart: str) -> int:
     return warehouse.table(mart).count()
 
 
-def _check_orphans(warehouse: Warehouse, dimension: str, key: str) -> int:
-    return require_no_orphans(warehouse.table(FACT), warehouse.table(dimension), key)
+def _check_orphans(warehouse: Warehouse, subject: str) -> int:
+    dimension = warehouse.table(f"marts.dim_{subject}")
+    return require_no_orphans(warehouse.table(FACT), subject, dimension)
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a warehouse over a data folder, and return each task's outcome even if gates fail."""
+    """Refresh a warehouse over a data folder; return each task's outcome even if gates fail."""
     warehouse = attached_warehouse(spark, data_dir, STAGED_TABLES)
     run = Run(warehouse, retry_delay=0)
     with suppress(RunFailed):
@@ -143,7 +149,8 @@ SELECT 'dq_check_row_count', if(fact_orders_count > 0, 'success', 'failed'), fac
 FROM checks
 UNION ALL
 SELECT 'dq_check_' || gate,
-       CASE WHEN fact_orders_count = 0 THEN 'skipped' WHEN found > 0 THEN 'failed' ELSE 'success' END,
+       CASE WHEN fact_orders_count = 0 THEN 'skipped'
+            WHEN found > 0 THEN 'failed' ELSE 'success' END,
        if(fact_orders_count = 0, NULL, found)
 FROM orphans
 """

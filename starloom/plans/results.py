@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import union_all
-from starloom.operators.marts import FACT, FACT_ORDERS_SQL
+from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL
 from starloom.plans import build
-from starloom.plans.incremental import FACTS_AFTER_LOAD_SQL, warehouse_with_fact
+from starloom.plans.incremental import warehouse_with_fact
 from starloom.plans.loading import append_raw
 from starloom.reports import revenue
 from starloom.sources.exports import read_lines
@@ -22,10 +22,10 @@ def serve_revenue_by_customer(
     end: date = revenue.DEFAULT_END,
     reuse: bool = True,
 ) -> DataFrame:
-    """Revenue per customer from the stored fact, computed once per date range and version of the fact.
+    """Revenue per customer from the stored fact, computed once per date range and fact version.
 
-    The result is kept as a small table, so it serves other sessions too and survives lost executors.
-    The warehouse drops it whenever the fact changes. Without ``reuse`` nothing is kept or looked up.
+    The result is kept as a table, so it serves other sessions too and survives lost executors. The
+    warehouse drops it whenever the fact changes. Without ``reuse`` nothing is kept or looked up.
     """
     fact = warehouse.stored(FACT)
 

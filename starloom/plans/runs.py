@@ -89,8 +89,8 @@ class Run:
         return status == "success"
 
     def _last_event(self, task: str) -> dict:
-        name = (self._folder / task).last_name()
-        return (self._folder / task).read_json(name) if name else {}
+        events = self._folder / task
+        return events.record(events.last_record_number()) or {}
 
     def _record(self, task: str, status: str, **details: object) -> None:
         last = self._last_event(task)
@@ -103,7 +103,7 @@ class Run:
             "recorded_at": datetime.now(timezone.utc).isoformat(),
             **details,
         }
-        (self._folder / task).write_json(f"{event['sequence']:06d}.json", event)
+        (self._folder / task).append_record(event)
         log.info("run %s: %s %s %s", self.run_id, task, status, details or "")
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.functions.sketches import distinct_estimate, distinct_sketch
 from starloom.operators.frames import with_blank_row
 from starloom.operators.joins import skew_join
-from starloom.operators.star import STAR_SQL, Star
+from starloom.operators.star import STAR_SQL, Star, StoredStar
 from starloom.plans import build
+from starloom.plans.threads import concurrently
 from starloom.reports import dashboard
 from starloom.sources.warehouse import Warehouse
 
@@ -18,10 +21,23 @@ DASHBOARD = "marts.dashboard"
 DASHBOARD_CUBE = "marts.dashboard_cube"
 ORDER_SKETCHES = "marts.order_sketches"
 
+_FILTERS = ("month_start", "customer_state", "product_category_name")
+
 
 def refresh_dashboard(warehouse: Warehouse) -> None:
     """Store all four visuals, computed from one and the same version of the marts."""
-    warehouse.replace(DASHBOARD, dashboard.dashboard_figures(Star.from_marts(warehouse)))
+    warehouse.replace(DASHBOARD, dashboard.dashboard_figures(StoredStar(warehouse)))
+
+
+def refresh_summaries(warehouse: Warehouse) -> None:
+    """Store the dashboard's visuals, its cube and its order sketches."""
+    star = StoredStar(warehouse)
+    tables = {
+        DASHBOARD: dashboard.dashboard_figures(star),
+        DASHBOARD_CUBE: dashboard_cube(star),
+        ORDER_SKETCHES: order_sketches(star),
+    }
+    concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])
 
 
 def dashboard_cube(star: Star) -> DataFrame:
@@ -31,18 +47,51 @@ def dashboard_cube(star: Star) -> DataFrame:
     tells a left-out column from a real null. Each fact counts once on every level.
     """
     facts = star.with_category(star.with_customer_state(star.fact))
-    filters = ["month_start", "customer_state", "product_category_name"]
+    facts = facts.withColumn("month_start", month_start("order_date"))
+    by_category = F.grouping("product_category_name") == 0
+    counted = F.when(by_category, F.sum("orders")).otherwise(F.sum("first_orders"))
     return (
-        with_blank_row(facts.withColumn("month_start", month_start("order_date")))
-        .cube(*filters)
+        with_blank_row(_cube_cells(facts))
+        .cube(*_FILTERS)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.sum("price").alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.sum("revenue").alias("revenue"),
+            (F.zeroifnull(counted) + F.count_distinct("scattered_order")).alias("order_count"),
+            F.try_divide(F.sum("days"), F.sum("delivered")).alias("avg_delivery_days"),
         )
         .where("order_count > 0 OR level = 7")
-        .select("level", *filters, "revenue", "order_count", "avg_delivery_days")
+        .select("level", *_FILTERS, "revenue", "order_count", "avg_delivery_days")
+    )
+
+
+def _cube_cells(facts: DataFrame) -> DataFrame:
+    """Sums per month, state and category from which distinct orders can be rolled up exactly.
+
+    Counting distinct ids in the cube would shuffle every order eight times. But nearly every order
+    has one month and state, so it can be counted here: once per category, and once more in its
+    first category for the levels without one. Only the other, scattered orders keep their id. The
+    window holds at most one row per cell, however many facts an order has.
+    """
+    parts = facts.groupBy("order_id", *_FILTERS).agg(
+        F.sum("price").alias("revenue"),
+        F.sum("delivery_days").alias("days"),
+        F.count("delivery_days").alias("delivered"),
+    )
+    order = Window.partitionBy("order_id").orderBy(*_FILTERS)
+    whole_order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month_alike, state_alike = (
+        F.first(name).over(whole_order).eqNullSafe(F.last(name).over(whole_order))
+        for name in ("month_start", "customer_state")
+    )
+    marks = {"compact": month_alike & state_alike, "is_first": F.row_number().over(order) == 1}
+    return (
+        parts.withColumns(marks)
+        .groupBy(*_FILTERS, F.when(~F.col("compact"), F.col("order_id")).alias("scattered_order"))
+        .agg(
+            F.count_if("compact").alias("orders"),
+            F.count_if(F.col("compact") & F.col("is_first")).alias("first_orders"),
+            *(F.sum(name).alias(name) for name in ("revenue", "days", "delivered")),
+        )
     )
 
 
@@ -73,7 +122,7 @@ def order_count_rollup(sketches: DataFrame) -> DataFrame:
 
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts of a data folder, and return the dashboard's whole data set."""
-    warehouse = build.staged_warehouse(spark, data_dir, *build.FACT_SOURCES, "customers", "products")
+    warehouse = build.staged_warehouse(spark, data_dir, *build.MART_SOURCES)
     build.rebuild_marts(warehouse)
     refresh_dashboard(warehouse)
     return warehouse.table(DASHBOARD)
@@ -99,7 +148,8 @@ DASHBOARD_FIGURES_SQL = f"""
 WITH cards AS ({dashboard.KPI_CARDS_SQL})
 SELECT 'monthly_revenue' AS visual, strftime(month_start, '%Y-%m') AS label, revenue AS value
 FROM ({dashboard.MONTHLY_REVENUE_SQL})
-UNION ALL SELECT 'top_categories', product_category_name, revenue FROM ({dashboard.TOP_CATEGORIES_SQL})
+UNION ALL SELECT 'top_categories', product_category_name, revenue
+FROM ({dashboard.TOP_CATEGORIES_SQL})
 UNION ALL SELECT 'revenue_by_state', * FROM ({dashboard.REVENUE_BY_STATE_SQL})
 UNION ALL SELECT 'kpi', 'total_revenue', total_revenue FROM cards
 UNION ALL SELECT 'kpi', 'order_count', order_count FROM cards
@@ -117,8 +167,9 @@ EXACT_ORDER_COUNT_ROLLUP_SQL = f"""{STAR_SQL},
 sales AS (
     SELECT *, date_trunc('month', order_date)::DATE AS month_start
     FROM facts LEFT JOIN dim_product USING (product_id))
-SELECT ['month_category', 'month', 'category', 'total'][grouping(month_start, product_category_name) + 1]
-           AS level,
+SELECT CASE grouping(month_start, product_category_name)
+       WHEN 0 THEN 'month_category' WHEN 1 THEN 'month' WHEN 2 THEN 'category' ELSE 'total'
+       END AS level,
        month_start, product_category_name, count(DISTINCT order_id) AS orders
 FROM sales GROUP BY CUBE (month_start, product_category_name)
 """

@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs at the same time, so that small ones don't leave the cluster idle."""
+"""Submit independent Spark jobs together, so that small ones don't leave the cluster idle."""
 
 from __future__ import annotations
 

@@ -1,10 +1,11 @@
-"""The checks that a star schema has to pass: it has facts, and each has its customer and product."""
+"""The checks that a star schema has to pass: it has facts, each with its customer and product."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
 from starloom.operators.star import STAR_SQL, Star
 
@@ -25,31 +26,54 @@ def require_facts(fact: DataFrame) -> int:
     return count
 
 
-def require_no_orphans(fact: DataFrame, dimension: DataFrame, key: str) -> int:
-    """Count the facts whose ``key`` is null or not in the dimension, and fail if there are any."""
-    count = skew_join(fact.select(key), dimension.select(key), key, "left_anti").count()
+def require_no_orphans(fact: DataFrame, subject: str, dimension: DataFrame) -> int:
+    """Count the facts whose customer or product is not in its dimension; fail if there are any."""
+    count = orphan_counts(fact, {subject: dimension}).first()[f"orphaned_{subject}s"]
     if count:
-        raise GateFailed(f"{count} facts have a {key} that their dimension lacks", count)
+        raise GateFailed(f"{count} facts have a {subject}_id that their dimension lacks", count)
     return count
 
 
-def flag_orphans(star: Star) -> DataFrame:
-    """Each fact once, with the flags ``orphaned_customer`` and ``orphaned_product``."""
-    flagged = star.fact
-    for subject, dimension in (("customer", star.dim_customer), ("product", star.dim_product)):
+def orphan_counts(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """One row with the number of facts, and of those whose id is null or not in each dimension.
+
+    ``dimensions`` are named by their subject, such as 'product' for ``product_id``. The ids used
+    and the ids listed are stacked and counted together. That takes one pass over the fact for all
+    dimensions, and a hot id shrinks to one row per task before the shuffle.
+    """
+    ids = ", ".join(f"{number}, {subject}_id" for number, subject in enumerate(dimensions))
+    used = fact.selectExpr(f"stack({len(dimensions)}, {ids}) AS (dimension, id)", "true AS is_fact")
+    listed = [
+        rows.selectExpr(f"{number} AS dimension", f"{subject}_id AS id", "false AS is_fact")
+        for number, (subject, rows) in enumerate(dimensions.items())
+    ]
+    conditions = {"fact_orders_count": "dimension = 0"}
+    for number, subject in enumerate(dimensions):
+        conditions[f"orphaned_{subject}s"] = f"dimension = {number} AND (unlisted OR id IS NULL)"
+    totals = [
+        f"coalesce(sum(facts) FILTER (WHERE {condition}), 0) AS {name}"
+        for name, condition in conditions.items()
+    ]
+    return (
+        union_all([used, *listed])
+        .groupBy("id", "dimension")
+        .agg(F.count_if("is_fact").alias("facts"), F.bool_and("is_fact").alias("unlisted"))
+        .selectExpr(*totals)
+    )
+
+
+def flag_orphans(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Each fact once, with a flag such as ``orphaned_product`` for each dimension."""
+    for subject, dimension in dimensions.items():
         key, flag = f"{subject}_id", f"orphaned_{subject}"
         known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        flagged = skew_join(flagged, known, key, "left").withColumn(flag, F.isnull(flag))
-    return flagged
+        fact = skew_join(fact, known, key, "left").withColumn(flag, F.isnull(flag))
+    return fact
 
 
 def star_checks(star: Star) -> DataFrame:
-    """The metrics of all three gates in one pass, as a report that never fails."""
-    return flag_orphans(star).selectExpr(
-        "count(*) AS fact_orders_count",
-        "count_if(orphaned_customer) AS orphaned_customers",
-        "count_if(orphaned_product) AS orphaned_products",
-    )
+    """The metrics of all three gates, as a report that never fails."""
+    return orphan_counts(star.fact, {"customer": star.dim_customer, "product": star.dim_product})
 
 
 def run_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +84,8 @@ def run_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the same results, which the tests compare with.
 
 FLAGGED_FACTS_SQL = f"""{STAR_SQL}
-SELECT *, NOT EXISTS (FROM raw_customers c WHERE c.customer_id = f.customer_id) AS orphaned_customer,
+SELECT *,
+       NOT EXISTS (FROM raw_customers c WHERE c.customer_id = f.customer_id) AS orphaned_customer,
        NOT EXISTS (FROM raw_products p WHERE p.product_id = f.product_id) AS orphaned_product
 FROM facts f
 """

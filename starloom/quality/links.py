@@ -1,9 +1,7 @@
-"""Audits of the links from the fact to its dimensions, with the revenue that each finding affects."""
+"""Audits of the links from the fact to its dimensions, with the revenue that a finding affects."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,28 @@ from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
 from starloom.operators.marts import CALENDAR_END, CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
+from starloom.sources.scratch import materialize
+
 
-_LINK = ["dimension", "key_value"]
+def listed_ids(star: Star) -> dict[str, DataFrame]:
+    """The distinct ids of the customers, the products and the sellers."""
+    sellers = star.raw("sellers").where("seller_id IS NOT NULL")
+    tables = {"customer": star.dim_customer, "product": star.dim_product, "seller": sellers}
+    return {subject: rows.select(f"{subject}_id").distinct() for subject, rows in tables.items()}
 
 
 def orphan_keys(star: Star) -> DataFrame:
     """The customer, product and seller ids that facts use but their tables lack; null is one id."""
-    tables = {"customer": star.dim_customer, "product": star.dim_product, "seller": star.raw("sellers")}
+
+    def orphans(subject: str, ids: DataFrame) -> DataFrame:
+        key = f"{subject}_id"
+        return skew_join(star.fact, ids, key, "left_anti").select(
+            F.lit(subject).alias("dimension"), F.col(key).alias("missing_id"), "order_id", "price"
+        )
+
     return (
-        skew_join(_ids_used(star.fact, tables), _ids_listed(tables).distinct(), _LINK, "left_anti")
-        .groupBy("dimension", F.col("key_value").alias("missing_id"))
+        union_all(orphans(subject, ids) for subject, ids in listed_ids(star).items())
+        .groupBy("dimension", "missing_id")
         .agg(
             F.count("*").alias("fact_count"),
             F.count_distinct("order_id").alias("order_count"),
@@ -32,14 +42,23 @@ def orphan_keys(star: Star) -> DataFrame:
 def dim_key_duplicates(star: Star) -> DataFrame:
     """Dimension ids with several rows, and the revenue that the dashboard counts more than once."""
     tables = {"customer": star.dim_customer, "product": star.dim_product}
-    repeated = _ids_listed(tables).groupBy(*_LINK).agg(F.count("*").alias("row_count"))
-    repeated = repeated.where("row_count > 1")
+    link = ["dimension", "key_value"]
+    repeated = union_all(
+        rows.groupBy(F.lit(subject).alias("dimension"), F.col(f"{subject}_id").alias("key_value"))
+        .agg(F.count("*").alias("row_count"))
+        .where("row_count > 1")
+        for subject, rows in tables.items()
+    )
+    # Stored, the findings have a known size, and if they are few the fact is not shuffled for them.
+    repeated = materialize(repeated, "repeated")
+    ids = [F.col(f"{subject}_id").alias(subject) for subject in tables]
+    affected = skew_join(star.fact.unpivot(["order_id", "price"], ids, *link), repeated, link)
     # The union keeps ids without facts. An outer join would too, but could not split a hot id.
     return (
-        union_all([repeated, skew_join(_ids_used(star.fact, tables), repeated, _LINK)])
-        .groupBy(*_LINK, "row_count")
+        union_all([repeated, affected])
+        .groupBy(*link, "row_count")
         .agg(
-            F.expr("count(order_id) AS fact_count"),
+            F.count("order_id").alias("fact_count"),
             F.expr("coalesce(sum(price), 0) * (row_count - 1) AS excess_revenue"),
         )
     )
@@ -59,19 +78,6 @@ def date_coverage_check(star: Star) -> DataFrame:
     )
 
 
-def _ids_used(fact: DataFrame, dimensions: Iterable[str]) -> DataFrame:
-    """One row per fact and dimension, so that all dimensions are checked in one pass."""
-    ids = [F.col(f"{dimension}_id").alias(dimension) for dimension in dimensions]
-    return fact.unpivot(["order_id", "price"], ids, *_LINK)
-
-
-def _ids_listed(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.selectExpr(f"'{dimension}' AS dimension", f"{dimension}_id AS key_value")
-        for dimension, rows in tables.items()
-    )
-
-
 def run_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dangling ids of a data folder."""
     return orphan_keys(Star.from_folder(spark, data_dir))
@@ -97,10 +103,11 @@ ORPHAN_KEYS_SQL = STAR_SQL + " UNION ALL ".join(
 )
 
 DIM_KEY_DUPLICATES_SQL = STAR_SQL + " UNION ALL ".join(
-    f"""SELECT '{name}' AS dimension, {name}_id AS key_value, row_count, count(order_id) AS fact_count,
+    f"""SELECT '{name}' AS dimension, {name}_id AS key_value, row_count,
+               count(order_id) AS fact_count,
                ifnull(sum(price), 0) * (row_count - 1) AS excess_revenue
-        FROM (SELECT {name}_id, count(*) AS row_count FROM dim_{name} GROUP BY 1 HAVING count(*) > 1)
-        LEFT JOIN facts USING ({name}_id) GROUP BY 2, 3"""
+        FROM (SELECT {name}_id, count(*) AS row_count FROM dim_{name} GROUP BY 1)
+        LEFT JOIN facts USING ({name}_id) WHERE row_count > 1 GROUP BY 2, 3"""
     for name in ("customer", "product")
 )
 

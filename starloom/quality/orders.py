@@ -29,7 +29,9 @@ TIMELINE_RULES = {
     "shipped_before_purchase": "order_delivered_carrier_date < order_purchase_timestamp",
     "delivered_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
     "delivered_before_shipped": "order_delivered_customer_date < order_delivered_carrier_date",
-    "delivered_without_time": "order_status = 'delivered' AND order_delivered_customer_date IS NULL",
+    "delivered_without_time": (
+        "order_status = 'delivered' AND order_delivered_customer_date IS NULL"
+    ),
 }
 
 
@@ -107,7 +109,8 @@ ids AS (
                 WHEN o.n = 1 THEN 'matched' ELSE 'multiplied' END AS outcome
     FROM o FULL JOIN i ON o.order_id = i.order_id)
 SELECT outcome, count(id) AS order_ids, ifnull(sum(orders), 0)::BIGINT AS order_rows,
-       ifnull(sum(items), 0)::BIGINT AS item_rows, ifnull(sum(orders * items), 0)::BIGINT AS fact_rows
+       ifnull(sum(items), 0)::BIGINT AS item_rows,
+       ifnull(sum(orders * items), 0)::BIGINT AS fact_rows
 FROM (SELECT unnest({list(JOIN_OUTCOMES)}) AS outcome) LEFT JOIN ids USING (outcome) GROUP BY 1
 """
 

@@ -22,23 +22,16 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 
 def category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Revenue per category. A fact counts under each category of its product, or under null.
-
-    Summing per product first shrinks a bestseller to one row before the join.
-    """
-    per_product = fact.groupBy("product_id").agg(F.sum("price").alias("revenue"))
-    return (
-        skew_join(per_product, dim_product, "product_id", "left")
-        .groupBy("product_category_name")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    """Revenue per category. A fact counts under each category of its product, or under null."""
+    return _revenue_by(fact, dim_product, "product_id", "product_category_name")
 
 
 def rank_categories(revenues: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
     """The first ``count`` categories by revenue, numbered from 1."""
     order = by_revenue("product_category_name")
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return revenues.orderBy(*order).limit(count).select(position, "product_category_name", "revenue")
+    best = revenues.orderBy(*order).limit(count)
+    return best.select(position, "product_category_name", "revenue")
 
 
 def top_categories(star: Star, count: int = TOP_CATEGORIES) -> DataFrame:
@@ -48,11 +41,7 @@ def top_categories(star: Star, count: int = TOP_CATEGORIES) -> DataFrame:
 
 def revenue_by_state(star: Star) -> DataFrame:
     """Revenue per customer state. A fact counts once per row that its customer has."""
-    return (
-        skew_join(star.order_sales, star.dim_customer, "customer_id", "left")
-        .groupBy("customer_state")
-        .agg(F.sum("price").alias("revenue"))
-    )
+    return _revenue_by(star.order_sales, star.dim_customer, "customer_id", "customer_state")
 
 
 def kpi_cards(star: Star) -> DataFrame:
@@ -89,10 +78,17 @@ def dashboard_figures(star: Star) -> DataFrame:
 
 def fact_with_dims(star: Star) -> DataFrame:
     """The fact with the attributes of its three dimensions, for tools that want one wide table."""
-    calendar = star.dim_date.select("date_day", "year", "quarter", "month", "day_name")
+    calendar = F.broadcast(star.dim_date.select("date_day", "year", "quarter", "month", "day_name"))
     wide = skew_join(star.fact, star.dim_customer, "customer_id", "left")
     wide = skew_join(wide, star.dim_product, "product_id", "left")
-    return wide.join(F.broadcast(calendar), F.expr("order_date = date_day"), "left").drop("date_day")
+    return wide.join(calendar, F.col("order_date") == F.col("date_day"), "left").drop("date_day")
+
+
+def _revenue_by(sales: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
+    """Revenue per label of a dimension. Summing per id first shrinks a hot id to one row."""
+    per_id = sales.groupBy(key).agg(F.sum("price").alias("revenue"))
+    labelled = skew_join(per_id, dimension, key, "left")
+    return labelled.groupBy(label).agg(F.sum("revenue").alias("revenue"))
 
 
 def run_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Figures from small summaries that merge, for questions whose exact answer needs a large shuffle."""
+"""Figures from small summaries that merge, where an exact answer would need a large shuffle."""
 
 from __future__ import annotations
 
@@ -75,8 +75,9 @@ def approx_frequent_products(star: Star, one_in: int = 500) -> DataFrame:
             F.count("*").alias("units"),
         )
     )
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(units) AS units")
+        partial.selectExpr(f"{merged} AS sketch", "sum(units) AS units")
         .selectExpr("units", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count >= 0.75 * units / {one_in}")
         .selectExpr("item AS product_id", "count AS approx_units")

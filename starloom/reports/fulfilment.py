@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import calendar_days
+from starloom.functions.dates import calendar_days, month_start
 from starloom.operators.joins import skew_join
 from starloom.operators.marts import CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
 
+# The milestones of an order in their sequence, each with the column that dates it.
+MILESTONES = {
+    "placed": "order_purchase_timestamp",
+    "approved": "order_approved_at",
+    "shipped": "order_delivered_carrier_date",
+    "delivered": "order_delivered_customer_date",
+}
+
 
 def seller_scorecard(star: Star) -> DataFrame:
     """Each seller's sales, mean delivery days, and handovers after the shipping limit."""
@@ -79,6 +89,24 @@ def open_order_backlog(star: Star) -> DataFrame:
     return days.select("date_day", *(F.sum(name).over(so_far).alias(name) for name in figures))
 
 
+def fulfilment_funnel(star: Star) -> DataFrame:
+    """Per purchase month, the orders that reached each milestone and the mean hours that it took.
+
+    This splits the delivery time into approval, handover and transit, to show which one slipped.
+    An order counts once, with its earliest time for each milestone. A step that runs backwards in
+    time is left out of the mean.
+    """
+    figures = [F.count("*").alias("placed_orders")]
+    for before, milestone in pairwise(MILESTONES):
+        seconds = (F.col(MILESTONES[milestone]) - F.col(MILESTONES[before])).cast("bigint")
+        figures += [
+            F.count(MILESTONES[milestone]).alias(f"{milestone}_orders"),
+            (F.avg(F.when(seconds >= 0, seconds)) / 3600).alias(f"avg_hours_to_{milestone}"),
+        ]
+    orders = star.one_per_id("orders", *MILESTONES.values())
+    return orders.groupBy(month_start(MILESTONES["placed"]).alias("month_start")).agg(*figures)
+
+
 def _shipments(star: Star) -> DataFrame:
     """The facts with the deadlines and handover times that staging leaves out."""
     days = calendar_days("order_purchase_timestamp", "order_delivered_customer_date")
@@ -101,6 +129,11 @@ def run_open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_order_backlog(Star.from_folder(spark, data_dir))
 
 
+def run_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly fulfilment funnel of the orders in a data folder."""
+    return fulfilment_funnel(Star.from_folder(spark, data_dir))
+
+
 # DuckDB statements of the same results, which the tests compare with.
 
 _SHIPMENTS_SQL = f"""{STAR_SQL},
@@ -121,8 +154,8 @@ FROM shipments GROUP BY 1, 2
 DELIVERY_BY_LANE_SQL = f"""{_SHIPMENTS_SQL}
 SELECT seller_state, customer_state, count(*) AS item_count, count(days) AS delivered_count,
        avg(days) AS avg_delivery_days,
-       count(days) FILTER (order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE)
-           AS late_count,
+       count(days) FILTER (order_delivered_customer_date::DATE
+                           > order_estimated_delivery_date::DATE) AS late_count,
        avg(freight_value) AS avg_freight
 FROM shipments GROUP BY 1, 2
 """
@@ -134,6 +167,22 @@ live AS (
            min(order_estimated_delivery_date)::DATE AS promised
     FROM raw_orders WHERE order_id IS NOT NULL
     GROUP BY order_id HAVING count(*) FILTER (order_status = 'canceled') = 0)
-SELECT date_day, count(bought) AS open_orders, count(*) FILTER (promised < date_day) AS overdue_orders
+SELECT date_day, count(bought) AS open_orders,
+       count(*) FILTER (promised < date_day) AS overdue_orders
 FROM calendar LEFT JOIN live ON bought <= date_day AND date_day < delivered GROUP BY 1
 """
+
+FULFILMENT_FUNNEL_SQL = """
+WITH orders AS (
+    SELECT min(order_purchase_timestamp) AS a, min(order_approved_at) AS b,
+           min(order_delivered_carrier_date) AS c, min(order_delivered_customer_date) AS d
+    FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT date_trunc('month', a)::DATE AS month_start, count(*) AS placed_orders,
+       count(b) AS approved_orders,
+       avg(epoch(b - a) / 3600) FILTER (b >= a) AS avg_hours_to_approved,
+       count(c) AS shipped_orders,
+       avg(epoch(c - b) / 3600) FILTER (c >= b) AS avg_hours_to_shipped,
+       count(d) AS delivered_orders,
+       avg(epoch(d - c) / 3600) FILTER (d >= c) AS avg_hours_to_delivered
+FROM orders GROUP BY 1
+"""

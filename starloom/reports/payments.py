@@ -72,7 +72,8 @@ PAYMENT_MIX_SQL = """
 WITH months AS (
     SELECT order_id, date_trunc('month', min(order_purchase_timestamp))::DATE AS month_start
     FROM raw_orders GROUP BY 1)
-SELECT month_start, payment_type, count(*) AS payment_count, count(DISTINCT order_id) AS order_count,
+SELECT month_start, payment_type, count(*) AS payment_count,
+       count(DISTINCT order_id) AS order_count,
        sum(payment_value) AS paid, avg(payment_installments) AS avg_installments,
        paid / nullif(sum(paid) OVER (PARTITION BY month_start), 0) AS month_share
 FROM raw_payments LEFT JOIN months USING (order_id) WHERE order_id IS NOT NULL GROUP BY 1, 2
@@ -80,7 +81,8 @@ FROM raw_payments LEFT JOIN months USING (order_id) WHERE order_id IS NOT NULL G
 
 PAYMENT_RECONCILIATION_SQL = """
 WITH bills AS (
-    SELECT order_id, sum(round(ifnull(price, 0) * 100) + round(ifnull(freight_value, 0) * 100)) AS billed
+    SELECT order_id,
+           sum(round(ifnull(price, 0) * 100) + round(ifnull(freight_value, 0) * 100)) AS billed
     FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY 1),
 payments AS (
     SELECT order_id, sum(round(ifnull(payment_value, 0) * 100)) AS paid

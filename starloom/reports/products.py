@@ -78,7 +78,8 @@ held AS (
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 links AS (
     SELECT x.product_id AS a, y.product_id AS b, count(*) AS shared
-    FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL)
+    FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id <> y.product_id
+    GROUP BY ALL)
 """
 
 PRODUCT_PAIRS_SQL = f"""

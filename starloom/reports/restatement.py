@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.functions.money import cents
 from starloom.operators import staging
-from starloom.operators.frames import union_all
+from starloom.operators.history import PRODUCT_HISTORY_SQL, product_history
 from starloom.operators.joins import skew_join
-from starloom.operators.marts import FACTS_OF_SQL
-from starloom.operators.parsing import RAW_AND_LOADED_SQL, loaded_rows
+from starloom.operators.marts import FACTS_AFTER_LOAD_SQL, FACTS_OF_SQL
+from starloom.operators.parsing import RAW_AND_LOADED_SQL
 from starloom.operators.star import Star
 from starloom.sources.exports import read_lines
+from starloom.sources.schemas import RAW_COLUMNS
 
 # A row counts after the load, and also before it unless it is new.
 _SIDES = "explode(if(is_new, array('after'), array('before', 'after'))) AS side"
@@ -25,13 +26,13 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
     Both versions come from one join: a fact existed before if its order and its item did. The
     categories are looked up per version, since a new product row can move old revenue.
     """
+    loaded = star.after_loading(lines)
 
-    def enlarged(table: str, flag: str) -> DataFrame:
-        rows = union_all([star.raw(table), loaded_rows(lines, table)])
-        return rows.selectExpr(*star.raw(table).columns, f"staged_at IS NOT NULL AS {flag}")
+    def flagged(table: str, flag: str) -> DataFrame:
+        return loaded.raw(table).select(*RAW_COLUMNS[table], F.isnotnull("staged_at").alias(flag))
 
     sales = (
-        skew_join(enlarged("order_items", "new_item"), enlarged("orders", "new_order"), "order_id")
+        skew_join(flagged("order_items", "new_item"), flagged("orders", "new_order"), "order_id")
         .groupBy(
             "product_id",
             month_start("order_purchase_timestamp").alias("month_start"),
@@ -40,7 +41,7 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("items"), F.sum(cents("price")).alias("cents"))
         .selectExpr("*", _SIDES)
     )
-    categories = enlarged("products", "is_new").selectExpr(*staging.PRODUCTS.columns, _SIDES)
+    categories = flagged("products", "is_new").selectExpr(*staging.PRODUCTS.columns, _SIDES)
     figures = [
         F.expr(f"sum(if(side = '{side}', {figure}, 0)) AS {figure}_{side}")
         for figure in ("items", "cents")
@@ -54,12 +55,42 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue_as_sold(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Facts and revenue by the category that a product had when sold, and the one it has now.
+
+    Rows whose two categories differ are the revenue that a report by current category moves. A
+    version counts from the day it was staged; the first also covers earlier and undated sales.
+    Both categories are null for a product without history.
+    """
+    versions = Window.partitionBy("product_id").orderBy(F.desc("version"))
+    periods = history.select(
+        "product_id",
+        F.when(F.col("version") > 1, F.to_date("valid_from")).alias("first_day"),
+        F.to_date("valid_to").alias("end_day"),
+        F.col("product_category_name").alias("category_as_sold"),
+        F.first("product_category_name").over(versions).alias("category_now"),
+    )
+    return (
+        skew_join(fact, periods, "product_id", "left")
+        .where("first_day IS NULL OR order_date >= first_day")
+        .where("(order_date >= end_day) IS NOT TRUE")
+        .groupBy("category_as_sold", "category_now")
+        .agg(F.count("*").alias("item_count"), F.sum("price").alias("revenue"))
+    )
+
+
 def run_mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the staged lines of a data folder would change in its reported revenue."""
     return mart_refresh_diff(Star.from_folder(spark, data_dir), read_lines(spark, data_dir))
 
 
-# A DuckDB statement of the same result, which the tests compare with.
+def run_category_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of a data folder, staged lines included, by past and present category."""
+    star = Star.from_folder(spark, data_dir).after_loading(read_lines(spark, data_dir))
+    return category_revenue_as_sold(star.fact, product_history(star.raw("products")))
+
+
+# DuckDB statements of the same results, which the tests compare with.
 
 
 def _reported_sql(side: str, orders: str, items: str, products: str) -> str:
@@ -75,9 +106,23 @@ def _reported_sql(side: str, orders: str, items: str, products: str) -> str:
 _TABLES = ("orders", "order_items", "products")
 
 MART_REFRESH_DIFF_SQL = f"""
-SELECT month_start, product_category_name, count(earlier) AS items_before, count(later) AS items_after,
+SELECT month_start, product_category_name,
+       count(earlier) AS items_before, count(later) AS items_after,
        ifnull(sum(earlier), 0)::BIGINT AS cents_before, ifnull(sum(later), 0)::BIGINT AS cents_after
 FROM ({_reported_sql("earlier", *(f"FROM raw_{table}" for table in _TABLES))}
       UNION ALL BY NAME {_reported_sql("later", *(RAW_AND_LOADED_SQL[table] for table in _TABLES))})
 GROUP BY 1, 2 HAVING items_before <> items_after OR cents_before <> cents_after
 """
+
+CATEGORY_REVENUE_AS_SOLD_SQL = f"""
+WITH history AS ({PRODUCT_HISTORY_SQL}),
+periods AS (
+    SELECT product_id, if(version = 1, DATE '-infinity', valid_from::DATE) AS since,
+           arg_max(product_category_name, version) AS category_as_sold
+    FROM history GROUP BY 1, 2),
+latest AS (SELECT product_id, product_category_name AS category_now FROM history WHERE is_current),
+sales AS (SELECT *, ifnull(order_date, DATE '0001-01-01') AS since FROM ({FACTS_AFTER_LOAD_SQL}))
+SELECT category_as_sold, category_now, count(*) AS item_count, sum(price) AS revenue
+FROM sales ASOF LEFT JOIN periods USING (product_id, since) LEFT JOIN latest USING (product_id)
+GROUP BY 1, 2
+"""

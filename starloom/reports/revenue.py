@@ -103,7 +103,7 @@ def run_top_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 # DuckDB statements of the same results, which the tests compare with.
 
-IN_DEFAULT_RANGE_SQL = f"order_date >= DATE '{DEFAULT_START}' AND order_date <= DATE '{DEFAULT_END}'"
+IN_DEFAULT_RANGE_SQL = f"order_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'"
 
 REVENUE_BY_CUSTOMER_SQL = f"""{STAR_SQL}
 SELECT customer_id, sum(price) AS revenue FROM facts WHERE {IN_DEFAULT_RANGE_SQL} GROUP BY 1

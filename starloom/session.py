@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,5 +20,5 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` are applied on top of the defaults above."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName("starloom").getOrCreate()
+    builder = SparkSession.builder.appName("starloom")
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

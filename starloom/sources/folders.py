@@ -40,35 +40,44 @@ class Folder:
         self._files.deleteOnExit(self._as_path(made.uri))
         return made
 
+    def exists(self) -> bool:
+        """Whether anything is stored at this place."""
+        return self._files.exists(self._as_path(self.uri))
+
     def names(self) -> list[str]:
         """What the folder holds, sorted, without the files that Spark treats as hidden."""
-        path = self._as_path(self.uri)
-        if not self._files.exists(path):
+        if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(path))
+        statuses = self._files.listStatus(self._as_path(self.uri))
+        found = (status.getPath().getName() for status in statuses)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def last_name(self) -> str | None:
-        """The greatest name among the folder's JSON files, found without listing them in Python."""
-        found = self._files.globStatus(self._as_path(f"{self.uri}/*.json"))
-        return found[-1].getPath().getName() if found else None
+    def last_record_number(self) -> int:
+        """The number of the folder's latest record. Records count from 1, so 0 means none."""
+        found = self._files.globStatus(self._as_path(f"{self.uri}/[0-9]*.json"))
+        return int(found[-1].getPath().getName().removesuffix(".json")) if found else 0
 
-    def read_json(self, name: str) -> Any:
-        """The value that ``write_json`` stored under ``name``."""
-        stream = self._files.open(self._as_path(f"{self.uri}/{name}"))
+    def record(self, number: int) -> Any:
+        """The value of a record; None for number 0."""
+        if not number:
+            return None
+        stream = self._files.open(self._record_path(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
+    def append_record(self, value: Any) -> None:
+        """Add a record that appears whole or not at all. An existing one is never replaced."""
         draft = self._as_path(f"{self.uri}/_{uuid.uuid4().hex}")
-        target = self._as_path(f"{self.uri}/{name}")
+        target = self._record_path(self.last_record_number() + 1)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name} was written by another job")
+            raise FileExistsError(f"another job is writing to {self.uri}")
+
+    def _record_path(self, number: int) -> Any:
+        return self._as_path(f"{self.uri}/{number:010d}.json")

@@ -10,8 +10,9 @@ written as several pieces at once. The readers here treat both layouts alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.operators.joins import broadcast_if_small
 from starloom.sources.exports import read_lines
@@ -20,6 +21,9 @@ from starloom.sources.scratch import materialize, scratch_folder
 
 LINES_PER_PIECE = 2_000_000
 
+# The columns of a line that say which file it is from.
+FILE_COLUMNS = ["target_table", "file_name", "staged_at"]
+
 # A block is described in about 200 bytes, and a million of them cover 128 TB of text.
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
@@ -76,25 +80,31 @@ def list_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in a stage; ``staged_at`` is a file's modification time in UTC.
+    """The numbered lines of all files in a stage."""
+    return number_lines(scan_stage(spark.read, folder))
+
+
+def scan_stage(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The text of a stage as a table or a stream, with the file and block that each line is in."""
+    text = reader.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
+    return text.selectExpr(
+        "line_text",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block_start",
+        "unix_micros(_metadata.file_modification_time) AS modified",
+    )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give scanned text its line numbers; ``staged_at`` is a file's modification time in UTC.
 
     Large files are read in blocks by many tasks, none of which knows how many lines came before.
     So the lines are landed once with their position in the task. The line counts of the blocks,
     a tiny table, then give the amount by which to shift each block's positions.
     """
     block = ["path", "block_start"]
-    text = spark.read.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    landed = materialize(
-        text.selectExpr(
-            "line_text",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block_start",
-            "unix_micros(_metadata.file_modification_time) AS modified",
-            "monotonically_increasing_id() AS position",
-        ).withColumn("target_table", F.expr(_TARGET_TABLE)),
-        "lines",
-        partition_by="target_table",
-    )
+    placed = {"position": F.monotonically_increasing_id(), "target_table": F.expr(_TARGET_TABLE)}
+    landed = materialize(text.withColumns(placed), "lines", partition_by="target_table")
     earlier = Window.partitionBy("path").orderBy("block_start")
     blocks = materialize(
         landed.groupBy(*block)

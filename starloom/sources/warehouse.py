@@ -58,7 +58,7 @@ class Warehouse:
 
     def definition(self, name: str) -> Table | View | None:
         """What is published under ``name``, if anything."""
-        return self._load(name, self._saved(name).last_name())
+        return self._load(name, self._saved(name).last_record_number())
 
     def names(self, layer: str) -> list[str]:
         """The objects published in a layer."""
@@ -121,7 +121,9 @@ class Warehouse:
         table = self.definition(name)
         if table is None:
             self.publish(name, written)
-        elif new := {load: at for load, at in written.partitions.items() if load not in table.loads}:
+            return
+        new = {load: at for load, at in written.partitions.items() if load not in table.loads}
+        if new:
             self.publish(name, table.by_load().with_partitions(new))
 
     def drop(self, name: str) -> None:
@@ -129,6 +131,18 @@ class Warehouse:
         if self.definition(name):
             self._save(name, None)
 
+    def reset(self) -> None:
+        """Drop every table and view, and let streams start over. No input file is touched."""
+        for layer in reversed(LAYERS):
+            for name in self.names(layer):
+                self.drop(name)
+        (self.location / "resets").append_record({})
+
+    def stream_folder(self, name: str) -> str:
+        """Where a stream keeps its progress and state, until the next reset."""
+        resets = (self.location / "resets").last_record_number()
+        return (self.location / "streams" / f"{name}-{resets}").uri
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished tables, for a retention policy to remove."""
         tables = [self.definition(name) for layer in LAYERS for name in self.names(layer)]
@@ -154,12 +168,11 @@ class Warehouse:
         for kept in self._saved("results").names():
             if f"results.{kept}".startswith(result_name(name, "")):
                 self.drop(f"results.{kept}")
-        last = self._saved(name).last_name() or "0.json"
-        self._saved(name).write_json(f"{int(last.removesuffix('.json')) + 1:010d}.json", fields)
+        self._saved(name).append_record(fields)
         self._register(name)
 
-    def _load(self, name: str, revision: str | None) -> Table | View | None:
-        fields = self._saved(name).read_json(revision) if revision else None
+    def _load(self, name: str, revision: int) -> Table | View | None:
+        fields = self._saved(name).record(revision)
         if fields is None:
             return None
         return View(**fields) if "query" in fields else Table(**fields)
@@ -167,7 +180,7 @@ class Warehouse:
     def _register(self, name: str) -> None:
         """Bring the catalog from the revision that it shows to the latest one saved."""
         self._create_namespace(name.split(".")[0])
-        shown, latest = self._shown_revision(name), self._saved(name).last_name()
+        shown, latest = self._shown_revision(name), self._saved(name).last_record_number()
         if shown == latest:
             return
         target, old, new = self.qualified(name), self._load(name, shown), self._load(name, latest)
@@ -177,7 +190,7 @@ class Warehouse:
             query = new.query.format(**self._namespaces)
             statements = [f"CREATE OR REPLACE VIEW {target} {self._stamp(name, latest)} AS {query}"]
         else:
-            statements = table_statements(target, old, new, self._stamp(name, ""))
+            statements = table_statements(target, old, new, self._stamp(name, 0))
             statements.append(f"ALTER TABLE {target} SET {self._stamp(name, latest)}")
         for statement in statements:
             self.spark.sql(statement)
@@ -188,23 +201,23 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {folder}")
             self._ready_layers.add(layer)
 
-    def _stamp(self, name: str, revision: str) -> str:
+    def _stamp(self, name: str, revision: int) -> str:
         path = f"{self._saved(name).uri}/{revision}"
         return f"TBLPROPERTIES ('{_SAVED_AS}' = {sql_literal(path)})"
 
-    def _shown_revision(self, name: str) -> str | None:
+    def _shown_revision(self, name: str) -> int:
         target = self.qualified(name)
         if not self.spark.catalog.tableExists(target):
-            return None
+            return 0
         (stamp,) = self.spark.sql(f"SHOW TBLPROPERTIES {target} ('{_SAVED_AS}')").collect()
         folder, _, revision = stamp.value.rpartition("/")
         if folder != self._saved(name).uri:
             raise ValueError(f"{target} is not part of {self.location.uri}; use another prefix")
-        return revision
+        return int(revision)
 
 
 def result_name(table: str, query: str) -> str:
-    """The name for a kept result of a query on ``table``, which is dropped when that table changes."""
+    """The name for a kept result of a query on ``table``; it is dropped when the table changes."""
     return f"results.{table.replace('.', '_')}__{query}"
 
 

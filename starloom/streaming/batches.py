@@ -1,8 +1,8 @@
 """What the streaming jobs share: starting a query, and taking in each batch exactly once.
 
 No job uses a watermark, because rows arrive months late and none may be dropped. Progress is kept
-inside the warehouse, so a job that is started again goes on where it stopped. Spark then repeats the
-unfinished batch, and the tables recognise it by its id.
+inside the warehouse, so a job that is started again goes on where it stopped. Spark then repeats
+the unfinished batch, and the tables recognise it by its id.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", (warehouse.location / "streams" / name).uri)
+        .option("checkpointLocation", warehouse.stream_folder(name))
         .foreachBatch(lambda batch, number: on_batch(batch, f"{name}-{number}"))
         .trigger(**trigger)
     )
@@ -78,7 +78,7 @@ def accumulate(
     batch_id: str,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace a summary with ``combine`` of its rows and a batch's change, unless it has that batch."""
+    """Replace a summary with ``combine`` of its rows and ``change``, unless it has that batch."""
     stored = warehouse.definition(name)
     if stored and batch_id in stored.applied:
         return

@@ -109,7 +109,8 @@ def stream_order_status(
 def run_stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the items and products of a data folder, and return the findings left open."""
     warehouse, orders = Warehouse.temporary(spark), read_raw(spark, data_dir, "orders")
-    items, products = (replay(read_raw(spark, data_dir, name)) for name in ("order_items", "products"))
+    items = replay(read_raw(spark, data_dir, "order_items"))
+    products = replay(read_raw(spark, data_dir, "products"))
     stream_orphan_monitor(warehouse, items, products, orders).awaitTermination()
     return warehouse.table(MISSING_PRODUCTS)
 

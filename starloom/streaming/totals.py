@@ -1,4 +1,4 @@
-"""Keep dashboard summaries current as items stream in. A batch is summed, then added to the totals."""
+"""Keep dashboard summaries current as items stream in, by adding each batch's sums to them."""
 
 from __future__ import annotations
 

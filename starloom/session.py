@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which hides hot keys from
     # the skew join. This keeps the true size of blocks far above the median.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One job runs more than the default 100 generated classes, and a stream runs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,14 +37,15 @@ def segment_buyers(
         )
     )
     buyers = materialize(buyers, "buyers")
-    if buyers.isEmpty():
+    rows = buyers.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
+    varies = rows.select(*(F.min(name) < F.max(name) for name in _FEATURES)).first()
+    if not any(varies):
         return buyers.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="values"),
         StandardScaler(inputCol="values", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
     ]
-    rows = buyers.selectExpr("*", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
     return Pipeline(stages=stages).fit(rows).transform(rows).select(*buyers.columns, "segment")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL
 from starloom.operators.star import Star
 from starloom.plans import build
 from starloom.plans.loading import append_raw, copied_warehouse
-from starloom.plans.monthly import rewrite_months
+from starloom.plans.monthly import months_between, rewrite_months
 from starloom.quality.drift import fact_drift
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, IN_DEFAULT_RANGE_SQL
 from starloom.sources.exports import read_lines
@@ -57,15 +57,13 @@ def backfill(warehouse: Warehouse, start: date, end: date) -> None:
     Only the months that the range touches are rewritten, and their other days keep their facts.
     """
     in_range = f"order_date BETWEEN DATE '{start}' AND DATE '{end}'"
-    days = (start + timedelta(days=offset) for offset in range((end - start).days + 1))
-    months = {day.replace(day=1).isoformat() for day in days}
 
     def rebuilt(stored: DataFrame) -> DataFrame:
         fresh = build.staged_facts(warehouse).where(in_range)
         return stored.where(f"({in_range}) IS NOT TRUE").union(fresh)
 
     # The fact now holds parts of loads, so it can no longer say which loads it reflects.
-    fact = rewrite_months(warehouse, FACT, "order_date", months, rebuilt)
+    fact = rewrite_months(warehouse, FACT, "order_date", months_between(start, end), rebuilt)
     warehouse.publish(FACT, fact.reflecting([]))
 
 

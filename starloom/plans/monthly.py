@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,21 @@ def months_of(rows: DataFrame, purchased: str) -> set[str]:
     return {month for (month,) in rows.select(month_key(purchased)).distinct().collect()}
 
 
+def months_between(start: date, end: date) -> set[str]:
+    """The partitions that the dates from ``start`` through ``end`` fall into."""
+    if start > end:
+        raise ValueError(f"the range starts on {start}, after its end on {end}")
+    first, last = (12 * day.year + day.month - 1 for day in (start, end))
+    return {date(month // 12, month % 12 + 1, 1).isoformat() for month in range(first, last + 1)}
+
+
+def read_months(warehouse: Warehouse, table: Table, months: Collection[str]) -> DataFrame:
+    """The partitions of some months; all rows if the table is not partitioned by month."""
+    if table.partition_by != ORDER_MONTH:
+        return warehouse.read(table)
+    return warehouse.read(table, [at for month, at in table.partitions.items() if month in months])
+
+
 def rewrite_months(
     warehouse: Warehouse,
     name: str,
@@ -41,6 +57,6 @@ def rewrite_months(
     table = warehouse.stored(name)
     if table.partition_by != ORDER_MONTH:
         table = write_by_month(warehouse, name, warehouse.read(table), purchased)
-    folders = [folder for month, folder in table.partitions.items() if month in months]
-    written = write_by_month(warehouse, name, rewrite(warehouse.read(table, folders)), purchased)
+    rows = rewrite(read_months(warehouse, table, months))
+    written = write_by_month(warehouse, name, rows, purchased)
     return table.with_partitions(written.partitions, replacing=months)

@@ -11,6 +11,7 @@ from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL
 from starloom.plans import build
 from starloom.plans.incremental import warehouse_with_fact
 from starloom.plans.loading import append_raw
+from starloom.plans.monthly import months_between, read_months
 from starloom.reports import revenue
 from starloom.sources.exports import read_lines
 from starloom.sources.warehouse import Warehouse, result_name
@@ -30,7 +31,8 @@ def serve_revenue_by_customer(
     fact = warehouse.stored(FACT)
 
     def computed() -> DataFrame:
-        return revenue.revenue_by_customer(warehouse.read(fact), start, end)
+        facts = read_months(warehouse, fact, months_between(start, end))
+        return revenue.revenue_by_customer(facts, start, end)
 
     if not reuse:
         return computed()

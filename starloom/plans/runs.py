@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import re
-import time
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ class Run:
             if self._attempt(task, work):
                 return
             if retries_left:
-                time.sleep(self._retry_delay)
+                sleep(self._retry_delay)
 
     def status(self, task: str) -> str | None:
         """'running', 'success', 'failed' or 'skipped'; None if the run has not reached the task."""
@@ -77,7 +77,7 @@ class Run:
 
     def _attempt(self, task: str, work: Callable[[], int | None]) -> bool:
         self._record(task, "running")
-        started = time.monotonic()
+        started = monotonic()
         try:
             status, outcome = "success", {"metric": work()}
         except GateFailed as failure:
@@ -85,7 +85,7 @@ class Run:
         except Exception as failure:
             log.exception("run %s: %s raised an error", self.run_id, task)
             status, outcome = "failed", {"error": f"{type(failure).__name__}: {failure}"}
-        self._record(task, status, duration_seconds=time.monotonic() - started, **outcome)
+        self._record(task, status, duration_seconds=monotonic() - started, **outcome)
         return status == "success"
 
     def _last_event(self, task: str) -> dict:

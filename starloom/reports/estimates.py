@@ -61,26 +61,19 @@ def approx_delivery_percentiles(star: Star) -> DataFrame:
 def approx_frequent_products(star: Star, one_in: int = 500) -> DataFrame:
     """The products that make up at least one in ``one_in`` units, with their estimated units.
 
-    Each task keeps a frequent-items sketch of ``20 * one_in`` counters. Whatever the row order, its
-    error stays below a seventh of the sought share. Cutting at three quarters of that share thus
-    keeps every product that reaches it, and none that stays under half of it.
+    Each task keeps a frequent-items sketch of ``24 * one_in`` counters. Whatever the row order, the
+    errors of all sketches add up to less than a quarter of the sought share. Cutting at three
+    quarters of that share thus keeps every product that reaches it, and none under half of it.
     """
-    counters = 20 * one_in
-    partial = (
-        star.staged(staging.ORDER_ITEMS)
-        .where("product_id IS NOT NULL")
-        .groupBy(F.expr(MERGE_GROUP))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
-            F.count("*").alias("units"),
-        )
-    )
-    merged = f"approx_top_k_combine(sketch, {counters})"
+    counters = 24 * one_in
+    sold = star.staged(staging.ORDER_ITEMS).where("product_id IS NOT NULL")
     return (
-        partial.selectExpr(f"{merged} AS sketch", "sum(units) AS units")
-        .selectExpr("units", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(f"count >= 0.75 * units / {one_in}")
-        .selectExpr("item AS product_id", "count AS approx_units")
+        sold.groupBy(F.expr(MERGE_GROUP))
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))")
+        .groupBy(F.col("item").alias("product_id"))
+        .agg(F.sum("count").alias("approx_units"))
+        .where(F.col("approx_units") >= 0.75 / one_in * sold.agg(F.count("*")).scalar())
     )
 
 

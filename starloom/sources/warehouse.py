@@ -11,11 +11,13 @@ location. One job at a time may write a given table.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.sources.definitions import LOAD_ID, Table, View, sql_literal, table_statements
@@ -23,6 +25,8 @@ from starloom.sources.folders import Folder
 from starloom.sources.schemas import ddl
 from starloom.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("raw", "quarantine", "staging", "marts", "results", "state")
 
 # The catalog property that names the saved definition which an object was registered from.
@@ -44,7 +48,11 @@ class Warehouse:
         self._ready_layers: set[str] = set()
         for layer in LAYERS:
             for name in self._saved(layer).names():
-                self._register(f"{layer}.{name}")
+                try:
+                    self._register(f"{layer}.{name}")
+                except AnalysisException as error:
+                    # A view whose table is gone must not lock out the job that would repair it.
+                    log.warning("%s.%s is not readable: %s", layer, name, error)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

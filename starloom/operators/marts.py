@@ -16,7 +16,7 @@ from starloom.operators import staging
 from starloom.operators.joins import skew_join
 from starloom.operators.parsing import RAW_AND_LOADED_SQL
 
-# The span of the calendar dimension.
+# The span of the calendar dimension, unless it is stretched.
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_DAYS = 2000
 CALENDAR_END = CALENDAR_START + timedelta(days=CALENDAR_DAYS - 1)
@@ -40,10 +40,10 @@ FACT_COLUMNS = (
 
 
 def dim_date(
-    spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS
+    spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """A gap-free calendar. Day and month names are English, in three letters."""
-    calendar = spark.range(days, numPartitions=1)
+    calendar = spark.range((end - start).days + 1, numPartitions=1)
     return calendar.selectExpr(f"date_add(DATE '{start}', int(id)) AS date_day").selectExpr(
         "date_day",
         "year(date_day) AS year",
@@ -55,9 +55,10 @@ def dim_date(
     )
 
 
-def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
-    """One fact per pair of a staged item and a staged row of its order."""
-    return skew_join(stg_order_items, _dated(stg_orders), "order_id").selectExpr(*FACT_COLUMNS)
+def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame, *extra: str) -> DataFrame:
+    """One fact per pair of a staged item and a staged row of its order, with ``extra`` columns."""
+    pairs = skew_join(stg_order_items, _dated(stg_orders), "order_id")
+    return pairs.selectExpr(*FACT_COLUMNS, *extra)
 
 
 def fact_from_raw(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ class Staging:
         """The name of the view in the warehouse."""
         return f"staging.stg_{self.table}"
 
-    def project(self, raw: DataFrame) -> DataFrame:
-        """The staged form of each raw row that has a key, repeats included."""
-        return raw.where(self._has_key).selectExpr(*self.columns)
+    def project(self, raw: DataFrame, *extra: str) -> DataFrame:
+        """The staged form of each raw row that has a key, with repeats and ``extra`` columns."""
+        return raw.where(self._has_key).selectExpr(*self.columns, *extra)
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """The rows that the view would show over ``raw``."""

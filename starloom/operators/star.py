@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,15 @@ class Star:
         """The distinct pairs of product and category."""
         return self.staged(staging.PRODUCTS)
 
+    @cached_property
+    def calendar_span(self) -> tuple[date, date]:
+        """The first and the last day of the calendar."""
+        return marts.CALENDAR_START, marts.CALENDAR_END
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        """The calendar. Its length is fixed, so it may be broadcast or put through one window."""
-        return marts.dim_date(self.spark)
+        """The calendar. With one row per day it may be broadcast or put through one window."""
+        return marts.dim_date(self.spark, *self.calendar_span)
 
     def staged(self, rule: staging.Staging) -> DataFrame:
         """The rows of one staging view."""
@@ -113,6 +119,9 @@ class StoredStar(Star):
         self.order_sales = self.fact.selectExpr("*", "1L AS item_count")
         self.dim_customer = staging.CUSTOMERS.project(warehouse.snapshot(marts.DIM_CUSTOMER))
         self.dim_product = warehouse.snapshot(marts.DIM_PRODUCT)
+        if warehouse.definition(marts.DIM_DATE):
+            calendar = warehouse.snapshot(marts.DIM_DATE)
+            self.calendar_span = tuple(calendar.agg(F.min("date_day"), F.max("date_day")).first())
 
 
 def _stored_raw(warehouse: Warehouse, table: str) -> DataFrame:

@@ -90,7 +90,7 @@ def cover_order_dates(warehouse: Warehouse) -> None:
         F.least(F.min("day"), F.lit(marts.CALENDAR_START)),
         F.greatest(F.max("day"), F.lit(marts.CALENDAR_END)),
     ).first()
-    warehouse.replace(DIM_DATE, marts.dim_date(warehouse.spark, start, (end - start).days + 1))
+    warehouse.replace(DIM_DATE, marts.dim_date(warehouse.spark, start, end))
 
 
 def verify(warehouse: Warehouse) -> DataFrame:
@@ -130,10 +130,10 @@ def staged_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareho
     return warehouse
 
 
-def fact_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def fact_warehouse(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
     """A temporary warehouse that holds the fact of a data folder's orders and items."""
     warehouse = staged_warehouse(spark, data_dir, *FACT_SOURCES)
-    rebuild_fact(warehouse)
+    rebuild_fact(warehouse, by_month)
     return warehouse
 
 

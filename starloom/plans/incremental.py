@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL, fact_from_raw
+from starloom.operators import staging
+from starloom.operators.marts import (
+    FACT,
+    FACT_COLUMNS,
+    FACT_ORDERS_SQL,
+    FACTS_AFTER_LOAD_SQL,
+    fact_orders,
+)
 from starloom.operators.star import Star
 from starloom.plans import build
-from starloom.plans.loading import append_raw, copied_warehouse
+from starloom.plans.loading import DELIVERY_ID, append_raw, copied_warehouse
 from starloom.plans.monthly import months_between, rewrite_months
 from starloom.quality.drift import fact_drift
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, IN_DEFAULT_RANGE_SQL
+from starloom.sources.definitions import LOAD_ID
 from starloom.sources.exports import read_lines
 from starloom.sources.warehouse import Warehouse
 
@@ -21,10 +29,12 @@ from starloom.sources.warehouse import Warehouse
 def extend_fact(warehouse: Warehouse) -> None:
     """Add the facts that raw loads have brought since the fact was last written.
 
-    The new facts are the new items with all orders, and the old items with the new orders. The fact
-    ends as a rebuild would leave it, and its earlier files are not touched. The loads applied are
-    published together with their facts, so calling this again, or after a stop, doubles nothing.
-    A fact that doesn't stem from the current raw tables is replaced.
+    The new facts are the new items with all orders, and the old items with the new orders. Each
+    goes to a partition for the delivery that completed it, so a backlog of deliveries takes one
+    pass over the history. The fact ends as a rebuild would leave it, with its old files untouched.
+
+    The loads applied are published together with their facts, so calling this again, or after a
+    stop, doubles nothing. A fact that doesn't stem from the current raw tables is replaced.
     """
     orders, items = (warehouse.stored(f"raw.{table}") for table in build.FACT_SOURCES)
     loads, applied = [*orders.folders, *items.folders], build.applied_loads(warehouse)
@@ -33,42 +43,53 @@ def extend_fact(warehouse: Warehouse) -> None:
     new_orders = warehouse.read(orders, set(orders.folders) - applied)
     new_items = warehouse.read(items, set(items.folders) - applied)
     old_items = warehouse.read(items, set(items.folders) & applied)
-    facts = fact_from_raw(warehouse.read(orders), new_items)
-    facts = facts.union(fact_from_raw(new_orders, old_items))
-    fact = warehouse.write_load(FACT, facts, f"through-{len(loads)}")
+    facts = _delivered_facts(warehouse.read(orders), new_items)
+    facts = facts.union(_delivered_facts(new_orders, old_items))
+    # The count of loads keeps the name new if a delivery's tables were applied one after another.
+    load_id = F.concat_ws("-", F.expr(DELIVERY_ID), F.lit(len(loads)))
+    fact = warehouse.write(FACT, facts.select(*FACT_COLUMNS, load_id.alias(LOAD_ID)), LOAD_ID)
     if applied:
         fact = warehouse.stored(FACT).by_load().with_partitions(fact.partitions)
     warehouse.publish(FACT, fact.reflecting(loads))
 
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append the orders and items of each delivery in turn, extending the fact after each."""
-    wanted = lines.where(F.col("target_table").isin(*build.FACT_SOURCES))
-    times = wanted.select("staged_at").distinct().selectExpr("string(staged_at) AS time")
-    for (time,) in sorted(times.collect()):
-        delivery = wanted.where(f"staged_at = TIMESTAMP_NTZ '{time}'")
-        append_raw(warehouse, delivery, build.FACT_SOURCES)
-        extend_fact(warehouse)
+    """Append the orders and items of the deliveries that are new, and add their facts."""
+    append_raw(warehouse, lines, build.FACT_SOURCES)
+    extend_fact(warehouse)
 
 
 def backfill(warehouse: Warehouse, start: date, end: date) -> None:
-    """Rebuild the facts purchased from ``start`` through ``end`` from the staging views.
+    """Rebuild the facts purchased from ``start`` through ``end`` from the staging views."""
+    replace_range(warehouse, build.staged_facts(warehouse), start, end)
+
+
+def replace_range(warehouse: Warehouse, facts: DataFrame, start: date, end: date) -> None:
+    """Replace the stored facts of a date range with those that ``facts`` has for it.
 
     Only the months that the range touches are rewritten, and their other days keep their facts.
     """
-    in_range = f"order_date BETWEEN DATE '{start}' AND DATE '{end}'"
+    in_range = F.col("order_date").between(start, end)
 
     def rebuilt(stored: DataFrame) -> DataFrame:
-        fresh = build.staged_facts(warehouse).where(in_range)
-        return stored.where(f"({in_range}) IS NOT TRUE").union(fresh)
+        return stored.where(~in_range | F.isnull("order_date")).union(facts.where(in_range))
 
     # The fact now holds parts of loads, so it can no longer say which loads it reflects.
     fact = rewrite_months(warehouse, FACT, "order_date", months_between(start, end), rebuilt)
     warehouse.publish(FACT, fact.reflecting([]))
 
 
-def warehouse_with_fact(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
-    """A temporary warehouse with copies of a data folder's orders and items, and their fact."""
+def _delivered_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The facts of raw rows, each with the time at which the later of its two rows was staged."""
+    return fact_orders(
+        staging.ORDERS.project(orders, "staged_at AS order_staged_at"),
+        staging.ORDER_ITEMS.project(items, "staged_at AS item_staged_at"),
+        "greatest(order_staged_at, item_staged_at) AS staged_at",
+    )
+
+
+def growing_warehouse(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
+    """Like ``build.fact_warehouse``, with its own raw tables that loads can be appended to."""
     warehouse = copied_warehouse(spark, data_dir, build.FACT_SOURCES)
     build.refresh_views(warehouse)
     build.rebuild_fact(warehouse, by_month)
@@ -77,16 +98,16 @@ def warehouse_with_fact(spark: SparkSession, data_dir: str, by_month: bool = Fal
 
 def run_fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, extend it by each staged delivery, and return it."""
-    warehouse = warehouse_with_fact(spark, data_dir)
+    warehouse = growing_warehouse(spark, data_dir)
     apply_deliveries(warehouse, read_lines(spark, data_dir))
     return warehouse.snapshot(FACT)
 
 
 def run_fact_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, backfill the default month, and sum the fact by date."""
-    warehouse = warehouse_with_fact(spark, data_dir, by_month=True)
-    append_raw(warehouse, read_lines(spark, data_dir), build.FACT_SOURCES)
-    backfill(warehouse, DEFAULT_START, DEFAULT_END)
+    warehouse = build.fact_warehouse(spark, data_dir, by_month=True)
+    enlarged = Star.from_raw(warehouse).after_loading(read_lines(spark, data_dir))
+    replace_range(warehouse, enlarged.fact, DEFAULT_START, DEFAULT_END)
     days = warehouse.snapshot(FACT).groupBy("order_date")
     return days.agg(F.count("*").alias("item_count"), F.sum("price").alias("revenue"))
 

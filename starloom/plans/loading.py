@@ -64,7 +64,10 @@ def append_raw(
         stored = warehouse.definition(f"raw.{table}")
         if stored and not stored.partition_by:
             raise ValueError(f"raw.{table} is attached read-only; copy it in before appending")
-        new = lines.where(~load.isin(stored.loads)) if stored else lines
+        known = stored.loads if stored else []
+        if load_id in known:
+            return
+        new = lines if load_id else lines.where(~load.isin(known))
         loaded, rejected = _write_lines(warehouse, new, table, load)
         warehouse.append(f"quarantine.{table}", rejected)
         warehouse.append(f"raw.{table}", loaded)

@@ -9,7 +9,7 @@ from starloom.operators.joins import skew_join
 from starloom.operators.marts import FACT, FACTS_OF_SQL, fact_from_raw
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
 from starloom.plans import build
-from starloom.plans.incremental import warehouse_with_fact
+from starloom.plans.incremental import growing_warehouse
 from starloom.plans.loading import append_raw, attached_warehouse
 from starloom.plans.monthly import months_of, rewrite_months, write_by_month
 from starloom.sources.exports import read_lines
@@ -94,7 +94,7 @@ def run_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, merge its staged orders and items in, and return it."""
-    warehouse = warehouse_with_fact(spark, data_dir, by_month=True)
+    warehouse = growing_warehouse(spark, data_dir, by_month=True)
     append_raw(warehouse, read_lines(spark, data_dir), build.FACT_SOURCES)
     merge_fact(warehouse)
     return warehouse.snapshot(FACT)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import union_all
 from starloom.operators.marts import FACT, FACT_ORDERS_SQL, FACTS_AFTER_LOAD_SQL
+from starloom.operators.star import Star
 from starloom.plans import build
-from starloom.plans.incremental import warehouse_with_fact
-from starloom.plans.loading import append_raw
 from starloom.plans.monthly import months_between, read_months
 from starloom.reports import revenue
 from starloom.sources.exports import read_lines
@@ -46,10 +45,10 @@ def serve_revenue_by_customer(
 
 def run_revenue_by_customer_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the default month twice, then again after the staged lines have gone into the fact."""
-    warehouse = warehouse_with_fact(spark, data_dir)
+    warehouse = build.fact_warehouse(spark, data_dir)
     served = {run: serve_revenue_by_customer(warehouse) for run in ("first", "repeat")}
-    append_raw(warehouse, read_lines(spark, data_dir), build.FACT_SOURCES)
-    build.rebuild_fact(warehouse)
+    enlarged = Star.from_raw(warehouse).after_loading(read_lines(spark, data_dir))
+    warehouse.replace(FACT, enlarged.fact)
     served["after_rebuild"] = serve_revenue_by_customer(warehouse)
     return union_all(rows.selectExpr(f"'{run}' AS run", "*") for run, rows in served.items())
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
-from starloom.operators.marts import CALENDAR_END, CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
 from starloom.sources.scratch import materialize
 
@@ -66,12 +65,14 @@ def dim_key_duplicates(star: Star) -> DataFrame:
 
 def date_coverage_check(star: Star) -> DataFrame:
     """The order dates that the calendar lacks, whose facts a date-filtered report would lose."""
-    problem = f"""
-        CASE WHEN order_date IS NULL THEN 'undated'
-             WHEN order_date < DATE '{CALENDAR_START}' THEN 'before_calendar'
-             WHEN order_date > DATE '{CALENDAR_END}' THEN 'after_calendar' END"""
+    day, (start, end) = F.col("order_date"), star.calendar_span
+    problem = (
+        F.when(day.isNull(), "undated")
+        .when(day < start, "before_calendar")
+        .when(day > end, "after_calendar")
+    )
     return (
-        star.fact.withColumn("problem", F.expr(problem))
+        star.fact.withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .groupBy("order_date", "problem")
         .agg(F.count("*").alias("fact_count"), F.sum("price").alias("revenue"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
 from starloom.operators import staging
-from starloom.operators.marts import CALENDAR_END, CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
 
 
@@ -19,11 +18,11 @@ def approx_active_buyers(star: Star, window_days: int = 30) -> DataFrame:
     Buyers are sketched once per day. Only these sketches, not the orders, are repeated for each
     window that they fall into.
     """
-    first_day = CALENDAR_START - timedelta(days=window_days - 1)
+    start, end = star.calendar_span
     orders = (
         star.staged(staging.ORDERS)
         .selectExpr("customer_id", "date(purchase_ts) AS day")
-        .where(F.col("day").between(first_day, CALENDAR_END))
+        .where(F.col("day").between(start - timedelta(days=window_days - 1), end))
     )
     windows = (
         star.with_buyer(orders)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_days, month_start
 from starloom.operators.joins import skew_join
-from starloom.operators.marts import CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
 
 # The milestones of an order in their sequence, each with the column that dates it.
@@ -81,7 +80,7 @@ def open_order_backlog(star: Star) -> DataFrame:
     steps = (
         spans.selectExpr("figure", "stack(2, opens, 1, closes, -1) AS (day, step)")
         .where("day IS NOT NULL")
-        .groupBy(F.greatest("day", F.lit(CALENDAR_START)).alias("date_day"))
+        .groupBy(F.greatest("day", F.lit(star.calendar_span[0])).alias("date_day"))
         .agg(*(F.expr(f"sum(if(figure = '{name}', step, 0)) AS {name}") for name in figures))
     )
     so_far = Window.orderBy("date_day")

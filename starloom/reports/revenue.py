@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import by_revenue
-from starloom.operators.marts import CALENDAR_END, CALENDAR_START
 from starloom.operators.star import STAR_SQL, Star
 from starloom.reports.dashboard import TOP_CATEGORIES
 
@@ -31,7 +30,7 @@ def revenue_by_customer(
 def daily_revenue_calendar(star: Star) -> DataFrame:
     """A row for every calendar day, with trailing-week and year-to-date revenue."""
     daily = (
-        _within_calendar(star.order_sales)
+        star.order_sales.where(F.col("order_date").between(*star.calendar_span))
         .groupBy(F.col("order_date").alias("date_day"))
         .agg(F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("order_count"))
     )
@@ -49,7 +48,7 @@ def daily_revenue_calendar(star: Star) -> DataFrame:
 def category_quarterly_growth(star: Star) -> DataFrame:
     """Each category's quarterly revenue against the same quarter a year earlier."""
     per_product = (
-        _within_calendar(star.fact)
+        star.fact.where(F.col("order_date").between(*star.calendar_span))
         .selectExpr("*", "year(order_date) AS year", "quarter(order_date) AS quarter")
         .groupBy("product_id", "year", "quarter")
         .agg(F.sum("price").alias("revenue"))
@@ -77,10 +76,6 @@ def top_categories_by_state(star: Star, count: int = TOP_CATEGORIES) -> DataFram
     )
 
 
-def _within_calendar(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("order_date").between(CALENDAR_START, CALENDAR_END))
-
-
 def run_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue per customer of a data folder in the default month."""
     return revenue_by_customer(Star.from_folder(spark, data_dir).fact)

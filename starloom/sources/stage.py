@@ -10,7 +10,7 @@ written as several pieces at once. The readers here treat both layouts alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,20 +27,8 @@ FILE_COLUMNS = ["target_table", "file_name", "staged_at"]
 # A block is described in about 200 bytes, and a million of them cover 128 TB of text.
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
-# Expressions over ``path``, the URI of a file.
-_ANY_TABLE = "|".join(RAW_TABLES)
+# The end of the path of a file that ``write_stage`` wrote.
 _RESTORED = r"/target_table=([^/]*)/file_name=([^/]*)/first_line=(-?\d+)/[^/]*$"
-_TARGET_TABLE = rf"""
-    CASE WHEN path RLIKE r'{_RESTORED}' THEN regexp_extract(path, r'{_RESTORED}', 1)
-         WHEN path RLIKE '/({_ANY_TABLE})/[^/]*$' THEN element_at(split(path, '/'), -2)
-         ELSE regexp_extract(lower(path), '(?<![a-z])({_ANY_TABLE})(?![a-z])[^/]*$', 1) END"""
-_FIRST_LINE = rf"coalesce(try_cast(regexp_extract(path, r'{_RESTORED}', 3) AS BIGINT), 1)"
-# A restored name is escaped twice: as a partition value, and then as part of a URI.
-_UNESCAPED = "url_decode(replace({}, '+', '%2B'))"
-_FILE_NAME = rf"""
-    if(path RLIKE r'{_RESTORED}',
-       {_UNESCAPED.format(_UNESCAPED.format(f"regexp_extract(path, r'{_RESTORED}', 2)"))},
-       {_UNESCAPED.format("substring_index(path, '/', -1)")})"""
 
 
 def write_stage(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -51,7 +39,8 @@ def write_stage(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
     """
     piece = ["target_table", "file_name", "piece"]
     (
-        lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece}"))
+        lines.withColumns({name: F.url_encode(name) for name in ("target_table", "file_name")})
+        .withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece}"))
         .withColumn("first_line", F.min("line_no").over(Window.partitionBy(*piece)))
         .sortWithinPartitions("target_table", "file_name", "first_line", "line_no")
         .select("target_table", "file_name", "first_line", "line_text")
@@ -73,7 +62,7 @@ def list_stage(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
         .selectExpr("_metadata.file_path AS path", "length", "modificationTime")
-        .groupBy(F.expr(_FILE_NAME).alias("file_name"), F.regexp_replace("path", _RESTORED, ""))
+        .groupBy(_file_name().alias("file_name"), F.regexp_replace("path", _RESTORED, ""))
         .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
         .select("file_name", "size_bytes", "modified_at")
     )
@@ -103,18 +92,18 @@ def number_lines(text: DataFrame) -> DataFrame:
     a tiny table, then give the amount by which to shift each block's positions.
     """
     block = ["path", "block_start"]
-    placed = {"position": F.monotonically_increasing_id(), "target_table": F.expr(_TARGET_TABLE)}
+    placed = {"position": F.monotonically_increasing_id(), "target_table": _target_table()}
     landed = materialize(text.withColumns(placed), "lines", partition_by="target_table")
     earlier = Window.partitionBy("path").orderBy("block_start")
     blocks = materialize(
         landed.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.min("position").alias("start"))
         .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
-        .selectExpr(
+        .select(
             *block,
-            f"{_FIRST_LINE} + lines_before - start AS shift",
-            f"{_FILE_NAME} AS file_name",
-            f"path RLIKE r'{_RESTORED}' AS restored",
+            (_first_line() + F.col("lines_before") - F.col("start")).alias("shift"),
+            _file_name().alias("file_name"),
+            F.col("path").rlike(_RESTORED).alias("restored"),
         ),
         "blocks",
     )
@@ -129,6 +118,35 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _target_table() -> Column:
+    """The table of the file at ``path``; null if neither its folder nor its name tells."""
+    any_table = "|".join(RAW_TABLES)
+    return F.coalesce(
+        _found(F.col("path"), _RESTORED, 1),
+        _found(F.col("path"), f"/({any_table})/[^/]*$", 1),
+        _found(F.lower("path"), f"(?<![a-z])({any_table})(?![a-z])[^/]*$", 1),
+    )
+
+
+def _file_name() -> Column:
+    """The name of the file at the URI ``path``."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # A restored name was encoded to ASCII, and then escaped as a partition value and in the URI.
+    restored = F.url_decode(unescaped(unescaped(_found(F.col("path"), _RESTORED, 2))))
+    return F.coalesce(restored, unescaped(F.substring_index("path", "/", -1)))
+
+
+def _first_line() -> Column:
+    return F.coalesce(_found(F.col("path"), _RESTORED, 3).cast("bigint"), F.lit(1))
+
+
+def _found(text: Column, pattern: str, group: int) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def run_stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the stage of a data folder and list it, to confirm that the input is there."""
     return list_stage(spark, restore_stage(read_lines(spark, data_dir)))

@@ -85,7 +85,7 @@ ODD_ROWS = {table: [*rows, (None,) * len(RAW_COLUMNS[table])] for table, rows in
 ODD_LINES = [
     *staged("orders", order("twice", bought=JULY), order("no-order"), order(None), "", "cut,short"),
     *staged("orders", order("twice", None, None, None), order("late"), order("late"), at=SECOND),
-    *staged("orders", order("late", status="shipped"), at=SECOND, name="z 100% +new=yes.csv"),
+    *staged("orders", order("late", status="shipped"), at=SECOND, name="zé 100% +new=yes.csv"),
     *staged("orders", order("night", bought="2017-02-30 00:00:00"), at=THIRD),
     *staged("order_items", item("late", "new"), item("twice", position=None), item("night")),
     *staged("order_items", item("late", "new", 7.5), item("eve", position="1.0"), at=THIRD),

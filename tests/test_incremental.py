@@ -100,9 +100,9 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, shop):
     assert [month for month in before if before[month] != after[month]] == ["2017-06-01"]
 
 
-def test_a_backfill_refuses_a_range_that_runs_backwards(warehouse):
+def test_a_backfill_refuses_a_range_that_runs_backwards(shop):
     with pytest.raises(ValueError, match="after"):
-        backfill(warehouse, date(2017, 6, 30), date(2017, 6, 1))
+        backfill(shop, date(2017, 6, 30), date(2017, 6, 1))
 
 
 def test_an_old_delivery_does_not_undo_an_upsert(shop, first, second):

@@ -12,7 +12,7 @@ stands before it there is either owned or better.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
@@ -27,10 +27,6 @@ _BUYER = "customer_unique_id"
 # With this many orders of an anchor, half of what they hold besides is believed.
 SHRINKAGE_ORDERS = 20
 
-# Rule lists are joined in tiers that double in length: places 1 to 16, 17 to 32, 33 to 64 and so
-# on. A buyer thus meets only the head of a bestseller's long list.
-_TIER = "length(bin(greatest({place} - 1, 15))) - 4"
-
 
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
     """For each buyer with a purchase, ``count`` products they have not bought, best first."""
@@ -44,12 +40,11 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """
     purchases = purchases.select(_BUYER, "order_id", "product_id").dropna()
     purchases = materialize(purchases, "purchases")
-    owned = purchases.select(_BUYER, "product_id").distinct()
-    rules = _rules(Baskets(purchases, "order_id"))
-    offers = skew_join(_anchors(owned, count), rules, ["anchor", "tier"], nulls_match=True)
+    owned = materialize(purchases.select(_BUYER, "product_id").distinct(), "owned")
+    offers = _offers(owned, _rules(Baskets(purchases, "order_id")), count)
     best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        union_all([offers.where("place <= depth"), owned])
+        union_all([offers, owned])
         .groupBy(_BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
@@ -70,15 +65,31 @@ def _rules(orders: Baskets) -> DataFrame:
     general = orders.products.select("product_id", share.alias("score"))
     rules = materialize(union_all([anchored, general]), "rules")
     placed = rank_within(rules, "anchor", [F.desc("score"), F.asc("product_id")])
-    return placed.withColumn("tier", F.expr(_TIER.format(place="place")))
+    return materialize(placed.withColumn("tier", _tier("place")), "placed")
 
 
-def _anchors(owned: DataFrame, count: int) -> DataFrame:
-    """For each buyer the rule lists that apply, the ``depth`` to read them to, and its tiers."""
+def _offers(owned: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The rules that apply to each buyer, down to the depth that can hold a ``count``-th best."""
     buyers = owned.groupBy(_BUYER).agg((F.count("*") + count).alias("depth"))
     anchored = skew_join(owned.withColumnRenamed("product_id", "anchor"), buyers, _BUYER)
-    tiers = f"explode(sequence(0, {_TIER.format(place='depth')})) AS tier"
-    return union_all([anchored, buyers]).selectExpr("*", tiers)
+    tiers = F.explode(F.sequence(F.lit(0), _tier("depth")))
+    wanted = union_all([anchored, buyers]).withColumn("tier", tiers)
+    # Everybody meets the first 16 general rules, so these go to the buyers as one small array.
+    bestsellers = F.isnull("anchor") & (F.col("tier") == 0)
+    chart = rules.where(bestsellers).agg(F.collect_list(F.struct("product_id", "score", "place")))
+    offers = [
+        buyers.select("*", F.inline(chart.scalar())),
+        skew_join(wanted.where(~bestsellers), rules, ["anchor", "tier"], nulls_match=True),
+    ]
+    return union_all(offers).where("place <= depth").select(_BUYER, "product_id", "score")
+
+
+def _tier(place: str) -> Column:
+    """Tiers double in length: places 1 to 16, 17 to 32, 33 to 64 and so on.
+
+    Joining on the tier lets a buyer meet only the head of a bestseller's long list of rules.
+    """
+    return F.length(F.bin(F.greatest(F.col(place) - 1, F.lit(15)))) - 4
 
 
 def run_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from starloom.sources.exports import read_lines
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.scratch import materialize, scratch_folder
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 1_000_000
 
 # The columns of a line that say which file it is from.
 FILE_COLUMNS = ["target_table", "file_name", "staged_at"]

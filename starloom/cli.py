@@ -27,7 +27,7 @@ from starloom.plans import (
     summaries,
     tuning,
 )
-from starloom.quality import arrivals, drift, gates, links, orders, profile, spellings
+from starloom.quality import arrivals, drift, gates, links, orders, prices, profile, spellings
 from starloom.reports import buyers, dashboard, estimates, fulfilment, payments, products, revenue
 from starloom.session import build_session
 from starloom.sources.stage import list_stage, read_stage
@@ -71,6 +71,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "order_timeline_check": orders.order_timeline_check,
     "orphan_key_repairs": spellings.orphan_key_repairs,
     "label_variants": spellings.label_variants,
+    "price_outlier_check": prices.price_outlier_check,
     "daily_volume_check": arrivals.daily_volume_check,
     "delivery_days_model": delivery.predict_delivery_days,
     "late_delivery_model": delivery.predict_late_risk,

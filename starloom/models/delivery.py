@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ _PURCHASED = "order_purchase_timestamp"
 _PROMISED = "order_estimated_delivery_date"
 _DELIVERED = "order_delivered_customer_date"
 
-# What is known at purchase. A missing number counts as 0 and sets a flag of its own.
+# What is known at purchase.
 _NUMBERS = {
     "log_promise": "if(promised_days >= 0, ln(1 + promised_days), NULL)",
     "log_weight": "if(product_weight_g BETWEEN 1 AND 1e9, ln(product_weight_g), NULL)",
@@ -44,33 +44,26 @@ _NUMBERS = {
     "time_of_day": f"hour({_PURCHASED}) / 24",
 }
 _CATEGORIES = ["customer_state", "seller_state", "purchase_month"]
+_GROUPS = ["seller_id", "route"]
 
 
 def predict_delivery_days(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The actual and the predicted days of each order bought from ``cutoff`` on."""
-    return (
-        _with_expected_days(_orders(star, cutoff))
-        .where("NOT is_past")
-        .selectExpr(
-            "order_id",
-            "actual_days",
-            f"least(greatest(expm1(log_days), 0), {_MAX_PLAUSIBLE_DAYS}) AS predicted_days",
-        )
-    )
+    days = F.least(F.greatest(F.expm1("log_days"), F.lit(0)), F.lit(_MAX_PLAUSIBLE_DAYS))
+    scored = _with_expected_days(_orders(star, cutoff)).where("NOT is_past")
+    return scored.select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def predict_late_risk(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Whether each order bought from ``cutoff`` on was late, and its predicted risk from 0 to 1."""
-    orders = _with_expected_days(_orders(star, cutoff)).selectExpr(
-        "order_id", "is_past", "is_late", "coalesce(log_days - log_promise, 0) AS overrun"
-    )
-    orders = VectorAssembler(inputCols=["overrun"], outputCol="features").transform(
-        materialize(orders, "overruns")
+    overrun = F.zeroifnull(F.col("log_days") - F.col("log_promise")).alias("overrun")
+    orders = _with_expected_days(_orders(star, cutoff))
+    orders = materialize(orders.select("order_id", "is_past", "is_late", overrun), "overruns")
+    orders = orders.withColumns(
+        {"features": array_to_vector(F.array("overrun")), "label": F.col("is_late").cast("double")}
     )
-    known = orders.selectExpr("*", "double(is_late) AS label")
-    known = known.where("is_past AND label IS NOT NULL")
-    scored = orders.where("NOT is_past")
-    (late_share,) = known.selectExpr("coalesce(avg(label), 0)").first()
+    known, scored = orders.where("is_past AND label IS NOT NULL"), orders.where("NOT is_past")
+    (late_share,) = known.select(F.zeroifnull(F.avg("label"))).first()
     if late_share in (0, 1):
         return scored.select("order_id", "is_late", F.lit(late_share).alias("late_risk"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(known)
@@ -88,24 +81,23 @@ def _orders(star: Star, cutoff: date) -> DataFrame:
         .select("order_id", "item_count", "first.seller_id", "first.product_id")
     )
     orders = star.one_per_id("orders", "customer_id", _PURCHASED, _PROMISED, _DELIVERED)
-    orders = orders.where(f"{_PURCHASED} IS NOT NULL").join(baskets, "order_id", "left")
+    orders = orders.where(F.isnotnull(_PURCHASED)).join(baskets, "order_id", "left")
     weights = star.one_per_id("products", "product_weight_g")
     orders = skew_join(orders, weights, "product_id", "left")
     described = (
         star.with_seller_state(star.with_customer_state(orders))
         .withColumn("promised_days", calendar_days(_PURCHASED, _PROMISED))
         .withColumn("actual_days", calendar_days(_PURCHASED, _DELIVERED))
-        .selectExpr(
+        .withColumn("route", F.concat("seller_state", F.lit(">"), "customer_state"))
+        .withColumn("purchase_month", F.month(_PURCHASED).cast("string"))
+        .select(
             "order_id",
-            f"date({_PURCHASED}) < DATE '{cutoff}' AS is_past",
+            (F.to_date(_PURCHASED) < cutoff).alias("is_past"),
             "actual_days",
-            "actual_days > promised_days AS is_late",
-            "seller_id",
-            "seller_state",
-            "customer_state",
-            "seller_state || '>' || customer_state AS route",
-            f"string(month({_PURCHASED})) AS purchase_month",
-            *(f"{value} AS {name}" for name, value in _NUMBERS.items()),
+            (F.col("actual_days") > F.col("promised_days")).alias("is_late"),
+            *_GROUPS,
+            *_CATEGORIES,
+            *(F.expr(value).alias(name) for name, value in _NUMBERS.items()),
         )
     )
     return materialize(described, "orders")
@@ -113,34 +105,41 @@ def _orders(star: Star, cutoff: date) -> DataFrame:
 
 def _with_expected_days(orders: DataFrame) -> DataFrame:
     """Add ``log_days``, the expected ln(1 + days), learned from the past orders alone."""
-    learnable = f"is_past AND actual_days BETWEEN 0 AND {_MAX_PLAUSIBLE_DAYS}"
+    learnable = F.col("is_past") & F.col("actual_days").between(0, _MAX_PLAUSIBLE_DAYS)
     if orders.where(learnable).isEmpty():
-        return orders.selectExpr("*", "coalesce(log_promise, 0) AS log_days")
-
-    inputs = {f"{name}_value": f"coalesce({name}, 0)" for name in _NUMBERS}
-    inputs |= {f"{name}_missing": f"double({name} IS NULL)" for name in _NUMBERS}
-    rows = orders.selectExpr(
-        "*",
-        f"if({learnable}, ln(1 + actual_days), NULL) AS label",
-        *(f"{value} AS {name}" for name, value in inputs.items()),
-    )
+        return orders.withColumn("log_days", F.zeroifnull("log_promise"))
+    rows = _with_features(orders).withColumn("label", F.when(learnable, F.log1p("actual_days")))
+    ridge = LinearRegression(solver="normal", regParam=0.002, predictionCol="log_days")
+    residual = (F.col("label") - F.col("log_days")).alias("residual")
+    fitted = ridge.fit(rows.where(learnable)).transform(rows)
+    fitted = fitted.select(*orders.columns, "log_days", residual)
+    return _with_group_effects(materialize(fitted, "fitted"))
+
+
+def _with_features(orders: DataFrame) -> DataFrame:
+    """Add the vector ``features``. A missing number counts as 0 and sets a flag of its own."""
+    inputs = {f"{name}_value": F.zeroifnull(name) for name in _NUMBERS}
+    inputs |= {f"{name}_missing": F.isnull(name) for name in _NUMBERS}
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="hashed", numFeatures=_HASHED_FEATURES)
     assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
-    rows = assembler.transform(hasher.transform(rows))
-    model = LinearRegression(solver="normal", regParam=0.002).fit(rows.where(learnable))
+    return assembler.transform(hasher.transform(orders.withColumns(inputs)))
 
-    fitted = model.transform(rows).selectExpr(
-        *orders.columns, "prediction AS log_days", "label - prediction AS residual"
-    )
-    expected = fitted = materialize(fitted, "fitted")
-    # A past order's own residual is left out, so that its estimate is as honest as a new order's.
-    others = "seen - int(residual IS NOT NULL)"
-    effect = f"(total - coalesce(residual, 0)) / ({others} + {_SHRINKAGE_ORDERS})"
-    for key in ("seller_id", "route"):
-        history = fitted.groupBy(key).agg(F.sum("residual"), F.count("residual"))
+
+def _with_group_effects(fitted: DataFrame) -> DataFrame:
+    """Add the shrunk mean ``residual`` of each order's seller and route to its ``log_days``.
+
+    A past order's own residual is left out, so that its estimate is as honest as a new order's.
+    """
+    others = F.col("seen") - F.isnotnull("residual").cast("int")
+    effect = (F.col("total") - F.zeroifnull("residual")) / (others + _SHRINKAGE_ORDERS)
+    expected = fitted
+    for group in _GROUPS:
+        history = fitted.groupBy(group).agg(
+            F.sum("residual").alias("total"), F.count("residual").alias("seen")
+        )
         expected = (
-            skew_join(expected, history.toDF(key, "total", "seen"), key, "left")
-            .withColumn("log_days", F.expr(f"log_days + coalesce({effect}, 0)"))
+            skew_join(expected, history, group, "left")
+            .withColumn("log_days", F.col("log_days") + F.zeroifnull(effect))
             .drop("total", "seen")
         )
     return expected

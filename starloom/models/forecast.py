@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
@@ -33,16 +33,11 @@ def forecast_revenue(
     """Actual and forecast revenue from ``start`` through ``end``, per state that sold before."""
     series = _daily_series(star, history_start, start, end)
     rhythm = _rhythm(series.groupBy("date_day", "day").agg(F.sum("history").alias("history")))
-    level = f"if(day >= -{_TREND_DAYS}, try_divide(history, rhythm), NULL)"
-    forecast = f"greatest({_trend(level, 'PARTITION BY customer_state')} * rhythm, 0)"
+    level = F.when(F.col("day") >= -_TREND_DAYS, F.try_divide("history", "rhythm"))
+    forecast = _trend(level, Window.partitionBy("customer_state")) * F.col("rhythm")
     return (
         series.join(F.broadcast(rhythm), "date_day")
-        .selectExpr(
-            "customer_state",
-            "date_day",
-            "revenue AS actual_revenue",
-            f"{forecast} AS forecast_revenue",
-        )
+        .select("customer_state", "date_day", "actual_revenue", forecast.alias("forecast_revenue"))
         .where(F.col("date_day") >= start)
     )
 
@@ -55,43 +50,44 @@ def _daily_series(star: Star, history_start: date, start: date, end: date) -> Da
         .groupBy("customer_state", F.col("order_date").alias("date_day"))
         .agg(F.sum("price").alias("revenue"))
     )
-    sold = materialize(sold, "daily")
+    sold, is_past = materialize(sold, "daily"), F.col("date_day") < start
     every_day = (
-        sold.where(F.col("date_day") < start)
+        sold.where(is_past)
         .select("customer_state")
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, {(end - history_start).days})) AS offset")
-        .selectExpr("*", f"DATE '{history_start}' + offset AS date_day", "0D AS revenue")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit((end - history_start).days))))
+        .withColumn("date_day", F.date_add(F.lit(history_start), "offset"))
     )
     return (
         union_all([sold, every_day])
         .groupBy("customer_state", "date_day")
-        .agg(F.sum("revenue").alias("revenue"), F.expr("count(offset) > 0 AS sold_before"))
-        .where("sold_before")
-        .selectExpr(
-            "*",
-            f"datediff(date_day, DATE '{start}') AS day",
-            f"if(date_day < DATE '{start}', revenue, NULL) AS history",
+        .agg(
+            F.zeroifnull(F.sum("revenue")).alias("actual_revenue"),
+            F.bool_or(F.isnotnull("offset")).alias("has_history"),
         )
+        .where("has_history")
+        .withColumn("day", F.datediff("date_day", F.lit(start)))
+        .withColumn("history", F.when(is_past, F.col("actual_revenue")))
     )
 
 
 def _rhythm(totals: DataFrame) -> DataFrame:
-    """For each date, the factor by which its weekday and month lift revenue above the trend."""
-    factors = [
-        f"""coalesce(try_divide(sum(history) OVER (PARTITION BY {season}(date_day)),
-                                sum(trend) OVER (PARTITION BY {season}(date_day))), 1)"""
-        for season in ("dayofweek", "month")
-    ]
-    trend = f"greatest({_trend('history')}, 0)"
-    trended = totals.selectExpr("*", f"if(day < 0, {trend}, NULL) AS trend")
-    return trended.selectExpr("date_day", f"{' * '.join(factors)} AS rhythm")
-
-
-def _trend(value: str, window: str = "") -> str:
-    """The least-squares line through the non-null values of a window, at each row's day."""
-    points = f"({value}, day) OVER ({window})"
-    return f"(regr_intercept{points} + day * regr_slope{points})"
+    """One row per date, with the factor by which its weekday and month lift revenue above trend."""
+    trend = F.when(F.col("day") < 0, _trend(F.col("history"), Window.partitionBy()))
+
+    def lift(season: Column) -> Column:
+        alike = Window.partitionBy(season)
+        ratio = F.try_divide(F.sum("history").over(alike), F.sum("trend").over(alike))
+        return F.coalesce(ratio, F.lit(1.0))
+
+    rhythm = lift(F.dayofweek("date_day")) * lift(F.month("date_day"))
+    return totals.withColumn("trend", trend).select("date_day", rhythm.alias("rhythm"))
+
+
+def _trend(value: Column, window: WindowSpec) -> Column:
+    """The least-squares line through a window's non-null values at each row's day, at least 0."""
+    intercept, slope = (fit(value, "day").over(window) for fit in (F.regr_intercept, F.regr_slope))
+    return F.greatest(intercept + slope * F.col("day"), F.lit(0.0))
 
 
 def run_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

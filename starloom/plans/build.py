@@ -44,25 +44,33 @@ def refresh_views(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, [partial(refresh_view, warehouse, rule) for rule in rules])
 
 
+def read_view(warehouse: Warehouse, rule: staging.Staging) -> DataFrame:
+    """The rows of a staging view, including those that jobs in other sessions have loaded."""
+    warehouse.catalog.register(f"raw.{rule.table}")
+    return warehouse.table(rule.name)
+
+
 def rebuild_dimension(warehouse: Warehouse, name: str) -> None:
     """Replace the customer or product dimension with the rows of its staging view."""
-    warehouse.replace(name, warehouse.table(DIMENSION_VIEWS[name].name))
+    warehouse.replace(name, read_view(warehouse, DIMENSION_VIEWS[name]))
 
 
 def staged_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that the staging views show now."""
-    orders, items = warehouse.table(staging.ORDERS.name), warehouse.table(staging.ORDER_ITEMS.name)
+    orders, items = read_view(warehouse, staging.ORDERS), read_view(warehouse, staging.ORDER_ITEMS)
     return marts.fact_orders(orders, items)
 
 
 def rebuild_fact(warehouse: Warehouse, by_month: bool = False) -> None:
     """Replace the fact from the staging views, noting which raw loads it then reflects."""
-    loads, facts = source_loads(warehouse), staged_facts(warehouse)
+    loads = source_loads(warehouse)
+    facts = staged_facts(warehouse)
     if by_month:
         written = write_by_month(warehouse, FACT, facts, "order_date")
     else:
         written = warehouse.write(FACT, facts)
-    warehouse.publish(FACT, written.reflecting(loads))
+    # Of a load that another job has appended meanwhile, it is unknown whether the views showed it.
+    warehouse.publish(FACT, written.reflecting(loads if loads == source_loads(warehouse) else []))
 
 
 def source_loads(warehouse: Warehouse) -> list[str]:

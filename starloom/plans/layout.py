@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.operators.marts import FACT, FACT_ORDERS_SQL
 from starloom.plans import build
+from starloom.reports.revenue import revenue_by_customer
 from starloom.sources.warehouse import Warehouse
 
 # About 250 MB of facts.
@@ -84,6 +85,13 @@ def run_fact_cluster_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_by_date(warehouse.snapshot(FACT))
 
 
+def run_revenue_by_customer_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact of a data folder clustered, and sum the default month per customer."""
+    warehouse = build.fact_warehouse(spark, data_dir)
+    cluster_fact(warehouse)
+    return revenue_by_customer(warehouse.table(FACT))
+
+
 def run_fact_layout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, and report its layout before and after clustering."""
     warehouse = build.fact_warehouse(spark, data_dir)

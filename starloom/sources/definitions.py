@@ -1,12 +1,10 @@
-"""What a warehouse table or view is, and the DDL that makes Spark's catalog show it."""
+"""What a warehouse table or view is."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from starloom.sources.schemas import ddl
-
 # Tables that grow by appending have one partition per load.
 LOAD_ID = "load_id"
 INITIAL_LOAD = "initial"
@@ -63,43 +61,3 @@ class Table:
             return self
         loads = {f"{INITIAL_LOAD}-{number}": folder for number, folder in enumerate(self.folders)}
         return replace(self, partition_by=LOAD_ID, partitions=loads)
-
-
-def sql_literal(text: str) -> str:
-    """Text as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def table_statements(target: str, old: Table | None, new: Table, properties: str) -> list[str]:
-    """The DDL that turns one definition of a table into another. It is safe to repeat.
-
-    A table that keeps its columns and partitioning is only pointed elsewhere, so that it never
-    disappears for its readers. ``properties`` is the clause that a created table starts with.
-    """
-    alter, location = f"ALTER TABLE {target}", f"LOCATION {sql_literal(new.folder)}"
-    if old is None or _shape(old) != _shape(new):
-        create = f"CREATE TABLE {target} {_shape(new)} {location} {properties}"
-        statements, before = [f"DROP TABLE IF EXISTS {target}", create], {}
-    else:
-        statements = [f"{alter} SET {location}"] if old.folder != new.folder else []
-        before = old.partitions
-
-    def partition(value: str) -> str:
-        return f"PARTITION ({new.partition_by} = {sql_literal(value)})"
-
-    added = []
-    for value, folder in new.partitions.items():
-        if value not in before:
-            added.append(f"{partition(value)} LOCATION {sql_literal(folder)}")
-        elif before[value] != folder:
-            statements.append(f"{alter} {partition(value)} SET LOCATION {sql_literal(folder)}")
-    if added:
-        statements.append(f"{alter} ADD IF NOT EXISTS {' '.join(added)}")
-    if dropped := [partition(value) for value in before if value not in new.partitions]:
-        statements.append(f"{alter} DROP IF EXISTS {', '.join(dropped)}")
-    return statements
-
-
-def _shape(table: Table) -> str:
-    partitioning = f" PARTITIONED BY ({table.partition_by} STRING)" if table.partition_by else ""
-    return f"({ddl(table.columns)}) USING parquet{partitioning}"

@@ -12,6 +12,11 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/raw_{table}.parquet"
 
 
+def lines_path(data_dir: str) -> str:
+    """Where a data folder keeps the lines of the staged files."""
+    return f"{data_dir}/stage_lines.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One raw table of a data folder."""
     return spark.read.schema(ddl(RAW_COLUMNS[table])).parquet(raw_path(data_dir, table))
@@ -19,4 +24,4 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV files that are staged but not loaded yet."""
-    return spark.read.schema(ddl(LINE_COLUMNS)).parquet(f"{data_dir}/stage_lines.parquet")
+    return spark.read.schema(ddl(LINE_COLUMNS)).parquet(lines_path(data_dir))

@@ -34,12 +34,6 @@ class Folder:
         self._files.mkdirs(self._as_path(self.uri))
         return self
 
-    def create_temporary(self, label: str) -> Folder:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        made = (self / f"{label}-{uuid.uuid4().hex}").create()
-        self._files.deleteOnExit(self._as_path(made.uri))
-        return made
-
     def exists(self) -> bool:
         """Whether anything is stored at this place."""
         return self._files.exists(self._as_path(self.uri))
@@ -81,3 +75,20 @@ class Folder:
 
     def _record_path(self, number: int) -> Any:
         return self._as_path(f"{self.uri}/{number:010d}.json")
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application made for itself. It is the only kind that can be removed."""
+
+    @classmethod
+    def under(cls, parent: Folder, label: str) -> TemporaryFolder:
+        """Make a new, uniquely named subfolder that goes away when the application ends."""
+        made = cls(f"{parent.uri}/{label}-{uuid.uuid4().hex}", parent._files, parent._as_path)
+        made.create()
+        made._files.deleteOnExit(made._as_path(made.uri))
+        return made
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._files.delete(self._as_path(self.uri), True)
+        self._files.cancelDeleteOnExit(self._as_path(self.uri))

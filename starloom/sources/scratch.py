@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.folders import Folder
+from starloom.sources.folders import Folder, TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -19,7 +24,22 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return Folder.at(spark, root).create_temporary(f"starloom-{label}")
+    made = TemporaryFolder.under(Folder.at(spark, root), f"starloom-{label}")
+    _made_in_scope.get([]).append(made)
+    return made
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

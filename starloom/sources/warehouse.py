@@ -4,9 +4,8 @@ Objects are named ``layer.name``, such as ``marts.fact_orders``; each layer is a
 
 Rows are always written to a new folder, and the table or partition is pointed at that folder once
 it is complete. A job that stops midway therefore leaves the previous rows readable, a table can be
-rewritten from itself, and no job deletes or overwrites a file. Each definition is also saved beside
-the data, so that a session without a shared metastore finds the same objects when it opens the
-location. One job at a time may write a given table.
+rewritten from itself, and no job deletes or overwrites a file. One job at a time may write a given
+table.
 """
 
 from __future__ import annotations
@@ -14,24 +13,19 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starloom.sources.definitions import LOAD_ID, Table, View, sql_literal, table_statements
+from starloom.sources.catalog import LAYERS, Catalog
+from starloom.sources.definitions import LOAD_ID, Table, View
 from starloom.sources.folders import Folder
 from starloom.sources.schemas import ddl
 from starloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("raw", "quarantine", "staging", "marts", "results", "state")
-
-# The catalog property that names the saved definition which an object was registered from.
-_SAVED_AS = "starloom.definition"
-
 
 class Warehouse:
     """The tables and views under one location."""
@@ -44,38 +38,32 @@ class Warehouse:
         self.spark = spark
         self.prefix = prefix
         self.location = Folder.at(spark, location)
-        self._namespaces = {layer: f"`{prefix}{layer}`" for layer in LAYERS}
-        self._ready_layers: set[str] = set()
+        self.catalog = Catalog(spark, self.location, prefix)
         for layer in LAYERS:
-            for name in self._saved(layer).names():
+            for name in self.catalog.known_names(layer):
                 try:
-                    self._register(f"{layer}.{name}")
+                    self.catalog.register(name)
                 except AnalysisException as error:
                     # A view whose table is gone must not lock out the job that would repair it.
-                    log.warning("%s.%s is not readable: %s", layer, name, error)
+                    log.warning("%s is not readable: %s", name, error)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch storage, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse").uri, f"w{uuid.uuid4().hex[:12]}_")
 
-    def qualified(self, name: str) -> str:
-        """The name by which SQL refers to an object."""
-        layer, short_name = name.split(".")
-        return f"{self._namespaces[layer]}.`{short_name}`"
-
     def definition(self, name: str) -> Table | View | None:
         """What is published under ``name``, if anything."""
-        return self._load(name, self._saved(name).last_record_number())
+        return self.catalog.definition(name)
 
     def names(self, layer: str) -> list[str]:
         """The objects published in a layer."""
-        known = (f"{layer}.{name}" for name in self._saved(layer).names())
-        return [name for name in known if self.definition(name)]
+        return [name for name in self.catalog.known_names(layer) if self.definition(name)]
 
     def table(self, name: str) -> DataFrame:
         """A table or view, read through the catalog."""
-        return self.spark.table(self.qualified(name))
+        self.catalog.register(name)
+        return self.spark.table(self.catalog.qualified(name))
 
     def read(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of a definition, or of some of its folders, whatever is published later."""
@@ -117,8 +105,9 @@ class Warehouse:
         )
 
     def publish(self, name: str, definition: Table | View) -> None:
-        """Create or replace an object."""
-        self._save(name, asdict(definition))
+        """Create or replace an object, and drop the results that were kept of it."""
+        self._drop_results(name)
+        self.catalog.define(name, definition)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create or replace a table with ``rows``, which may be computed from that table."""
@@ -137,7 +126,8 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Drop a table or view if it is present. Its files stay; see ``unused_folders``."""
         if self.definition(name):
-            self._save(name, None)
+            self._drop_results(name)
+            self.catalog.define(name, None)
 
     def reset(self) -> None:
         """Drop every table and view, and let streams start over. No input file is touched."""
@@ -169,59 +159,10 @@ class Warehouse:
     def _new_folder(self, name: str) -> Folder:
         return self.location / name.replace(".", "/") / uuid.uuid4().hex
 
-    def _saved(self, name: str) -> Folder:
-        return self.location / "definitions" / name.replace(".", "/")
-
-    def _save(self, name: str, fields: dict | None) -> None:
-        for kept in self._saved("results").names():
-            if f"results.{kept}".startswith(result_name(name, "")):
-                self.drop(f"results.{kept}")
-        self._saved(name).append_record(fields)
-        self._register(name)
-
-    def _load(self, name: str, revision: int) -> Table | View | None:
-        fields = self._saved(name).record(revision)
-        if fields is None:
-            return None
-        return View(**fields) if "query" in fields else Table(**fields)
-
-    def _register(self, name: str) -> None:
-        """Bring the catalog from the revision that it shows to the latest one saved."""
-        self._create_namespace(name.split(".")[0])
-        shown, latest = self._shown_revision(name), self._saved(name).last_record_number()
-        if shown == latest:
-            return
-        target, old, new = self.qualified(name), self._load(name, shown), self._load(name, latest)
-        if new is None:
-            statements = [f"DROP {'VIEW' if isinstance(old, View) else 'TABLE'} IF EXISTS {target}"]
-        elif isinstance(new, View):
-            query = new.query.format(**self._namespaces)
-            statements = [f"CREATE OR REPLACE VIEW {target} {self._stamp(name, latest)} AS {query}"]
-        else:
-            statements = table_statements(target, old, new, self._stamp(name, 0))
-            statements.append(f"ALTER TABLE {target} SET {self._stamp(name, latest)}")
-        for statement in statements:
-            self.spark.sql(statement)
-
-    def _create_namespace(self, layer: str) -> None:
-        if layer not in self._ready_layers:
-            namespace, folder = self._namespaces[layer], sql_literal((self.location / layer).uri)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {folder}")
-            self._ready_layers.add(layer)
-
-    def _stamp(self, name: str, revision: int) -> str:
-        path = f"{self._saved(name).uri}/{revision}"
-        return f"TBLPROPERTIES ('{_SAVED_AS}' = {sql_literal(path)})"
-
-    def _shown_revision(self, name: str) -> int:
-        target = self.qualified(name)
-        if not self.spark.catalog.tableExists(target):
-            return 0
-        (stamp,) = self.spark.sql(f"SHOW TBLPROPERTIES {target} ('{_SAVED_AS}')").collect()
-        folder, _, revision = stamp.value.rpartition("/")
-        if folder != self._saved(name).uri:
-            raise ValueError(f"{target} is not part of {self.location.uri}; use another prefix")
-        return int(revision)
+    def _drop_results(self, table: str) -> None:
+        for name in self.catalog.known_names("results"):
+            if name.startswith(result_name(table, "")):
+                self.drop(name)
 
 
 def result_name(table: str, query: str) -> str:

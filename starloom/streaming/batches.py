@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 # State grows with the keys seen, so it lives on disk and only its changes are checkpointed.
@@ -37,11 +38,16 @@ def start_stream(
     With an interval such as '1 minute' in ``every`` the query runs until it is stopped. Without one
     it takes in what has arrived and ends.
     """
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            on_batch(batch, f"{name}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_folder(name))
-        .foreachBatch(lambda batch, number: on_batch(batch, f"{name}-{number}"))
+        .foreachBatch(take_in)
         .trigger(**trigger)
     )
     with _state_on_disk(rows.sparkSession):

@@ -12,11 +12,11 @@ from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
 from starloom.operators.marts import FACT_ORDERS_SQL, fact_from_raw
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
-from starloom.sources.exports import read_lines, read_raw
+from starloom.sources.exports import read_raw
 from starloom.sources.schemas import LINEAGE_COLUMNS
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import accumulate, append_once, start_stream
-from starloom.streaming.replay import replay
+from starloom.streaming.replay import replay_lines, replay_raw
 
 MISSING_PRODUCTS = "marts.missing_products"
 ORDERS_BY_STATUS = "marts.orders_by_status"
@@ -109,8 +109,8 @@ def stream_order_status(
 def run_stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the items and products of a data folder, and return the findings left open."""
     warehouse, orders = Warehouse.temporary(spark), read_raw(spark, data_dir, "orders")
-    items = replay(read_raw(spark, data_dir, "order_items"))
-    products = replay(read_raw(spark, data_dir, "products"))
+    items = replay_raw(spark, data_dir, "order_items")
+    products = replay_raw(spark, data_dir, "products")
     stream_orphan_monitor(warehouse, items, products, orders).awaitTermination()
     return warehouse.table(MISSING_PRODUCTS)
 
@@ -118,7 +118,7 @@ def run_stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged lines of a data folder, and return the orders by current status."""
     warehouse = Warehouse.temporary(spark)
-    stream_order_status(warehouse, replay(read_lines(spark, data_dir))).awaitTermination()
+    stream_order_status(warehouse, replay_lines(spark, data_dir)).awaitTermination()
     return warehouse.table(ORDERS_BY_STATUS)
 
 

@@ -16,7 +16,7 @@ from starloom.reports.dashboard import category_revenue, rank_categories
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import accumulate, first_seen, start_stream
-from starloom.streaming.replay import replay
+from starloom.streaming.replay import replay_raw
 
 MONTHLY_REVENUE = "marts.monthly_revenue"
 TOP_CATEGORIES = "marts.top_categories"
@@ -83,14 +83,16 @@ def stream_top_categories(
 def run_stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the items of a data folder into the monthly summary, and return it."""
     warehouse, star = Warehouse.temporary(spark), Star.from_folder(spark, data_dir)
-    stream_monthly_revenue(warehouse, replay(star.raw("order_items")), star).awaitTermination()
+    items = replay_raw(spark, data_dir, "order_items")
+    stream_monthly_revenue(warehouse, items, star).awaitTermination()
     return warehouse.table(MONTHLY_REVENUE)
 
 
 def run_stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the items of a data folder into the top ten, and return it."""
     warehouse, star = Warehouse.temporary(spark), Star.from_folder(spark, data_dir)
-    stream_top_categories(warehouse, replay(star.raw("order_items")), star).awaitTermination()
+    items = replay_raw(spark, data_dir, "order_items")
+    stream_top_categories(warehouse, items, star).awaitTermination()
     return warehouse.table(TOP_CATEGORIES)
 
 

@@ -8,7 +8,7 @@ from starloom.operators import marts
 from starloom.operators.marts import DIM_CUSTOMER, DIM_PRODUCT, FACT
 from starloom.plans import loading
 from starloom.plans.build import full_build
-from starloom.sources.warehouse import LAYERS
+from starloom.sources.catalog import LAYERS
 from tests.compare import assert_same, duck, rows
 from tests.samples import customer, item, lines_frame, order, product, staged, write_csv
 from tests.stops import Stopped, StoppingWarehouse

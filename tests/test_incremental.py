@@ -11,6 +11,7 @@ from starloom.plans.incremental import apply_deliveries, backfill, extend_fact
 from starloom.plans.loading import append_raw
 from starloom.plans.merges import CURRENT_ORDERS, merge_fact, upsert_orders
 from starloom.quality.drift import fact_drift
+from starloom.sources.warehouse import Warehouse
 from tests.compare import assert_same, rows
 from tests.samples import (
     JULY,
@@ -63,6 +64,15 @@ def test_extending_ends_as_a_rebuild_after_a_stop_and_a_replay(shop, first, seco
     assert files < set(shop.snapshot(FACT).inputFiles())
 
 
+def test_a_rebuild_includes_what_another_session_has_loaded(shop, first):
+    elsewhere = Warehouse(shop.spark, shop.location.uri, f"other_{shop.prefix}")
+    append_raw(elsewhere, first, build.FACT_SOURCES)
+    build.rebuild_fact(shop)
+    extend_fact(shop)
+    assert_same(elsewhere.table(FACT), build.staged_facts(elsewhere))
+    assert shop.table(FACT).count() == 5
+
+
 def test_extending_after_a_reload_replaces_the_fact(shop):
     fill(shop, order_items=[item("may", price=5.0)])
     extend_fact(shop)

@@ -44,14 +44,28 @@ def tiny_folder(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def alike_folder(tmp_path_factory):
+    """Orders and products with different outcomes, but nothing to tell them apart by."""
+    days = {"early": "2017-06-12 00:00:00", "late": "2017-06-25 00:00:00"}
+    past = [order(name, delivered=day, promised=days["early"]) for name, day in days.items()]
+    return write_folder(
+        tmp_path_factory.mktemp("alike"),
+        orders=[*past, order("new", "c2", "2019-08-01 00:00:00")],
+        order_items=[item("early"), item("late"), item("new", "p2")],
+        customers=[customer("c1"), customer("c2", "a2")],
+        products=[product("p1", "toys", None), product("p2", "books", None)],
+    )
+
+
 def altered(star, table, change):
     changed = change(star.raw(table))
     return Star(star.spark, lambda name: changed if name == table else star.raw(name))
 
 
 @pytest.mark.parametrize("model", SOUND)
-def test_odd_few_and_no_rows(spark, odd_folder, tiny_folder, empty_folder, model):
-    for data in (odd_folder, tiny_folder):
+def test_odd_few_and_no_rows(spark, odd_folder, tiny_folder, alike_folder, empty_folder, model):
+    for data in (odd_folder, tiny_folder, alike_folder):
         assert rows(model(spark, data).selectExpr(SOUND[model]).distinct()) == [(True,)]
     assert model(spark, empty_folder).isEmpty()
 

@@ -169,9 +169,11 @@ def test_an_order_moves_only_to_a_later_version(warehouse, feed, after):
     ]
 
 
-def test_a_replay_brings_every_row_in_several_batches(spark, warehouse):
-    batches = []
-    stream = replay(spark.range(100, numPartitions=1))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_in_several_batches(spark, warehouse, tmp_path, files):
+    batches, export = [], str(tmp_path / "export")
+    spark.range(100, numPartitions=files).write.parquet(export)
+    stream = replay(spark, export, "id bigint")
     query = start_stream(warehouse, "numbers", stream, lambda batch, _: batches.append(rows(batch)))
     query.awaitTermination()
     assert len(batches) == 3

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.operators import staging
 from starloom.plans.loading import attach_raw
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from starloom.sources.warehouse import Warehouse
 from tests.compare import rows
 from tests.samples import fill, order
@@ -67,7 +67,7 @@ def test_replaced_and_dropped_tables_leave_their_files_as_unused(spark, warehous
     assert warehouse.unused_folders() == folders[:1]
     for _ in range(2):
         warehouse.drop(NAME)
-    assert not spark.catalog.tableExists(warehouse.qualified(NAME))
+    assert not spark.catalog.tableExists(warehouse.catalog.qualified(NAME))
     assert warehouse.unused_folders() == sorted(folders)
     with pytest.raises(LookupError, match=NAME):
         warehouse.snapshot(NAME)
@@ -82,3 +82,11 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope():
+        own = scratch_folder(spark, "own")
+        assert own.exists()
+    assert earlier.exists() and not own.exists()

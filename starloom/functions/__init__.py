@@ -1 +1 @@
-"""Column expressions shared by the jobs: CSV fields, dates and money."""
+"""Column expressions shared by the jobs: CSV fields, dates, money and sketches."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def month_start(column: str) -> Column:
     """The first day of the month of a date or zoneless timestamp."""
-    return F.expr(f"trunc(CAST({column} AS DATE), 'month')")
+    return F.trunc(F.to_date(column), "month")
 
 
 def month_key(column: str) -> Column:
@@ -18,9 +18,9 @@ def month_key(column: str) -> Column:
 
 def calendar_days(start: str, end: str) -> Column:
     """Midnights crossed from ``start`` to ``end``: 23:00 to 01:00 the next day is one day."""
-    return F.expr(f"datediff(CAST({end} AS DATE), CAST({start} AS DATE))")
+    return F.datediff(F.to_date(end), F.to_date(start))
 
 
 def calendar_months(start: str, end: str) -> Column:
     """Month boundaries crossed from ``start`` to ``end``."""
-    return F.expr(f"12 * (year({end}) - year({start})) + month({end}) - month({start})")
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 # 2^13 registers take at most 8 KB and have a standard error of 1.15%.
 _LOG_REGISTERS = 13
 
-# A global aggregate merges the sketches of all tasks in a single one. Grouping by this expression
-# first spreads that work, and leaves the last task at most 512 sketches.
-MERGE_GROUP = "pmod(spark_partition_id(), 512)"
+
+def merge_group() -> Column:
+    """A grouping for the first of two steps in which the sketches of all tasks are merged.
+
+    A global aggregate would merge them all in one task. This leaves that task at most 512.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(512)).alias("merge_group")
 
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate the non-null values of a column of any type into a sketch."""
-    hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-    return F.expr(f"hll_sketch_agg({hashed}, {_LOG_REGISTERS})")
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG_REGISTERS)
 
 
 def distinct_estimate(sketches: str) -> Column:
     """Aggregate sketches into the estimated number of distinct values in all of them; 0 if none."""
-    return F.expr(f"hll_sketch_estimate(hll_union_agg({sketches}, true))")
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))

@@ -31,9 +31,9 @@ def segment_buyers(
         star.with_buyer(star.order_sales.where(F.col("order_date") < as_of))
         .groupBy("customer_unique_id")
         .agg(
-            F.expr(f"datediff(DATE '{as_of}', max(order_date)) AS recency_days"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr("coalesce(sum(price), 0) AS revenue"),
+            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.zeroifnull(F.sum("price")).alias("revenue"),
         )
     )
     buyers = materialize(buyers, "buyers")

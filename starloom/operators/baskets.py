@@ -43,8 +43,8 @@ class Baskets:
         sized = skew_join(self.held, self.sizes, "basket_id")
         products = sized.groupBy("product_id").agg(
             F.count("*").alias("basket_count"),
-            F.expr("sum(size - 1) AS weight"),
-            F.expr("max(struct(size, basket)) AS largest"),
+            F.sum(F.col("size") - 1).alias("weight"),
+            F.max(F.struct("size", "basket")).alias("largest"),
         )
         products = products.withColumn("product", F.monotonically_increasing_id())
         self.products = materialize(products, "products")
@@ -125,8 +125,9 @@ class Baskets:
         links = self.contents.selectExpr("basket", "product", "weight", "1L AS gain").union(private)
         links = materialize(links, "links")
         scores = linked.select("product", F.lit(start).alias("score"))
-        given = F.expr("sum(score / weight) AS pooled")
-        taken = ((1 - damping) * start + damping * F.expr("sum(gain * pooled)")).alias("score")
+        given = F.sum(F.col("score") / F.col("weight")).alias("pooled")
+        received = F.sum(F.col("gain") * F.col("pooled"))
+        taken = ((1 - damping) * start + damping * received).alias("score")
         for iteration in range(1, iterations + 1):
             pools = skew_join(links, scores, "product").groupBy("basket").agg(given)
             scores = skew_join(links, pools, "basket").groupBy("product").agg(taken)

@@ -119,9 +119,15 @@ class StoredStar(Star):
         self.order_sales = self.fact.selectExpr("*", "1L AS item_count")
         self.dim_customer = staging.CUSTOMERS.project(warehouse.snapshot(marts.DIM_CUSTOMER))
         self.dim_product = warehouse.snapshot(marts.DIM_PRODUCT)
-        if warehouse.definition(marts.DIM_DATE):
-            calendar = warehouse.snapshot(marts.DIM_DATE)
-            self.calendar_span = tuple(calendar.agg(F.min("date_day"), F.max("date_day")).first())
+        self._warehouse = warehouse
+
+    @cached_property
+    def calendar_span(self) -> tuple[date, date]:
+        """The first and the last day of the stored calendar, if there is one."""
+        if not self._warehouse.definition(marts.DIM_DATE):
+            return super().calendar_span
+        calendar = self._warehouse.snapshot(marts.DIM_DATE)
+        return tuple(calendar.agg(F.min("date_day"), F.max("date_day")).first())
 
 
 def _stored_raw(warehouse: Warehouse, table: str) -> DataFrame:

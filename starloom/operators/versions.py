@@ -19,9 +19,8 @@ from starloom.sources.schemas import LINEAGE_COLUMNS
 def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest row of each key. Unlike a window, this shrinks hot keys before the shuffle."""
     values = [name for name in rows.columns if name not in keys and name not in LINEAGE_COLUMNS]
-    version = ", ".join([*LINEAGE_COLUMNS, *values])
-    newest = rows.groupBy(*keys).agg(F.expr(f"max(struct({version})) AS version"))
-    return newest.selectExpr(*keys, "version.*").selectExpr(*rows.columns)
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*LINEAGE_COLUMNS, *values)).alias("version"))
+    return newest.select(*keys, "version.*").select(rows.columns)
 
 
 def survivors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

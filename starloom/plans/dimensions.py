@@ -34,18 +34,19 @@ def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     winners = versions.latest(rivals.drop("was_stored"), ["customer_id"])
     warehouse.replace(DIM_CUSTOMER, versions.replace_keys(stored, winners, "customer_id"))
 
-    row = f"struct({', '.join(columns)})"
+    row, earlier_rows = F.struct(*columns), F.col("earlier_rows")
     earlier = rivals.groupBy("customer_id").agg(
-        F.expr("count(was_stored) AS earlier_rows"),
-        F.expr(f"max({row}) FILTER (WHERE was_stored) AS earlier_row"),
+        F.count("was_stored").alias("earlier_rows"),
+        F.max(F.when(F.col("was_stored"), row)).alias("earlier_row"),
     )
-    return skew_join(warehouse.snapshot(DIM_CUSTOMER), earlier, "customer_id", "left").selectExpr(
-        *columns,
-        f"""CASE WHEN earlier_rows IS NULL THEN 'untouched'
-                 WHEN earlier_rows = 0 THEN 'inserted'
-                 WHEN earlier_rows = 1 AND earlier_row = {row} THEN 'unchanged'
-                 ELSE 'updated' END AS outcome""",
+    outcome = (
+        F.when(earlier_rows.isNull(), "untouched")
+        .when(earlier_rows == 0, "inserted")
+        .when((earlier_rows == 1) & (F.col("earlier_row") == row), "unchanged")
+        .otherwise("updated")
     )
+    compared = skew_join(warehouse.snapshot(DIM_CUSTOMER), earlier, "customer_id", "left")
+    return compared.select(*columns, outcome.alias("outcome"))
 
 
 def rebuild_product_history(warehouse: Warehouse) -> None:

@@ -54,17 +54,18 @@ def layout_stats(stored: DataFrame, column: str = "order_date") -> DataFrame:
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in ("opened", "closed", "rows")))
     )
-    still_open = F.expr("sum(opened - closed)").over(Window.orderBy("day"))
-    dated = "FILTER (WHERE day IS NOT NULL)"
+    opened, closed, dated = F.col("opened"), F.col("closed"), F.isnotnull("day")
+    depth = F.sum(opened - closed).over(Window.orderBy("day")) + closed
     # A range that opens meets the ranges open before, which counts for both, and its fellows.
-    meetings = "opened * (2 * (depth - opened) + opened - 1)"
-    return days.withColumn("depth", still_open + F.col("closed")).selectExpr(
-        "coalesce(sum(rows), 0) AS row_count",
-        "min(day) AS min_date",
-        "max(day) AS max_date",
-        "coalesce(sum(opened), 0) AS file_count",
-        f"coalesce(sum({meetings}) {dated} / sum(opened) {dated}, 0) AS average_overlaps",
-        f"coalesce(max(depth) {dated}, 0) AS max_depth",
+    meetings = opened * (2 * (F.col("depth") - opened) + opened - 1)
+    overlaps = F.sum(F.when(dated, meetings)) / F.sum(F.when(dated, opened))
+    return days.withColumn("depth", depth).agg(
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
+        F.min("day").alias("min_date"),
+        F.max("day").alias("max_date"),
+        F.zeroifnull(F.sum(opened)).alias("file_count"),
+        F.zeroifnull(overlaps).alias("average_overlaps"),
+        F.zeroifnull(F.max(F.when(dated, F.col("depth")))).alias("max_depth"),
     )
 
 

@@ -119,18 +119,16 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     for table in RAW_TABLES:
         rows = warehouse.snapshot(f"raw.{table}")
         entries.append(rows.selectExpr(f"'{table}' AS target_table", "file_name", "true AS loaded"))
-    status = """
-        CASE WHEN count_if(!loaded) = 0 THEN 'loaded'
-             WHEN count_if(loaded) = 0 THEN 'load_failed'
-             ELSE 'partially_loaded' END"""
+    loaded, rejected = F.count_if("loaded"), F.count_if(~F.col("loaded"))
+    status = F.when(rejected == 0, "loaded").when(loaded == 0, "load_failed")
     return (
         union_all(entries)
         .groupBy(*file)
         .agg(
-            F.expr(status).alias("status"),
-            F.expr("count(loaded) AS rows_parsed"),
-            F.expr("count_if(loaded) AS rows_loaded"),
-            F.expr("count_if(!loaded) AS rows_rejected"),
+            status.otherwise("partially_loaded").alias("status"),
+            (loaded + rejected).alias("rows_parsed"),
+            loaded.alias("rows_loaded"),
+            rejected.alias("rows_rejected"),
         )
     )
 
@@ -154,7 +152,7 @@ def _write_lines(
 ) -> tuple[Table, Table]:
     """Parse the lines of a table once, writing loaded rows and rejected lines side by side."""
     parsed = parse_lines(lines, table).withColumns(
-        {LOAD_ID: load, "line_text": F.expr("if(reason IS NULL, NULL, line_text)")}
+        {LOAD_ID: load, "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
     )
     loaded, rejected = warehouse.write_split(f"raw.{table}", parsed, F.isnotnull("reason"), LOAD_ID)
     return loaded.select([*RAW_COLUMNS[table], *LINEAGE_COLUMNS]), rejected.select(REJECT_COLUMNS)

@@ -58,7 +58,7 @@ def dim_key_duplicates(star: Star) -> DataFrame:
         .groupBy(*link, "row_count")
         .agg(
             F.count("order_id").alias("fact_count"),
-            F.expr("coalesce(sum(price), 0) * (row_count - 1) AS excess_revenue"),
+            (F.zeroifnull(F.sum("price")) * (F.col("row_count") - 1)).alias("excess_revenue"),
         )
     )
 

@@ -42,16 +42,20 @@ def fact_join_reconciliation(star: Star) -> DataFrame:
         star.raw("order_items").selectExpr("order_id", "false AS is_order"),
     ]
     cases = " ".join(f"WHEN {holds} THEN '{outcome}'" for outcome, holds in JOIN_OUTCOMES.items())
+    pairs = F.when(F.isnotnull("order_id"), F.col("order_rows") * F.col("item_rows"))
     totals = (
         union_all(rows)
         .groupBy("order_id")
-        .agg(F.expr("count_if(is_order) AS order_rows"), F.expr("count_if(!is_order) AS item_rows"))
+        .agg(
+            F.count_if("is_order").alias("order_rows"),
+            F.count_if(~F.col("is_order")).alias("item_rows"),
+        )
         .groupBy(F.expr(f"CASE {cases} END").alias("outcome"))
         .agg(
             F.count("order_id").alias("order_ids"),
             F.sum("order_rows").alias("order_rows"),
             F.sum("item_rows").alias("item_rows"),
-            F.expr("sum(if(order_id IS NULL, 0, order_rows * item_rows)) AS fact_rows"),
+            F.sum(pairs).alias("fact_rows"),
         )
     )
     outcomes = star.spark.range(1).select(F.explode(F.lit(list(JOIN_OUTCOMES))).alias("outcome"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
+from starloom.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from starloom.operators.frames import union_all
 from starloom.operators.star import Star
 from starloom.sources.schemas import RAW_COLUMNS, RAW_TABLES
@@ -16,7 +16,7 @@ from starloom.sources.schemas import RAW_COLUMNS, RAW_TABLES
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, with its name under ``label`` and its ``row_count``."""
     return union_all(
-        rows.select(F.lit(name).alias(label), F.expr("count(*) AS row_count"))
+        rows.select(F.lit(name).alias(label), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
 
@@ -28,21 +28,21 @@ def raw_row_counts(star: Star) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Exact rows and nulls, and estimated distinct values, of every column in one scan."""
-    columns = rows.columns
-    partial = rows.groupBy(F.expr(MERGE_GROUP)).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"count_if({name} IS NULL) AS {name}_nulls") for name in columns),
-        *(distinct_sketch(name).alias(name) for name in columns),
-    )
-    counts = ["row_count", *(f"{name}_nulls" for name in columns)]
-    totals = partial.agg(
-        *(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts),
-        *(distinct_estimate(name).alias(name) for name in columns),
-    )
-    figures = ", ".join(f"'{name}', row_count, {name}_nulls, {name}" for name in columns)
-    return totals.selectExpr(
-        f"stack({len(columns)}, {figures}) AS (column_name, row_count, null_count, approx_distinct)"
+    parts = rows.groupBy(merge_group()).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in rows.columns),
+        *(distinct_sketch(name).alias(f"{name}_sketch") for name in rows.columns),
     )
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(F.sum(f"{name}_nulls")).alias("null_count"),
+            distinct_estimate(f"{name}_sketch").alias("approx_distinct"),
+        )
+        for name in rows.columns
+    ]
+    return parts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def raw_column_profile(star: Star) -> DataFrame:

@@ -65,8 +65,8 @@ def buyer_identity_groups(star: Star) -> DataFrame:
     """
     records = star.raw("customers").where("customer_id IS NOT NULL")
     customers = records.groupBy("customer_id").agg(
-        F.expr("min(customer_unique_id) AS node"),
-        F.expr("min(customer_unique_id) < max(customer_unique_id) AS has_several"),
+        F.min("customer_unique_id").alias("node"),
+        (F.min("customer_unique_id") < F.max("customer_unique_id")).alias("has_several"),
     )
     customers = materialize(customers, "customers")
     links = skew_join(records, customers.where("has_several"), "customer_id")
@@ -74,13 +74,14 @@ def buyer_identity_groups(star: Star) -> DataFrame:
     members = skew_join(customers, roots, "node", "left").selectExpr(
         "customer_id", "coalesce(root, node) AS root"
     )
+    # A group's accounts are its root, which has no row in ``roots``, and the nodes under it.
     groups = (
         union_all([members, roots])
         .groupBy("root")
         .agg(
-            F.expr("min(customer_id) AS group_id"),
-            F.expr("count(customer_id) AS customer_count"),
-            F.expr("count(node) + 1 AS account_count"),
+            F.min("customer_id").alias("group_id"),
+            F.count("customer_id").alias("customer_count"),
+            (F.count("node") + 1).alias("account_count"),
         )
     )
     return skew_join(members, groups, "root", "left").selectExpr(

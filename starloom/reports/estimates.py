@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
+from starloom.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from starloom.operators import staging
 from starloom.operators.star import STAR_SQL, Star
 
@@ -67,7 +67,7 @@ def approx_frequent_products(star: Star, one_in: int = 500) -> DataFrame:
     counters = 24 * one_in
     sold = star.staged(staging.ORDER_ITEMS).where("product_id IS NOT NULL")
     return (
-        sold.groupBy(F.expr(MERGE_GROUP))
+        sold.groupBy(merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))")
         .groupBy(F.col("item").alias("product_id"))

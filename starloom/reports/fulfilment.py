@@ -23,14 +23,14 @@ MILESTONES = {
 def seller_scorecard(star: Star) -> DataFrame:
     """Each seller's sales, mean delivery days, and handovers after the shipping limit."""
     figures = {
-        "item_count": "count(*)",
-        "order_count": "count(DISTINCT order_id)",
-        "product_count": "count(DISTINCT product_id)",
-        "revenue": "sum(price)",
-        "avg_delivery_days": "avg(delivery_days)",
-        "late_handovers": "count_if(order_delivered_carrier_date > shipping_limit_date)",
+        "item_count": F.count("*"),
+        "order_count": F.count_distinct("order_id"),
+        "product_count": F.count_distinct("product_id"),
+        "revenue": F.sum("price"),
+        "avg_delivery_days": F.avg("delivery_days"),
+        "late_handovers": F.count_if(F.col(MILESTONES["shipped"]) > F.col("shipping_limit_date")),
     }
-    aggregates = [F.expr(figure).alias(name) for name, figure in figures.items()]
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
     sellers = _shipments(star).groupBy("seller_id").agg(*aggregates)
     return star.with_seller_state(sellers).select("seller_id", "seller_state", *figures)
 
@@ -63,25 +63,24 @@ def open_order_backlog(star: Star) -> DataFrame:
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.expr("date(min(order_purchase_timestamp)) AS bought"),
-            F.expr("date(min(order_delivered_customer_date)) AS closes"),
-            F.expr("date(min(order_estimated_delivery_date)) + 1 AS overdue_from"),
-            F.expr("max(order_status <=> 'canceled') AS canceled"),
+            F.to_date(F.min("order_purchase_timestamp")).alias("bought"),
+            F.to_date(F.min("order_delivered_customer_date")).alias("closes"),
+            F.to_date(F.min("order_estimated_delivery_date")).alias("promised"),
+            F.bool_or(F.col("order_status").eqNullSafe("canceled")).alias("canceled"),
         )
         .where("bought IS NOT NULL AND NOT canceled")
     )
-    spans = orders.selectExpr(
-        "closes",
-        """stack(2, 'open_orders', bought,
-                    'overdue_orders', if(overdue_from < bought, bought, overdue_from))
-           AS (figure, opens)""",
-    ).where("opens IS NOT NULL AND (closes IS NULL OR closes > opens)")
-    figures = ["open_orders", "overdue_orders"]
+    overdue_from = F.when(F.isnotnull("promised"), F.greatest("bought", F.date_add("promised", 1)))
+    figures = {"open_orders": F.col("bought"), "overdue_orders": overdue_from}
     steps = (
-        spans.selectExpr("figure", "stack(2, opens, 1, closes, -1) AS (day, step)")
+        orders.withColumns(figures)
+        .unpivot("closes", list(figures), "figure", "opens")
+        .where("opens IS NOT NULL AND (closes IS NULL OR closes > opens)")
+        .selectExpr("figure", "stack(2, opens, 1, closes, -1) AS (day, step)")
         .where("day IS NOT NULL")
         .groupBy(F.greatest("day", F.lit(star.calendar_span[0])).alias("date_day"))
-        .agg(*(F.expr(f"sum(if(figure = '{name}', step, 0)) AS {name}") for name in figures))
+        .pivot("figure", list(figures))
+        .sum("step")
     )
     so_far = Window.orderBy("date_day")
     days = star.dim_date.join(steps, "date_day", "left").fillna(0)

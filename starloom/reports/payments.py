@@ -37,22 +37,24 @@ def payment_reconciliation(star: Star) -> DataFrame:
 
     Items and payments are stacked and summed once, so that they never multiply each other.
     """
-    billed = (cents("price") + cents("freight_value")).alias("billed")
+    charge = (cents("price") + cents("freight_value")).alias("billed")
     entries = [
-        star.staged(staging.ORDER_ITEMS).select("order_id", billed),
+        star.staged(staging.ORDER_ITEMS).select("order_id", charge),
         star.staged(staging.PAYMENTS).select("order_id", cents("payment_value").alias("paid")),
     ]
-    outcome = """
-        CASE WHEN billed_cents IS NULL THEN 'no_items'
-             WHEN paid_cents IS NULL THEN 'no_payment'
-             WHEN paid_cents > billed_cents THEN 'overpaid'
-             WHEN paid_cents < billed_cents THEN 'underpaid'
-             ELSE 'settled' END"""
+    billed, paid = F.col("billed_cents"), F.col("paid_cents")
+    outcome = (
+        F.when(billed.isNull(), "no_items")
+        .when(paid.isNull(), "no_payment")
+        .when(paid > billed, "overpaid")
+        .when(paid < billed, "underpaid")
+        .otherwise("settled")
+    )
     return (
         union_all(entries)
         .groupBy("order_id")
         .agg(F.sum("billed").alias("billed_cents"), F.sum("paid").alias("paid_cents"))
-        .withColumn("outcome", F.expr(outcome))
+        .withColumn("outcome", outcome)
     )
 
 

@@ -36,14 +36,14 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
         .groupBy(
             "product_id",
             month_start("order_purchase_timestamp").alias("month_start"),
-            F.expr("new_item OR new_order").alias("is_new"),
+            (F.col("new_item") | F.col("new_order")).alias("is_new"),
         )
         .agg(F.count("*").alias("items"), F.sum(cents("price")).alias("cents"))
         .selectExpr("*", _SIDES)
     )
     categories = flagged("products", "is_new").selectExpr(*staging.PRODUCTS.columns, _SIDES)
     figures = [
-        F.expr(f"sum(if(side = '{side}', {figure}, 0)) AS {figure}_{side}")
+        F.sum(F.when(F.col("side") == side, F.col(figure)).otherwise(0)).alias(f"{figure}_{side}")
         for figure in ("items", "cents")
         for side in ("before", "after")
     ]

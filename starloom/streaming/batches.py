@@ -63,7 +63,7 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("batch_time", F.current_timestamp())
         .groupBy(*rows.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )

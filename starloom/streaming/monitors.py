@@ -72,7 +72,7 @@ def stream_order_status(
     the batch brings only an older version, the two are the same and nothing changes.
     """
     group = ["month_start", "order_status"]
-    version = f"struct({', '.join([*LINEAGE_COLUMNS, *group])})"
+    version = F.struct(*LINEAGE_COLUMNS, *group)
     orders = (
         loaded_rows(lines, "orders")
         .where("order_id IS NOT NULL")
@@ -94,8 +94,8 @@ def stream_order_status(
             union_all([arrived, earlier.selectExpr("*", "true AS is_earlier")])
             .groupBy("order_id")
             .agg(
-                F.expr(f"max({version}) FILTER (WHERE is_earlier) AS former"),
-                F.expr(f"max({version}) AS latest"),
+                F.max(F.when(F.col("is_earlier"), version)).alias("former"),
+                F.max(version).alias("latest"),
             )
             .selectExpr("stack(2, former, -1L, latest, 1L) AS (version, order_count)")
             .where("version IS NOT NULL")

@@ -43,17 +43,17 @@ def stream_monthly_revenue(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         per_order = batch.groupBy("order_id").agg(
-            F.expr("count_if(is_item) AS items"),
-            F.expr("sum(price) AS price"),
-            F.expr("bool_or(NOT is_item) AS is_new"),
+            F.count_if("is_item").alias("items"),
+            F.sum("price").alias("price"),
+            F.bool_or(~F.col("is_item")).alias("is_new"),
         )
         change = (
             skew_join(months, materialize(per_order, "batch"), "order_id")
             .groupBy("month_start")
             .agg(
-                F.expr("sum(items) AS item_count"),
-                F.expr("count(DISTINCT if(is_new, order_id, NULL)) AS order_count"),
-                F.expr("sum(price) AS revenue"),
+                F.sum("items").alias("item_count"),
+                F.count_distinct(F.when(F.col("is_new"), F.col("order_id"))).alias("order_count"),
+                F.sum("price").alias("revenue"),
             )
         )
         accumulate(warehouse, MONTHLY_REVENUE, change, batch_id, combine)

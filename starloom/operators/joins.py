@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all
+from starloom.sources.scratch import materialize
+
+# A key is crowded if it has more rows than this, and also more than a 10,000th of all rows. The
+# second condition bounds the number of such keys, which makes them safe to broadcast.
+CROWDED_ROWS = 10_000
+_MAX_CROWDED_KEYS = 10_000
+
 
 def skew_join(
     left: DataFrame,
@@ -25,6 +33,7 @@ def skew_join(
 
     ``how`` is inner, left, left_semi or left_anti. The key columns returned are those of ``left``.
     Only an inner join can split ``right`` too; for the others, reduce it to few rows per key.
+    Two such joins in a row on the same key would share a shuffle, so store the rows in between.
     """
     keys = [on] if isinstance(on, str) else list(on)
     others = {key: f"_right_{key}" for key in keys}
@@ -40,6 +49,26 @@ def skew_join(
     return joined.drop(*others.values())
 
 
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """A left join that stays parallel even if one key has very many rows in ``right``.
+
+    A left join needs all right rows of a key in one task, to know that there is no match. The
+    crowded keys are known to match, so they go through an inner join, which splits on both sides.
+    """
+    counts = right.where(F.isnotnull(key)).groupBy(key).count()
+    least_share = counts.agg(F.sum("count")).scalar() / _MAX_CROWDED_KEYS
+    crowded = counts.where(F.col("count") > F.greatest(least_share, F.lit(crowded_rows)))
+    crowded = materialize(crowded.select(key), "crowded")
+    if crowded.isEmpty():
+        return skew_join(left, right, key, "left")
+    hot = [side.join(F.broadcast(crowded), key, "left_semi") for side in (left, right)]
+    cold = [side.join(F.broadcast(crowded), key, "left_anti") for side in (left, right)]
+    joined = union_all([skew_join(*hot, key), skew_join(*cold, key, "left")])
+    return joined.select(*left.columns, *right.drop(key).columns)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark stored ``rows`` for broadcast if a count shows few enough; else let them shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

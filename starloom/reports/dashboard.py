@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.money import by_revenue
 from starloom.operators.frames import union_all
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import left_join_many, skew_join
 from starloom.operators.star import STAR_SQL, Star
 
 TOP_CATEGORIES = 10
@@ -79,16 +79,21 @@ def dashboard_figures(star: Star) -> DataFrame:
 def fact_with_dims(star: Star) -> DataFrame:
     """The fact with the attributes of its three dimensions, for tools that want one wide table."""
     calendar = F.broadcast(star.dim_date.select("date_day", "year", "quarter", "month", "day_name"))
-    wide = skew_join(star.fact, star.dim_customer, "customer_id", "left")
-    wide = skew_join(wide, star.dim_product, "product_id", "left")
+    wide = left_join_many(star.fact, star.dim_customer, "customer_id")
+    wide = left_join_many(wide, star.dim_product, "product_id")
     return wide.join(calendar, F.col("order_date") == F.col("date_day"), "left").drop("date_day")
 
 
 def _revenue_by(sales: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
-    """Revenue per label of a dimension. Summing per id first shrinks a hot id to one row."""
+    """Revenue per label of a dimension, once for each row that an id has there.
+
+    Both sides are summed first, which shrinks a hot id to one row, or one for each of its labels.
+    """
     per_id = sales.groupBy(key).agg(F.sum("price").alias("revenue"))
-    labelled = skew_join(per_id, dimension, key, "left")
-    return labelled.groupBy(label).agg(F.sum("revenue").alias("revenue"))
+    labels = dimension.groupBy(key, label).agg(F.count("*").alias("times"))
+    counted = F.col("revenue") * F.coalesce("times", F.lit(1))
+    labelled = skew_join(per_id, labels, key, "left")
+    return labelled.groupBy(label).agg(F.sum(counted).alias("revenue"))
 
 
 def run_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

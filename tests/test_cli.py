@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from starloom.cli import main
+from starloom.plans.layout import MIN_FILES
 from tests.compare import rows
 from tests.samples import customer, item, order, product, write_csv
 
@@ -42,6 +43,26 @@ def test_build_ingest_refresh_and_report(run, tmp_path):
     assert run("report", "top_categories") == (0, [(1, "toys", 10.0)])
 
 
+def test_the_maintenance_commands_work_one_after_another(run, odd_folder, tmp_path):
+    stage, june = tmp_path / "stage", ("2017-06-01", "2017-06-30")
+    write_csv(stage / "orders.csv", "orders", order("night", status="shipped"), "made-up,fault")
+    write_csv(stage / "customers.csv", "customers", customer("c1", city="Cedar"))
+    assert [row[0] for row in run("list", stage)[1]] == ["customers.csv", "orders.csv"]
+    assert [row[-1] for row in run("headers", stage)[1]] == ["match", "match"]
+    assert [row[2] for row in run("load", stage)[1]] == ["loaded", "partially_loaded"]
+    assert [row[3] for row in run("rejects")[1]] == ["made-up,fault"]
+
+    assert run("reset") == run("import", odd_folder) == (0, None)
+    assert run("refresh", "--retry-delay", 0) == (1, None)
+    assert len(run("runs")[1]) == 11
+    assert ("updated", 1) in run("upsert", stage)[1]
+    for command in (["backfill", *june], ["ingest", stage], ["merge"], ["history"], ["cluster"]):
+        assert run(*command) == (0, None)
+    assert run("layout")[1][0][3] == MIN_FILES
+    assert run("calendar") == run("dashboard") == run("unused") == (0, None)
+    assert [row[1] for row in run("report", "date_coverage_check")[1]] == ["undated"]
+
+
 def test_the_help_lists_the_commands(capsys):
     with pytest.raises(SystemExit) as ended:
         main(["--help"])

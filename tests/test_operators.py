@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import cents
 from starloom.operators.baskets import Baskets
 from starloom.operators.components import component_roots
-from starloom.operators.joins import broadcast_if_small, skew_join
+from starloom.operators.joins import broadcast_if_small, left_join_many, skew_join
 from starloom.operators.ranking import rank_all, rank_within
 from tests.compare import assert_same, rows
 from tests.plans import AT_SCALE, plan_of, settings
@@ -34,6 +34,14 @@ def test_a_skew_join_equals_a_plain_join(spark, how, nulls_match):
     assert_same(skew_join(left, right, ["a", "b"], how, nulls_match), expected)
 
 
+@pytest.mark.parametrize("crowded_rows", [2, 100])
+def test_a_left_join_is_the_same_with_crowded_keys_set_apart(spark, crowded_rows):
+    left = frame(spark, "left_row int, id string", enumerate([None, "a", "a", "b", "unmatched"]))
+    right = frame(spark, "right_row int, id string", enumerate([*"aaaabccc", None, None, None]))
+    expected = left.join(right, "id", "left").select("left_row", "id", "right_row")
+    assert_same(left_join_many(left, right, "id", crowded_rows), expected)
+
+
 def test_a_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same type"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import left_join_many, skew_join
 from starloom.operators.marts import FACT
 from starloom.operators.star import Star
 from starloom.plans import build, summaries
@@ -63,6 +63,15 @@ def test_a_hot_key_is_split_between_two_groupings_by_that_key(spark, how):
         assert "skew=true" in plan_of(totals)
 
 
+def test_a_dimension_id_with_a_third_of_the_rows_is_split(spark):
+    numbers = spark.range(90_000, numPartitions=8)
+    dimension = numbers.selectExpr("if(id % 3 = 0, 0, id) AS id", "rand(1) AS attribute")
+    with settings(spark, AT_SCALE):
+        totals = left_join_many(numbers, dimension, "id").selectExpr("count(*)", "sum(attribute)")
+        assert totals.collect()[0][0] == 90_000 + 29_999
+        assert "skew=true" in plan_of(totals)
+
+
 def test_a_giant_basket_is_never_paired_with_itself(spark):
     size = 200_000
     giant = spark.range(size).selectExpr("'giant' AS order_id", "string(id) AS product_id")

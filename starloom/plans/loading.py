@@ -44,8 +44,9 @@ def load_raw(warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = RAW
 
 def load_stage(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace all raw tables with the lines of a whole stage, and record which files it had."""
-    record = partial(warehouse.replace, LOADED_FILES, lines.select(FILE_COLUMNS).distinct())
-    concurrently(warehouse.spark, [partial(load_raw, warehouse, lines), record])
+    record = partial(warehouse.write, LOADED_FILES, lines.select(FILE_COLUMNS).distinct())
+    files, _ = concurrently(warehouse.spark, [record, partial(load_raw, warehouse, lines)])
+    warehouse.publish(LOADED_FILES, files)
 
 
 def append_raw(

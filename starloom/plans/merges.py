@@ -12,6 +12,7 @@ from starloom.plans import build
 from starloom.plans.incremental import growing_warehouse
 from starloom.plans.loading import append_raw, attached_warehouse
 from starloom.plans.monthly import months_of, rewrite_months, write_by_month
+from starloom.sources.definitions import Table
 from starloom.sources.exports import read_lines
 from starloom.sources.schemas import RAW_COLUMNS
 from starloom.sources.scratch import materialize
@@ -58,31 +59,43 @@ def merge_fact(warehouse: Warehouse) -> None:
 
     An order is replaced by its latest line, and an item by the latest line with its order and
     position. Other facts are not recomputed, and months without a touched order are not rewritten.
+    A fact that doesn't stem from the current raw tables is replaced.
     """
-    applied, loads = build.applied_loads(warehouse), build.source_loads(warehouse)
-    if not applied:
-        build.rebuild_fact(warehouse, by_month=True)
-        warehouse.publish(FACT, warehouse.stored(FACT).reflecting([]))
-    elif applied.issuperset(loads):
-        return
     orders, items = (warehouse.stored(f"raw.{table}") for table in build.FACT_SOURCES)
-    arrivals = warehouse.read(orders.select(["order_id", "staged_at"]), set(loads) - applied)
-    touched = materialize(arrivals.dropna().select("order_id").distinct(), "touched")
-    their_orders = skew_join(warehouse.read(orders), touched, "order_id", "left_semi")
-    their_orders = materialize(their_orders, "orders")
-    their_items = skew_join(warehouse.read(items), touched, "order_id", "left_semi")
-    recomputed = fact_from_raw(
-        versions.survivors(their_orders, ["order_id"]),
-        versions.survivors(materialize(their_items, "items"), ["order_id", "order_item_id"]),
-    )
+    loads, applied = [*orders.folders, *items.folders], build.applied_loads(warehouse)
+    if applied and applied.issuperset(loads):
+        return
+    sources = warehouse.read(orders), warehouse.read(items)
+    if applied:
+        arrivals = warehouse.read(orders.select(["order_id"]), set(loads) - applied)
+        fact = _recompute_orders(warehouse, arrivals, *sources)
+    else:
+        fact = write_by_month(warehouse, FACT, _latest_facts(*sources), "order_date")
+    warehouse.publish(FACT, fact.reflecting(loads))
+
+
+def _recompute_orders(
+    warehouse: Warehouse, order_ids: DataFrame, orders: DataFrame, items: DataFrame
+) -> Table:
+    """Write the fact with the facts of some orders computed anew, and return it for publishing."""
+    touched = materialize(order_ids.distinct(), "touched")
+    their_orders = materialize(skew_join(orders, touched, "order_id", "left_semi"), "orders")
+    their_items = materialize(skew_join(items, touched, "order_id", "left_semi"), "items")
 
     def merged(stored: DataFrame) -> DataFrame:
-        return skew_join(stored, touched, "order_id", "left_anti").union(recomputed)
+        untouched = skew_join(stored, touched, "order_id", "left_anti")
+        return untouched.union(_latest_facts(their_orders, their_items))
 
     # The raw table keeps every version, so these months hold both the old facts and the new.
     months = months_of(their_orders, _PURCHASED)
-    fact = rewrite_months(warehouse, FACT, "order_date", months, merged)
-    warehouse.publish(FACT, fact.reflecting(loads))
+    return rewrite_months(warehouse, FACT, "order_date", months, merged)
+
+
+def _latest_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return fact_from_raw(
+        versions.survivors(orders, ["order_id"]),
+        versions.survivors(items, ["order_id", "order_item_id"]),
+    )
 
 
 def run_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,12 @@ class Table:
         """The ids of the loads that make up the table, if it is partitioned by load."""
         return list(self.partitions) if self.partition_by == LOAD_ID else []
 
+    @property
+    def initial_folders(self) -> list[str]:
+        """The folders that the table had before any load was appended."""
+        loads = self.by_load().partitions
+        return [folder for load, folder in loads.items() if load.startswith(INITIAL_LOAD)]
+
     def select(self, columns: Iterable[str]) -> Table:
         """The same files, showing only some of their columns."""
         return replace(self, columns={name: self.columns[name] for name in columns})

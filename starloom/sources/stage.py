@@ -91,30 +91,37 @@ def number_lines(text: DataFrame) -> DataFrame:
     So the lines are landed once with their position in the task. The line counts of the blocks,
     a tiny table, then give the amount by which to shift each block's positions.
     """
-    block = ["path", "block_start"]
     placed = {"position": F.monotonically_increasing_id(), "target_table": _target_table()}
     landed = materialize(text.withColumns(placed), "lines", partition_by="target_table")
+    blocks = broadcast_if_small(materialize(_blocks(landed), "blocks"), _MAX_BROADCAST_BLOCKS)
+    # In a delivered file a final carriage return is part of a Windows line break.
+    line = F.col("line_text")
+    unbroken = F.when(~F.col("restored") & line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return landed.join(blocks, ["path", "block_start"]).select(
+        "staged_at",
+        "file_name",
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        "target_table",
+        unbroken.otherwise(line).alias("line_text"),
+    )
+
+
+def _blocks(landed: DataFrame) -> DataFrame:
+    """One row per block: what its lines share, and the ``shift`` from position to line number."""
     earlier = Window.partitionBy("path").orderBy("block_start")
-    blocks = materialize(
-        landed.groupBy(*block)
+    lines_before = F.sum("lines").over(earlier) - F.col("lines")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (
+        landed.groupBy("path", "block_start", "modified")
         .agg(F.count("*").alias("lines"), F.min("position").alias("start"))
-        .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
         .select(
-            *block,
-            (_first_line() + F.col("lines_before") - F.col("start")).alias("shift"),
+            "path",
+            "block_start",
+            (_first_line() + lines_before - F.col("start")).alias("shift"),
+            F.timestamp_add("MICROSECOND", "modified", epoch).alias("staged_at"),
             _file_name().alias("file_name"),
             F.col("path").rlike(_RESTORED).alias("restored"),
-        ),
-        "blocks",
-    )
-    return landed.join(broadcast_if_small(blocks, _MAX_BROADCAST_BLOCKS), block).selectExpr(
-        "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS staged_at",
-        "file_name",
-        "position + shift AS line_no",
-        "target_table",
-        # In a delivered file a final carriage return is part of a Windows line break.
-        r"""if(restored OR NOT endswith(line_text, '\r'),
-               line_text, left(line_text, length(line_text) - 1)) AS line_text""",
+        )
     )
 
 

@@ -77,6 +77,13 @@ def test_a_build_recovers_from_a_stop_and_a_reset_leaves_the_stage(warehouse, st
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == files
 
 
+def test_the_files_of_a_stopped_load_do_not_count_as_loaded(spark, warehouse):
+    lines = lines_frame(spark, staged("orders", order("o1")))
+    with pytest.raises(Stopped):
+        loading.load_stage(StoppingWarehouse(warehouse, "raw.orders"), lines)
+    assert warehouse.definition(loading.LOADED_FILES) is None
+
+
 def test_a_repeated_load_doubles_nothing(spark, warehouse):
     lines = lines_frame(spark, staged("orders", *FILES["orders"]))
     for _ in range(2):

@@ -98,6 +98,16 @@ def test_a_merge_replaces_old_versions_in_any_sequence(shop, first, second):
     assert shop.stored(FACT).partitions["2017-05-01"] == may
 
 
+def test_a_merge_without_a_fact_publishes_only_the_merged_one(shop, first, second):
+    append_raw(shop, first.union(second), build.FACT_SOURCES)
+    merge_fact(shop)
+    merged = shop.snapshot(FACT)
+    shop.drop(FACT)
+    with pytest.raises(Stopped):
+        merge_fact(StoppingWarehouse(shop, FACT, after=True))
+    assert_same(shop.snapshot(FACT), merged)
+
+
 def test_a_backfill_replaces_its_days_and_no_others(spark, shop):
     late = [order("may", bought=MAY), order("june"), order("june", bought="2017-06-20 23:59:59")]
     append_raw(shop, lines_frame(spark, staged("orders", *late)), ["orders"])

@@ -1,6 +1,9 @@
 """Stage folders: writing, listing, and reading files with exact line numbers."""
 
+import gzip
+import os
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 
@@ -65,3 +68,13 @@ def test_line_endings_and_a_byte_order_mark_are_not_data(spark, tmp_path, text):
     (tmp_path / "sellers.csv").write_bytes(text)
     lines = read_stage(spark, str(tmp_path))
     assert rows(lines.select("line_no", "line_text")) == [(1, "head"), (2, "one")]
+
+
+def test_a_compressed_file_is_read_and_dated_by_its_modification_time_in_utc(spark, tmp_path):
+    path = tmp_path / "sellers.csv.gz"
+    path.write_bytes(gzip.compress(b"head\none\n"))
+    os.utime(path, (0, datetime(2019, 8, 15, 3, tzinfo=timezone.utc).timestamp()))
+    assert rows(read_stage(spark, str(tmp_path)).select("staged_at", "line_no", "line_text")) == [
+        (datetime(2019, 8, 15, 3), 1, "head"),
+        (datetime(2019, 8, 15, 3), 2, "one"),
+    ]

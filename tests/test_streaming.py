@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.operators.marts import DIM_CUSTOMER, FACT
+from starloom.plans.build import rebuild_dimension
 from starloom.plans.loading import load_stage
 from starloom.sources.schemas import LINE_COLUMNS, RAW_COLUMNS, ddl
 from starloom.sources.stage import read_stage
@@ -20,6 +21,7 @@ from tests.samples import (
     THIRD,
     arrow_table,
     customer,
+    fill,
     item,
     order,
     product,
@@ -113,6 +115,15 @@ def test_a_customer_row_is_written_once(warehouse, feed, after):
     assert rows(warehouse.table(DIM_CUSTOMER).select("customer_city")) == [(None,), ("Alder",)]
 
 
+def test_the_rows_of_a_rebuilt_dimension_are_not_appended_again(warehouse, feed):
+    fill(warehouse, customers=[customer("built", city=None)])
+    rebuild_dimension(warehouse, DIM_CUSTOMER)
+    customers = feed("customers")
+    customers.send(customer("built", city=None), customer("streamed"))
+    ingest.stream_dim_customer(warehouse, customers.stream).awaitTermination()
+    assert rows(warehouse.table(DIM_CUSTOMER).select("customer_id")) == [("built",), ("streamed",)]
+
+
 @before_and_after
 def test_an_order_counts_once_across_batches(spark, warehouse, feed, after):
     items, summary = feed("order_items"), totals.MONTHLY_REVENUE

@@ -93,7 +93,7 @@ def rebuild_marts(warehouse: Warehouse) -> None:
 
 def cover_order_dates(warehouse: Warehouse) -> None:
     """Replace the calendar with one stretched as far as needed to hold every purchase date."""
-    dates = warehouse.table(staging.ORDERS.name).select(F.to_date("purchase_ts").alias("day"))
+    dates = read_view(warehouse, staging.ORDERS).select(F.to_date("purchase_ts").alias("day"))
     start, end = dates.select(
         F.least(F.min("day"), F.lit(marts.CALENDAR_START)),
         F.greatest(F.max("day"), F.lit(marts.CALENDAR_END)),

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.folders import Folder, TemporaryFolder
 
+_Arguments = ParamSpec("_Arguments")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
-
-    Only a local session may go without that setting; it uses the machine's temporary folder.
-    """
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     made = TemporaryFolder.under(Folder.at(spark, root), f"starloom-{label}")
     _made_in_scope.get([]).append(made)
     return made
@@ -50,5 +48,31 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     target = (scratch_folder(spark, label) / "rows").uri
-    rows.write.parquet(target, partitionBy=partition_by)
+    rows.write.parquet(target, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(target)
+
+
+def stored_step(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function store its result, and free the scratch tables and shuffles behind it.
+
+    A job made of such steps needs the disk of its largest step, and not of all steps together.
+    """
+
+    @wraps(step)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(), _shuffles_freed(SparkSession.active()):
+            return outside.run(materialize, step(*args, **kwargs), step.__name__.strip("_"))
+
+    return run
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

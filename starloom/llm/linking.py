@@ -2,8 +2,8 @@
 
 The groups are the same as if every two members of every bucket had been compared:
 
-1. Each member is compared with its bucket's first, the pivot. That is linear, and connects
-   nearly all of a group of near copies, however large it is.
+1. Each member is compared with one that is drawn by hash, the pivot. That is linear, and if the
+   bucket is mostly one group of near copies, it connects nearly all of them.
 2. Two members that are connected by now need no comparison. So only buckets that still hold
    several groups go on, and there the members of the largest group are not compared with each
    other. The comparisons that remain are cut into tiles of bounded size and spread over tasks.
@@ -81,7 +81,7 @@ def linked_groups(
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that have several. Buckets with the same members become one."""
     buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("pivot"),
+        F.min_by("node", F.xxhash64("node")).alias("pivot"),
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("content"),
     )

@@ -88,7 +88,8 @@ def _revisits(corpus: Corpus, revisit_bytes: int) -> DataFrame:
     """Each ``row`` whose payload is stored with another, the ``original``."""
     large = corpus.texts.where(F.octet_length("text") >= revisit_bytes)
     digests = materialize(large.select("row", F.sha2("text", 256).alias("digest")), "digests")
-    originals = digests.groupBy("digest").agg(F.max("row").alias("original"))
+    groups = digests.groupBy("digest").agg(F.max("row").alias("original"), F.count("*").alias("n"))
+    originals = groups.where("n > 1").drop("n")
     return skew_join(digests, originals, "digest").where("row <> original").drop("digest")
 
 

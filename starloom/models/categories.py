@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ranking import rank_all
@@ -15,33 +13,60 @@ from starloom.sources.scratch import materialize
 
 MEASURES = [name for name, data_type in RAW_COLUMNS["products"].items() if data_type == "double"]
 
-# The model tells this many of the commonest categories apart, which bounds its size.
-MAX_CLASSES = 1000
+# Products meet the categories in blocks of this many, which bounds what a task holds of the model.
+CLASSES_PER_PASS = 1000
 
 
 def impute_categories(star: Star, test_share: float = 0.2) -> DataFrame:
     """Each product with its known category, its ``split`` and the category its measures suggest.
 
     A Gaussian naive Bayes model on the logarithms of the measures is learned from the 'train'
-    products. The 'test' products show its accuracy, and the 'unlabelled' ones get their proposal.
+    products, for all their categories. The 'test' products show its accuracy, and the 'unlabelled'
+    ones get their proposal.
     """
     products = _split(_products(star), test_share)
-    result = ["product_id", "known_category", "split", "predicted_category"]
-    training = products.where("split = 'train'")
-    sizes = training.groupBy("known_category").count()
-    commonest = sizes.orderBy(F.desc("count"), "known_category")
-    classes = [row.known_category for row in commonest.take(MAX_CLASSES)]
-    if len(classes) < 2:
-        only = F.lit(classes[0] if classes else None).cast("string")
-        return products.withColumn("predicted_category", only).select(result)
-
-    means = training.select(*(F.zeroifnull(F.avg(name)).alias(name) for name in MEASURES)).first()
-    assembler = VectorAssembler(inputCols=MEASURES, outputCol="features")
-    rows = assembler.transform(products.fillna(means.asDict()))
-    indexer = StringIndexerModel.from_labels(classes, "known_category", "label", "skip")
-    model = NaiveBayes(modelType="gaussian").fit(indexer.transform(rows.where("split = 'train'")))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes)
-    return namer.transform(model.transform(rows)).select(result)
+    averages = (F.zeroifnull(F.avg(name)).alias(name) for name in MEASURES)
+    products = products.fillna(products.where("split = 'train'").select(*averages).first().asDict())
+    classes = _classes(products.where("split = 'train'"))
+
+    products = products.withColumn("best", F.lit(None).cast("struct<fit:double,category:string>"))
+    for done in range(0, classes.count(), CLASSES_PER_PASS):
+        block = classes.where(F.col("position").between(done + 1, done + CLASSES_PER_PASS))
+        scored = products.withColumn("block", block.agg(F.collect_list("model")).scalar())
+        best = F.greatest("best", F.array_max(F.transform("block", _fit)))
+        products = materialize(scored.withColumn("best", best).drop("block"), "products")
+    predicted = F.col("best.category").alias("predicted_category")
+    return products.select("product_id", "known_category", "split", predicted)
+
+
+def _classes(training: DataFrame) -> DataFrame:
+    """Each category's ``position`` and ``model``: its size, and each measure's mean and variance.
+
+    A variance counts the average one as a further product, so that a small category has some.
+    """
+    classes = training.groupBy(F.col("known_category").alias("category")).agg(
+        F.count("*").alias("size"),
+        *(F.avg(name).alias(f"mean_{name}") for name in MEASURES),
+        *(F.var_pop(name).alias(f"var_{name}") for name in MEASURES),
+    )
+    classes = rank_all(classes, [F.col("category")])
+    size, variances = F.col("size"), [f"var_{name}" for name in MEASURES]
+    typical = classes.select(*(F.zeroifnull(F.avg(name)) + 1e-6 for name in variances)).first()
+    smoothed = {name: (size * F.col(name) + v) / (size + 1) for name, v in zip(variances, typical)}
+    model = F.struct("category", "size", *(f"mean_{name}" for name in MEASURES), *variances)
+    classes = classes.withColumns(smoothed).select("position", model.alias("model"))
+    return materialize(classes, "classes")
+
+
+def _fit(model: Column) -> Column:
+    """A category with twice its log likelihood for the product, up to a constant."""
+    misfit = sum(
+        (F.col(name) - model[f"mean_{name}"]) ** 2 / model[f"var_{name}"]
+        + F.log(model[f"var_{name}"])
+        for name in MEASURES
+    )
+    fit = 2 * F.log(model["size"]) - misfit
+    return F.struct(fit.alias("fit"), model["category"].alias("category"))
 
 
 def _products(star: Star) -> DataFrame:

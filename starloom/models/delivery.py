@@ -1,9 +1,10 @@
 """Predict, at purchase, how long a delivery will take and whether it will miss its promised date.
 
-A ridge regression on the logarithm of the days learns the effects of promise, states, weight and
-season. Sellers and routes are too many to be coefficients, so each gets the mean of what the
-regression leaves unexplained, shrunk towards 0 while it has few orders. A logistic regression then
-turns the gap between expected and promised days into a risk.
+A ridge regression on the logarithm of the days learns the effects of promise, state, total weight
+and season. Sellers and routes are too many to be coefficients, so each gets the mean of what the
+regression leaves unexplained, shrunk towards 0 while it has few orders. An order has a leg for each
+of its sellers, and a second regression weighs the slowest leg and the average one. A logistic
+regression then turns the gap between expected and promised days into a risk.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from starloom.sources.scratch import materialize
 DEFAULT_CUTOFF = date(2019, 1, 1)
 
 # Longer deliveries are lost parcels or wrong dates, and teach nothing about the usual time.
-_MAX_PLAUSIBLE_DAYS = 90
+MAX_PLAUSIBLE_DAYS = 90
 # With this many orders, a seller or route gets half of its observed effect.
 _SHRINKAGE_ORDERS = 8
 _HASHED_FEATURES = 256
@@ -38,26 +39,34 @@ _DELIVERED = "order_delivered_customer_date"
 # What is known at purchase.
 _NUMBERS = {
     "log_promise": "if(promised_days >= 0, ln(1 + promised_days), NULL)",
-    "log_weight": "if(product_weight_g BETWEEN 1 AND 1e9, ln(product_weight_g), NULL)",
+    "log_weight": "if(total_weight BETWEEN 1 AND 1e300, ln(total_weight), NULL)",
     "log_items": "ln(item_count)",
-    "same_state": "double(seller_state = customer_state)",
+    "log_sellers": "ln(legs)",
+    "any_interstate": "double(interstate_share > 0)",
+    "interstate_share": "interstate_share",
     "time_of_day": f"hour({_PURCHASED}) / 24",
 }
-_CATEGORIES = ["customer_state", "seller_state", "purchase_month"]
+_CATEGORIES = ["customer_state", "purchase_month"]
 _GROUPS = ["seller_id", "route"]
 
 
-def predict_delivery_days(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The actual and the predicted days of each order bought from ``cutoff`` on."""
-    days = F.least(F.greatest(F.expm1("log_days"), F.lit(0)), F.lit(_MAX_PLAUSIBLE_DAYS))
-    scored = _with_expected_days(_orders(star, cutoff)).where("NOT is_past")
+def predict_delivery_days(
+    star: Star, cutoff: date = DEFAULT_CUTOFF, max_days: int | None = MAX_PLAUSIBLE_DAYS
+) -> DataFrame:
+    """The actual and the predicted days of each order bought from ``cutoff`` on.
+
+    Unless ``max_days`` is None, deliveries that took longer, or a negative time, are not learned
+    from. Predictions have no upper limit.
+    """
+    days = F.greatest(F.expm1("log_days"), F.lit(0.0))
+    scored = _expected_days(star, cutoff, max_days).where("NOT is_past")
     return scored.select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def predict_late_risk(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Whether each order bought from ``cutoff`` on was late, and its predicted risk from 0 to 1."""
     overrun = F.zeroifnull(F.col("log_days") - F.col("log_promise")).alias("overrun")
-    orders = _with_expected_days(_orders(star, cutoff))
+    orders = _expected_days(star, cutoff, max_days=None)
     orders = materialize(orders.select("order_id", "is_past", "is_late", overrun), "overruns")
     orders = orders.withColumns(
         {"features": array_to_vector(F.array("overrun")), "label": F.col("is_late").cast("double")}
@@ -71,49 +80,69 @@ def predict_late_risk(star: Star, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     return model.transform(scored).select("order_id", "is_late", risk)
 
 
-def _orders(star: Star, cutoff: date) -> DataFrame:
-    """One row per dated order, with its outcome and the seller and weight of its first item."""
-    item = F.struct(F.isnull("order_item_id"), "order_item_id", "seller_id", "product_id")
-    baskets = (
-        star.raw("order_items")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.min(item).alias("first"))
-        .select("order_id", "item_count", "first.seller_id", "first.product_id")
-    )
+def _expected_days(star: Star, cutoff: date, max_days: int | None) -> DataFrame:
+    """Each dated order with ``log_days``, the expected ln(1 + days), learned from past orders."""
     orders = star.one_per_id("orders", "customer_id", _PURCHASED, _PROMISED, _DELIVERED)
-    orders = orders.where(F.isnotnull(_PURCHASED)).join(baskets, "order_id", "left")
+    orders = materialize(star.with_customer_state(orders.where(F.isnotnull(_PURCHASED))), "orders")
+    legs = _legs(star, orders)
+    orders = _described(orders, legs, cutoff)
+
+    days = F.col("actual_days")
+    usable = days.isNotNull() if max_days is None else days.between(0, max_days)
+    label = F.when(F.col("is_past") & usable, F.log1p(F.greatest(days, F.lit(0))))
+    orders = orders.withColumn("label", label)
+    if orders.where("label IS NOT NULL").isEmpty():
+        return orders.withColumn("log_days", F.zeroifnull("log_promise"))
+    fitted = materialize(_regressed(_with_features(orders), orders.columns), "fitted")
+    return _regressed(_with_leg_features(fitted, legs), orders.columns)
+
+
+def _legs(star: Star, orders: DataFrame) -> DataFrame:
+    """One row for each order and seller, with the items, their weight and the route."""
     weights = star.one_per_id("products", "product_weight_g")
-    orders = skew_join(orders, weights, "product_id", "left")
+    legs = (
+        skew_join(star.raw("order_items"), weights, "product_id", "left")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items"), F.sum("product_weight_g").alias("weight"))
+    )
+    destinations = orders.select("order_id", "customer_state")
+    routed = skew_join(star.with_seller_state(legs), destinations, "order_id").selectExpr(
+        *legs.columns,
+        "concat(seller_state, '>', customer_state) AS route",
+        "double(seller_state <> customer_state) AS interstate",
+    )
+    return materialize(routed, "legs")
+
+
+def _described(orders: DataFrame, legs: DataFrame, cutoff: date) -> DataFrame:
+    """The orders with their outcomes, and with what is known of all their items at purchase."""
+    baskets = legs.groupBy("order_id").agg(
+        F.count("*").alias("legs"),
+        F.sum("items").alias("item_count"),
+        F.sum("weight").alias("total_weight"),
+        F.avg("interstate").alias("interstate_share"),
+    )
     described = (
-        star.with_seller_state(star.with_customer_state(orders))
+        orders.join(baskets, "order_id", "left")
         .withColumn("promised_days", calendar_days(_PURCHASED, _PROMISED))
         .withColumn("actual_days", calendar_days(_PURCHASED, _DELIVERED))
-        .withColumn("route", F.concat("seller_state", F.lit(">"), "customer_state"))
         .withColumn("purchase_month", F.month(_PURCHASED).cast("string"))
         .select(
             "order_id",
             (F.to_date(_PURCHASED) < cutoff).alias("is_past"),
             "actual_days",
             (F.col("actual_days") > F.col("promised_days")).alias("is_late"),
-            *_GROUPS,
             *_CATEGORIES,
             *(F.expr(value).alias(name) for name, value in _NUMBERS.items()),
         )
     )
-    return materialize(described, "orders")
+    return materialize(described, "described")
 
 
-def _with_expected_days(orders: DataFrame) -> DataFrame:
-    """Add ``log_days``, the expected ln(1 + days), learned from the past orders alone."""
-    learnable = F.col("is_past") & F.col("actual_days").between(0, _MAX_PLAUSIBLE_DAYS)
-    if orders.where(learnable).isEmpty():
-        return orders.withColumn("log_days", F.zeroifnull("log_promise"))
-    rows = _with_features(orders).withColumn("label", F.when(learnable, F.log1p("actual_days")))
+def _regressed(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns and ``log_days``, by a ridge regression of ``label`` on ``features``."""
     ridge = LinearRegression(solver="normal", regParam=0.002, predictionCol="log_days")
-    residual = (F.col("label") - F.col("log_days")).alias("residual")
-    fitted = ridge.fit(rows.where(learnable)).transform(rows)
-    fitted = fitted.select(*orders.columns, "log_days", residual)
-    return _with_group_effects(materialize(fitted, "fitted"))
+    return ridge.fit(rows.where("label IS NOT NULL")).transform(rows).select(*columns, "log_days")
 
 
 def _with_features(orders: DataFrame) -> DataFrame:
@@ -125,24 +154,28 @@ def _with_features(orders: DataFrame) -> DataFrame:
     return assembler.transform(hasher.transform(orders.withColumns(inputs)))
 
 
-def _with_group_effects(fitted: DataFrame) -> DataFrame:
-    """Add the shrunk mean ``residual`` of each order's seller and route to its ``log_days``.
+def _with_leg_features(fitted: DataFrame, legs: DataFrame) -> DataFrame:
+    """Make ``features`` of ``log_days`` and of the largest and the mean effect of an order's legs.
 
-    A past order's own residual is left out, so that its estimate is as honest as a new order's.
+    An effect is the shrunk mean residual of a seller or route. A past order's own residual is left
+    out, so that its estimate is as honest as a new order's.
     """
+    residuals = fitted.selectExpr("order_id", "label - log_days AS residual")
+    legs = materialize(skew_join(legs, residuals, "order_id"), "residuals")
     others = F.col("seen") - F.isnotnull("residual").cast("int")
     effect = (F.col("total") - F.zeroifnull("residual")) / (others + _SHRINKAGE_ORDERS)
-    expected = fitted
+    inputs = ["log_days"]
     for group in _GROUPS:
-        history = fitted.groupBy(group).agg(
+        uses = legs.select("order_id", group, "residual").distinct()
+        history = uses.groupBy(group).agg(
             F.sum("residual").alias("total"), F.count("residual").alias("seen")
         )
-        expected = (
-            skew_join(expected, history, group, "left")
-            .withColumn("log_days", F.col("log_days") + F.zeroifnull(effect))
-            .drop("total", "seen")
-        )
-    return expected
+        effects = skew_join(uses, history, group).groupBy("order_id")
+        effects = effects.agg(F.max(effect), F.avg(effect))
+        inputs += [f"slowest_{group}", f"mean_{group}"]
+        fitted = fitted.join(effects.toDF("order_id", *inputs[-2:]), "order_id", "left")
+    features = array_to_vector(F.array(*map(F.zeroifnull, inputs)))
+    return materialize(fitted, "effects").withColumn("features", features).drop("log_days")
 
 
 def run_delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ HISTORY_START = date(2016, 1, 1)
 FORECAST_START = date(2019, 4, 1)
 FORECAST_END = date(2019, 6, 30)
 
-# A state's trend follows its last two years, so that growth that has changed is not carried on.
-_TREND_DAYS = 728
+# A day counts half as much as one that is this many days later, so old growth fades from a trend.
+HALF_LIFE_DAYS = 365
 
 
 def forecast_revenue(
@@ -33,8 +33,8 @@ def forecast_revenue(
     """Actual and forecast revenue from ``start`` through ``end``, per state that sold before."""
     series = _daily_series(star, history_start, start, end)
     rhythm = _rhythm(series.groupBy("date_day", "day").agg(F.sum("history").alias("history")))
-    level = F.when(F.col("day") >= -_TREND_DAYS, F.try_divide("history", "rhythm"))
-    forecast = _trend(level, Window.partitionBy("customer_state")) * F.col("rhythm")
+    level, recency = F.try_divide("history", "rhythm"), F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)
+    forecast = _trend(level, recency, Window.partitionBy("customer_state")) * F.col("rhythm")
     return (
         series.join(F.broadcast(rhythm), "date_day")
         .select("customer_state", "date_day", "actual_revenue", forecast.alias("forecast_revenue"))
@@ -73,7 +73,7 @@ def _daily_series(star: Star, history_start: date, start: date, end: date) -> Da
 
 def _rhythm(totals: DataFrame) -> DataFrame:
     """One row per date, with the factor by which its weekday and month lift revenue above trend."""
-    trend = F.when(F.col("day") < 0, _trend(F.col("history"), Window.partitionBy()))
+    trend = F.when(F.col("day") < 0, _trend(F.col("history"), F.lit(1.0), Window.partitionBy()))
 
     def lift(season: Column) -> Column:
         alike = Window.partitionBy(season)
@@ -84,10 +84,16 @@ def _rhythm(totals: DataFrame) -> DataFrame:
     return totals.withColumn("trend", trend).select("date_day", rhythm.alias("rhythm"))
 
 
-def _trend(value: Column, window: WindowSpec) -> Column:
-    """The least-squares line through a window's non-null values at each row's day, at least 0."""
-    intercept, slope = (fit(value, "day").over(window) for fit in (F.regr_intercept, F.regr_slope))
-    return F.greatest(intercept + slope * F.col("day"), F.lit(0.0))
+def _trend(value: Column, weight: Column, window: WindowSpec) -> Column:
+    """The weighted least-squares line through a window's values at each row's day, at least 0."""
+    day, weight = F.col("day").cast("double"), F.when(value.isNotNull(), weight)
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(F.sum(weight * term).over(window), F.sum(weight).over(window))
+
+    covariance = mean(day * value) - mean(day) * mean(value)
+    slope = F.try_divide(covariance, mean(day * day) - mean(day) ** 2)
+    return F.greatest(mean(value) + slope * (day - mean(day)), F.lit(0.0))
 
 
 def run_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

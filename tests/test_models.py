@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.models import categories, delivery, forecast, recommendations, segments
 from starloom.operators.star import Star
 from tests.compare import assert_same, duck, rows
-from tests.samples import customer, frame, item, order, product, write_folder
+from tests.samples import customer, frame, item, order, product, star_of, write_folder
 
 BUYER = "customer_unique_id"
 
@@ -110,6 +110,26 @@ def test_the_outcome_of_a_scored_order_does_not_reach_its_prediction(spark, odd_
     assert blind == pytest.approx(seen)
 
 
+def test_every_item_counts_and_a_slow_delivery_is_not_cut_short(spark):
+    arrivals = {"quick": "2017-06-13 12:00:00", "slow": "2018-02-01 12:00:00"}
+    past = [(f"{seller}{number}", seller) for seller in arrivals for number in range(60)]
+    orders = [order(key, delivered=arrivals[seller]) for key, seller in past]
+    new = [("one", "quick"), ("two", "quick"), ("far", "slow")]
+    orders += [order(key, bought="2019-06-10 12:00:00") for key, _ in new]
+    items = [item(key, seller=seller) for key, seller in past + new]
+    items.append(item("two", position=2, seller="slow"))
+    star = star_of(spark, orders=orders, order_items=items)
+    days = dict(delivery.predict_delivery_days(star, max_days=None).drop("actual_days").collect())
+    assert days["one"] < 5 and days["two"] > 25 and days["far"] > 200
+
+
+def test_rare_categories_are_predicted_however_many_there_are(spark):
+    count = categories.CLASSES_PER_PASS + 200
+    listed = [product(f"{c}-{n}", f"c{c}", 1.02**c) for c in range(count) for n in range(3)]
+    learned = categories.impute_categories(star_of(spark, products=listed), test_share=0)
+    assert learned.where("predicted_category = known_category").count() == len(listed)
+
+
 def test_categories_are_learned_from_the_measures(spark, folder):
     products = categories.run_category_imputation(spark, folder).toPandas()
     train, test = (products[products.split == split] for split in ("train", "test"))
@@ -133,6 +153,19 @@ def test_the_forecast_beats_the_mean_day(spark, folder):
     assert error < (days.actual_revenue - mean_day).abs().mean()
 
 
+def test_the_oldest_sale_moves_the_trend_of_its_state(spark):
+    sales = [("c1", "2016-04-05"), ("c1", "2018-04-03"), ("c2", "2018-04-03")]
+    star = star_of(
+        spark,
+        orders=[order(f"{who}{day}", who, f"{day} 12:00:00") for who, day in sales],
+        order_items=[item(f"{who}{day}") for who, day in sales],
+        customers=[customer("c1", state="AA"), customer("c2", state="BB")],
+    )
+    totals = forecast.forecast_revenue(star).groupBy("customer_state").sum("forecast_revenue")
+    (_, with_old_sale), (_, without) = rows(totals)
+    assert with_old_sale != pytest.approx(without)
+
+
 def test_later_sales_do_not_reach_the_forecast(spark, odd_folder):
     star = Star.from_folder(spark, odd_folder)
     is_past = F.col("order_purchase_timestamp") < forecast.FORECAST_START

@@ -8,6 +8,9 @@ Recommendation Algorithms for E-Commerce", 2000).
 No buyer is scored against the whole catalog, yet the result is exact. For a buyer who owns n
 products, each of the k best new ones is among the first n + k rules of its best anchor: whatever
 stands before it there is either owned or better.
+
+Products that were only ever bought together, as in giant orders, are *twins*: they have the same
+rules, scores and owners. The first of them stands for all until each buyer's best are known.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import Baskets
+from starloom.operators.baskets import Baskets, set_digest
 from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import rank_within
@@ -38,19 +41,43 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 
     A buyer's list is short only if they own nearly every product that was ever sold.
     """
-    purchases = purchases.select(_BUYER, "order_id", "product_id").dropna()
+    purchases = purchases.select(_BUYER, "order_id", "product_id").dropna().distinct()
     purchases = materialize(purchases, "purchases")
+    twins = _first_twins(purchases, count)
+    leaders = twins.where("twin = product_id").select("product_id")
+    purchases = materialize(skew_join(purchases, leaders, "product_id"), "purchases")
     owned = materialize(purchases.select(_BUYER, "product_id").distinct(), "owned")
     offers = _offers(owned, _rules(Baskets(purchases, "order_id")), count)
-    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
-    return (
+    new = (
         union_all([offers, owned])
         .groupBy(_BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
-        .select(_BUYER, F.row_number().over(best_first).alias("position"), "product_id", "score")
-        .where(F.col("position") <= count)
     )
+    with_twins = skew_join(_best(new, count), twins, "product_id")
+    return _best(with_twins.withColumn("product_id", F.col("twin")), count)
+
+
+def _first_twins(purchases: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` of each set of twins, as ``twin`` beside the ``product_id`` that leads.
+
+    Twins tie and are ranked by id, so no later one can be among a buyer's best.
+    """
+    in_order = Window.partitionBy("orders").orderBy("product_id")
+    firsts = (
+        purchases.groupBy("product_id")
+        .agg(set_digest(_BUYER, "order_id").alias("orders"))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= count)
+    )
+    leader = F.min("product_id").over(in_order)
+    return materialize(firsts.select(leader, "product_id").toDF("product_id", "twin"), "twins")
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
+    position = F.row_number().over(best_first).alias("position")
+    return scored.select(_BUYER, position, "product_id", "score").where(F.col("position") <= count)
 
 
 def _rules(orders: Baskets) -> DataFrame:

@@ -2,12 +2,13 @@
 
 A basket of n products has n² pairs, and one basket may hold a third of all rows. The results here
 set each product's largest basket apart and account for it by arithmetic or by one lookup, so a
-giant basket yields no pairs at all. The pairings that remain are cut into tiles of bounded size.
+giant basket yields no pairs at all. Where several giants overlap, neighbours are counted once for
+all products that lie in the same ones. The pairings that remain are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
@@ -21,6 +22,11 @@ TILE_SIDE = 1024
 _ITERATIONS_PER_WRITE = 5
 
 
+def set_digest(*columns: str) -> Column:
+    """An aggregate of 128 bits that identifies the set of a group's distinct rows."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in (0, 1)))
+
+
 class Baskets:
     """Which products lie in which baskets, stored once under compact numeric keys.
 
@@ -29,7 +35,8 @@ class Baskets:
     - ``products``: each ``product_id`` with its key ``product``, its ``basket_count``, its
       ``weight`` (the other products in its baskets, repeats included) and its ``largest`` basket
       as (size, basket).
-    - ``contents``: each ``basket`` of several products, with each ``product`` and its figures.
+    - ``contents``: each ``basket`` of several products and its ``size``, with each ``product``
+      and its figures.
     """
 
     def __init__(self, rows: DataFrame, basket_id: str, tile_side: int = TILE_SIDE) -> None:
@@ -49,7 +56,7 @@ class Baskets:
         products = products.withColumn("product", F.monotonically_increasing_id())
         self.products = materialize(products, "products")
         shared = skew_join(sized.where("size > 1"), self.products, "product_id")
-        contents = shared.select("basket", "product", "weight", "largest")
+        contents = shared.select("basket", "size", "product", "weight", "largest")
         self.contents = materialize(contents, "contents")
 
     def repeated_pairs(self) -> DataFrame:
@@ -96,18 +103,29 @@ class Baskets:
         """For each ``product`` that shares a basket, the number of products it shares one with.
 
         All others in its largest basket count without being listed. To them come the products of
-        its further baskets that the largest doesn't hold.
+        its further baskets that the largest doesn't hold. In small baskets these are listed. The
+        products that lie in the same large baskets form a *kind*, and there only kinds are paired.
         """
-        rest = self.contents.where("basket <> largest.basket")
-        met = self._pairings(
-            rest.selectExpr("basket", "product AS owner", "largest.basket AS largest"),
-            self.contents.select("basket", "product"),
-        )
-        met = met.selectExpr("owner", "largest AS basket", "product").distinct()
-        further = skew_join(met, self.contents, ["basket", "product"], "left_anti")
+        large = self.contents.where(F.col("size") > self._tile_side)
+        kinds = large.groupBy("product").agg(set_digest("basket").cast("string").alias("kind"))
+        kinds = materialize(kinds, "kinds")
+        by_kind = skew_join(large, kinds, "product").select("basket", "kind", "largest").distinct()
+        by_kind = materialize(by_kind.withColumnRenamed("kind", "product"), "by_kind")
+        kinds_met = materialize(self._met_beyond_largest(by_kind, by_kind), "kinds_met")
+        members = kinds.groupBy(F.col("kind").alias("product")).count()
+        per_kind = skew_join(kinds_met, members, "product").groupBy("owner").sum("count")
+        in_large = skew_join(kinds, per_kind.toDF("kind", "found"), "kind")
+
+        small = self.contents.where(F.col("size") <= self._tile_side)
+        met = self._met_beyond_largest(small, self.contents)
+        for side in ("owner", "product"):
+            met = skew_join(met, kinds.toDF(side, f"{side}_kind"), side, "left")
+        both_kinds = ["owner_kind", "product_kind"]
+        in_small = skew_join(met, kinds_met.toDF(*both_kinds), both_kinds, "left_anti")
         parts = [
             self.products.where("weight > 0").selectExpr("product", "largest.size - 1 AS found"),
-            further.selectExpr("owner AS product", "1L AS found"),
+            in_large.select("product", "found"),
+            in_small.selectExpr("owner AS product", "1L AS found"),
         ]
         return union_all(parts).groupBy("product").agg(F.sum("found").alias("neighbour_count"))
 
@@ -135,6 +153,16 @@ class Baskets:
                 scores = materialize(scores, "scores")
         return scores
 
+    def _met_beyond_largest(self, listed: DataFrame, contents: DataFrame) -> DataFrame:
+        """Each ``owner`` with each ``product`` in its ``listed`` baskets that its largest lacks."""
+        rest = listed.where("basket <> largest.basket")
+        met = self._pairings(
+            rest.selectExpr("basket", "product AS owner", "largest.basket AS largest"),
+            listed.select("basket", "product"),
+        )
+        met = met.selectExpr("owner", "largest AS basket", "product").distinct()
+        return skew_join(met, contents, ["basket", "product"], "left_anti").drop("basket")
+
     def _pairings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join on ``basket``, spreading a large basket over a grid of tiles."""
 

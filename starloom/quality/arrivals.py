@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +15,21 @@ from starloom.sources.exports import read_lines
 
 # A day is measured against the same weekday of this many weeks before it.
 BASELINE_WEEKS = 8
+# The last day that the exports of a data folder cover in full.
+EXPORTED_THROUGH = date(2019, 6, 30)
 
 
-def daily_volume_check(star: Star, tolerance: float = 0.5, sigmas: float = 3.0) -> DataFrame:
+def daily_volume_check(
+    star: Star, as_of: date | None = None, tolerance: float = 0.5, sigmas: float = 3.0
+) -> DataFrame:
     """Each calendar day's order rows against the usual number for its weekday.
 
     The row-count gate passes as long as there is any history; this finds the day whose load was
     lost or doubled. A day is 'low' or 'high' if it is off by more than the share ``tolerance``, and
     by more than ``sigmas`` standard deviations of a Poisson count, which keeps quiet days quiet.
+    Days after ``as_of``, which is yesterday unless given, are 'not_due'.
     """
+    as_of = as_of or date.today() - timedelta(days=1)
     daily = (
         star.staged(staging.ORDERS)
         .groupBy(F.to_date("purchase_ts").alias("date_day"))
@@ -31,7 +39,8 @@ def daily_volume_check(star: Star, tolerance: float = 0.5, sigmas: float = 3.0)
     usual = F.col("usual_rows")
     allowed = F.greatest(tolerance * usual, sigmas * F.sqrt(usual + 1))
     outcome = (
-        F.when(usual.isNull(), "no_history")
+        F.when(F.col("date_day") > as_of, "not_due")
+        .when(usual.isNull(), "no_history")
         .when(F.col("order_rows") < usual - allowed, "low")
         .when(F.col("order_rows") > usual + allowed, "high")
         .otherwise("normal")
@@ -70,7 +79,7 @@ def late_arrival_profile(star: Star, lines: DataFrame) -> DataFrame:
 
 def run_daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the daily order volume of a data folder."""
-    return daily_volume_check(Star.from_folder(spark, data_dir))
+    return daily_volume_check(Star.from_folder(spark, data_dir), EXPORTED_THROUGH)
 
 
 def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,8 @@ compared AS (
       ON dayofweek(d.date_day) = dayofweek(e.date_day)
      AND e.date_day BETWEEN d.date_day - {7 * BASELINE_WEEKS} AND d.date_day - 1
     GROUP BY 1, 2)
-SELECT *, CASE WHEN usual_rows IS NULL THEN 'no_history'
+SELECT *, CASE WHEN date_day > DATE '{EXPORTED_THROUGH}' THEN 'not_due'
+               WHEN usual_rows IS NULL THEN 'no_history'
                WHEN abs(order_rows - usual_rows) <= 0.5 * usual_rows
                  OR abs(order_rows - usual_rows) <= 3 * sqrt(usual_rows + 1) THEN 'normal'
                WHEN order_rows < usual_rows THEN 'low' ELSE 'high' END AS outcome

@@ -11,25 +11,23 @@ from starloom.operators.star import STAR_SQL, Star
 from starloom.sources.scratch import materialize
 
 
-def listed_ids(star: Star) -> dict[str, DataFrame]:
-    """The distinct ids of the customers, the products and the sellers."""
+def listed_ids(star: Star) -> DataFrame:
+    """Each distinct ``id`` of the customers, the products and the sellers, by ``dimension``."""
     sellers = star.raw("sellers").where("seller_id IS NOT NULL")
     tables = {"customer": star.dim_customer, "product": star.dim_product, "seller": sellers}
-    return {subject: rows.select(f"{subject}_id").distinct() for subject, rows in tables.items()}
+    return union_all(
+        rows.selectExpr(f"{subject}_id AS id").distinct().withColumn("dimension", F.lit(subject))
+        for subject, rows in tables.items()
+    )
 
 
 def orphan_keys(star: Star) -> DataFrame:
     """The customer, product and seller ids that facts use but their tables lack; null is one id."""
-
-    def orphans(subject: str, ids: DataFrame) -> DataFrame:
-        key = f"{subject}_id"
-        return skew_join(star.fact, ids, key, "left_anti").select(
-            F.lit(subject).alias("dimension"), F.col(key).alias("missing_id"), "order_id", "price"
-        )
-
+    ids = [F.col(f"{subject}_id").alias(subject) for subject in ("customer", "product", "seller")]
+    used = star.fact.unpivot(["order_id", "price"], ids, "dimension", "id")
     return (
-        union_all(orphans(subject, ids) for subject, ids in listed_ids(star).items())
-        .groupBy("dimension", "missing_id")
+        skew_join(used, listed_ids(star), ["dimension", "id"], "left_anti")
+        .groupBy("dimension", F.col("id").alias("missing_id"))
         .agg(
             F.count("*").alias("fact_count"),
             F.count_distinct("order_id").alias("order_count"),

@@ -10,23 +10,21 @@ from starloom.operators.joins import skew_join
 from starloom.operators.star import Star
 
 
-def price_outlier_check(star: Star, factor: float = 5.0, min_units: int = 5) -> DataFrame:
-    """The items priced more than ``factor`` times above or below their product's usual price.
+def price_outlier_check(star: Star, factor: float = 5.0) -> DataFrame:
+    """The items priced at zero or less, or over ``factor`` times above or below the usual price.
 
-    The usual price is the geometric mean of the product's positive prices, of which there must be
-    at least ``min_units``. One tenfold price hardly moves it, and unlike a median it is combined
-    before the shuffle. Zero and negative prices are always too low.
+    An item's usual price is the geometric mean of the other positive prices of its product, and
+    null if there are none. Unlike a median, that mean is combined before the shuffle.
     """
-    items, price, usual = star.staged(staging.ORDER_ITEMS), F.col("price"), F.col("usual_price")
-    usual_prices = (
-        items.where(price > 0)
-        .groupBy("product_id")
-        .agg(F.exp(F.avg(F.log(price))).alias("usual_price"), F.count("*").alias("units"))
-        .where(F.col("units") >= min_units)
-    )
+    price, usual = F.col("price"), F.col("usual_price")
+    items = star.staged(staging.ORDER_ITEMS).withColumn("log", F.when(price > 0, F.log(price)))
+    sums = items.groupBy("product_id").agg(F.sum("log").alias("total"), F.count("log").alias("n"))
+    others = F.col("n") - F.isnotnull("log").cast("int")
+    mean_of_others = F.try_divide(F.col("total") - F.zeroifnull("log"), others)
     return (
-        skew_join(items, usual_prices, "product_id")
-        .where(~price.between(usual / factor, usual * factor))
+        skew_join(items, sums, "product_id", "left")
+        .withColumn("usual_price", F.exp(mean_of_others))
+        .where((price <= 0) | ~price.between(usual / factor, usual * factor))
         .select("order_id", "order_item_id", "product_id", "price", "usual_price")
     )
 
@@ -40,9 +38,9 @@ def run_price_outlier_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_OUTLIERS_SQL = """
 SELECT order_id, order_item_id, product_id, price,
-       exp(avg(ln(if(price > 0, price, NULL))) OVER product) AS usual_price
-FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
-WINDOW product AS (PARTITION BY product_id)
-QUALIFY count(*) FILTER (price > 0) OVER product >= 5
-    AND (price > 5 * usual_price OR 5 * price < usual_price)
+       exp(avg(ln(if(price > 0 AND product_id IS NOT NULL, price, NULL))) OVER rest) AS usual_price
+FROM raw_order_items WHERE order_id IS NOT NULL
+WINDOW rest AS (PARTITION BY product_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+QUALIFY price <= 0 OR price > 5 * usual_price OR 5 * price < usual_price
 """

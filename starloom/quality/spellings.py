@@ -1,12 +1,11 @@
-"""Audits of ids and labels that differ only in case or padding, which the marts keep apart."""
+"""Audits of ids and labels that differ only in case, white space or Unicode form."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import skew_join
 from starloom.operators.star import Star
 from starloom.quality.links import ORPHAN_KEYS_SQL, listed_ids, orphan_keys
 
@@ -21,21 +20,18 @@ LABEL_COLUMNS = {
 
 
 def orphan_key_repairs(star: Star) -> DataFrame:
-    """The orphaned ids that exactly one listed id matches once case and padding are ignored.
+    """The orphaned ids that are another spelling of exactly one listed id.
 
     Each comes with that ``matching_id``, and the facts and revenue that the repair would win back.
     """
     unambiguous = (
-        union_all(
-            ids.toDF("id").withColumn("dimension", F.lit(subject))
-            for subject, ids in listed_ids(star).items()
-        )
+        listed_ids(star)
         .groupBy(_folded("id"), "dimension")
         .agg(F.min("id").alias("matching_id"), F.count("*").alias("matches"))
         .where("matches = 1")
     )
     orphans = orphan_keys(star).select("*", _folded("missing_id"))
-    repairs = skew_join(orphans, unambiguous, ["folded", "dimension"])
+    repairs = orphans.join(unambiguous, ["folded", "dimension"])
     return repairs.select("dimension", "missing_id", "matching_id", "fact_count", "revenue")
 
 
@@ -49,19 +45,20 @@ def label_variants(star: Star) -> DataFrame:
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
-        .select("*", _folded("spelling"))
     )
     commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
-    usual = spellings.groupBy("column_name", "folded").agg(commonest.alias("usual_spelling"))
+    alike = Window.partitionBy("column_name", _folded("spelling"))
     return (
-        skew_join(spellings, usual, ["column_name", "folded"])
+        spellings.withColumn("usual_spelling", commonest.over(alike))
         .where("spelling <> usual_spelling")
         .select("column_name", "spelling", "usual_spelling", "row_count")
     )
 
 
 def _folded(column: str) -> Column:
-    return F.lower(F.trim(column)).alias("folded")
+    """A column with tidy spacing, under a collation that ignores case and Unicode form."""
+    spaced = F.trim(F.regexp_replace(column, r"[\s\p{Z}]+", " "))
+    return F.collate(spaced, "UNICODE_CI").alias("folded")
 
 
 def run_orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +73,8 @@ def run_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of the same results, which the tests compare with.
 
+_FOLDED_SQL = r"lower(nfc_normalize(trim(regexp_replace({}, '[\s\pZ]+', ' ', 'g'))))".format
+
 ORPHAN_KEY_REPAIRS_SQL = f"""
 WITH listed(dimension, id) AS (
     SELECT 'customer', customer_id FROM raw_customers
@@ -83,7 +82,7 @@ WITH listed(dimension, id) AS (
     UNION SELECT 'seller', seller_id FROM raw_sellers)
 SELECT o.dimension, missing_id, id AS matching_id, fact_count, revenue
 FROM ({ORPHAN_KEYS_SQL}) o JOIN listed
-  ON o.dimension = listed.dimension AND lower(trim(missing_id, ' ')) = lower(trim(id, ' '))
+  ON o.dimension = listed.dimension AND {_FOLDED_SQL("missing_id")} = {_FOLDED_SQL("id")}
 QUALIFY count(*) OVER (PARTITION BY o.dimension, missing_id) = 1
 """
 
@@ -96,7 +95,7 @@ _SPELLINGS_SQL = " UNION ALL ".join(
 
 LABEL_VARIANTS_SQL = f"""
 SELECT column_name, spelling,
-       first(spelling) OVER (PARTITION BY column_name, lower(trim(spelling, ' '))
+       first(spelling) OVER (PARTITION BY column_name, {_FOLDED_SQL("spelling")}
                              ORDER BY row_count DESC, spelling) AS usual_spelling,
        row_count
 FROM ({_SPELLINGS_SQL}) QUALIFY spelling <> usual_spelling

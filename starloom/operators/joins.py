@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.sources.scratch import materialize
 
-# A key is crowded if it has more rows than this, and also more than a 10,000th of all rows. The
-# second condition bounds the number of such keys, which makes them safe to broadcast.
+# A key is crowded if it has more rows than this. Only so many of the most crowded keys are set
+# apart, which makes them safe to broadcast; each of the others has under a 10,000th of the rows.
 CROWDED_ROWS = 10_000
 _MAX_CROWDED_KEYS = 10_000
 
+# Up to this many right rows of a key, splitting a join by its input also bounds its output.
+_HARMLESS_REPEATS = 16
+PAIRS_PER_TASK = 10_000_000
+
 
 def skew_join(
     left: DataFrame,
@@ -50,23 +54,48 @@ def skew_join(
 
 
 def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, crowded_rows: int = CROWDED_ROWS
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
     """A left join that stays parallel even if one key has very many rows in ``right``.
 
     A left join needs all right rows of a key in one task, to know that there is no match. The
     crowded keys are known to match, so they go through an inner join, which splits on both sides.
     """
-    counts = right.where(F.isnotnull(key)).groupBy(key).count()
-    least_share = counts.agg(F.sum("count")).scalar() / _MAX_CROWDED_KEYS
-    crowded = counts.where(F.col("count") > F.greatest(least_share, F.lit(crowded_rows)))
-    crowded = materialize(crowded.select(key), "crowded")
-    if crowded.isEmpty():
-        return skew_join(left, right, key, "left")
-    hot = [side.join(F.broadcast(crowded), key, "left_semi") for side in (left, right)]
-    cold = [side.join(F.broadcast(crowded), key, "left_anti") for side in (left, right)]
-    joined = union_all([skew_join(*hot, key), skew_join(*cold, key, "left")])
-    return joined.select(*left.columns, *right.drop(key).columns)
+    keys = [on] if isinstance(on, str) else list(on)
+    crowded = _crowded_keys(right, keys, crowded_rows)
+    if crowded is None:
+        return skew_join(left, right, keys, "left")
+    hot = [side.join(crowded, keys, "left_semi") for side in (left, right)]
+    cold = [side.join(crowded, keys, "left_anti") for side in (left, right)]
+    joined = union_all([skew_join(*hot, keys), skew_join(*cold, keys, "left")])
+    return joined.select(*left.columns, *right.drop(*keys).columns)
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """An inner join that stays parallel even if one key is repeated on both sides.
+
+    Adaptive execution splits by input bytes, and misses a key whose few rows make very many pairs.
+    The left rows of such a key are dealt over as many salts as its counted pairs call for.
+    """
+    crowded = _crowded_keys(right, [key], _HARMLESS_REPEATS)
+    if crowded is None:
+        return skew_join(left, right, key)
+    needed = F.ceil(F.sum("_rows") / pairs_per_task).alias("_salts")
+    splits = F.broadcast(materialize(left.join(crowded, key).groupBy(key).agg(needed), "splits"))
+    dealt = F.monotonically_increasing_id() % F.col("_salts")
+    copied = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
+
+    # A given number of partitions keeps adaptive execution from merging the small inputs again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_left, hot_right = (
+        side.join(splits, key).withColumn("_salts", salt).repartition(tasks, key, "_salts")
+        for side, salt in ((left, dealt), (right, copied))
+    )
+    hot = hot_left.hint("merge").join(hot_right, [key, "_salts"]).drop("_salts")
+    cold = [side.join(splits, key, "left_anti") for side in (left, right)]
+    return union_all([hot, skew_join(*cold, key)]).select(*left.columns, *right.drop(key).columns)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -74,6 +103,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys with the most ``_rows``, marked for broadcast; None if none has so many."""
+    counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = counts.where(F.col("_rows") > more_than).orderBy(F.desc("_rows"))
+    found = crowded.take(_MAX_CROWDED_KEYS)
+    return F.broadcast(rows.sparkSession.createDataFrame(found, counts.schema)) if found else None
+
+
 def _hash(keys: Sequence[str], nulls_match: bool) -> str:
     hashed = f"xxhash64({', '.join(keys)})"
     any_null = " OR ".join(f"{key} IS NULL" for key in keys)

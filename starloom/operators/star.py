@@ -75,7 +75,7 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        """The calendar. With one row per day it may be broadcast or put through one window."""
+        """The calendar. With one row per day it may be put through one window."""
         return marts.dim_date(self.spark, *self.calendar_span)
 
     def staged(self, rule: staging.Staging) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.sketches import distinct_estimate, distinct_sketch
 from starloom.operators.frames import with_blank_row
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import left_join_many
 from starloom.operators.star import STAR_SQL, Star, StoredStar
 from starloom.plans import build
 from starloom.plans.threads import concurrently
@@ -98,7 +98,7 @@ def _cube_cells(facts: DataFrame) -> DataFrame:
 def order_sketches(star: Star) -> DataFrame:
     """One sketch of the distinct orders per month and category, of at most 8 KB."""
     return (
-        skew_join(star.fact, star.dim_product, "product_id", "left")
+        left_join_many(star.fact, star.dim_product, "product_id")
         .groupBy(month_start("order_date").alias("month_start"), "product_category_name")
         .agg(distinct_sketch("order_id").alias("orders"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.money import by_revenue
 from starloom.operators.frames import union_all
-from starloom.operators.joins import left_join_many, skew_join
+from starloom.operators.joins import left_join_many
+from starloom.operators.marts import SMALL_CALENDAR_DAYS
 from starloom.operators.star import STAR_SQL, Star
 
 TOP_CATEGORIES = 10
@@ -78,7 +79,10 @@ def dashboard_figures(star: Star) -> DataFrame:
 
 def fact_with_dims(star: Star) -> DataFrame:
     """The fact with the attributes of its three dimensions, for tools that want one wide table."""
-    calendar = F.broadcast(star.dim_date.select("date_day", "year", "quarter", "month", "day_name"))
+    calendar = star.dim_date.select("date_day", "year", "quarter", "month", "day_name")
+    first_day, last_day = star.calendar_span
+    if (last_day - first_day).days < SMALL_CALENDAR_DAYS:
+        calendar = F.broadcast(calendar)
     wide = left_join_many(star.fact, star.dim_customer, "customer_id")
     wide = left_join_many(wide, star.dim_product, "product_id")
     return wide.join(calendar, F.col("order_date") == F.col("date_day"), "left").drop("date_day")
@@ -92,7 +96,7 @@ def _revenue_by(sales: DataFrame, dimension: DataFrame, key: str, label: str) ->
     per_id = sales.groupBy(key).agg(F.sum("price").alias("revenue"))
     labels = dimension.groupBy(key, label).agg(F.count("*").alias("times"))
     counted = F.col("revenue") * F.coalesce("times", F.lit(1))
-    labelled = skew_join(per_id, labels, key, "left")
+    labelled = left_join_many(per_id, labels, key)
     return labelled.groupBy(label).agg(F.sum(counted).alias("revenue"))
 
 

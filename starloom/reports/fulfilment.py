@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_days, month_start
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import join_many_to_many
 from starloom.operators.star import STAR_SQL, Star
 
 # The milestones of an order in their sequence, each with the column that dates it.
@@ -109,7 +109,7 @@ def _shipments(star: Star) -> DataFrame:
     """The facts with the deadlines and handover times that staging leaves out."""
     days = calendar_days("order_purchase_timestamp", "order_delivered_customer_date")
     orders = star.raw("orders").withColumn("delivery_days", days)
-    return skew_join(star.raw("order_items"), orders, "order_id")
+    return join_many_to_many(star.raw("order_items"), orders, "order_id")
 
 
 def run_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.functions.dates import month_start
 from starloom.functions.money import cents
 from starloom.operators import staging
 from starloom.operators.history import PRODUCT_HISTORY_SQL, product_history
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import join_many_to_many, left_join_many
 from starloom.operators.marts import FACTS_AFTER_LOAD_SQL, FACTS_OF_SQL
 from starloom.operators.parsing import RAW_AND_LOADED_SQL
 from starloom.operators.star import Star
@@ -31,8 +31,9 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
     def flagged(table: str, flag: str) -> DataFrame:
         return loaded.raw(table).select(*RAW_COLUMNS[table], F.isnotnull("staged_at").alias(flag))
 
+    items, orders = flagged("order_items", "new_item"), flagged("orders", "new_order")
     sales = (
-        skew_join(flagged("order_items", "new_item"), flagged("orders", "new_order"), "order_id")
+        join_many_to_many(items, orders, "order_id")
         .groupBy(
             "product_id",
             month_start("order_purchase_timestamp").alias("month_start"),
@@ -48,7 +49,7 @@ def mart_refresh_diff(star: Star, lines: DataFrame) -> DataFrame:
         for side in ("before", "after")
     ]
     return (
-        skew_join(sales, categories.distinct(), ["product_id", "side"], "left")
+        left_join_many(sales, categories.distinct(), ["product_id", "side"])
         .groupBy("month_start", "product_category_name")
         .agg(*figures)
         .where("items_before <> items_after OR cents_before <> cents_after")
@@ -71,7 +72,7 @@ def category_revenue_as_sold(fact: DataFrame, history: DataFrame) -> DataFrame:
         F.first("product_category_name").over(versions).alias("category_now"),
     )
     return (
-        skew_join(fact, periods, "product_id", "left")
+        left_join_many(fact, periods, "product_id")
         .where("first_day IS NULL OR order_date >= first_day")
         .where("(order_date >= end_day) IS NOT TRUE")
         .groupBy("category_as_sold", "category_now")

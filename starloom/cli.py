@@ -30,7 +30,7 @@ from starloom.plans import (
 from starloom.quality import arrivals, drift, gates, links, orders, prices, profile, spellings
 from starloom.reports import buyers, dashboard, estimates, fulfilment, payments, products, revenue
 from starloom.session import build_session
-from starloom.sources.stage import list_stage, read_stage
+from starloom.sources.stage import Assignments, list_stage, read_headers, read_stage
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.ingest import stream_stage_files
 
@@ -87,20 +87,20 @@ def list_files(warehouse: Warehouse, stage: str) -> DataFrame:
     return list_stage(warehouse.spark, stage)
 
 
-def check_files(warehouse: Warehouse, stage: str) -> DataFrame:
+def check_files(warehouse: Warehouse, stage: str, assign: Assignments) -> DataFrame:
     """Compare the header of each staged file with the declared columns."""
-    return check_headers(read_stage(warehouse.spark, stage))
+    return check_headers(read_headers(warehouse.spark, stage, assign))
 
 
-def load(warehouse: Warehouse, stage: str) -> DataFrame:
+def load(warehouse: Warehouse, stage: str, assign: Assignments) -> DataFrame:
     """Replace the raw tables with the files of a stage folder, and report each file's outcome."""
-    loading.load_stage(warehouse, read_stage(warehouse.spark, stage))
+    loading.load_stage(warehouse, read_stage(warehouse.spark, stage, assign))
     return loading.load_report(warehouse)
 
 
-def ingest(warehouse: Warehouse, stage: str, every: str | None) -> None:
+def ingest(warehouse: Warehouse, stage: str, assign: Assignments, every: str | None) -> None:
     """Append the files of a stage folder that have not been loaded yet."""
-    stream_stage_files(warehouse, stage, every).awaitTermination()
+    stream_stage_files(warehouse, stage, every, assign).awaitTermination()
 
 
 def daily_refresh(warehouse: Warehouse, run_id: str | None, retry_delay: float) -> DataFrame:
@@ -108,9 +108,9 @@ def daily_refresh(warehouse: Warehouse, run_id: str | None, retry_delay: float)
     return refresh.refresh(warehouse, runs.Run(warehouse, run_id, retry_delay)).tasks()
 
 
-def upsert(warehouse: Warehouse, stage: str) -> DataFrame:
+def upsert(warehouse: Warehouse, stage: str, assign: Assignments) -> DataFrame:
     """Merge the orders and customers of a stage folder into their tables of current versions."""
-    lines = read_stage(warehouse.spark, stage)
+    lines = read_stage(warehouse.spark, stage, assign)
     merges.upsert_orders(warehouse, lines)
     return dimensions.upsert_customers(warehouse, lines).groupBy("outcome").count()
 
@@ -144,10 +144,10 @@ def print_unused(warehouse: Warehouse) -> None:
 # Each command with its function, and the arguments that the function takes after the warehouse.
 _COMMANDS = {
     "list": (list_files, ["stage"]),
-    "headers": (check_files, ["stage"]),
-    "build": (build.full_build, ["stage"]),
-    "load": (load, ["stage"]),
-    "ingest": (ingest, ["stage", "--every"]),
+    "headers": (check_files, ["stage", "--assign"]),
+    "build": (build.full_build, ["stage", "--assign"]),
+    "load": (load, ["stage", "--assign"]),
+    "ingest": (ingest, ["stage", "--assign", "--every"]),
     "import": (loading.copy_raw, ["data_dir"]),
     "rejects": (loading.rejected_lines, []),
     "refresh": (daily_refresh, ["--run-id", "--retry-delay"]),
@@ -157,7 +157,7 @@ _COMMANDS = {
     "merge": (merges.merge_fact, []),
     "backfill": (incremental.backfill, ["start", "end"]),
     "drift": (check_drift, []),
-    "upsert": (upsert, ["stage"]),
+    "upsert": (upsert, ["stage", "--assign"]),
     "history": (dimensions.rebuild_product_history, []),
     "calendar": (build.cover_order_dates, []),
     "dashboard": (summaries.refresh_summaries, []),
@@ -165,7 +165,6 @@ _COMMANDS = {
     "layout": (show_layout, []),
     "revenue": (results.serve_revenue_by_customer, ["start", "end", "--no-reuse"]),
     "tuning-study": (tuning.tuning_study, ["start", "end"]),
-    "sizing-study": (tuning.sizing_study, ["start", "end"]),
     "report": (report, ["name"]),
     "sql": (query, ["statement"]),
     "unused": (print_unused, []),
@@ -179,6 +178,13 @@ _ARGUMENTS = {
     "end": {"type": date.fromisoformat, "help": "the last purchase date"},
     "name": {"choices": REPORTS, "metavar": "name", "help": ", ".join(REPORTS)},
     "statement": {"help": "such as: SELECT count(*) FROM marts.fact_orders"},
+    "--assign": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("FILES", "TABLE"),
+        "help": "load the files at a path in the stage, such as 'sales/*.csv', into this table",
+    },
     "--every": {"help": "keep running, and look for files at an interval such as '5 minutes'"},
     "--run-id": {"help": "the name of the run; that of a stopped or failed run resumes it"},
     "--retry-delay": {

@@ -7,12 +7,13 @@ unique, and the fact keeps repeats, because the source promises no keys. The aud
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import staging
+from starloom.operators import staging, versions
 from starloom.operators.joins import skew_join
 from starloom.operators.parsing import RAW_AND_LOADED_SQL
 
@@ -20,6 +21,8 @@ from starloom.operators.parsing import RAW_AND_LOADED_SQL
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_DAYS = 2000
 CALENDAR_END = CALENDAR_START + timedelta(days=CALENDAR_DAYS - 1)
+# One order with an absurd date can stretch it to millions of days. Up to this many, it is small.
+SMALL_CALENDAR_DAYS = 100_000
 
 FACT = "marts.fact_orders"
 DIM_CUSTOMER = "marts.dim_customer"
@@ -43,7 +46,8 @@ def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """A gap-free calendar. Day and month names are English, in three letters."""
-    calendar = spark.range((end - start).days + 1, numPartitions=1)
+    days = (end - start).days + 1
+    calendar = spark.range(days, numPartitions=days // SMALL_CALENDAR_DAYS + 1)
     return calendar.selectExpr(f"date_add(DATE '{start}', int(id)) AS date_day").selectExpr(
         "date_day",
         "year(date_day) AS year",
@@ -55,10 +59,13 @@ def dim_date(
     )
 
 
-def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame, *extra: str) -> DataFrame:
-    """One fact per pair of a staged item and a staged row of its order, with ``extra`` columns."""
-    pairs = skew_join(stg_order_items, _dated(stg_orders), "order_id")
-    return pairs.selectExpr(*FACT_COLUMNS, *extra)
+def fact_orders(
+    stg_orders: DataFrame,
+    stg_order_items: DataFrame,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = skew_join,
+) -> DataFrame:
+    """One fact per pair of a staged item and a staged row of its order."""
+    return join(stg_order_items, _dated(stg_orders), "order_id").select(*FACT_COLUMNS)
 
 
 def fact_from_raw(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -66,18 +73,29 @@ def fact_from_raw(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return fact_orders(staging.ORDERS.apply(orders), staging.ORDER_ITEMS.apply(order_items))
 
 
+def latest_facts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The facts of raw rows with lineage, where a re-sent order or item replaces earlier ones."""
+    return fact_from_raw(
+        versions.survivors(orders, ["order_id"]),
+        versions.survivors(order_items, ["order_id", "order_item_id"]),
+    )
+
+
 def order_sales(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
-    """The facts summed per order row; ``item_count`` says how many facts a row stands for.
+    """The facts summed per distinct order row; ``item_count`` says how many a row stands for.
 
-    Items are summed before they are shuffled, and repeated orders never multiply them.
+    Both sides shed their repeats before they are shuffled, so the join needs no splitting, and
+    leaves the rows partitioned by order for what follows.
     """
     totals = stg_order_items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight_value"),
     )
-    orders = _dated(stg_orders).selectExpr("order_id", "customer_id", "order_date", "delivery_days")
-    return skew_join(orders, totals, "order_id")
+    described = ["order_id", "customer_id", "order_date", "delivery_days"]
+    orders = _dated(stg_orders).groupBy(described).count()
+    figures = [f"{name} * count AS {name}" for name in ("item_count", "price", "freight_value")]
+    return orders.join(totals, "order_id").selectExpr(*described, *figures)
 
 
 def _dated(stg_orders: DataFrame) -> DataFrame:

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from starloom.operators import marts, staging
 from starloom.operators.frames import union_all
+from starloom.operators.joins import join_many_to_many
 from starloom.operators.marts import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT
 from starloom.operators.parsing import LOADED_ROWS_SQL
 from starloom.operators.star import StoredStar
 from starloom.plans.loading import attached_warehouse, load_stage
 from starloom.plans.monthly import write_by_month
+from starloom.plans.provenance import FACT_SOURCES, source_loads, unless_changed
 from starloom.plans.threads import concurrently
 from starloom.quality.gates import STAR_CHECKS_SQL, star_checks
 from starloom.quality.profile import RAW_ROW_COUNTS_SQL, row_counts
 from starloom.sources.exports import read_lines
 from starloom.sources.schemas import RAW_TABLES
-from starloom.sources.stage import list_stage, read_stage, restore_stage
+from starloom.sources.stage import Assignments, list_stage, read_stage, restore_stage
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,7 @@ log = logging.getLogger(__name__)
 MARTS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)
 DIMENSION_VIEWS = {DIM_CUSTOMER: staging.CUSTOMERS, DIM_PRODUCT: staging.PRODUCTS}
 
-# The raw tables that the fact is made of, and those that all marts are.
-FACT_SOURCES = ("orders", "order_items")
+# The raw tables that the marts are made of.
 MART_SOURCES = (*FACT_SOURCES, "customers", "products")
 
 
@@ -58,31 +59,14 @@ def rebuild_dimension(warehouse: Warehouse, name: str) -> None:
 def staged_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that the staging views show now."""
     orders, items = read_view(warehouse, staging.ORDERS), read_view(warehouse, staging.ORDER_ITEMS)
-    return marts.fact_orders(orders, items)
+    return marts.fact_orders(orders, items, join_many_to_many)
 
 
-def rebuild_fact(warehouse: Warehouse, by_month: bool = False) -> None:
+def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the fact from the staging views, noting which raw loads it then reflects."""
     loads = source_loads(warehouse)
-    facts = staged_facts(warehouse)
-    if by_month:
-        written = write_by_month(warehouse, FACT, facts, "order_date")
-    else:
-        written = warehouse.write(FACT, facts)
-    # Of a load that another job has appended meanwhile, it is unknown whether the views showed it.
-    warehouse.publish(FACT, written.reflecting(loads if loads == source_loads(warehouse) else []))
-
-
-def source_loads(warehouse: Warehouse) -> list[str]:
-    """The folders of all loads of raw orders and items."""
-    return [at for table in FACT_SOURCES for at in warehouse.stored(f"raw.{table}").folders]
-
-
-def applied_loads(warehouse: Warehouse) -> set[str]:
-    """The source loads that the fact reflects; none if it is missing or stems from other tables."""
-    fact = warehouse.definition(FACT)
-    applied = set(fact.applied) if fact else set()
-    return applied if applied.issubset(source_loads(warehouse)) else set()
+    written = write_by_month(warehouse, FACT, staged_facts(warehouse), "order_date")
+    unless_changed(warehouse, loads).publish(warehouse, written)
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:
@@ -113,7 +97,7 @@ def verify(warehouse: Warehouse) -> DataFrame:
     return union_all([counts, orphans.selectExpr("'check' AS layer", "*")])
 
 
-def full_build(warehouse: Warehouse, stage: str) -> DataFrame:
+def full_build(warehouse: Warehouse, stage: str, assign: Assignments = ()) -> DataFrame:
     """Build the whole warehouse from the CSV files in the folder ``stage``, and verify it.
 
     The build starts from a reset, so a second run, or a run after a stop at any step, leaves the
@@ -122,7 +106,7 @@ def full_build(warehouse: Warehouse, stage: str) -> DataFrame:
     spark = warehouse.spark
     files, size = list_stage(spark, stage).select(F.count("*"), F.sum("size_bytes")).first()
     log.info("found %d staged files with %d bytes in %s", files, size or 0, stage)
-    lines = read_stage(spark, stage)
+    lines = read_stage(spark, stage, assign)
     warehouse.reset()
     load_stage(warehouse, lines)
     refresh_views(warehouse)
@@ -138,10 +122,10 @@ def staged_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareho
     return warehouse
 
 
-def fact_warehouse(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
+def fact_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that holds the fact of a data folder's orders and items."""
     warehouse = staged_warehouse(spark, data_dir, *FACT_SOURCES)
-    rebuild_fact(warehouse, by_month)
+    rebuild_fact(warehouse)
     return warehouse
 
 
@@ -198,7 +182,7 @@ def run_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of a data folder, and return the stored rows."""
-    return fact_warehouse(spark, data_dir).table(FACT)
+    return fact_warehouse(spark, data_dir).snapshot(FACT)
 
 
 # DuckDB statements of the same results, which the tests compare with.

@@ -2,97 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import staging
 from starloom.operators.marts import (
     FACT,
-    FACT_COLUMNS,
     FACT_ORDERS_SQL,
     FACTS_AFTER_LOAD_SQL,
-    fact_orders,
+    fact_from_raw,
+    latest_facts,
 )
 from starloom.operators.star import Star
 from starloom.plans import build
-from starloom.plans.loading import DELIVERY_ID, append_raw, copied_warehouse
-from starloom.plans.monthly import months_between, rewrite_months
+from starloom.plans.loading import append_raw, copied_warehouse
+from starloom.plans.monthly import months_between, rewrite_months, write_by_month
+from starloom.plans.provenance import FACT_SOURCES, Provenance
 from starloom.quality.drift import fact_drift
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, IN_DEFAULT_RANGE_SQL
-from starloom.sources.definitions import LOAD_ID
+from starloom.sources.definitions import Table
 from starloom.sources.exports import read_lines
 from starloom.sources.warehouse import Warehouse
 
+DateRanges = Collection[tuple[date, date]]
+
 
 def extend_fact(warehouse: Warehouse) -> None:
     """Add the facts that raw loads have brought since the fact was last written.
 
-    The new facts are the new items with all orders, and the old items with the new orders. Each
-    goes to a partition for the delivery that completed it, so a backlog of deliveries takes one
-    pass over the history. The fact ends as a rebuild would leave it, with its old files untouched.
+    The new facts are the new items with all orders, and the old items with the new orders, so a
+    backlog of deliveries takes one pass over the history. They become further parts of their
+    months. The fact ends as a rebuild would leave it, with its old files untouched; only a range
+    that was backfilled ahead of these loads is written once more.
 
     The loads applied are published together with their facts, so calling this again, or after a
     stop, doubles nothing. A fact that doesn't stem from the current raw tables is replaced.
     """
-    orders, items = (warehouse.stored(f"raw.{table}") for table in build.FACT_SOURCES)
-    loads, applied = [*orders.folders, *items.folders], build.applied_loads(warehouse)
-    if applied and applied.issuperset(loads):
+    orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
+    before, after = Provenance.of(warehouse), Provenance(frozenset(orders.folders + items.folders))
+    if before.loads and before.loads >= after.loads:
+        return
+    if before.latest_only:
+        raise ValueError("the fact keeps only latest versions; merge into it, or refresh it")
+    all_facts = fact_from_raw(warehouse.read(orders), warehouse.read(items))
+    if not before.loads:
+        after.publish(warehouse, write_by_month(warehouse, FACT, all_facts, "order_date"))
         return
-    new_orders = warehouse.read(orders, set(orders.folders) - applied)
-    new_items = warehouse.read(items, set(items.folders) - applied)
-    old_items = warehouse.read(items, set(items.folders) & applied)
-    facts = _delivered_facts(warehouse.read(orders), new_items)
-    facts = facts.union(_delivered_facts(new_orders, old_items))
-    # The count of loads keeps the name new if a delivery's tables were applied one after another.
-    load_id = F.concat_ws("-", F.expr(DELIVERY_ID), F.lit(len(loads)))
-    fact = warehouse.write(FACT, facts.select(*FACT_COLUMNS, load_id.alias(LOAD_ID)), LOAD_ID)
-    if applied:
-        fact = warehouse.stored(FACT).by_load().with_partitions(fact.partitions)
-    warehouse.publish(FACT, fact.reflecting(loads))
+
+    new = _new_facts(warehouse, orders, items, before.loads).where(~_within(before.ahead))
+    caught_up = _with_ranges(warehouse, all_facts, before.ahead)
+    part = write_by_month(warehouse, FACT, new, "order_date", part=str(len(after.loads)))
+    after.publish(warehouse, caught_up.with_partitions(part.partitions))
 
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the orders and items of the deliveries that are new, and add their facts."""
-    append_raw(warehouse, lines, build.FACT_SOURCES)
+    append_raw(warehouse, lines, FACT_SOURCES)
     extend_fact(warehouse)
 
 
 def backfill(warehouse: Warehouse, start: date, end: date) -> None:
-    """Rebuild the facts purchased from ``start`` through ``end`` from the staging views."""
-    replace_range(warehouse, build.staged_facts(warehouse), start, end)
-
-
-def replace_range(warehouse: Warehouse, facts: DataFrame, start: date, end: date) -> None:
-    """Replace the stored facts of a date range with those that ``facts`` has for it.
+    """Rebuild the facts purchased from ``start`` through ``end`` from the raw tables.
 
     Only the months that the range touches are rewritten, and their other days keep their facts.
+    A merged fact gets the latest versions only.
     """
-    in_range = F.col("order_date").between(start, end)
+    orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
+    before = Provenance.of(warehouse)
+    pair = latest_facts if before.latest_only else fact_from_raw
+    facts = pair(warehouse.read(orders), warehouse.read(items))
+    is_current = before.loads.issuperset(orders.folders + items.folders)
+    after = before if is_current else replace(before, ahead=before.ahead | {(start, end)})
+    after.publish(warehouse, _with_ranges(warehouse, facts, [(start, end)]))
+
+
+def _new_facts(
+    warehouse: Warehouse, orders: Table, items: Table, applied: frozenset[str]
+) -> DataFrame:
+    """The facts with a row from outside the ``applied`` loads. No history is read for no rows."""
+
+    def read(table: Table, folders: set[str]) -> DataFrame:
+        return warehouse.read(table, folders).where(F.lit(bool(folders)))
+
+    new_orders, new_items = (read(table, set(table.folders) - applied) for table in (orders, items))
+    all_orders, old_items = warehouse.read(orders), read(items, set(items.folders) & applied)
+    return fact_from_raw(all_orders, new_items).union(fact_from_raw(new_orders, old_items))
+
+
+def _with_ranges(warehouse: Warehouse, facts: DataFrame, ranges: DateRanges) -> Table:
+    """Write the stored fact with what ``facts`` has for some date ranges in place of its own."""
 
     def rebuilt(stored: DataFrame) -> DataFrame:
-        return stored.where(~in_range | F.isnull("order_date")).union(facts.where(in_range))
+        return stored.where(~_within(ranges)).union(facts.where(_within(ranges)))
 
-    # The fact now holds parts of loads, so it can no longer say which loads it reflects.
-    fact = rewrite_months(warehouse, FACT, "order_date", months_between(start, end), rebuilt)
-    warehouse.publish(FACT, fact.reflecting([]))
+    months = {month for start, end in ranges for month in months_between(start, end)}
+    return rewrite_months(warehouse, FACT, "order_date", months, rebuilt)
 
 
-def _delivered_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The facts of raw rows, each with the time at which the later of its two rows was staged."""
-    return fact_orders(
-        staging.ORDERS.project(orders, "staged_at AS order_staged_at"),
-        staging.ORDER_ITEMS.project(items, "staged_at AS item_staged_at"),
-        "greatest(order_staged_at, item_staged_at) AS staged_at",
-    )
+def _within(ranges: DateRanges) -> Column:
+    day = F.col("order_date")
+    return day.isNotNull() & reduce(or_, (day.between(*days) for days in ranges), F.lit(False))
 
 
-def growing_warehouse(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
+def growing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Like ``build.fact_warehouse``, with its own raw tables that loads can be appended to."""
-    warehouse = copied_warehouse(spark, data_dir, build.FACT_SOURCES)
+    warehouse = copied_warehouse(spark, data_dir, FACT_SOURCES)
     build.refresh_views(warehouse)
-    build.rebuild_fact(warehouse, by_month)
+    build.rebuild_fact(warehouse)
     return warehouse
 
 
@@ -105,9 +126,9 @@ def run_fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_fact_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, backfill the default month, and sum the fact by date."""
-    warehouse = build.fact_warehouse(spark, data_dir, by_month=True)
-    enlarged = Star.from_raw(warehouse).after_loading(read_lines(spark, data_dir))
-    replace_range(warehouse, enlarged.fact, DEFAULT_START, DEFAULT_END)
+    warehouse = growing_warehouse(spark, data_dir)
+    append_raw(warehouse, read_lines(spark, data_dir), FACT_SOURCES)
+    backfill(warehouse, DEFAULT_START, DEFAULT_END)
     days = warehouse.snapshot(FACT).groupBy("order_date")
     return days.agg(F.count("*").alias("item_count"), F.sum("price").alias("revenue"))
 

@@ -4,38 +4,56 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 from starloom.operators.marts import FACT, FACT_ORDERS_SQL
 from starloom.plans import build
-from starloom.reports.revenue import revenue_by_customer
+from starloom.plans.monthly import MONTH_PART, with_month
+from starloom.plans.provenance import FACT_SOURCES
+from starloom.plans.results import serve_revenue_by_customer
+from starloom.sources.definitions import Table
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 # About 250 MB of facts.
 ROWS_PER_FILE = 4_000_000
-# Even a small fact gets this many ranges, or there would be nothing to skip.
+# Even a small fact is written by this many tasks.
 MIN_FILES = 8
 
 
 def cluster_fact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the fact as sorted files whose date ranges share at most a boundary date.
 
-    Parquet's statistics then let a date filter skip nearly all row groups. Ranges are cut by date
-    and position in the stored files, so a date with very many facts, even equal ones, is spread
-    over several files. That position is the same when a lost task is run again.
+    Every writer keeps the fact in sorted months. This also folds in the parts added since, and
+    gives the files of a large month separate dates. Ranges are cut by date and position in the
+    stored files, so a date with very many facts, even equal ones, is spread over several files.
+    That position is the same when a lost task is run again.
     """
     stored = warehouse.stored(FACT)
-    facts = warehouse.read(stored)
-    files = max(MIN_FILES, math.ceil(facts.count() / rows_per_file))
+    facts, position = warehouse.read(stored), F.monotonically_increasing_id()
+    clustered = _write_clustered(warehouse, facts, facts.count() / rows_per_file, position)
+    warehouse.publish(FACT, clustered.reflecting(stored.applied))
+
+
+def _write_clustered(warehouse: Warehouse, facts: DataFrame, files: float, tie: Column) -> Table:
+    """Write facts in about so many date ranges; ``tie`` orders the facts of one date."""
     clustered = (
-        facts.withColumn("position", F.monotonically_increasing_id())
-        .repartitionByRange(files, "order_date", "position")
-        .drop("position")
-        .sortWithinPartitions("order_date")
+        with_month(facts, "order_date")
+        .withColumn("tie", tie)
+        .repartitionByRange(max(MIN_FILES, math.ceil(files)), "order_date", "tie")
+        .drop("tie")
+        .sortWithinPartitions(MONTH_PART, "order_date")
     )
-    warehouse.publish(FACT, warehouse.write(FACT, clustered).reflecting(stored.applied))
+    return warehouse.write(FACT, clustered, MONTH_PART)
+
+
+def _build_clustered(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Store facts clustered in a single write, sized by the raw items, and read them back."""
+    files = warehouse.snapshot("raw.order_items").count() / ROWS_PER_FILE
+    warehouse.publish(FACT, _write_clustered(warehouse, facts, files, F.xxhash64(*facts.columns)))
+    return warehouse.snapshot(FACT)
 
 
 def layout_stats(stored: DataFrame, column: str = "order_date") -> DataFrame:
@@ -80,27 +98,23 @@ def files_by_date(stored: DataFrame) -> DataFrame:
 
 
 def run_fact_cluster_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of a data folder, cluster it, and sum the written files by date."""
-    warehouse = build.fact_warehouse(spark, data_dir)
-    cluster_fact(warehouse)
-    return files_by_date(warehouse.snapshot(FACT))
+    """Store the fact of a data folder clustered, and sum the written files by date."""
+    warehouse = build.staged_warehouse(spark, data_dir, *FACT_SOURCES)
+    return files_by_date(_build_clustered(warehouse, build.staged_facts(warehouse)))
 
 
 def run_revenue_by_customer_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of a data folder clustered, and sum the default month per customer."""
-    warehouse = build.fact_warehouse(spark, data_dir)
-    cluster_fact(warehouse)
-    return revenue_by_customer(warehouse.table(FACT))
+    """Store the fact of a data folder in sorted months, and sum the default month per customer."""
+    return serve_revenue_by_customer(build.fact_warehouse(spark, data_dir), reuse=False)
 
 
 def run_fact_layout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of a data folder, and report its layout before and after clustering."""
-    warehouse = build.fact_warehouse(spark, data_dir)
-    plain = warehouse.snapshot(FACT)
-    cluster_fact(warehouse)
+    """Store the fact of a data folder plain and clustered, and report both layouts."""
+    warehouse = build.staged_warehouse(spark, data_dir, *FACT_SOURCES)
+    plain = materialize(build.staged_facts(warehouse), "plain")
     return union_all(
         layout_stats(stored).selectExpr(f"'{layout}' AS layout", "*")
-        for layout, stored in (("plain", plain), ("clustered", warehouse.snapshot(FACT)))
+        for layout, stored in (("plain", plain), ("clustered", _build_clustered(warehouse, plain)))
     )
 
 

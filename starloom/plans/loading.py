@@ -6,22 +6,28 @@ that it rejects go to the table of the same name in the quarantine layer.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
+from starloom.operators.joins import skew_join
 from starloom.operators.parsing import JUDGED_LINES_SQL, LOADED_ROWS_SQL, parse_lines
 from starloom.plans.threads import concurrently
 from starloom.sources.definitions import INITIAL_LOAD, LOAD_ID, Table
 from starloom.sources.exports import raw_path, read_lines, read_raw
 from starloom.sources.folders import Folder
 from starloom.sources.schemas import LINEAGE_COLUMNS, RAW_COLUMNS, RAW_TABLES
+from starloom.sources.scratch import materialize
 from starloom.sources.stage import FILE_COLUMNS, read_stage, restore_stage
 from starloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The files that the raw tables were last replaced from. A later ingest of the stage skips them.
 LOADED_FILES = "state.loaded_files"
 
@@ -35,7 +41,8 @@ def load_raw(warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = RAW
     """Replace raw tables and their quarantines with the rows of ``lines``; safe to rerun."""
 
     def load(table: str) -> None:
-        loaded, rejected = _write_lines(warehouse, lines, table, F.lit(INITIAL_LOAD))
+        parsed = parse_lines(lines, table)
+        loaded, rejected = _write_parsed(warehouse, parsed, table, F.lit(INITIAL_LOAD))
         warehouse.publish(f"quarantine.{table}", rejected)
         warehouse.publish(f"raw.{table}", loaded)
 
@@ -47,6 +54,15 @@ def load_stage(warehouse: Warehouse, lines: DataFrame) -> None:
     record = partial(warehouse.write, LOADED_FILES, lines.select(FILE_COLUMNS).distinct())
     files, _ = concurrently(warehouse.spark, [record, partial(load_raw, warehouse, lines)])
     warehouse.publish(LOADED_FILES, files)
+    warn_of_unassigned(warehouse.read(files))
+
+
+def warn_of_unassigned(lines: DataFrame) -> None:
+    """Log how many files belong to no table, and so are not loaded."""
+    unassigned = lines.where("target_table IS NULL")
+    count, example = unassigned.agg(F.count_distinct("file_name"), F.min("file_name")).first()
+    if count:
+        log.warning("%d staged files belong to no table, such as %s", count, example)
 
 
 def append_raw(
@@ -57,19 +73,20 @@ def append_raw(
 ) -> None:
     """Add lines to raw tables, as one load named ``load_id`` or else as one load per delivery.
 
-    A table skips the loads that it already has, so a replay or a restart adds nothing twice.
+    A table skips a named load that it has, and the files that it has of a delivery. So a replay or
+    a restart adds nothing twice, and a late file of a known delivery is still loaded.
     """
-    load = F.lit(load_id) if load_id else F.expr(DELIVERY_ID)
 
     def append(table: str) -> None:
         stored = warehouse.definition(f"raw.{table}")
         if stored and not stored.partition_by:
             raise ValueError(f"raw.{table} is attached read-only; copy it in before appending")
-        known = stored.loads if stored else []
-        if load_id in known:
+        if stored and load_id in stored.loads:
             return
-        new = lines if load_id else lines.where(~load.isin(known))
-        loaded, rejected = _write_lines(warehouse, new, table, load)
+        parsed, load = parse_lines(lines, table), F.lit(load_id)
+        if not load_id:
+            parsed, load = _new_in_deliveries(warehouse, parsed, table)
+        loaded, rejected = _write_parsed(warehouse, parsed, table, load)
         warehouse.append(f"quarantine.{table}", rejected)
         warehouse.append(f"raw.{table}", loaded)
 
@@ -112,21 +129,21 @@ def rejected_lines(warehouse: Warehouse) -> DataFrame:
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """The outcome of each file that ``load_stage`` was given, counted on what it wrote."""
-    file = ["target_table", "file_name"]
+    target = F.col("target_table")
     entries = [
-        warehouse.snapshot(LOADED_FILES).where(F.col("target_table").isin(*RAW_TABLES)),
-        rejected_lines(warehouse).selectExpr(*file, "false AS loaded"),
+        warehouse.snapshot(LOADED_FILES).where(target.isNull() | target.isin(*RAW_TABLES)),
+        rejected_lines(warehouse).selectExpr(*FILE_COLUMNS, "false AS loaded"),
     ]
     for table in RAW_TABLES:
         rows = warehouse.snapshot(f"raw.{table}")
         entries.append(rows.selectExpr(f"'{table}' AS target_table", "file_name", "true AS loaded"))
     loaded, rejected = F.count_if("loaded"), F.count_if(~F.col("loaded"))
-    status = F.when(rejected == 0, "loaded").when(loaded == 0, "load_failed")
+    status = F.when(target.isNull(), "unassigned").when(rejected == 0, "loaded")
     return (
         union_all(entries)
-        .groupBy(*file)
+        .groupBy(FILE_COLUMNS)
         .agg(
-            status.otherwise("partially_loaded").alias("status"),
+            status.when(loaded == 0, "load_failed").otherwise("partially_loaded").alias("status"),
             (loaded + rejected).alias("rows_parsed"),
             loaded.alias("rows_loaded"),
             rejected.alias("rows_rejected"),
@@ -148,11 +165,34 @@ def copied_warehouse(spark: SparkSession, data_dir: str, tables: Iterable[str])
     return warehouse
 
 
-def _write_lines(
-    warehouse: Warehouse, lines: DataFrame, table: str, load: Column
+def _new_in_deliveries(
+    warehouse: Warehouse, parsed: DataFrame, table: str
+) -> tuple[DataFrame, Column]:
+    """The parsed lines whose file is not stored under their delivery, and a new id for their load.
+
+    The raw table and its quarantine are asked each for itself, as a job can stop between the two.
+    """
+    held = []
+    for layer in ("raw", "quarantine"):
+        stored = warehouse.definition(f"{layer}.{table}")
+        if stored and (appended := set(stored.folders) - set(stored.initial_folders)):
+            files = warehouse.read(replace(stored, columns=LINEAGE_COLUMNS), appended)
+            held.append((len(appended), files.withColumn("layer", F.lit(layer))))
+    if not held:
+        return parsed, F.expr(DELIVERY_ID)
+    counts, files = zip(*held)
+    keys = ["staged_at", "file_name", "layer"]
+    parsed = parsed.withColumn("layer", F.expr("if(reason IS NULL, 'raw', 'quarantine')"))
+    known = materialize(union_all(files).select(keys).distinct(), "files")
+    new = skew_join(parsed, known, keys, "left_anti")
+    return new.drop("layer"), F.concat_ws("-", F.expr(DELIVERY_ID), F.lit(sum(counts)))
+
+
+def _write_parsed(
+    warehouse: Warehouse, parsed: DataFrame, table: str, load: Column
 ) -> tuple[Table, Table]:
-    """Parse the lines of a table once, writing loaded rows and rejected lines side by side."""
-    parsed = parse_lines(lines, table).withColumns(
+    """Write the loaded rows and the rejected lines of a table side by side, in one pass."""
+    parsed = parsed.withColumns(
         {LOAD_ID: load, "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
     )
     loaded, rejected = warehouse.write_split(f"raw.{table}", parsed, F.isnotnull("reason"), LOAD_ID)

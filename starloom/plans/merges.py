@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import versions
 from starloom.operators.joins import skew_join
-from starloom.operators.marts import FACT, FACTS_OF_SQL, fact_from_raw
+from starloom.operators.marts import FACT, FACTS_OF_SQL, latest_facts
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
-from starloom.plans import build
 from starloom.plans.incremental import growing_warehouse
 from starloom.plans.loading import append_raw, attached_warehouse
 from starloom.plans.monthly import months_of, rewrite_months, write_by_month
+from starloom.plans.provenance import FACT_SOURCES, Provenance
 from starloom.sources.definitions import Table
 from starloom.sources.exports import read_lines
 from starloom.sources.schemas import RAW_COLUMNS
@@ -61,17 +61,17 @@ def merge_fact(warehouse: Warehouse) -> None:
     position. Other facts are not recomputed, and months without a touched order are not rewritten.
     A fact that doesn't stem from the current raw tables is replaced.
     """
-    orders, items = (warehouse.stored(f"raw.{table}") for table in build.FACT_SOURCES)
-    loads, applied = [*orders.folders, *items.folders], build.applied_loads(warehouse)
+    orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
+    loads, applied = frozenset(orders.folders + items.folders), Provenance.of(warehouse).loads
     if applied and applied.issuperset(loads):
         return
     sources = warehouse.read(orders), warehouse.read(items)
     if applied:
-        arrivals = warehouse.read(orders.select(["order_id"]), set(loads) - applied)
+        arrivals = warehouse.read(orders.select(["order_id"]), loads - applied)
         fact = _recompute_orders(warehouse, arrivals, *sources)
     else:
-        fact = write_by_month(warehouse, FACT, _latest_facts(*sources), "order_date")
-    warehouse.publish(FACT, fact.reflecting(loads))
+        fact = write_by_month(warehouse, FACT, latest_facts(*sources), "order_date")
+    Provenance(loads, latest_only=True).publish(warehouse, fact)
 
 
 def _recompute_orders(
@@ -84,20 +84,13 @@ def _recompute_orders(
 
     def merged(stored: DataFrame) -> DataFrame:
         untouched = skew_join(stored, touched, "order_id", "left_anti")
-        return untouched.union(_latest_facts(their_orders, their_items))
+        return untouched.union(latest_facts(their_orders, their_items))
 
     # The raw table keeps every version, so these months hold both the old facts and the new.
     months = months_of(their_orders, _PURCHASED)
     return rewrite_months(warehouse, FACT, "order_date", months, merged)
 
 
-def _latest_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
-    return fact_from_raw(
-        versions.survivors(orders, ["order_id"]),
-        versions.survivors(items, ["order_id", "order_item_id"]),
-    )
-
-
 def run_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders of a data folder, merge its staged orders in, and return the table."""
     warehouse = attached_warehouse(spark, data_dir, ["orders"])
@@ -107,8 +100,8 @@ def run_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, merge its staged orders and items in, and return it."""
-    warehouse = growing_warehouse(spark, data_dir, by_month=True)
-    append_raw(warehouse, read_lines(spark, data_dir), build.FACT_SOURCES)
+    warehouse = growing_warehouse(spark, data_dir)
+    append_raw(warehouse, read_lines(spark, data_dir), FACT_SOURCES)
     merge_fact(warehouse)
     return warehouse.snapshot(FACT)
 

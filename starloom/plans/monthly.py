@@ -1,4 +1,8 @@
-"""Tables partitioned by purchase month, so that a change rewrites only the months it touches."""
+"""Tables partitioned by purchase month and sorted by date, the layout that all fact writers keep.
+
+A date range reads only its months, and a change rewrites only those that it touches. Rows that are
+added to a month later form a further part of it, such as '2017-06-01+7', until it is rewritten.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +10,29 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_key
 from starloom.sources.definitions import Table
 from starloom.sources.warehouse import Warehouse
 
-ORDER_MONTH = "order_month"
+MONTH_PART = "month_part"
 
 
-def write_by_month(warehouse: Warehouse, name: str, rows: DataFrame, purchased: str) -> Table:
-    """Write rows in one partition per month of the column ``purchased``.
+def write_by_month(
+    warehouse: Warehouse, name: str, rows: DataFrame, purchased: str, part: str | None = None
+) -> Table:
+    """Write rows in one partition per month of the column ``purchased``, or one further ``part``.
 
     Rebalancing gives a small month one file, and splits a large month over many tasks.
     """
-    monthly = rows.withColumn(ORDER_MONTH, month_key(purchased)).hint("rebalance", ORDER_MONTH)
-    return warehouse.write(name, monthly, ORDER_MONTH)
+    monthly = with_month(rows, purchased, part).hint("rebalance", MONTH_PART)
+    return warehouse.write(name, monthly.sortWithinPartitions(MONTH_PART, purchased), MONTH_PART)
+
+
+def with_month(rows: DataFrame, purchased: str, part: str | None = None) -> DataFrame:
+    """Add the partition column."""
+    return rows.withColumn(MONTH_PART, F.concat_ws("+", month_key(purchased), F.lit(part)))
 
 
 def months_of(rows: DataFrame, purchased: str) -> set[str]:
@@ -38,9 +50,9 @@ def months_between(start: date, end: date) -> set[str]:
 
 def read_months(warehouse: Warehouse, table: Table, months: Collection[str]) -> DataFrame:
     """The partitions of some months; all rows if the table is not partitioned by month."""
-    if table.partition_by != ORDER_MONTH:
+    if table.partition_by != MONTH_PART:
         return warehouse.read(table)
-    return warehouse.read(table, [at for month, at in table.partitions.items() if month in months])
+    return warehouse.read(table, [table.partitions[part] for part in _parts(table, months)])
 
 
 def rewrite_months(
@@ -55,8 +67,14 @@ def rewrite_months(
     A table that is not partitioned by month yet is converted first.
     """
     table = warehouse.stored(name)
-    if table.partition_by != ORDER_MONTH:
+    if table.partition_by != MONTH_PART:
         table = write_by_month(warehouse, name, warehouse.read(table), purchased)
+    if not months:
+        return table
     rows = rewrite(read_months(warehouse, table, months))
     written = write_by_month(warehouse, name, rows, purchased)
-    return table.with_partitions(written.partitions, replacing=months)
+    return table.with_partitions(written.partitions, replacing=_parts(table, months))
+
+
+def _parts(table: Table, months: Collection[str]) -> list[str]:
+    return [part for part in table.partitions if part.partition("+")[0] in months]

@@ -12,6 +12,8 @@ from starloom.operators.marts import DIM_CUSTOMER, DIM_PRODUCT, FACT, FACT_COLUM
 from starloom.operators.star import Star
 from starloom.plans.build import MART_SOURCES
 from starloom.plans.loading import attached_warehouse
+from starloom.plans.monthly import MONTH_PART, with_month
+from starloom.plans.provenance import source_loads, unless_changed
 from starloom.plans.threads import concurrently
 from starloom.quality import gates
 from starloom.sources.warehouse import Warehouse
@@ -22,9 +24,11 @@ ORPHANED_FACTS = "quarantine.fact_orders"
 def publish_gated(warehouse: Warehouse) -> None:
     """Rebuild the marts with orphaned facts set aside, and publish them if all gates pass.
 
-    A failed gate raises ``GateFailed``. Then, as after a stop, readers keep the earlier marts.
+    A failed gate raises ``GateFailed``. Readers then keep the earlier marts. Otherwise the three
+    are switched one by one, the fact last: after a stop in between, every table is whole and has
+    passed the gates, but the earlier fact stands beside newer dimensions until the next run.
     """
-    spark, star = warehouse.spark, Star.from_raw(warehouse)
+    spark, loads, star = warehouse.spark, source_loads(warehouse), Star.from_raw(warehouse)
     writes = [
         partial(warehouse.write, DIM_CUSTOMER, star.dim_customer),
         partial(warehouse.write, DIM_PRODUCT, star.dim_product),
@@ -32,19 +36,22 @@ def publish_gated(warehouse: Warehouse) -> None:
     customers, products = concurrently(spark, writes)
     dimensions = {"customer": warehouse.read(customers), "product": warehouse.read(products)}
 
-    flagged = gates.flag_orphans(star.fact, dimensions)
+    flagged = with_month(gates.flag_orphans(star.fact, dimensions), "order_date")
     orphaned = F.col("orphaned_customer") | F.col("orphaned_product")
-    candidate, orphans = warehouse.write_split(FACT, flagged, orphaned)
+    candidate, orphans = warehouse.write_split(
+        FACT, flagged.hint("rebalance", MONTH_PART), orphaned, MONTH_PART, sort_by="order_date"
+    )
     warehouse.publish(ORPHANED_FACTS, orphans)
 
     facts = warehouse.read(candidate)
     gates.require_facts(facts)
-    checks = [partial(gates.require_no_orphans, facts, *about) for about in dimensions.items()]
-    concurrently(spark, checks)
+    counts = gates.orphan_counts(facts, dimensions).first()
+    for subject in dimensions:
+        gates.require_no_orphans(counts, subject)
 
     warehouse.publish(DIM_CUSTOMER, customers)
     warehouse.publish(DIM_PRODUCT, products)
-    warehouse.publish(FACT, candidate.select(FACT_COLUMNS))
+    unless_changed(warehouse, loads).publish(warehouse, candidate.select(FACT_COLUMNS))
 
 
 def run_fact_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def run_fact_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         outputs = {"quarantine": ORPHANED_FACTS, "published": FACT}
     facts = union_all(
-        warehouse.table(name).withColumn("destination", F.lit(destination))
+        warehouse.snapshot(name).withColumn("destination", F.lit(destination))
         for destination, name in outputs.items()
     )
     return facts.fillna(False)

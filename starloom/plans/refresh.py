@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from contextlib import suppress
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import marts, staging
@@ -16,7 +17,7 @@ from starloom.plans import build
 from starloom.plans.loading import append_raw, attached_warehouse, copied_warehouse
 from starloom.plans.runs import Run, RunFailed
 from starloom.plans.threads import concurrently
-from starloom.quality.gates import STAR_CHECKS_SQL, require_facts, require_no_orphans
+from starloom.quality.gates import STAR_CHECKS_SQL, orphan_counts, require_facts, require_no_orphans
 from starloom.quality.profile import row_counts
 from starloom.sources.exports import read_lines
 from starloom.sources.scratch import materialize
@@ -41,7 +42,7 @@ def refresh(warehouse: Warehouse, run: Run | None = None) -> Run:
     The gates run after the marts are replaced; ``starloom.plans.publish`` checks first instead.
     Given a run that has stopped, only its unfinished tasks are done.
     """
-    run, spark = run or Run(warehouse), warehouse.spark
+    run, spark, orphans = run or Run(warehouse), warehouse.spark, _OrphanGates(warehouse)
 
     def define(rule: staging.Staging) -> str:
         task = f"refresh_stg_{rule.table}"
@@ -54,8 +55,7 @@ def refresh(warehouse: Warehouse, run: Run | None = None) -> Run:
         run.perform(task, partial(_rebuild_and_count, warehouse, mart), after=views)
 
     def check(task: str) -> None:
-        gate = partial(_check_orphans, warehouse, _ORPHAN_GATES[task])
-        run.perform(task, gate, after=[_ROW_COUNT_GATE])
+        run.perform(task, partial(orphans.check, _ORPHAN_GATES[task]), after=[_ROW_COUNT_GATE])
 
     def rebuild_and_check() -> None:
         concurrently(spark, [partial(rebuild, task) for task in _REBUILDS])
@@ -97,12 +97,26 @@ def _rebuild_and_count(warehouse: Warehouse, mart: str) -> int:
         build.rebuild_fact(warehouse)
     else:
         build.rebuild_dimension(warehouse, mart)
-    return warehouse.table(mart).count()
-
-
-def _check_orphans(warehouse: Warehouse, subject: str) -> int:
-    dimension = warehouse.table(f"marts.dim_{subject}")
-    return require_no_orphans(warehouse.table(FACT), subject, dimension)
+    return warehouse.snapshot(mart).count()
+
+
+class _OrphanGates:
+    """The orphan gates, which share one pass over the fact. A second attempt measures anew."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._unread: dict[str, Row] = {}
+        self._lock = Lock()
+
+    def check(self, subject: str) -> int:
+        """Run the gate of the customers or of the products."""
+        with self._lock:
+            if subject not in self._unread:
+                read = self._warehouse.snapshot
+                dimensions = {name: read(f"marts.dim_{name}") for name in _ORPHAN_GATES.values()}
+                counts = orphan_counts(read(FACT), dimensions).first()
+                self._unread = dict.fromkeys(dimensions, counts)
+            return require_no_orphans(self._unread.pop(subject), subject)
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Measure what cluster size, clustering and result reuse do for the one-month revenue query."""
+"""Measure what clustering and result reuse do for the one-month revenue query."""
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterator
 from datetime import date
@@ -13,56 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.marts import FACT
 from starloom.plans import build
-from starloom.plans.layout import cluster_fact
 from starloom.plans.results import serve_revenue_by_customer
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, revenue_by_customer
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
-# The shares of the cluster's task slots that the sizing study compares.
-CLUSTER_SHARES = {"quarter": 0.25, "whole": 1.0}
-
 
 def tuning_study(
     warehouse: Warehouse, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> DataFrame:
-    """Time the query on the fact as stored, on the clustered fact, and from a kept result.
+    """Time the query on a plain copy of the fact, on the clustered fact, and from a kept result.
 
     ``rows_scanned`` counts the fact rows read from storage, which shows the effect of clustering
-    even where the table is too small for it to show in the time. The fact is left clustered.
+    even where the table is too small for it to show in the time.
     """
+    unordered = materialize(build.staged_facts(warehouse), "plain")
+    plain = _measure("plain", partial(revenue_by_customer, unordered, start, end))
     serve = partial(serve_revenue_by_customer, warehouse, start, end)
-    plain = _measure("plain", partial(serve, reuse=False))
-    cluster_fact(warehouse)
     clustered = _measure("clustered", partial(serve, reuse=False))
     serve()
     return union_all([plain, clustered, _measure("cached", serve)])
 
 
-def sizing_study(
-    warehouse: Warehouse, start: date = DEFAULT_START, end: date = DEFAULT_END
-) -> DataFrame:
-    """Time the query on a quarter of the cluster and on all of it, without result reuse.
-
-    ``slot_ms`` is the time multiplied by the task slots held, which is what a run costs. Where the
-    whole cluster is not clearly faster, a smaller one gives the same answer for less.
-    """
-
-    def query(slots: int) -> DataFrame:
-        facts = warehouse.snapshot(FACT).coalesce(slots)
-        return revenue_by_customer(facts, start, end).coalesce(slots)
-
-    available = warehouse.spark.sparkContext.defaultParallelism
-    _measure("warm-up", partial(query, available))
-    runs = []
-    for variant, share in CLUSTER_SHARES.items():
-        slots = math.ceil(share * available)
-        costs = {"task_slots": F.lit(slots), "slot_ms": slots * F.col("elapsed_ms")}
-        runs.append(_measure(variant, partial(query, slots)).withColumns(costs))
-    return union_all(runs)
-
-
 def _measure(variant: str, query: Callable[[], DataFrame]) -> DataFrame:
     """Run a revenue query, and return one row with its totals and what it took."""
     started = time.perf_counter()
@@ -106,8 +78,3 @@ def _scans(plan: Any) -> Iterator[Any]:
 def run_revenue_tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of a data folder, and run the tuning study for the default month."""
     return tuning_study(build.fact_warehouse(spark, data_dir))
-
-
-def run_revenue_sizing_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of a data folder, and run the sizing study for the default month."""
-    return sizing_study(build.fact_warehouse(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
@@ -26,9 +26,9 @@ def require_facts(fact: DataFrame) -> int:
     return count
 
 
-def require_no_orphans(fact: DataFrame, subject: str, dimension: DataFrame) -> int:
-    """Count the facts whose customer or product is not in its dimension; fail if there are any."""
-    count = orphan_counts(fact, {subject: dimension}).first()[f"orphaned_{subject}s"]
+def require_no_orphans(counts: Row, subject: str) -> int:
+    """Fail if the row of ``orphan_counts`` has any facts that lack their customer or product."""
+    count = counts[f"orphaned_{subject}s"]
     if count:
         raise GateFailed(f"{count} facts have a {subject}_id that their dimension lacks", count)
     return count

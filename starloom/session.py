@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One job runs more than the default 100 generated classes, and a stream runs them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A fact has a folder for each month, and listing so few is faster than a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression dominates short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

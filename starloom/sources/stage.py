@@ -1,7 +1,8 @@
 """The stage: a folder of CSV files that wait to be loaded.
 
-A file belongs to the raw table that its folder is named after (``orders/june.csv``), or else to the
-one that its own name mentions (``shop_order_items_june.csv``).
+A file is known by its path within the stage. It belongs to the raw table that the caller assigns it
+to, or else to the one that a folder on that path is named after (``orders/2019/june.csv``), or else
+to the one that its own name mentions (``shop_order_items_june.csv``).
 
 ``write_stage`` restores a stage from archived lines. It puts each file into a folder
 ``target_table=…/file_name=…/first_line=…``, which allows any file name and lets a very long file be
@@ -10,25 +11,34 @@ written as several pieces at once. The readers here treat both layouts alike.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starloom.operators.frames import union_all
 from starloom.operators.joins import broadcast_if_small
 from starloom.sources.exports import read_lines
+from starloom.sources.folders import Folder
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.scratch import materialize, scratch_folder
 
 LINES_PER_PIECE = 1_000_000
 
 # The columns of a line that say which file it is from.
-FILE_COLUMNS = ["target_table", "file_name", "staged_at"]
+FILE_COLUMNS = ["target_table", "file_name"]
+
+# Pairs of a path within the stage, in which * stands for any text, and the table of those files.
+Assignments = Sequence[tuple[str, str]]
 
 # A block is described in about 200 bytes, and a million of them cover 128 TB of text.
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
 # The end of the path of a file that ``write_stage`` wrote.
-_RESTORED = r"/target_table=([^/]*)/file_name=([^/]*)/first_line=(-?\d+)/[^/]*$"
+_RESTORED = r"(?:^|/)target_table=([^/]*)/file_name=([^/]*)/first_line=(-?\d+)/[^/]*$"
 
 
 def write_stage(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -58,51 +68,69 @@ def restore_stage(lines: DataFrame) -> str:
 
 
 def list_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, size in bytes and modification time of each non-empty file. No content is read."""
+    """Name, size in bytes and modification time of each file. No content is read.
+
+    Spark scans no empty file, so such a one is listed with size 0 and without a time.
+    """
+    scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    filled = scan.selectExpr("_metadata.file_path AS uri", "length", "modificationTime")
+    every = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     return (
-        spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-        .selectExpr("_metadata.file_path AS path", "length", "modificationTime")
-        .groupBy(_file_name().alias("file_name"), F.regexp_replace("path", _RESTORED, ""))
-        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
-        .select("file_name", "size_bytes", "modified_at")
+        union_all([filled, every])
+        .withColumn("path", _path_within(spark, folder, "uri"))
+        .groupBy(_file_name().alias("file_name"))
+        .agg(
+            F.zeroifnull(F.sum("length")).alias("size_bytes"),
+            F.max("modificationTime").alias("modified_at"),
+        )
     )
 
 
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in a stage."""
-    return number_lines(scan_stage(spark.read, folder))
+def read_stage(spark: SparkSession, folder: str, assign: Assignments = ()) -> DataFrame:
+    """The numbered lines of all files in a stage. The first assignment that fits a file holds."""
+    return number_lines(scan_stage(spark.read, folder), assign)
+
+
+def read_headers(spark: SparkSession, folder: str, assign: Assignments = ()) -> DataFrame:
+    """Line 1 of each file in a stage. Only the first block of a file is read, and none written."""
+    text = scan_stage(spark.read, folder).where("block_start = 0")
+    placed = text.withColumn("position", F.monotonically_increasing_id())
+    firsts = placed.groupBy("path").agg(F.min_by("line_text", "position").alias("line_text"))
+    return firsts.select(
+        _file_name().alias("file_name"),
+        F.lit(1).cast("bigint").alias("line_no"),
+        _target_table(assign).alias("target_table"),
+        _without_line_break(F.col("path").rlike(_RESTORED)).alias("line_text"),
+    )
 
 
 def scan_stage(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The text of a stage as a table or a stream, with the file and block that each line is in."""
     text = reader.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(
+    return text.select(
         "line_text",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block_start",
-        "unix_micros(_metadata.file_modification_time) AS modified",
+        _path_within(text.sparkSession, folder, "_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, assign: Assignments = ()) -> DataFrame:
     """Give scanned text its line numbers; ``staged_at`` is a file's modification time in UTC.
 
     Large files are read in blocks by many tasks, none of which knows how many lines came before.
     So the lines are landed once with their position in the task. The line counts of the blocks,
     a tiny table, then give the amount by which to shift each block's positions.
     """
-    placed = {"position": F.monotonically_increasing_id(), "target_table": _target_table()}
+    placed = {"position": F.monotonically_increasing_id(), "target_table": _target_table(assign)}
     landed = materialize(text.withColumns(placed), "lines", partition_by="target_table")
     blocks = broadcast_if_small(materialize(_blocks(landed), "blocks"), _MAX_BROADCAST_BLOCKS)
-    # In a delivered file a final carriage return is part of a Windows line break.
-    line = F.col("line_text")
-    unbroken = F.when(~F.col("restored") & line.endswith("\r"), F.left(line, F.length(line) - 1))
     return landed.join(blocks, ["path", "block_start"]).select(
         "staged_at",
         "file_name",
         (F.col("position") + F.col("shift")).alias("line_no"),
         "target_table",
-        unbroken.otherwise(line).alias("line_text"),
+        _without_line_break(F.col("restored")).alias("line_text"),
     )
 
 
@@ -125,25 +153,45 @@ def _blocks(landed: DataFrame) -> DataFrame:
     )
 
 
-def _target_table() -> Column:
-    """The table of the file at ``path``; null if neither its folder nor its name tells."""
+def _without_line_break(restored: Column) -> Column:
+    """In a delivered file, a line's final carriage return is part of a Windows line break."""
+    line = F.col("line_text")
+    return F.when(~restored & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _path_within(spark: SparkSession, folder: str, uri: str) -> Column:
+    """What follows the stage's own folder in a file's URI."""
+    start = "^[^:]+:(//[^/]*)?"
+    depth = re.sub(start, "", Folder.at(spark, folder).uri).rstrip("/").count("/")
+    return F.regexp_replace(uri, f"{start}(/[^/]+){{{depth}}}/", "")
+
+
+def _target_table(assign: Assignments) -> Column:
+    """The table of the file at ``path``; null if no assignment, folder or name tells."""
+    if unknown := {table for _, table in assign} - set(RAW_TABLES):
+        raise ValueError(f"no raw table is named {', '.join(sorted(unknown))}")
     any_table = "|".join(RAW_TABLES)
+    assigned = (
+        F.when(_file_name().rlike(f"^{'.*'.join(map(re.escape, paths.split('*')))}$"), table)
+        for paths, table in assign
+    )
     return F.coalesce(
+        *assigned,
         _found(F.col("path"), _RESTORED, 1),
-        _found(F.col("path"), f"/({any_table})/[^/]*$", 1),
+        _found(F.col("path"), f"^(?:.*/)?({any_table})/", 1),
         _found(F.lower("path"), f"(?<![a-z])({any_table})(?![a-z])[^/]*$", 1),
     )
 
 
 def _file_name() -> Column:
-    """The name of the file at the URI ``path``."""
+    """The name of the file at ``path``, which is escaped as in a URI."""
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # A restored name was encoded to ASCII, and then escaped as a partition value and in the URI.
     restored = F.url_decode(unescaped(unescaped(_found(F.col("path"), _RESTORED, 2))))
-    return F.coalesce(restored, unescaped(F.substring_index("path", "/", -1)))
+    return F.coalesce(restored, unescaped(F.col("path")))
 
 
 def _first_line() -> Column:

@@ -93,12 +93,18 @@ class Warehouse:
         return Table(dict(rows.dtypes), folder, LOAD_ID, {load_id: folder})
 
     def write_split(
-        self, name: str, rows: DataFrame, set_aside: Column, partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        set_aside: Column,
+        partition_by: str,
+        sort_by: str | None = None,
     ) -> tuple[Table, Table]:
         """Like ``write``, for two tables in one pass: the rows kept and the rows set aside."""
-        folder = self._new_folder(name)
-        levels = ["set_aside", partition_by] if partition_by else ["set_aside"]
-        rows.withColumn("set_aside", set_aside).write.parquet(folder.uri, partitionBy=levels)
+        folder, levels = self._new_folder(name), ["set_aside", partition_by]
+        order = [*levels, sort_by] if sort_by else levels
+        marked = rows.withColumn("set_aside", set_aside).sortWithinPartitions(order)
+        marked.write.parquet(folder.uri, partitionBy=levels)
         return (
             _describe(rows, (folder / "set_aside=false").create(), partition_by),
             _describe(rows, (folder / "set_aside=true").create(), partition_by),

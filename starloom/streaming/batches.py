@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams keeps one store for each partition, and not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -32,6 +34,7 @@ def start_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call ``on_batch`` with the new or changed rows of each batch, and an id for that batch.
 
@@ -45,7 +48,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.stream_folder(name))
         .foreachBatch(take_in)
         .trigger(**trigger)

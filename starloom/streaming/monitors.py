@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from starloom.functions.dates import month_start
 from starloom.operators import versions
@@ -13,15 +18,13 @@ from starloom.operators.joins import skew_join
 from starloom.operators.marts import FACT_ORDERS_SQL, fact_from_raw
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
 from starloom.sources.exports import read_raw
-from starloom.sources.schemas import LINEAGE_COLUMNS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.batches import accumulate, append_once, start_stream
+from starloom.streaming.batches import accumulate, start_stream
 from starloom.streaming.replay import replay_lines, replay_raw
 
 MISSING_PRODUCTS = "marts.missing_products"
 ORDERS_BY_STATUS = "marts.orders_by_status"
-SEEN_PRODUCTS = "state.seen_products"
-ORDER_VERSIONS = "state.order_versions"
 
 
 def stream_orphan_monitor(
@@ -34,33 +37,31 @@ def stream_orphan_monitor(
     """Keep the list of product ids that facts use but that have not arrived yet.
 
     ``order_items`` and ``products`` are streams and ``orders`` is a table. A finding is cleared in
-    the batch that brings its product.
+    the batch that brings its product. Each product's figures are keyed state, summed before they
+    are shuffled, so a batch touches only the products that it names.
     """
-    events = [
-        order_items.selectExpr("*", "true AS is_item"),
-        products.selectExpr("product_id", "false AS is_item"),
-    ]
-
-    def still_missing(rows: DataFrame) -> DataFrame:
-        findings = rows.groupBy("product_id").agg(
-            F.sum("fact_count").alias("fact_count"),
-            F.min("first_order_date").alias("first_order_date"),
-            F.max("last_order_date").alias("last_order_date"),
-        )
-        return skew_join(findings, warehouse.snapshot(SEEN_PRODUCTS), "product_id", "left_anti")
-
-    def update(batch: DataFrame, batch_id: str) -> None:
-        arrived = batch.where("NOT is_item").select("product_id").distinct()
-        append_once(warehouse, SEEN_PRODUCTS, arrived, batch_id)
-        sold = fact_from_raw(orders, batch.where("is_item")).selectExpr(
-            "product_id",
-            "1L AS fact_count",
-            "order_date AS first_order_date",
-            "order_date AS last_order_date",
+    sold = fact_from_raw(orders, order_items).selectExpr("*", "true AS is_fact")
+    figures = (
+        union_all([sold, products.selectExpr("product_id", "false AS is_fact").dropna()])
+        .groupBy("product_id")
+        .agg(
+            F.count_if("is_fact").alias("fact_count"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.bool_and("is_fact").alias("is_missing"),
         )
-        accumulate(warehouse, MISSING_PRODUCTS, sold, batch_id, still_missing)
+    )
 
-    return start_stream(warehouse, "orphan_monitor", union_all(events), update, every)
+    def update(changed: DataFrame, batch_id: str) -> None:
+        changed = materialize(changed, "changed")
+        findings = changed.where("is_missing").drop("is_missing")
+        if warehouse.definition(MISSING_PRODUCTS):
+            earlier = warehouse.snapshot(MISSING_PRODUCTS)
+            unchanged = skew_join(earlier, changed, "product_id", "left_anti", nulls_match=True)
+            findings = findings.union(unchanged)
+        warehouse.replace(MISSING_PRODUCTS, findings.hint("rebalance"))
+
+    return start_stream(warehouse, "orphan_monitor", figures, update, every)
 
 
 def stream_order_status(
@@ -68,42 +69,55 @@ def stream_order_status(
 ) -> StreamingQuery:
     """Keep the number of orders per purchase month and current status, from a stream of lines.
 
-    Each order in a batch leaves the group of its former version and enters that of its latest. If
-    the batch brings only an older version, the two are the same and nothing changes.
+    Each order's current version is keyed state. An order in a batch leaves the group of that
+    version and enters that of its latest, unless the batch brings only older ones.
     """
-    group = ["month_start", "order_status"]
-    version = F.struct(*LINEAGE_COLUMNS, *group)
-    orders = (
-        loaded_rows(lines, "orders")
-        .where("order_id IS NOT NULL")
-        .withColumn("month_start", month_start("order_purchase_timestamp"))
-        .select("order_id", *LINEAGE_COLUMNS, *group)
+    orders = loaded_rows(lines, "orders").where("order_id IS NOT NULL")
+    sent = orders.select(
+        "order_id",
+        F.col("staged_at").cast("string"),
+        "file_name",
+        "line_no",
+        month_start("order_purchase_timestamp").cast("string").alias("month_start"),
+        "order_status",
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(*group).agg(F.sum("order_count").alias("order_count"))
-        return counts.where("order_count > 0")
-
-    def update(batch: DataFrame, batch_id: str) -> None:
-        append_once(warehouse, ORDER_VERSIONS, versions.latest(batch, ["order_id"]), batch_id)
-        log = warehouse.stored(ORDER_VERSIONS)
-        arrived = warehouse.read(log, [log.partitions[batch_id]])
-        earlier = warehouse.read(log, set(log.folders) - {log.partitions[batch_id]})
-        earlier = skew_join(earlier, arrived, "order_id", "left_semi")
-        moves = (
-            union_all([arrived, earlier.selectExpr("*", "true AS is_earlier")])
-            .groupBy("order_id")
-            .agg(
-                F.max(F.when(F.col("is_earlier"), version)).alias("former"),
-                F.max(version).alias("latest"),
-            )
-            .selectExpr("stack(2, former, -1L, latest, 1L) AS (version, order_count)")
-            .where("version IS NOT NULL")
-            .selectExpr(*(f"version.{name}" for name in group), "order_count")
-        )
+        groups = rows.groupBy("month_start", "order_status")
+        return groups.agg(F.sum("order_count").alias("order_count")).where("order_count > 0")
+
+    def update(moves: DataFrame, batch_id: str) -> None:
+        # Even a repeated batch is read, since Spark saves a stream's state only as it is.
+        moves = materialize(moves.withColumn("month_start", F.to_date("month_start")), "moves")
         accumulate(warehouse, ORDERS_BY_STATUS, moves, batch_id, combine)
 
-    return start_stream(warehouse, "order_status", orders, update, every)
+    return start_stream(warehouse, "order_status", _moves(sent), update, every)
+
+
+def _moves(sent: DataFrame) -> DataFrame:
+    """From a stream of order versions, a 1 for each group entered and a -1 for each one left."""
+    version = sent.drop("order_id").schema
+    moves = StructType([*version[-2:]]).add("order_count", "long")
+    lineage = ["staged_at", "file_name", "line_no"]
+
+    def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Shrink a hot order before the shuffle."""
+        for frame in frames:
+            yield frame.sort_values(lineage).drop_duplicates("order_id", keep="last")
+
+    def move(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        former = [tuple(state.get)] if state.exists else []
+        arrived = (tuple(row[1:]) for frame in frames for row in frame.to_numpy())
+        latest = max([*former, *arrived], key=lambda row: row[: len(lineage)])
+        if [latest] != former:
+            state.update(latest)
+            changes = [(*latest[-2:], 1), *((*left[-2:], -1) for left in former)]
+            yield pd.DataFrame(changes, columns=moves.names)
+
+    by_order = sent.mapInPandas(thinned, sent.schema).groupBy("order_id")
+    return by_order.applyInPandasWithState(
+        move, moves, version, "update", GroupStateTimeout.NoTimeout
+    )
 
 
 def run_stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

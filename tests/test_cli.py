@@ -5,7 +5,6 @@ import uuid
 import pytest
 
 from starloom.cli import main
-from starloom.plans.layout import MIN_FILES
 from tests.compare import rows
 from tests.samples import customer, item, order, product, write_csv
 
@@ -58,7 +57,8 @@ def test_the_maintenance_commands_work_one_after_another(run, odd_folder, tmp_pa
     assert ("updated", 1) in run("upsert", stage)[1]
     for command in (["backfill", *june], ["ingest", stage], ["merge"], ["history"], ["cluster"]):
         assert run(*command) == (0, None)
-    assert run("layout")[1][0][3] == MIN_FILES
+    ((*_, files, _, max_depth),) = run("layout")[1]
+    assert files > 40 and max_depth <= 2
     assert run("calendar") == run("dashboard") == run("unused") == (0, None)
     assert [row[1] for row in run("report", "date_coverage_check")[1]] == ["undated"]
 

@@ -8,8 +8,10 @@ from starloom.operators.marts import DIM_CUSTOMER, FACT
 from starloom.plans import build
 from starloom.plans.dimensions import PRODUCT_HISTORY, rebuild_product_history, upsert_customers
 from starloom.plans.incremental import apply_deliveries, backfill, extend_fact
+from starloom.plans.layout import cluster_fact
 from starloom.plans.loading import append_raw
 from starloom.plans.merges import CURRENT_ORDERS, merge_fact, upsert_orders
+from starloom.plans.publish import publish_gated
 from starloom.quality.drift import fact_drift
 from starloom.sources.warehouse import Warehouse
 from tests.compare import assert_same, rows
@@ -28,6 +30,7 @@ from tests.samples import (
 from tests.stops import Stopped, StoppingWarehouse
 
 MAY = "2017-05-10 12:00:00"
+ALL_JUNE = date(2017, 6, 1), date(2017, 6, 30)
 
 
 @pytest.fixture
@@ -35,7 +38,7 @@ def shop(warehouse):
     orders = [order("may", bought=MAY), order("june"), order("undated", bought=None)]
     items = [item("may"), item("june"), item("undated"), item("early-item")]
     fill(warehouse, orders=orders, order_items=items)
-    build.rebuild_fact(warehouse, by_month=True)
+    build.rebuild_fact(warehouse)
     return warehouse
 
 
@@ -69,7 +72,7 @@ def test_a_rebuild_includes_what_another_session_has_loaded(shop, first):
     append_raw(elsewhere, first, build.FACT_SOURCES)
     build.rebuild_fact(shop)
     extend_fact(shop)
-    assert_same(elsewhere.table(FACT), build.staged_facts(elsewhere))
+    assert_same(elsewhere.table(FACT).drop("month_part"), build.staged_facts(elsewhere))
     assert shop.table(FACT).count() == 5
 
 
@@ -88,7 +91,7 @@ def test_a_merge_replaces_old_versions_in_any_sequence(shop, first, second):
     for delivery in (second, first, first):
         append_raw(shop, delivery, build.FACT_SOURCES)
         merge_fact(shop)
-    assert rows(shop.table(FACT).select("order_id", "order_month", "order_status", "price")) == [
+    assert rows(shop.table(FACT).select("order_id", "month_part", "order_status", "price")) == [
         ("early-item", "2017-06-01", "placed", 10.0),
         ("june", "2017-07-01", "delivered", 10.0),
         ("may", "2017-05-01", "placed", 10.0),
@@ -120,6 +123,75 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, shop):
     assert [month for month in before if before[month] != after[month]] == ["2017-06-01"]
 
 
+@pytest.mark.parametrize("writer", [build.rebuild_fact, publish_gated, cluster_fact])
+def test_every_writer_leaves_sorted_months_that_a_backfill_keeps(warehouse, writer):
+    days = [f"2017-0{month}-{day} 12:00:00" for day in (20, 10, 25, 15) for month in (5, 6)]
+    orders, items = [order(day, bought=day) for day in days], list(map(item, days))
+    fill(warehouse, orders=orders, order_items=items)
+    fill(warehouse, customers=[customer("c1")], products=[product("p1")])
+    build.rebuild_fact(warehouse)
+    writer(warehouse)
+    files = set(warehouse.snapshot(FACT).inputFiles())
+    for file in files:
+        dates = warehouse.spark.read.parquet(file).select("order_date").collect()
+        assert dates == sorted(dates)
+    backfill(warehouse, *ALL_JUNE)
+    kept = files & set(warehouse.snapshot(FACT).inputFiles())
+    assert kept and kept == {file for file in files if "=2017-05-01" in file}
+
+
+def test_an_idle_extend_changes_nothing_after_a_gated_publish_or_a_backfill(shop):
+    fill(shop, order_items=[item("may"), item("may", "unlisted")])
+    fill(shop, customers=[customer("c1")], products=[product("p1")])
+    for job in (publish_gated, lambda warehouse: backfill(warehouse, *ALL_JUNE)):
+        job(shop)
+        published = shop.stored(FACT)
+        extend_fact(shop)
+        assert shop.stored(FACT) == published
+    assert shop.table(FACT).count() == 1
+
+
+def test_extending_after_a_backfill_doubles_nothing_and_keeps_other_months(shop, first, second):
+    may = shop.stored(FACT).partitions["2017-05-01"]
+    append_raw(shop, first, build.FACT_SOURCES)
+    backfill(shop, *ALL_JUNE)
+    more_june = lines_frame(shop.spark, staged("order_items", item("june", position=2), at=THIRD))
+    apply_deliveries(shop, second.union(more_june))
+    assert_same(shop.snapshot(FACT), build.staged_facts(shop))
+    assert shop.stored(FACT).partitions["2017-05-01"] == may
+
+    backfill(shop, date(2017, 7, 1), date(2017, 7, 31))
+    assert_same(shop.snapshot(FACT), build.staged_facts(shop))
+    assert not any("+" in part for part in shop.stored(FACT).partitions)
+
+
+def test_neither_a_backfill_nor_an_extend_brings_back_what_a_merge_replaced(shop, first, second):
+    append_raw(shop, first, build.FACT_SOURCES)
+    merge_fact(shop)
+    merged = shop.snapshot(FACT)
+    cluster_fact(shop)
+    backfill(shop, *ALL_JUNE)
+    with pytest.raises(ValueError, match="latest versions"):
+        apply_deliveries(shop, second)
+    assert_same(shop.snapshot(FACT), merged)
+
+
+def test_a_late_file_of_a_known_delivery_is_loaded_once(spark, shop):
+    # The rows given as text are spoiled on purpose.
+    early = staged("orders", order("early"), "spoiled", name="early.csv")
+    late = staged("orders", order("late"), "spoiled", name="late.csv")
+    useless = staged("orders", "spoiled", name="useless.csv")
+    append_raw(shop, lines_frame(spark, early), ["orders"])
+    delivery = lines_frame(spark, early, late, useless)
+    with pytest.raises(Stopped):
+        append_raw(StoppingWarehouse(shop, "raw.orders"), delivery, ["orders"])
+    for _ in range(2):
+        append_raw(shop, delivery, ["orders"])
+    loaded = shop.table("raw.orders").where("file_name IS NOT NULL")
+    assert rows(loaded.select("order_id")) == [("early",), ("late",)]
+    assert shop.table("quarantine.orders").count() == 3
+
+
 def test_a_backfill_refuses_a_range_that_runs_backwards(shop):
     with pytest.raises(ValueError, match="after"):
         backfill(shop, date(2017, 6, 30), date(2017, 6, 1))

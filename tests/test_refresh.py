@@ -113,3 +113,14 @@ def test_readers_keep_the_published_fact_after_a_failed_gate_or_a_stop(shop):
     with pytest.raises(Stopped):
         publish_gated(StoppingWarehouse(shop, FACT))
     assert rows(shop.table(FACT)) == published
+
+
+def test_a_stop_between_the_switches_leaves_whole_tables_and_the_next_run_finishes(shop):
+    publish_gated(shop)
+    fill(shop, orders=[order("o1", "c2")], customers=[customer("c2")])
+    with pytest.raises(Stopped):
+        publish_gated(StoppingWarehouse(shop, DIM_CUSTOMER, after=True))
+    assert rows(shop.table(DIM_CUSTOMER).select("customer_id")) == [("c2",)]
+    assert rows(shop.table(FACT).select("customer_id")) == [("c1",)] * 2
+    publish_gated(shop)
+    assert rows(shop.table(FACT).select("customer_id")) == [("c2",)] * 2

@@ -1,12 +1,14 @@
 """The properties of plans that matter on large data: pushdown, and the spreading of hot keys."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.models.recommendations import recommend
 from starloom.operators.baskets import Baskets
-from starloom.operators.joins import left_join_many, skew_join
+from starloom.operators.joins import join_many_to_many, left_join_many, skew_join
 from starloom.operators.marts import FACT
 from starloom.operators.star import Star
 from starloom.plans import build, summaries
@@ -27,7 +29,7 @@ def test_a_date_range_reaches_the_raw_scan_and_only_needed_columns_are_read(spar
 def test_a_date_range_reads_only_its_months_of_a_partitioned_fact(warehouse):
     orders = [order("june"), order("july", bought=JULY)]
     fill(warehouse, orders=orders, order_items=[item("june"), item("july")])
-    build.rebuild_fact(warehouse, by_month=True)
+    build.rebuild_fact(warehouse)
     served = serve_revenue_by_customer(warehouse, reuse=False)
     assert (len(served.inputFiles()), len(warehouse.snapshot(FACT).inputFiles())) == (1, 2)
     assert "GreaterThanOrEqual(order_date,2017-06-01)" in plan_of(served)
@@ -52,6 +54,36 @@ def test_no_growing_table_is_broadcast_or_crossed(spark, odd_folder, report):
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "report, joins, exchanges", [(links.orphan_keys, 2, 9), (dashboard.kpi_cards, 1, 3)]
+)
+def test_the_fact_is_joined_once_and_shuffled_no_more_than_needed(
+    spark, odd_folder, report, joins, exchanges
+):
+    with settings(spark, AT_SCALE):
+        plan = plan_of(report(Star.from_folder(spark, odd_folder)))
+    assert (plan.count("Join type:"), plan.count("hashpartitioning")) == (joins, exchanges)
+
+
+@pytest.mark.parametrize("last_year, broadcast", [(2031, True), (9999, False)])
+def test_the_calendar_is_broadcast_only_while_it_is_small(spark, odd_folder, last_year, broadcast):
+    star = Star.from_folder(spark, odd_folder)
+    star.calendar_span = date(2016, 1, 1), date(last_year, 1, 1)
+    with settings(spark, AT_SCALE):
+        assert ("Broadcast" in plan_of(dashboard.fact_with_dims(star))) == broadcast
+
+
+def test_the_pairs_of_a_key_that_repeats_on_both_sides_are_spread_over_tasks(spark):
+    left = spark.range(3000).selectExpr("if(id < 1000, 0, nullif(id, 2000)) AS key")
+    right = spark.range(3000).selectExpr("if(id < 500, 0, nullif(id, 2000)) AS key", "id")
+    with settings(spark, AT_SCALE):
+        joined = join_many_to_many(left, right, "key", pairs_per_task=10_000)
+        tasks = joined.select(F.spark_partition_id().alias("task"))
+        per_task = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == 1000 * 500 + 1999 and max(per_task) < sum(per_task) / 8
+    assert joined.columns == ["key", "id"]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_between_two_groupings_by_that_key(spark, how):
     numbers = spark.range(90_000, numPartitions=8)
@@ -80,3 +112,19 @@ def test_a_giant_basket_is_never_paired_with_itself(spark):
     assert rows(baskets.repeated_pairs()) == [("0", "1", 2, 2, 2)]
     counts = baskets.neighbour_counts().groupBy("neighbour_count").count()
     assert rows(counts) == [(size - 1, size)]
+
+
+def test_two_giant_baskets_that_share_their_products_are_never_paired(spark):
+    size, columns = 200_000, ["customer_unique_id", "order_id", "product_id"]
+    giants = spark.range(2 * size).selectExpr(*["string(id % 2)"] * 2, "string(id div 2)")
+    small = spark.createDataFrame([("b", "small", "7"), ("b", "small", "other")])
+    purchases = giants.union(small).toDF(*columns)
+    counts = Baskets(purchases, "order_id").neighbour_counts().groupBy("neighbour_count").count()
+    assert rows(counts) == [(1, 1), (size - 1, size - 1), (size, 1)]
+    assert rows(recommend(purchases, count=3).drop("score")) == [
+        ("0", 1, "other"),
+        ("1", 1, "other"),
+        ("b", 1, "0"),
+        ("b", 2, "1"),
+        ("b", 3, "10"),
+    ]

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from starloom.plans.loading import load_report, load_stage
 from starloom.sources.exports import read_lines
 from starloom.sources.stage import list_stage, read_stage, run_stage_listing, write_stage
 from tests.compare import assert_same, rows
@@ -56,11 +57,33 @@ def test_a_file_belongs_to_the_table_of_its_folder_or_its_name(spark, tmp_path):
         "shop_order_payments_dataset.csv": "payments",
         "Customers 2019+.csv": "customers",
         "reorders.csv": None,
+        "sellers/2019-08/b.csv": "sellers",
+        "sellers/2019-09/b.csv": "sellers",
     }
     for path in tables:
         write_csv(tmp_path / path, "sellers", seller("s1"))
     found = read_stage(spark, str(tmp_path)).select("file_name", "target_table").collect()
-    assert dict(found) == {path.split("/")[-1]: table for path, table in tables.items()}
+    assert dict(found) == tables
+
+
+def test_a_file_can_be_assigned_to_a_table_and_is_reported_if_it_has_none(warehouse, tmp_path):
+    for path in ("dump (1)/orders.csv", "dump (1)/x.csv", "notes.csv"):
+        write_csv(tmp_path / path, "sellers", seller("s1"))
+    load_stage(warehouse, read_stage(warehouse.spark, str(tmp_path), [("dump (1)/*", "sellers")]))
+    assert [row[:4] for row in rows(load_report(warehouse))] == [
+        (None, "notes.csv", "unassigned", 0),
+        ("sellers", "dump (1)/orders.csv", "loaded", 1),
+        ("sellers", "dump (1)/x.csv", "loaded", 1),
+    ]
+    with pytest.raises(ValueError, match="vendors"):
+        read_stage(warehouse.spark, str(tmp_path), [("*", "vendors")])
+
+
+def test_an_empty_upload_is_listed(spark, tmp_path):
+    (tmp_path / "empty orders.csv").touch()
+    (tmp_path / "sellers.csv").write_text("head\n")
+    listing = list_stage(spark, str(tmp_path)).drop("modified_at")
+    assert rows(listing) == [("empty orders.csv", 0), ("sellers.csv", 5)]
 
 
 @pytest.mark.parametrize("text", [b"head\r\none\r\n", b"head\none", b"\xef\xbb\xbfhead\none\n"])

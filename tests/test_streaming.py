@@ -1,5 +1,7 @@
 """Streams that are stopped in the middle of a batch and started again lose and double nothing."""
 
+import os
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -45,7 +47,8 @@ class Feed:
 
     def send(self, *sent):
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._columns, sent), self._folder / f"{number}.parquet")
+        pq.write_table(arrow_table(self._columns, sent), self._folder / "_draft")
+        (self._folder / "_draft").rename(self._folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -81,12 +84,52 @@ def test_each_file_of_a_stage_is_loaded_once_and_anew_after_a_reset(spark, wareh
     write_csv(tmp_path / "sellers" / "a.csv", "sellers", seller("s1"))
     load_stage(warehouse, read_stage(spark, str(tmp_path)))
     write_csv(tmp_path / "sellers" / "b.csv", "sellers", "", seller("s2"))
-    expected = [("a.csv", 2, "s1"), ("b.csv", 3, "s2")]
-    assert ingested() == ingested() == expected
+    expected = [("sellers/a.csv", 2, "s1"), ("sellers/b.csv", 3, "s2")]
+    for days_later in (30, 60):
+        for file in tmp_path.rglob("*.csv"):
+            os.utime(file, (0, time.time() + days_later * 86_400))
+        assert ingested() == expected
     warehouse.reset()
     assert ingested() == expected
 
 
+def test_a_large_stage_is_ingested_in_several_batches(warehouse, tmp_path):
+    for month in ("08", "09", "10"):
+        write_csv(tmp_path / "sellers" / month / "same.csv", "sellers", seller(month))
+    ingest.stream_stage_files(warehouse, str(tmp_path), bytes_per_batch=1).awaitTermination()
+    assert len(warehouse.stored("raw.sellers").loads) == warehouse.table("raw.sellers").count() == 3
+
+
+def test_a_batch_reads_its_summary_and_none_of_the_history(spark, warehouse, feed, monkeypatch):
+    orders, items, products, lines = map(feed, ["orders", "order_items", "products", "lines"])
+    known = star_of(spark, orders=list(map(order, "abcde"))).raw("orders")
+    read, files_read, every = warehouse.read, [], "0 seconds"
+
+    def counted_read(*arguments):
+        files_read[-1].extend(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    monkeypatch.setattr(warehouse, "read", counted_read)
+    jobs = [
+        ingest.stream_fact_orders(warehouse, orders.stream, items.stream, every),
+        monitors.stream_order_status(warehouse, lines.stream, every),
+        monitors.stream_orphan_monitor(warehouse, items.stream, products.stream, known, every),
+    ]
+    for key, other_key in zip("abcde", "edcba"):
+        files_read.append([])
+        orders.send(order(key))
+        items.send(item(other_key, other_key))
+        products.send(product(key))
+        lines.send(*staged("orders", order(key), name=key))
+        for job in jobs:
+            job.processAllAvailable()
+    for job in jobs:
+        job.stop()
+    assert max(map(len, files_read)) <= 3
+    assert warehouse.table(FACT).count() == 5
+    assert warehouse.table(monitors.MISSING_PRODUCTS).isEmpty()
+
+
 @before_and_after
 def test_orders_and_items_meet_in_either_sequence(warehouse, feed, after):
     orders, items = feed("orders"), feed("order_items")

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.operators import staging
 from starloom.plans.loading import attach_raw
-from starloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from starloom.sources.scratch import materialize, scratch_folder, scratch_scope, stored_step
 from starloom.sources.warehouse import Warehouse
 from tests.compare import rows
 from tests.samples import fill, order
@@ -90,3 +90,13 @@ def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
         own = scratch_folder(spark, "own")
         assert own.exists()
     assert earlier.exists() and not own.exists()
+
+
+def test_a_stored_step_keeps_its_result_and_frees_what_it_was_made_of(spark):
+    @stored_step
+    def doubled():
+        return materialize(spark.range(3), "halves").selectExpr("2 * id AS id")
+
+    assert rows(doubled()) == [(0,), (2,), (4,)]
+    left = [folder.name for folder in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()]
+    assert any("doubled" in name for name in left) and not any("halves" in name for name in left)

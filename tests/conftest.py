@@ -14,9 +14,10 @@ from starloom.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_LINES, ODD_ROWS
 from tests.samples import write_folder
 
-# On the tests' many tiny queries, the optimising compiler costs more than it saves.
+# On the tests' many tiny queries, the optimising compiler costs more than it saves. Without its
+# native library Hadoop starts a process for each local file, which is quickest by vfork.
 JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork "
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 )
 
@@ -31,6 +32,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # The tests make many small writes; this saves a checksum file beside each.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             # That file system cannot take the state snapshot that the later format begins with.
             "spark.sql.streaming.join.stateFormatVersion": "2",
             "spark.sql.shuffle.partitions": "8",

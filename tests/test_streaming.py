@@ -106,7 +106,7 @@ def test_a_batch_reads_its_summary_and_none_of_the_history(spark, warehouse, fee
     read, files_read, every = warehouse.read, [], "0 seconds"
 
     def counted_read(*arguments):
-        files_read[-1].extend(read(*arguments).inputFiles())
+        files_read.append(read(*arguments).inputFiles())
         return read(*arguments)
 
     monkeypatch.setattr(warehouse, "read", counted_read)
@@ -116,7 +116,6 @@ def test_a_batch_reads_its_summary_and_none_of_the_history(spark, warehouse, fee
         monitors.stream_orphan_monitor(warehouse, items.stream, products.stream, known, every),
     ]
     for key, other_key in zip("abcde", "edcba"):
-        files_read.append([])
         orders.send(order(key))
         items.send(item(other_key, other_key))
         products.send(product(key))
@@ -125,6 +124,8 @@ def test_a_batch_reads_its_summary_and_none_of_the_history(spark, warehouse, fee
             job.processAllAvailable()
     for job in jobs:
         job.stop()
+    tables_read = {file.split("/")[-3] for files in files_read for file in files}
+    assert tables_read == {"missing_products", "orders_by_status"}
     assert max(map(len, files_read)) <= 3
     assert warehouse.table(FACT).count() == 5
     assert warehouse.table(monitors.MISSING_PRODUCTS).isEmpty()

@@ -40,7 +40,7 @@ def impute_categories(star: Star, test_share: float = 0.2) -> DataFrame:
 
 
 def _classes(training: DataFrame) -> DataFrame:
-    """Each category's ``position`` and ``model``: its size, and each measure's mean and variance.
+    """Each category's ``position`` and ``model``: means, variances, and its fit at the means.
 
     A variance counts the average one as a further product, so that a small category has some.
     """
@@ -53,19 +53,16 @@ def _classes(training: DataFrame) -> DataFrame:
     size, variances = F.col("size"), [f"var_{name}" for name in MEASURES]
     typical = classes.select(*(F.zeroifnull(F.avg(name)) + 1e-6 for name in variances)).first()
     smoothed = {name: (size * F.col(name) + v) / (size + 1) for name, v in zip(variances, typical)}
-    model = F.struct("category", "size", *(f"mean_{name}" for name in MEASURES), *variances)
+    base = (2 * F.log(size) - sum(map(F.log, variances))).alias("base")
+    model = F.struct("category", base, *(f"mean_{name}" for name in MEASURES), *variances)
     classes = classes.withColumns(smoothed).select("position", model.alias("model"))
     return materialize(classes, "classes")
 
 
 def _fit(model: Column) -> Column:
     """A category with twice its log likelihood for the product, up to a constant."""
-    misfit = sum(
-        (F.col(name) - model[f"mean_{name}"]) ** 2 / model[f"var_{name}"]
-        + F.log(model[f"var_{name}"])
-        for name in MEASURES
-    )
-    fit = 2 * F.log(model["size"]) - misfit
+    offsets = {name: F.col(name) - model[f"mean_{name}"] for name in MEASURES}
+    fit = model["base"] - sum(off * off / model[f"var_{name}"] for name, off in offsets.items())
     return F.struct(fit.alias("fit"), model["category"].alias("category"))
 
 

@@ -17,6 +17,7 @@ from starloom.streaming import ingest, monitors, totals
 from starloom.streaming.batches import start_stream
 from starloom.streaming.replay import replay
 from tests.compare import rows
+from tests.plans import settings
 from tests.samples import (
     JULY,
     SECOND,
@@ -51,6 +52,12 @@ class Feed:
         (self._folder / "_draft").rename(self._folder / f"{number}.parquet")
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return lambda name: Feed(spark, tmp_path / name, RAW_COLUMNS.get(name, LINE_COLUMNS))

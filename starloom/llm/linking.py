@@ -33,6 +33,10 @@ from starloom.sources.scratch import materialize, stored_step
 # The side of a tile holds about this many members, or fewer if their texts exceed these bytes.
 TILE_MEMBERS = 256
 TILE_BYTES = 512 * 1024
+# A task contracts about so many links at once.
+LINKS_PER_TASK = 1_000_000
+
+_LINK = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -159,8 +163,30 @@ def _block_tiles(unsettled: DataFrame, items: DataFrame) -> DataFrame:
 
 @stored_step
 def _connect(tiles: DataFrame, matcher: Matcher) -> DataFrame:
-    """The components of the links that the tiles confirm."""
-    return component_roots(map_batches(tiles, partial(_link_tiles, matcher), "a long, b long"))
+    """The components of the links that the tiles confirm.
+
+    Each task first turns a bounded share of the links into stars. That spares most of the global
+    steps, and all of them if there is only one share.
+    """
+    links = materialize(map_batches(tiles, partial(_link_tiles, matcher), _LINK), "links")
+    shares = links.count() // LINKS_PER_TASK + 1
+    stars = map_batches(links.repartition(shares), _stars, _LINK).where("a <> b")
+    return component_roots(stars) if shares > 1 else stars.toDF("node", "root")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Link each node straight to the smallest one that the given links connect it with."""
+    links = [np.stack([values(batch, "a"), values(batch, "b")]) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield {"a": nodes, "b": nodes[roots]}
 
 
 def _link_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from starloom.llm import linking
 from starloom.llm.linking import Matcher, linked_groups
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.samples import bag
@@ -30,7 +31,8 @@ def groups_of_numbers(spark, numbers, buckets, tile_members):
     return bag(roots), compared.value
 
 
-def test_links_that_avoid_the_pivot_are_found(spark):
+def test_links_that_avoid_the_pivot_are_found(spark, monkeypatch):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 25)
     chance = random.Random(5)
     numbers = chance.choices([*range(900), *[450] * 200], k=300)
     buckets = [chance.sample(range(300), size) for size in (150, 90, 30, 3, 3, 2, 2, 1)]

@@ -2,7 +2,7 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. The votes
 are weighed by reliabilities learned from the corpus itself, and train a classifier on the shape of
-a span and the words around it. The texts are scanned once; only candidates are shuffled.
+a span and the words around it. The texts are scanned once; only votes and features are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import Corpus, read_table
 from starloom.llm.pii_labelers import FINDERS, LABELERS, by_finder, is_valid, votes
-from starloom.llm.weak_supervision import fit_reliabilities, sigmoid, vote_log_odds, with_classifier
+from starloom.llm.weak_supervision import (
+    feature_slot,
+    fit_reliabilities,
+    sigmoid,
+    vote_log_odds,
+    with_classifier,
+)
 from starloom.sources.scratch import stored_step
 
 THRESHOLD = 0.5
@@ -56,22 +62,30 @@ def _accepted(corpus: Corpus, threshold: float) -> DataFrame:
 
 @stored_step
 def _voted_candidates(corpus: Corpus) -> DataFrame:
+    """Every finder's matches with their places, votes and features.
+
+    Spark returns matches without their places. But the lengths of the matches and of the gaps
+    between them add up to where each one ends.
+    """
+    described = {
+        "kind": by_finder(lambda finder: F.lit(finder.kind)),
+        "base": by_finder(lambda finder: F.lit(finder.base)) & F.col("valid"),
+        "length": F.length("span"),
+        **votes(),
+        **_features(),
+    }
     candidates = _candidates(corpus.texts).withColumn("valid", by_finder(is_valid))
-    return candidates.withColumns(
-        {
-            "kind": by_finder(lambda finder: F.lit(finder.kind)),
-            "base": by_finder(lambda finder: F.lit(finder.base)) & F.col("valid"),
-            **votes(),
-        }
+    so_far = Window.partitionBy("row", "finder").orderBy("number")
+    return (
+        candidates.withColumns(described)
+        .drop("before", "span", "after")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+        .withColumn("start", F.col("end") - F.col("length"))
     )
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Every finder's matches, with their places and the text around them.
-
-    Spark returns matches without their places. But splitting at the same pattern gives the gaps
-    between them, and the lengths of gaps and matches add up to where each match ends.
-    """
+    """Every finder's matches in context. Splitting at a pattern gives the gaps between them."""
     hints = {finder.hint: f"hint_{at}" for at, finder in enumerate(FINDERS)}
     texts = texts.withColumns({name: F.col("text").rlike(hint) for hint, name in hints.items()})
     matches, gaps = {}, {}
@@ -80,12 +94,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         matches[f"matches_{at}"] = F.when(F.col(hints[finder.hint]), found).otherwise(F.array())
         gaps[f"gaps_{at}"] = F.when(F.size(f"matches_{at}") > 0, F.split("text", finder.pattern))
     listed = F.concat(*map(_matches_in_context, range(len(FINDERS))))
-    candidates = texts.withColumns(matches).withColumns(gaps).select("row", F.inline(listed))
-
-    so_far = Window.partitionBy("row", "finder").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("span")).over(so_far)
-    placed = candidates.withColumn("end", end).withColumn("start", F.expr("end - length(span)"))
-    return placed.drop("number", "gap")
+    return texts.withColumns(matches).withColumns(gaps).select("row", F.inline(listed))
 
 
 def _matches_in_context(finder: int) -> Column:
@@ -103,14 +112,18 @@ def _matches_in_context(finder: int) -> Column:
     )
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """What the classifier sees of a span: its shape, the words before and after, its first word."""
     shape = F.col("span")
     for characters, stand_in in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]+", "0")):
         shape = F.regexp_replace(shape, characters, stand_in)
-    before = F.regexp_extract("before", r"(\p{L}+)\P{L}*\z", 1)
-    after, first = (F.regexp_extract(text, r"\p{L}+", 0) for text in ("after", "span"))
-    return [F.struct("finder", value) for value in (shape, *map(F.lower, (before, after, first)))]
+    seen = {
+        "shape": shape,
+        "word_before": F.lower(F.regexp_extract("before", r"(\p{L}+)\P{L}*\z", 1)),
+        "word_after": F.lower(F.regexp_extract("after", r"\p{L}+", 0)),
+        "first_word": F.lower(F.regexp_extract("span", r"\p{L}+", 0)),
+    }
+    return {name: feature_slot("finder", value) for name, value in seen.items()}
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:

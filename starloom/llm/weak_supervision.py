@@ -9,7 +9,7 @@ that result then train a classifier, which also sees what no labeler looks at.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _PRIOR_RIGHT, _PRIOR_VOTES = 18, 20
 # Labelers that share a blind spot always agree, so agreement alone must not make them certain.
 _MAX_RELIABILITY = 0.99
 _MAX_ITERATIONS = 500
-# A feature is hashed to this many weights at most, which makes them safe to broadcast.
+# A feature is hashed to this many weights at most, which one task can sum and broadcast.
 _WEIGHTS_PER_FEATURE = 2**16
 
 
@@ -50,10 +50,15 @@ def vote_log_odds(
     return F.coalesce(*cases, F.lit(0.0))
 
 
-def with_classifier(rows: DataFrame, log_odds: str, features: Sequence[Column]) -> DataFrame:
+def feature_slot(*values: Column | str) -> Column:
+    """The number of the classifier's weight for some values."""
+    return F.pmod(F.xxhash64(*values), F.lit(_WEIGHTS_PER_FEATURE))
+
+
+def with_classifier(rows: DataFrame, log_odds: str, features: Iterable[str]) -> DataFrame:
     """Train a logistic classifier on the label model's ``log_odds``; add its own as ``learned``.
 
-    The classifier has a weight for each value of each feature. It is boosted one feature after the
+    ``features`` name columns of ``feature_slot``. The classifier is boosted one feature after the
     other, with one regularised Newton step each, so a step is one aggregation. Rows on which the
     votes are silent or tied teach nothing.
     """
@@ -61,11 +66,9 @@ def with_classifier(rows: DataFrame, log_odds: str, features: Sequence[Column])
     wanted, believed = sigmoid(F.col(log_odds)), sigmoid(F.col("learned"))
     step = F.sum(wanted - believed) / (F.sum(believed * (1 - believed)) + 1)
     for feature in features:
-        rows = rows.withColumn("_slot", F.pmod(F.xxhash64(feature), F.lit(_WEIGHTS_PER_FEATURE)))
-        weights = rows.where(F.col(log_odds) != 0).groupBy("_slot").agg(step.alias("_weight"))
-        rows = rows.join(F.broadcast(materialize(weights, "weights")), "_slot", "left")
-        rows = rows.withColumn("learned", F.expr("learned + coalesce(_weight, 0)"))
-        rows = rows.drop("_slot", "_weight")
+        weights = rows.where(F.col(log_odds) != 0).groupBy(feature).agg(step.alias("_weight"))
+        rows = rows.join(F.broadcast(materialize(weights.coalesce(1), "weights")), feature, "left")
+        rows = rows.withColumn("learned", F.expr("learned + coalesce(_weight, 0)")).drop("_weight")
     return rows
 
 

@@ -7,7 +7,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.llm import pii
 from starloom.llm.weak_supervision import fit_reliabilities, vote_log_odds, with_classifier
@@ -102,7 +101,7 @@ def test_reliabilities_are_recovered_without_the_truth(ballots):
 
 def test_the_classifier_decides_rows_on_which_all_labelers_abstain(ballots):
     voted = vote_log_odds(fit_reliabilities(ballots, "task", VOTERS), "task", VOTERS)
-    scored = with_classifier(ballots.withColumn("voted", voted), "voted", [F.col("word")])
+    scored = with_classifier(ballots.withColumn("voted", voted), "voted", ["word"])
     silent = scored.where("voted = 0").selectExpr("count(*)", "count_if(learned * truth > 0)")
     rows, right = silent.first()
     assert right == rows > 3000

@@ -36,6 +36,9 @@ _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An n-gram that is independent of the label reaches this G statistic once in 100,000 times.
 _SIGNIFICANT = 19.5
+# Among many labels even a slight lean of a common n-gram is significant, but its scaled feature is
+# next to 0. So an n-gram must also be twice as frequent in one class as in the other.
+_LEAST_RATIO = math.log(2)
 _EXAMPLES_PER_TASK = 50_000
 
 
@@ -158,7 +161,8 @@ def _select_grams(examples: DataFrame, n_toxic: int, n_clean: int, max_features:
     apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean)
     statistic = 2 * (apart - _log_likelihood(toxic + clean, n_toxic + n_clean))
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
-    ranked = counts.where(statistic >= _SIGNIFICANT).orderBy(statistic.desc(), "gram")
+    telling = (statistic >= _SIGNIFICANT) & (F.abs(ratio) >= _LEAST_RATIO)
+    ranked = counts.where(telling).orderBy(statistic.desc(), "gram")
     best = ranked.limit(max_features).select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return Vocabulary(best["gram"].to_numpy().astype(np.uint32), best["ratio"].to_numpy())
 

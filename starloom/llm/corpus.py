@@ -97,7 +97,7 @@ class Corpus:
         texts = self.texts
         if wanted.count() <= BROADCAST_ROWS:
             texts = texts.join(F.broadcast(wanted), "row", "left_semi")
-        return texts.join(stored, "row")
+        return join_by_row(texts, stored)
 
     def with_ids(self, frame: DataFrame, column: str) -> DataFrame:
         """Replace the row numbers in ``column`` by the ids of those documents."""
@@ -118,6 +118,15 @@ class Corpus:
         return rows.select(columns).toDF(*self.names)
 
 
+def join_by_row(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts with what has been found about them, without sorting the texts.
+
+    Findings grow with the corpus and compress very well, so their stored size is no safe ground
+    for a broadcast. Each task hashes its share of them instead.
+    """
+    return texts.join(findings.hint("shuffle_hash"), "row", how)
+
+
 def _slot(position: int) -> str:
     return f"_{position}"
 

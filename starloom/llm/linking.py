@@ -58,7 +58,6 @@ class _Side(NamedTuple):
     texts: np.ndarray
 
 
-@stored_step
 def linked_groups(
     members: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
@@ -121,7 +120,7 @@ def _unsettled_members(
         "node", F.coalesce("root", "node").alias("group"), load.alias("load")
     )
     others = shared.where("node <> pivot AND size > 2").select("bucket", "node")
-    members = materialize(others.join(nodes, "node"), "members")
+    members = others.join(nodes, "node")
     buckets = (
         members.groupBy("bucket", "group")
         .agg(F.sum("load").alias("load"))
@@ -149,11 +148,10 @@ def _block_tiles(unsettled: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("bucket", "block", "minor_blocks", "major_blocks")
         .agg(F.collect_list(F.struct("group", "sketch", "text")).alias("side"))
     )
-    blocks = materialize(blocks, "blocks")
-    later = "explode(sequence(block, minor_blocks + major_blocks - 1)) AS second"
+    last = "minor_blocks + major_blocks - 1"
+    later = f"explode(if(block < minor_blocks, sequence(block, {last}), array())) AS second"
     earlier = "explode(sequence(0, least(block, minor_blocks - 1))) AS first"
-    lefts = blocks.where("block < minor_blocks")
-    lefts = lefts.selectExpr("bucket", "block AS first", later, "side AS left")
+    lefts = blocks.selectExpr("bucket", "block AS first", later, "side AS left")
     rights = blocks.selectExpr("bucket", earlier, "block AS second", "side AS right")
 
     # A broadcast join would leave all tiles of a block in the task that read it.

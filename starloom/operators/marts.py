@@ -73,11 +73,20 @@ def fact_from_raw(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return fact_orders(staging.ORDERS.apply(orders), staging.ORDER_ITEMS.apply(order_items))
 
 
-def latest_facts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The facts of raw rows with lineage, where a re-sent order or item replaces earlier ones."""
+def stamped_facts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The facts of raw rows with lineage; each was ``formed_at`` the arrival of its later half."""
+    items = staging.ORDER_ITEMS.project(order_items, "staged_at AS item_at")
+    pairs = skew_join(items, _dated(staging.ORDERS.project(orders, "staged_at")), "order_id")
+    return pairs.select(*FACT_COLUMNS, F.greatest("item_at", "staged_at").alias("formed_at"))
+
+
+def latest_facts(
+    orders: DataFrame, order_items: DataFrame, order_changes: DataFrame, item_changes: DataFrame
+) -> DataFrame:
+    """The facts of raw rows with lineage, with one version of each order and item that changed."""
     return fact_from_raw(
-        versions.survivors(orders, ["order_id"]),
-        versions.survivors(order_items, ["order_id", "order_item_id"]),
+        versions.survivors(orders, ["order_id"], order_changes),
+        versions.survivors(order_items, ["order_id", "order_item_id"], item_changes),
     )
 
 

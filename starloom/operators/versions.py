@@ -23,11 +23,13 @@ def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, "version.*").select(rows.columns)
 
 
-def survivors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key that was ever staged, and all rows of the other keys."""
-    winners = latest(rows.where("staged_at IS NOT NULL"), keys)
-    unstaged = rows.where("staged_at IS NULL")
-    return skew_join(unstaged, winners, keys, "left_anti", nulls_match=True).union(winners)
+def survivors(rows: DataFrame, keys: Sequence[str], changes: DataFrame) -> DataFrame:
+    """The latest row of each key that was staged among ``changes``, and all rows of other keys."""
+    staged = F.isnotnull("staged_at")
+    changed = changes.where(staged).select(*keys).distinct()
+    newest = latest(rows.where(staged), keys)
+    winners = skew_join(newest, changed, keys, "left_semi", nulls_match=True)
+    return skew_join(rows, changed, keys, "left_anti", nulls_match=True).union(winners)
 
 
 def replace_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -62,10 +62,13 @@ def staged_facts(warehouse: Warehouse) -> DataFrame:
     return marts.fact_orders(orders, items, join_many_to_many)
 
 
-def rebuild_fact(warehouse: Warehouse) -> None:
-    """Replace the fact from the staging views, noting which raw loads it then reflects."""
-    loads = source_loads(warehouse)
-    written = write_by_month(warehouse, FACT, staged_facts(warehouse), "order_date")
+def rebuild_fact(warehouse: Warehouse, clustered: bool = False) -> None:
+    """Replace the fact from the staging views, noting which raw loads it then reflects.
+
+    A fact that was once declared ``clustered`` on its order date stays so.
+    """
+    loads, facts = source_loads(warehouse), staged_facts(warehouse)
+    written = write_by_month(warehouse, FACT, facts, "order_date", clustered=clustered)
     unless_changed(warehouse, loads).publish(warehouse, written)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -21,7 +21,7 @@ from starloom.operators.marts import (
 from starloom.operators.star import Star
 from starloom.plans import build
 from starloom.plans.loading import append_raw, copied_warehouse
-from starloom.plans.monthly import months_between, rewrite_months, write_by_month
+from starloom.plans.monthly import add_to_months, months_between, rewrite_months, write_by_month
 from starloom.plans.provenance import FACT_SOURCES, Provenance
 from starloom.quality.drift import fact_drift
 from starloom.reports.revenue import DEFAULT_END, DEFAULT_START, IN_DEFAULT_RANGE_SQL
@@ -38,7 +38,8 @@ def extend_fact(warehouse: Warehouse) -> None:
     The new facts are the new items with all orders, and the old items with the new orders, so a
     backlog of deliveries takes one pass over the history. They become further parts of their
     months. The fact ends as a rebuild would leave it, with its old files untouched; only a range
-    that was backfilled ahead of these loads is written once more.
+    that was backfilled ahead of these loads is written once more. In a clustered fact, the months
+    that get new facts are rewritten instead.
 
     The loads applied are published together with their facts, so calling this again, or after a
     stop, doubles nothing. A fact that doesn't stem from the current raw tables is replaced.
@@ -54,10 +55,9 @@ def extend_fact(warehouse: Warehouse) -> None:
         after.publish(warehouse, write_by_month(warehouse, FACT, all_facts, "order_date"))
         return
 
-    new = _new_facts(warehouse, orders, items, before.loads).where(~_within(before.ahead))
+    new = new_facts(warehouse, orders, items, before.loads).where(~_within(before.ahead))
     caught_up = _with_ranges(warehouse, all_facts, before.ahead)
-    part = write_by_month(warehouse, FACT, new, "order_date", part=str(len(after.loads)))
-    after.publish(warehouse, caught_up.with_partitions(part.partitions))
+    after.publish(warehouse, add_to_months(warehouse, FACT, caught_up, new, "order_date"))
 
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -70,28 +70,38 @@ def backfill(warehouse: Warehouse, start: date, end: date) -> None:
     """Rebuild the facts purchased from ``start`` through ``end`` from the raw tables.
 
     Only the months that the range touches are rewritten, and their other days keep their facts.
-    A merged fact gets the latest versions only.
+    No version that a merge replaced comes back, and none that it left standing goes.
     """
     orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
     before = Provenance.of(warehouse)
-    pair = latest_facts if before.latest_only else fact_from_raw
-    facts = pair(warehouse.read(orders), warehouse.read(items))
+    sources = warehouse.read(orders), warehouse.read(items)
+    if before.latest_only:
+        changes = (rows_outside(warehouse, table, before.appended) for table in (orders, items))
+        facts = latest_facts(*sources, *changes)
+    else:
+        facts = fact_from_raw(*sources)
     is_current = before.loads.issuperset(orders.folders + items.folders)
     after = before if is_current else replace(before, ahead=before.ahead | {(start, end)})
     after.publish(warehouse, _with_ranges(warehouse, facts, [(start, end)]))
 
 
-def _new_facts(
-    warehouse: Warehouse, orders: Table, items: Table, applied: frozenset[str]
+def new_facts(
+    warehouse: Warehouse,
+    orders: Table,
+    items: Table,
+    applied: frozenset[str],
+    pair: Callable[[DataFrame, DataFrame], DataFrame] = fact_from_raw,
 ) -> DataFrame:
     """The facts with a row from outside the ``applied`` loads. No history is read for no rows."""
+    new_orders, new_items = (rows_outside(warehouse, table, applied) for table in (orders, items))
+    old_items = rows_outside(warehouse, items, set(items.folders) - applied)
+    return pair(warehouse.read(orders), new_items).union(pair(new_orders, old_items))
 
-    def read(table: Table, folders: set[str]) -> DataFrame:
-        return warehouse.read(table, folders).where(F.lit(bool(folders)))
 
-    new_orders, new_items = (read(table, set(table.folders) - applied) for table in (orders, items))
-    all_orders, old_items = warehouse.read(orders), read(items, set(items.folders) & applied)
-    return fact_from_raw(all_orders, new_items).union(fact_from_raw(new_orders, old_items))
+def rows_outside(warehouse: Warehouse, table: Table, loads: Collection[str]) -> DataFrame:
+    """The rows of a table's other loads. If it has none, the planner knows that there are none."""
+    folders = set(table.folders).difference(loads)
+    return warehouse.read(table, folders).where(F.lit(bool(folders)))
 
 
 def _with_ranges(warehouse: Warehouse, facts: DataFrame, ranges: DateRanges) -> Table:

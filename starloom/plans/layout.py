@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ def cluster_fact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> No
     gives the files of a large month separate dates. Ranges are cut by date and position in the
     stored files, so a date with very many facts, even equal ones, is spread over several files.
     That position is the same when a lost task is run again.
+
+    The table is thereby declared clustered, and later batch jobs keep it so.
     """
     stored = warehouse.stored(FACT)
     facts, position = warehouse.read(stored), F.monotonically_increasing_id()
@@ -46,7 +49,7 @@ def _write_clustered(warehouse: Warehouse, facts: DataFrame, files: float, tie:
         .drop("tie")
         .sortWithinPartitions(MONTH_PART, "order_date")
     )
-    return warehouse.write(FACT, clustered, MONTH_PART)
+    return replace(warehouse.write(FACT, clustered, MONTH_PART), cluster_by="order_date")
 
 
 def _build_clustered(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The files that the raw tables were last replaced from. A later ingest of the stage skips them.
+# The files that the raw tables were last replaced from, and those loaded by name since. A later
+# ingest of the stage skips them.
 LOADED_FILES = "state.loaded_files"
 
 REJECT_COLUMNS = ("file_name", "line_no", "target_table", "line_text", "reason")
@@ -93,6 +94,13 @@ def append_raw(
     concurrently(warehouse.spark, [partial(append, table) for table in tables])
 
 
+def delivery_times(lines: DataFrame) -> list[Column]:
+    """The ``staged_at`` of each delivery among ``lines``, earliest first, as literals."""
+    times = lines.select("staged_at").distinct().orderBy("staged_at")
+    texts = times.selectExpr("string(staged_at)").collect()
+    return [F.lit(text).cast("timestamp_ntz") for (text,) in texts]
+
+
 def attach_raw(warehouse: Warehouse, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> None:
     """Use the Parquet exports of a data folder as read-only raw tables, without copying them."""
     for table in tables:
@@ -177,7 +185,7 @@ def _new_in_deliveries(
         stored = warehouse.definition(f"{layer}.{table}")
         if stored and (appended := set(stored.folders) - set(stored.initial_folders)):
             files = warehouse.read(replace(stored, columns=LINEAGE_COLUMNS), appended)
-            held.append((len(appended), files.withColumn("layer", F.lit(layer))))
+            held.append((len(stored.loads), files.withColumn("layer", F.lit(layer))))
     if not held:
         return parsed, F.expr(DELIVERY_ID)
     counts, files = zip(*held)

@@ -8,7 +8,7 @@ from starloom.operators import versions
 from starloom.operators.joins import skew_join
 from starloom.operators.marts import FACT, FACTS_OF_SQL, latest_facts
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
-from starloom.plans.incremental import growing_warehouse
+from starloom.plans.incremental import growing_warehouse, rows_outside
 from starloom.plans.loading import append_raw, attached_warehouse
 from starloom.plans.monthly import months_of, rewrite_months, write_by_month
 from starloom.plans.provenance import FACT_SOURCES, Provenance
@@ -62,20 +62,26 @@ def merge_fact(warehouse: Warehouse) -> None:
     A fact that doesn't stem from the current raw tables is replaced.
     """
     orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
-    loads, applied = frozenset(orders.folders + items.folders), Provenance.of(warehouse).loads
-    if applied and applied.issuperset(loads):
+    loads, before = frozenset(orders.folders + items.folders), Provenance.of(warehouse)
+    if before.loads and before.loads.issuperset(loads):
         return
+    appended = before.appended if before.latest_only else before.loads
     sources = warehouse.read(orders), warehouse.read(items)
-    if applied:
-        arrivals = warehouse.read(orders.select(["order_id"]), loads - applied)
-        fact = _recompute_orders(warehouse, arrivals, *sources)
+    changes = [rows_outside(warehouse, table, appended) for table in (orders, items)]
+    if before.loads:
+        arrivals = warehouse.read(orders.select(["order_id"]), loads - before.loads)
+        fact = _recompute_orders(warehouse, arrivals, *sources, changes)
     else:
-        fact = write_by_month(warehouse, FACT, latest_facts(*sources), "order_date")
-    Provenance(loads, latest_only=True).publish(warehouse, fact)
+        fact = write_by_month(warehouse, FACT, latest_facts(*sources, *changes), "order_date")
+    Provenance(loads, latest_only=True, appended=appended).publish(warehouse, fact)
 
 
 def _recompute_orders(
-    warehouse: Warehouse, order_ids: DataFrame, orders: DataFrame, items: DataFrame
+    warehouse: Warehouse,
+    order_ids: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    changes: list[DataFrame],
 ) -> Table:
     """Write the fact with the facts of some orders computed anew, and return it for publishing."""
     touched = materialize(order_ids.distinct(), "touched")
@@ -84,7 +90,7 @@ def _recompute_orders(
 
     def merged(stored: DataFrame) -> DataFrame:
         untouched = skew_join(stored, touched, "order_id", "left_anti")
-        return untouched.union(latest_facts(their_orders, their_items))
+        return untouched.union(latest_facts(their_orders, their_items, *changes))
 
     # The raw table keeps every version, so these months hold both the old facts and the new.
     months = months_of(their_orders, _PURCHASED)

@@ -1,12 +1,17 @@
 """Tables partitioned by purchase month and sorted by date, the layout that all fact writers keep.
 
 A date range reads only its months, and a change rewrites only those that it touches. Rows that are
-added to a month later form a further part of it, such as '2017-06-01+7', until it is rewritten.
+added to a month later form a further part of it, named '2017-06-01+…', until it is rewritten.
+
+A table can also be declared clustered. The date ranges of its files then share at most a boundary
+date, so added rows are sorted into their months at once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,20 +19,45 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_key
 from starloom.sources.definitions import Table
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 MONTH_PART = "month_part"
 
 
 def write_by_month(
-    warehouse: Warehouse, name: str, rows: DataFrame, purchased: str, part: str | None = None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    purchased: str,
+    part: str | None = None,
+    clustered: bool = False,
 ) -> Table:
     """Write rows in one partition per month of the column ``purchased``, or one further ``part``.
 
-    Rebalancing gives a small month one file, and splits a large month over many tasks.
+    They are ``clustered`` on that column if asked for here, or if the stored table is.
     """
-    monthly = with_month(rows, purchased, part).hint("rebalance", MONTH_PART)
-    return warehouse.write(name, monthly.sortWithinPartitions(MONTH_PART, purchased), MONTH_PART)
+    key = purchased if clustered else clustering_key(warehouse, name)
+    monthly = dealt_to_files(with_month(rows, purchased, part), key)
+    written = warehouse.write(name, monthly.sortWithinPartitions(MONTH_PART, purchased), MONTH_PART)
+    return replace(written, cluster_by=key)
+
+
+def clustering_key(warehouse: Warehouse, name: str) -> str | None:
+    """The column that a table was declared clustered on, if any."""
+    stored = warehouse.definition(name)
+    return stored.cluster_by if isinstance(stored, Table) else None
+
+
+def dealt_to_files(monthly: DataFrame, cluster_by: str | None) -> DataFrame:
+    """Shuffle rows to the tasks that write them.
+
+    Rebalancing gives a small month one file, and splits a large month over many tasks. Clustered
+    rows are cut into ranges instead, in which a hash spreads a crowded date over several files.
+    """
+    if cluster_by:
+        return monthly.repartitionByRange(cluster_by, F.xxhash64(*monthly.columns))
+    return monthly.hint("rebalance", MONTH_PART)
 
 
 def with_month(rows: DataFrame, purchased: str, part: str | None = None) -> DataFrame:
@@ -69,6 +99,29 @@ def rewrite_months(
     table = warehouse.stored(name)
     if table.partition_by != MONTH_PART:
         table = write_by_month(warehouse, name, warehouse.read(table), purchased)
+    return _rewritten(warehouse, name, table, purchased, months, rewrite)
+
+
+def add_to_months(
+    warehouse: Warehouse, name: str, table: Table, rows: DataFrame, purchased: str
+) -> Table:
+    """Write further rows of a table in month partitions, and return the table to publish."""
+    if not table.cluster_by:
+        part = write_by_month(warehouse, name, rows, purchased, part=uuid.uuid4().hex[:12])
+        return table.with_partitions(part.partitions)
+    added = materialize(rows, "added")
+    months = months_of(added, purchased)
+    return _rewritten(warehouse, name, table, purchased, months, added.unionByName)
+
+
+def _rewritten(
+    warehouse: Warehouse,
+    name: str,
+    table: Table,
+    purchased: str,
+    months: Collection[str],
+    rewrite: Callable[[DataFrame], DataFrame],
+) -> Table:
     if not months:
         return table
     rows = rewrite(read_months(warehouse, table, months))

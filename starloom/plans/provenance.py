@@ -12,20 +12,22 @@ from starloom.sources.warehouse import Warehouse
 # The raw tables that the fact is made of.
 FACT_SOURCES = ("orders", "order_items")
 
-_LATEST_ONLY, _AHEAD = "latest versions only", "ahead "
+_LATEST_ONLY, _AHEAD, _APPENDED = "latest versions only", "ahead ", "appended "
 
 
 @dataclass(frozen=True)
 class Provenance:
     """The raw ``loads`` that a fact reflects.
 
-    A merged fact has the ``latest_only`` of an order's versions. In the date ranges that are
-    ``ahead``, a backfill has brought in rows of further loads.
+    A merged fact has the ``latest_only`` of an order's versions, except that the loads which were
+    ``appended`` before the first merge replace nothing. In the date ranges that are ``ahead``, a
+    backfill has brought in rows of further loads.
     """
 
     loads: frozenset[str] = frozenset()
     latest_only: bool = False
     ahead: frozenset[tuple[date, date]] = frozenset()
+    appended: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> Provenance:
@@ -33,18 +35,27 @@ class Provenance:
         fact = warehouse.definition(FACT)
         entries = frozenset(fact.applied if fact else ())
         ranges = {entry for entry in entries if entry.startswith(_AHEAD)}
-        loads = entries - ranges - {_LATEST_ONLY}
+        appended = {entry for entry in entries if entry.startswith(_APPENDED)}
+        recorded = entries - ranges - appended - {_LATEST_ONLY}
+        loads = recorded if recorded <= source_loads(warehouse) else frozenset()
         return cls(
-            loads if loads <= source_loads(warehouse) else frozenset(),
+            loads,
             _LATEST_ONLY in entries,
             frozenset(tuple(map(date.fromisoformat, entry.split()[1:])) for entry in ranges),
+            frozenset(load for load in loads if _APPENDED + load in appended),
         )
 
     def publish(self, warehouse: Warehouse, fact: Table) -> None:
         """Publish a written fact and this record of it in one step."""
         ranges = [f"{_AHEAD}{start} {end}" for start, end in self.ahead]
         meaning = [_LATEST_ONLY] if self.latest_only else []
-        warehouse.publish(FACT, fact.reflecting(sorted([*self.loads, *ranges, *meaning])))
+        loads = [*self.loads, *(_APPENDED + load for load in self.appended)]
+        warehouse.publish(FACT, fact.reflecting(sorted([*loads, *ranges, *meaning])))
+
+
+def mentions(folder: str) -> tuple[str, ...]:
+    """The entries by which a table's record of its inputs can refer to the folder of a raw load."""
+    return folder, _APPENDED + folder
 
 
 def source_loads(warehouse: Warehouse) -> frozenset[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from starloom.operators.marts import DIM_CUSTOMER, DIM_PRODUCT, FACT, FACT_COLUM
 from starloom.operators.star import Star
 from starloom.plans.build import MART_SOURCES
 from starloom.plans.loading import attached_warehouse
-from starloom.plans.monthly import MONTH_PART, with_month
+from starloom.plans.monthly import MONTH_PART, clustering_key, dealt_to_files, with_month
 from starloom.plans.provenance import source_loads, unless_changed
 from starloom.plans.threads import concurrently
 from starloom.quality import gates
@@ -38,8 +39,9 @@ def publish_gated(warehouse: Warehouse) -> None:
 
     flagged = with_month(gates.flag_orphans(star.fact, dimensions), "order_date")
     orphaned = F.col("orphaned_customer") | F.col("orphaned_product")
+    key = clustering_key(warehouse, FACT)
     candidate, orphans = warehouse.write_split(
-        FACT, flagged.hint("rebalance", MONTH_PART), orphaned, MONTH_PART, sort_by="order_date"
+        FACT, dealt_to_files(flagged, key), orphaned, MONTH_PART, sort_by="order_date"
     )
     warehouse.publish(ORPHANED_FACTS, orphans)
 
@@ -51,7 +53,8 @@ def publish_gated(warehouse: Warehouse) -> None:
 
     warehouse.publish(DIM_CUSTOMER, customers)
     warehouse.publish(DIM_PRODUCT, products)
-    unless_changed(warehouse, loads).publish(warehouse, candidate.select(FACT_COLUMNS))
+    fact = replace(candidate.select(FACT_COLUMNS), cluster_by=key)
+    unless_changed(warehouse, loads).publish(warehouse, fact)
 
 
 def run_fact_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

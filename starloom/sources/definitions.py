@@ -22,7 +22,8 @@ class Table:
     """An external Parquet table: its rows lie in ``folder``, or in one folder per partition.
 
     ``applied`` names the inputs that the rows reflect. It is published together with the rows,
-    which is what lets a restarted job tell finished work from unfinished work.
+    which is what lets a restarted job tell finished work from unfinished work. ``cluster_by`` is
+    the column, if one was declared, in which writers keep the ranges of the files apart.
     """
 
     columns: dict[str, str]
@@ -30,6 +31,7 @@ class Table:
     partition_by: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
     applied: list[str] = field(default_factory=list)
+    cluster_by: str | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -38,8 +40,8 @@ class Table:
 
     @property
     def loads(self) -> list[str]:
-        """The ids of the loads that make up the table, if it is partitioned by load."""
-        return list(self.partitions) if self.partition_by == LOAD_ID else []
+        """The ids of the table's loads, compacted ones too, if it is partitioned by load."""
+        return [*self.partitions, *self.applied] if self.partition_by == LOAD_ID else []
 
     @property
     def initial_folders(self) -> list[str]:

@@ -12,7 +12,7 @@ written as several pieces at once. The readers here treat both layouts alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -40,6 +40,8 @@ _MAX_BROADCAST_BLOCKS = 1_000_000
 # The end of the path of a file that ``write_stage`` wrote.
 _RESTORED = r"(?:^|/)target_table=([^/]*)/file_name=([^/]*)/first_line=(-?\d+)/[^/]*$"
 
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def write_stage(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Lay lines out as text files in a folder that doesn't exist yet, one file per file name.
@@ -91,6 +93,21 @@ def read_stage(spark: SparkSession, folder: str, assign: Assignments = ()) -> Da
     return number_lines(scan_stage(spark.read, folder), assign)
 
 
+def read_files(
+    spark: SparkSession, folder: str, tables: Mapping[str, str], keep_returns: bool = False
+) -> DataFrame:
+    """The numbered lines of the files that ``tables`` maps to their table. No other is opened.
+
+    A carriage return at the end of a line counts as part of its break, unless ``keep_returns``.
+    """
+
+    def scan(table: str) -> DataFrame:
+        files = [file for file, target in tables.items() if target == table]
+        return scan_stage(spark.read, folder, files).withColumn("target_table", F.lit(table))
+
+    return _numbered(union_all(map(scan, sorted(set(tables.values())))), keep_returns)
+
+
 def read_headers(spark: SparkSession, folder: str, assign: Assignments = ()) -> DataFrame:
     """Line 1 of each file in a stage. Only the first block of a file is read, and none written."""
     text = scan_stage(spark.read, folder).where("block_start = 0")
@@ -104,9 +121,12 @@ def read_headers(spark: SparkSession, folder: str, assign: Assignments = ()) ->
     )
 
 
-def scan_stage(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The text of a stage as a table or a stream, with the file and block that each line is in."""
-    text = reader.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
+def scan_stage(
+    reader: DataFrameReader | DataStreamReader, folder: str, files: Sequence[str] = ()
+) -> DataFrame:
+    """The text of a stage, or of some ``files`` in it, with the file and block of each line."""
+    paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{folder}/{file}") for file in files] or folder
+    text = reader.schema("line_text string").text(paths, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         "line_text",
         _path_within(text.sparkSession, folder, "_metadata.file_path").alias("path"),
@@ -122,15 +142,19 @@ def number_lines(text: DataFrame, assign: Assignments = ()) -> DataFrame:
     So the lines are landed once with their position in the task. The line counts of the blocks,
     a tiny table, then give the amount by which to shift each block's positions.
     """
-    placed = {"position": F.monotonically_increasing_id(), "target_table": _target_table(assign)}
-    landed = materialize(text.withColumns(placed), "lines", partition_by="target_table")
+    return _numbered(text.withColumn("target_table", _target_table(assign)), keep_returns=False)
+
+
+def _numbered(text: DataFrame, keep_returns: bool) -> DataFrame:
+    placed = text.withColumn("position", F.monotonically_increasing_id())
+    landed = materialize(placed, "lines", partition_by="target_table")
     blocks = broadcast_if_small(materialize(_blocks(landed), "blocks"), _MAX_BROADCAST_BLOCKS)
     return landed.join(blocks, ["path", "block_start"]).select(
         "staged_at",
         "file_name",
         (F.col("position") + F.col("shift")).alias("line_no"),
         "target_table",
-        _without_line_break(F.col("restored")).alias("line_text"),
+        _without_line_break(F.col("restored") | keep_returns).alias("line_text"),
     )
 
 

@@ -46,6 +46,11 @@ class Folder:
         found = (status.getPath().getName() for status in statuses)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> list[int]:
+        """The length in bytes of each data file in the folder."""
+        statuses = self._files.listStatus(self._as_path(self.uri))
+        return [s.getLen() for s in statuses if not s.getPath().getName().startswith(("_", "."))]
+
     def last_record_number(self) -> int:
         """The number of the folder's latest record. Records count from 1, so 0 means none."""
         found = self._files.globStatus(self._as_path(f"{self.uri}/[0-9]*.json"))

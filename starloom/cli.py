@@ -14,14 +14,18 @@ from starloom.operators.marts import FACT
 from starloom.operators.parsing import check_headers
 from starloom.operators.star import Star, StoredStar
 from starloom.plans import (
+    allocation,
     build,
+    compaction,
     dimensions,
     incremental,
     layout,
     loading,
     merges,
+    named_files,
     publish,
     refresh,
+    release,
     results,
     runs,
     summaries,
@@ -148,11 +152,15 @@ _COMMANDS = {
     "build": (build.full_build, ["stage", "--assign"]),
     "load": (load, ["stage", "--assign"]),
     "ingest": (ingest, ["stage", "--assign", "--every"]),
+    "load-files": (named_files.load_named_files, ["stage", "--file"]),
+    "compact": (compaction.compact_raw, ["--target-bytes"]),
     "import": (loading.copy_raw, ["data_dir"]),
     "rejects": (loading.rejected_lines, []),
     "refresh": (daily_refresh, ["--run-id", "--retry-delay"]),
     "runs": (runs.run_history, []),
     "publish": (publish.publish_gated, []),
+    "release": (release.release_facts, []),
+    "payments": (allocation.rebuild_fact_payments, []),
     "extend": (incremental.extend_fact, []),
     "merge": (merges.merge_fact, []),
     "backfill": (incremental.backfill, ["start", "end"]),
@@ -185,6 +193,19 @@ _ARGUMENTS = {
         "metavar": ("FILES", "TABLE"),
         "help": "load the files at a path in the stage, such as 'sales/*.csv', into this table",
     },
+    "--file": {
+        "dest": "pairs",
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("PATH", "TABLE"),
+        "help": "load the file at this very path in the stage into this table",
+    },
+    "--target-bytes": {
+        "type": int,
+        "default": compaction.TARGET_BYTES,
+        "help": "the file size to aim for",
+    },
     "--every": {"help": "keep running, and look for files at an interval such as '5 minutes'"},
     "--run-id": {"help": "the name of the run; that of a stopped or failed run resumes it"},
     "--retry-delay": {

@@ -10,11 +10,16 @@ shingles that a document may lack of its largest item, so a document that contai
 match the rest of the sketch, and the search misses nothing. For each partition, a document is
 sketched by all its hashes up to the largest one indexed there, however long the document is. Only
 hashes that pass a bitmap of the index leave the scan, and only candidates' texts are read again.
+
+A part of an item, or a short item with a changed word, has a low containment and is still a leak.
+So a shared passage counts too. Half of it is unbroken even if a word was changed, so one further
+partition indexes every run of that many words, the anchors, and misses no passage either.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -32,12 +37,14 @@ from starloom.sources.scratch import materialize, stored_step
 
 CONTAINMENT = 0.75
 SHINGLE_WORDS = 5
+PASSAGE_WORDS = 13
 
 # Sketches are longer than need be by this many hashes, so one common phrase makes no candidate.
 _SPARE_HASHES = 3
 # The bitmap has some 64-bit words for each indexed hash, and 8 MB at most.
 _BITMAP_WORDS_PER_HASH = 16
 _MAX_BITMAP_WORDS = 2**20
+_ANCHOR_PARTITION = -1
 
 
 @dataclass(frozen=True)
@@ -46,43 +53,85 @@ class _Rule:
 
     containment: float
     shingle_words: int
+    passage_words: int | None
 
     def __post_init__(self) -> None:
         if not 0 < self.containment <= 1:
             raise ValueError("the containment must be above 0 and at most 1")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("a passage must have at least one word")
+
+    @property
+    def anchor_words(self) -> int:
+        """How many consecutive words any shared passage has."""
+        return (self.passage_words + 1) // 2
 
     def may_lack(self, size: int) -> int:
         """How many of an item's shingles may be missing from a document that contains it."""
         return size - math.ceil(Fraction(str(self.containment)) * size)
 
-    def hashes(self, block: pa.RecordBatch) -> list[np.ndarray]:
-        """The shingle hashes of each text, ascending, as non-negative signed numbers."""
+    def hashes(self, block: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each text's shingle and anchor hashes, ascending, as non-negative signed numbers."""
         texts = [normalised(text) for text in values(block, "text")]
-        return [(found >> 1).view(np.int64) for found in shingle_hashes(texts, self.shingle_words)]
+
+        def of_width(width: int) -> list[np.ndarray]:
+            return [(found >> 1).view(np.int64) for found in shingle_hashes(texts, width)]
+
+        if self.passage_words is None:
+            return [(found, found[:0]) for found in of_width(self.shingle_words)]
+        return list(zip(of_width(self.shingle_words), of_width(self.anchor_words)))
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The shingles themselves."""
         return shingles(normalised(text), self.shingle_words)
 
+    def share_a_passage(self, text: bytes, item_text: bytes) -> bool:
+        """Whether a common anchor extends to a passage, forwards or backwards."""
+        if self.passage_words is None:
+            return False
+        words, item = normalised(text).split(), normalised(item_text).split()
+        return self._extends(words, item) or self._extends(words[::-1], item[::-1])
+
+    def _extends(self, words: list[bytes], item: list[bytes]) -> bool:
+        width, span, places = self.anchor_words, self.passage_words + 1, defaultdict(list)
+        for start in range(len(item) - self.passage_words + 1):
+            places[tuple(item[start : start + width])].append(start)
+        return any(
+            _agreeing(words[at : at + span], item[start : start + span]) >= self.passage_words
+            for at in range(len(words) - self.passage_words + 1)
+            for start in places.get(tuple(words[at : at + width]), ())
+        )
+
+
+def _agreeing(a: list[bytes], b: list[bytes], may_skip: bool = True) -> int:
+    """How many words agree from the start, across one that was replaced, added or left out."""
+    run = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    skips = [(1, 1), (1, 0), (0, 1)] if may_skip else []
+    return run + max((_agreeing(a[run + i :], b[run + j :], False) for i, j in skips), default=0)
+
 
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     containment: float = CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``contaminated``, the ``item_ids`` in it, the top ``containment``.
 
     A document contains an item (``item_id``, ``text``) if it has at least the given share of the
     item's distinct word shingles, anywhere, without regard to case, Unicode form and ASCII
-    punctuation. For a clean document, the list is empty and the containment null.
+    punctuation. Whatever its share, it also does if it has ``passage_words`` of the item's words in
+    a row, even with one word replaced, added or left out between them; None turns that rule off.
+    For a clean document, the list is empty and the containment null.
 
     Null and blank texts contain nothing and are in nothing. An item shorter than a shingle is found
     only in documents of the very same words. Repeated documents are each judged; an item's id is
     listed once, and a null one not at all. For other columns and empty tables, see ``corpus``.
     """
     corpus, items = Corpus.of(docs), Corpus.of(benchmark, "item_id")
-    found = items.with_ids(_leaks(corpus, items, _Rule(containment, shingle_words)), "item")
+    rule = _Rule(containment, shingle_words, passage_words)
+    found = items.with_ids(_leaks(corpus, items, rule), "item")
     found = found.groupBy("row").agg(
         F.sort_array(F.collect_set("item")).alias("item_ids"),
         F.max("containment").alias("containment"),
@@ -100,10 +149,11 @@ def drop_contaminated(
     benchmark: DataFrame,
     containment: float = CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``contamination`` finds no item."""
     corpus, items = Corpus.of(docs), Corpus.of(benchmark, "item_id")
-    return corpus.without(_leaks(corpus, items, _Rule(containment, shingle_words)))
+    return corpus.without(_leaks(corpus, items, _Rule(containment, shingle_words, passage_words)))
 
 
 @stored_step
@@ -123,7 +173,7 @@ def _candidates(corpus: Corpus, items: Corpus, rule: _Rule) -> DataFrame:
     sketch = partial(_sketch_documents, rule, ceilings, _bitmap(index))
     probes = map_blocks(corpus.texts, sketch, "row long, partition int, hash long")
     matches = skew_join(probes, index, ["partition", "hash"]).groupBy("row", "item", "required")
-    pairs = matches.count().where("count >= required").select("row", "item")
+    pairs = matches.count().where("count >= required").select("row", "item").distinct()
     item_texts = items.texts.selectExpr("row AS item", "binary(text) AS item_text")
     return skew_join(pairs, item_texts, "item")
 
@@ -140,15 +190,18 @@ def _bitmap(index: DataFrame) -> np.ndarray:
 def _sketch_items(rule: _Rule, block: pa.RecordBatch) -> Columns:
     """Partition p holds the items whose number of shingles has p binary digits."""
     partitions, sketches, required = [], [], []
-    for hashes in rule.hashes(block):
+    for hashes, anchors in rule.hashes(block):
         partitions.append(len(hashes).bit_length())
         sketches.append(hashes[: rule.may_lack(2 ** partitions[-1] - 1) + _SPARE_HASHES])
         required.append(len(sketches[-1]) - rule.may_lack(len(hashes)))
+        partitions.append(_ANCHOR_PARTITION)
+        sketches.append(anchors)
+        required.append(1)
     sizes = [len(sketch) for sketch in sketches]
     return {
         "partition": np.repeat(partitions, sizes),
         "hash": np.concatenate(sketches),
-        "item": np.repeat(values(block, "row"), sizes),
+        "item": np.repeat(values(block, "row").repeat(2), sizes),
         "required": np.repeat(required, sizes),
     }
 
@@ -156,7 +209,7 @@ def _sketch_items(rule: _Rule, block: pa.RecordBatch) -> Columns:
 def _sketch_documents(
     rule: _Rule, ceilings: dict[int, int], bitmap: np.ndarray, block: pa.RecordBatch
 ) -> Columns:
-    sets = rule.hashes(block)
+    sets = [np.concatenate(both) for both in rule.hashes(block)]
     hashes, rows = np.concatenate(sets), np.repeat(values(block, "row"), [len(s) for s in sets])
     indexed = np.flatnonzero(bitmap[(hashes >> 6) % len(bitmap)] >> (hashes & 63) & 1)
     hashes, rows = hashes[indexed], rows[indexed]
@@ -171,7 +224,8 @@ def _verify(rule: _Rule, block: pa.RecordBatch) -> Columns:
     for text, item_text in zip(values(block, "text"), values(block, "item_text")):
         item = rule.shingles(item_text)
         found = len(item & document(text))
-        shares.append(found / len(item) if len(item) - found <= rule.may_lack(len(item)) else None)
+        whole = len(item) - found <= rule.may_lack(len(item))
+        shares.append(found / len(item) if whole or rule.share_a_passage(text, item_text) else None)
     return {"row": block["row"], "item": block["item"], "containment": shares}
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from starloom.llm import decontamination
 from starloom.llm.decontamination import contamination, drop_contaminated
-from tests.llm.brute_force import shingle_set
+from tests.llm.brute_force import shingle_set, words
 from tests.llm.samples import (
     ODD_ROWS,
     assert_filtered,
@@ -23,16 +23,38 @@ from tests.samples import frame
 ITEM_COLUMNS = "item_id bigint, text string"
 
 
-def expected_findings(docs, items):
+def folded(text):
+    return re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower())
+
+
+def share_a_passage(*texts):
+    """Whether 13 words agree, with a word skipped in neither text, in one, or in both alike."""
+    sides = [words(folded(text)) for text in texts]
+    for gap in range(1, 13):
+        a, b = (
+            {side[at : at + 13] for at in range(len(side) - 12)}
+            | {side[at : at + gap] + side[at + gap + 1 : at + 14] for at in range(len(side) - 13)}
+            for side in sides
+        )
+        if a & b:
+            return True
+    return False
+
+
+def expected_findings(docs, items, passages=True):
     def plain(text):
-        return shingle_set(re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower()))
+        return shingle_set(folded(text))
 
-    sets = [(item_id, plain(text)) for item_id, text in items if plain(text)]
+    sets = [(item_id, plain(text), text) for item_id, text in items if plain(text)]
     findings = []
     for doc_id, text, *_ in docs:
         held = plain(text)
-        shares = [(item_id, len(item & held) / len(item)) for item_id, item in sets]
-        found = [(item_id, share) for item_id, share in shares if share >= 0.75]
+        shares = [(item_id, len(item & held) / len(item), whole) for item_id, item, whole in sets]
+        found = [
+            (item_id, share)
+            for item_id, share, whole in shares
+            if share >= 0.75 or (passages and share and share_a_passage(text, whole))
+        ]
         ids = sorted({item_id for item_id, _ in found} - {None})
         findings.append((doc_id, bool(found), ids, max((s for _, s in found), default=None)))
     return findings
@@ -50,10 +72,27 @@ def test_items_of_all_sizes_are_found_down_to_the_threshold(spark, monkeypatch,
         texts += [reworded(chance, item, chance.randint(0, len(words) // 14)) for _ in range(6)]
         texts.append(" ".join([*words[len(words) // 2 :], "apart", *words[: len(words) // 2 + 4]]))
     texts = [f"{prose(chance, 50)}\n{text}\n{prose(chance, 300)}" for text in texts]
-    expected = expected_findings(enumerate(texts), list(enumerate(items)))
+    expected = expected_findings(enumerate(texts), list(enumerate(items)), passages=False)
     assert 40 < sum(row[1] for row in expected) < len(texts) - 20
-    found = contamination(documents(spark, texts), frame(spark, ITEM_COLUMNS, enumerate(items)))
-    assert bag(found) == bag(expected)
+    docs, benchmark = documents(spark, texts), frame(spark, ITEM_COLUMNS, enumerate(items))
+    assert bag(contamination(docs, benchmark, passage_words=None)) == bag(expected)
+    with_passages = expected_findings(enumerate(texts), list(enumerate(items)))
+    assert bag(contamination(docs, benchmark)) == bag(with_passages)
+
+
+def test_a_part_of_an_item_and_an_item_with_one_changed_word_are_leaks(spark):
+    chance = random.Random(23)
+    long, short = prose(chance, 60).split(), prose(chance, 15).split()
+    # Cut and corrupted on purpose; all of it is made up for the test.
+    clean = [long[20:32], [*long[:6], "other", *long[7:13]], [*long[:7], "x", "y", *long[9:16]]]
+    leaks = [long[:13], long[20:33], long[-13:], long[10:43]]
+    for at in range(len(short)):
+        for change in ([], ["other"], ["other", short[at]]):
+            leaks.append([*short[:at], *change, *short[at + 1 :]])
+    texts = [f"before {' '.join(part)} after" for part in clean + leaks]
+    benchmark = frame(spark, ITEM_COLUMNS, enumerate(map(" ".join, (long, short))))
+    kept = drop_contaminated(documents(spark, texts), benchmark)
+    assert bag(kept) == bag(enumerate(texts[: len(clean)]))
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -10,7 +10,9 @@ products, each of the k best new ones is among the first n + k rules of its best
 stands before it there is either owned or better.
 
 Products that were only ever bought together, as in giant orders, are *twins*: they have the same
-rules, scores and owners. The first of them stands for all until each buyer's best are known.
+rules, scores and owners. The first of them stands for all while the rules are learned.
+
+Buyers, orders and products travel as numbers, and only the final lists get their ids back.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from starloom.operators.baskets import Baskets, set_digest
 from starloom.operators.frames import union_all
 from starloom.operators.joins import skew_join
-from starloom.operators.ranking import rank_within
+from starloom.operators.keys import short_key
+from starloom.operators.ranking import rank_all, rank_within
 from starloom.operators.star import Star
 from starloom.sources.scratch import materialize
 
@@ -30,6 +33,15 @@ _BUYER = "customer_unique_id"
 # With this many orders of an anchor, half of what they hold besides is believed.
 SHRINKAGE_ORDERS = 20
 
+# Rules are sent to the buyers in pages of so many. The first page is the first tier.
+_PAGE_RULES = 16
+
+# A buyer meets up to about depth² rules. Beyond this depth, many tasks share them.
+ONE_TASK_DEPTH = 512
+
+# The ids of about so many products are broadcast. Offers of the others are shuffled to theirs.
+POPULAR_PRODUCTS = 100_000
+
 
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
     """For each buyer with a purchase, ``count`` products they have not bought, best first."""
@@ -41,74 +53,114 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 
     A buyer's list is short only if they own nearly every product that was ever sold.
     """
-    purchases = purchases.select(_BUYER, "order_id", "product_id").dropna().distinct()
-    purchases = materialize(purchases, "purchases")
-    twins = _first_twins(purchases, count)
-    leaders = twins.where("twin = product_id").select("product_id")
-    purchases = materialize(skew_join(purchases, leaders, "product_id"), "purchases")
-    owned = materialize(purchases.select(_BUYER, "product_id").distinct(), "owned")
-    offers = _offers(owned, _rules(Baskets(purchases, "order_id")), count)
-    new = (
-        union_all([offers, owned])
-        .groupBy(_BUYER, "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where("NOT is_owned")
-    )
-    with_twins = skew_join(_best(new, count), twins, "product_id")
-    return _best(with_twins.withColumn("product_id", F.col("twin")), count)
-
-
-def _first_twins(purchases: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` of each set of twins, as ``twin`` beside the ``product_id`` that leads.
-
-    Twins tie and are ranked by id, so no later one can be among a buyer's best.
+    purchases = materialize(purchases.select(_BUYER, "order_id", "product_id").dropna(), "bought")
+    accounts = materialize(purchases.select(_BUYER).distinct(), "accounts")
+    catalog = materialize(purchases.select("product_id").distinct(), "catalog")
+    buyer, key = short_key(accounts).alias("buyer"), short_key(catalog).alias("key")
+    basket = short_key(purchases.select("order_id").distinct()).alias("basket")
+    keyed = materialize(purchases.select(buyer, basket, key).distinct(), "keyed")
+    twins = _first_twins(keyed, catalog.select(key, "product_id"), count)
+    numbers = twins.select("key", "product", F.expr("product = leader AS leads"))
+    numbered = materialize(skew_join(keyed, numbers, "key").drop("key"), "numbered")
+    leaders = numbered.where("leads").selectExpr("basket", "product AS product_id")
+    rules = _rules(Baskets(leaders, "basket"), twins)
+    owned = materialize(numbered.select("buyer", "product").distinct(), "owned")
+    best = _best_new(owned, accounts.select(buyer, _BUYER), rules, count)
+    return _with_ids(best, twins, rules).select(_BUYER, "position", "product_id", "score")
+
+
+def _first_twins(purchases: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` of each set of twins, with the numbers of ``product`` and ``leader``.
+
+    Twins tie and are ranked by id, so no later one can be among a buyer's best. The numbers sort as
+    the ids do, and so break ties alike.
     """
     in_order = Window.partitionBy("orders").orderBy("product_id")
     firsts = (
-        purchases.groupBy("product_id")
-        .agg(set_digest(_BUYER, "order_id").alias("orders"))
+        purchases.groupBy("key")
+        .agg(set_digest("buyer", "basket").alias("orders"))
+        .join(catalog, "key")
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= count)
     )
-    leader = F.min("product_id").over(in_order)
-    return materialize(firsts.select(leader, "product_id").toDF("product_id", "twin"), "twins")
-
+    ranked = rank_all(firsts, [F.col("product_id")]).withColumnRenamed("position", "product")
+    leader = F.min("product").over(in_order).alias("leader")
+    return materialize(ranked.select("key", "product_id", "product", leader), "twins")
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
-    position = F.row_number().over(best_first).alias("position")
-    return scored.select(_BUYER, position, "product_id", "score").where(F.col("position") <= count)
 
-
-def _rules(orders: Baskets) -> DataFrame:
-    """All rules as (anchor, product_id, score), with their ``place`` and ``tier`` per anchor."""
+def _rules(orders: Baskets, twins: DataFrame) -> DataFrame:
+    """Each ``page`` of an anchor's (product, score), with its first ``place`` and its ``tier``."""
     both_ways = "stack(2, product_a, baskets_a, product_b, product_b, baskets_b, product_a)"
     anchored = (
         orders.repeated_pairs()
-        .selectExpr("shared", f"{both_ways} AS (anchor, orders, product_id)")
-        .selectExpr("anchor", "product_id", f"shared / (orders + {SHRINKAGE_ORDERS}) AS score")
+        .selectExpr("shared", f"{both_ways} AS (anchor, orders, leader)")
+        .selectExpr("anchor", "leader", f"shared / (orders + {SHRINKAGE_ORDERS}) AS score")
     )
     share = F.col("basket_count") / max(orders.sizes.count(), 1)
-    general = orders.products.select("product_id", share.alias("score"))
-    rules = materialize(union_all([anchored, general]), "rules")
-    placed = rank_within(rules, "anchor", [F.desc("score"), F.asc("product_id")])
-    return materialize(placed.withColumn("tier", _tier("place")), "placed")
+    general = orders.products.select(F.col("product_id").alias("leader"), share.alias("score"))
+    rules = skew_join(union_all([anchored, general]), twins.select("leader", "product"), "leader")
+    rules = materialize(rules.drop("leader"), "rules")
+    placed = rank_within(rules, "anchor", [F.desc("score"), F.asc("product")])
+    first = (F.col("place") - (F.col("place") - 1) % _PAGE_RULES).alias("place")
+    page = F.collect_list(F.struct("product", "score")).alias("page")
+    pages = placed.groupBy("anchor", first).agg(page)
+    return materialize(pages.withColumn("tier", _tier("place")), "pages")
+
 
+def _best_new(owned: DataFrame, accounts: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Each of the ``accounts`` with the ``count`` best products that it doesn't own.
 
-def _offers(owned: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """The rules that apply to each buyer, down to the depth that can hold a ``count``-th best."""
-    buyers = owned.groupBy(_BUYER).agg((F.count("*") + count).alias("depth"))
-    anchored = skew_join(owned.withColumnRenamed("product_id", "anchor"), buyers, _BUYER)
+    Pages are opened only in the task that ranks their buyer, so single offers are not shuffled.
+    Those of a buyer of very many products are opened first, and spread by product.
+    """
+    buyers = owned.groupBy("buyer").agg((F.count("*") + count).alias("depth"))
+    buyers = materialize(buyers, "buyers")
+    is_deep = F.col("depth") > ONE_TASK_DEPTH
+    best_first = Window.partitionBy("buyer").orderBy(F.desc("score"), "product")
+
+    def best(pages: DataFrame) -> DataFrame:
+        return (
+            pages.select("buyer", F.inline("page"))
+            .groupBy("buyer", "product")
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+            .where("NOT is_owned")
+            .withColumn("position", F.row_number().over(best_first))
+            .where(F.col("position") <= count)
+            .join(accounts.hint("merge"), "buyer")
+        )
+
+    # Pages compress very well. A given number of partitions keeps them from being merged as small.
+    tasks = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = _offers(owned, buyers.where(~is_deep), rules).repartition(tasks, "buyer")
+    return best(usual).union(best(_offers(owned, buyers.where(is_deep), rules)))
+
+
+def _with_ids(best: DataFrame, twins: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``product_id``. Most offers are of the products sold most, whose ids are broadcast."""
+    ids = twins.select("product", "product_id")
+    charted = rules.where(F.isnull("anchor") & (F.col("place") <= POPULAR_PRODUCTS))
+    popular = ids.join(charted.select(F.inline("page")), "product", "left_semi")
+    popular = F.broadcast(materialize(popular, "popular"))
+    others = skew_join(best.join(popular, "product", "left_anti"), ids, "product")
+    return best.join(popular, "product").unionByName(others)
+
+
+def _offers(owned: DataFrame, buyers: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pages that apply to ``buyers`` down to their depth, and what they own without a score."""
+    anchored = skew_join(owned.withColumnRenamed("product", "anchor"), buyers, "buyer")
     tiers = F.explode(F.sequence(F.lit(0), _tier("depth")))
     wanted = union_all([anchored, buyers]).withColumn("tier", tiers)
-    # Everybody meets the first 16 general rules, so these go to the buyers as one small array.
+    # Everybody meets the first page of general rules, so it goes to the buyers without a join.
     bestsellers = F.isnull("anchor") & (F.col("tier") == 0)
-    chart = rules.where(bestsellers).agg(F.collect_list(F.struct("product_id", "score", "place")))
-    offers = [
-        buyers.select("*", F.inline(chart.scalar())),
-        skew_join(wanted.where(~bestsellers), rules, ["anchor", "tier"], nulls_match=True),
+    chart = rules.where(bestsellers).select("page").scalar()
+    met = skew_join(wanted.where(~bestsellers), rules, ["anchor", "tier"], nulls_match=True)
+    unscored = F.expr("array(struct(anchor AS product, double(NULL) AS score))")
+    pages = [
+        buyers.withColumn("page", chart),
+        met.where("place <= depth"),
+        anchored.withColumn("page", unscored),
     ]
-    return union_all(offers).where("place <= depth").select(_BUYER, "product_id", "score")
+    return union_all(pages).select("buyer", "page")
 
 
 def _tier(place: str) -> Column:

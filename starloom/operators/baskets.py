@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import left_join_few, skew_join
+from starloom.operators.keys import short_key
 from starloom.sources.scratch import materialize
 
 # A tile pairs about this many products with as many others.
@@ -30,8 +31,7 @@ def set_digest(*columns: str) -> Column:
 class Baskets:
     """Which products lie in which baskets, stored once under compact numeric keys.
 
-    - ``held``: the distinct ``basket_id`` and ``product_id``.
-    - ``sizes``: each ``basket_id`` with its key ``basket`` and its ``size``.
+    - ``sizes``: each ``basket`` with its ``size``.
     - ``products``: each ``product_id`` with its key ``product``, its ``basket_count``, its
       ``weight`` (the other products in its baskets, repeats included) and its ``largest`` basket
       as (size, basket).
@@ -42,20 +42,25 @@ class Baskets:
     def __init__(self, rows: DataFrame, basket_id: str, tile_side: int = TILE_SIDE) -> None:
         """The column ``basket_id`` groups ``product_id``. Nulls and repeats are ignored."""
         self._tile_side = tile_side
-        held = rows.selectExpr(f"{basket_id} AS basket_id", "product_id").dropna().distinct()
-        self.held = materialize(held, "held")
-        sizes = self.held.groupBy("basket_id").agg(F.count("*").alias("size"))
-        sizes = sizes.withColumn("basket", F.monotonically_increasing_id())
-        self.sizes = materialize(sizes, "sizes")
-        sized = skew_join(self.held, self.sizes, "basket_id")
-        products = sized.groupBy("product_id").agg(
+        rows = rows.selectExpr(f"{basket_id} AS basket_id", "product_id").dropna()
+        catalog = materialize(rows.select("product_id").distinct(), "catalog")
+        product_key = short_key(catalog).alias("product_key")
+        basket_key = short_key(rows.select("basket_id").distinct()).alias("basket_key")
+        held = materialize(rows.select(basket_key, product_key).distinct(), "held")
+        sizes = held.groupBy("basket_key").agg(F.count("*").alias("size"))
+        sizes = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()), "sizes")
+        self.sizes = sizes.drop("basket_key")
+        sized = materialize(skew_join(held, sizes, "basket_key").drop("basket_key"), "sized")
+        products = sized.groupBy("product_key").agg(
             F.count("*").alias("basket_count"),
             F.sum(F.col("size") - 1).alias("weight"),
             F.max(F.struct("size", "basket")).alias("largest"),
         )
+        products = catalog.select("product_id", product_key).join(products, "product_key")
         products = products.withColumn("product", F.monotonically_increasing_id())
-        self.products = materialize(products, "products")
-        shared = skew_join(sized.where("size > 1"), self.products, "product_id")
+        products = materialize(products, "products")
+        self.products = products.drop("product_key")
+        shared = skew_join(sized.where("size > 1"), products, "product_key")
         contents = shared.select("basket", "size", "product", "weight", "largest")
         self.contents = materialize(contents, "contents")
 
@@ -170,13 +175,15 @@ class Baskets:
             return rows.groupBy("basket").agg(F.ceil(F.count("*") / self._tile_side).alias(name))
 
         def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return skew_join(rows, grid, "basket").selectExpr(
+            tiled = left_join_few(rows, grid, "basket").fillna(1, ["tile_rows", "tile_columns"])
+            return tiled.selectExpr(
                 *rows.columns,
                 f"pmod(xxhash64({', '.join(rows.columns)}), {own}s) AS {own}",
                 f"explode(sequence(0L, {other}s - 1)) AS {other}",
             )
 
         grid = bands(left, "tile_rows").join(bands(right, "tile_columns"), "basket")
+        grid = materialize(grid.where("tile_rows > 1 OR tile_columns > 1"), "grid")
         return placed(left, "tile_row", "tile_column").join(
             placed(right, "tile_column", "tile_row").hint("shuffle_hash"),
             ["basket", "tile_row", "tile_column"],

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +40,35 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    size: int
+
+
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    """What ``work`` shuffles if no table is small enough to broadcast, by an event log of it."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+                work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Shuffled(
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+    )

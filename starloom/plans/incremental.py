@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import sieve
 from starloom.operators.marts import (
     FACT,
     FACT_ORDERS_SQL,
@@ -92,10 +93,17 @@ def new_facts(
     applied: frozenset[str],
     pair: Callable[[DataFrame, DataFrame], DataFrame] = fact_from_raw,
 ) -> DataFrame:
-    """The facts with a row from outside the ``applied`` loads. No history is read for no rows."""
+    """The facts with a row from outside the ``applied`` loads. No history is read for no rows.
+
+    The history is sieved by the order ids of the new rows, so that little else of it is shuffled.
+    """
     new_orders, new_items = (rows_outside(warehouse, table, applied) for table in (orders, items))
+    if not applied:
+        return pair(new_orders, new_items)
     old_items = rows_outside(warehouse, items, set(items.folders) - applied)
-    return pair(warehouse.read(orders), new_items).union(pair(new_orders, old_items))
+    their_orders = sieve(new_items, "order_id")(warehouse.read(orders))
+    their_items = sieve(new_orders, "order_id")(old_items)
+    return pair(their_orders, new_items).union(pair(new_orders, their_items))
 
 
 def rows_outside(warehouse: Warehouse, table: Table, loads: Collection[str]) -> DataFrame:

@@ -26,6 +26,9 @@ from starloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Most bytes of a table are random ids in text form, which the default codec cannot shrink.
+_CODEC = "zstd"
+
 
 class Warehouse:
     """The tables and views under one location."""
@@ -84,7 +87,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Write rows meant for a table. Readers don't see them until they are published."""
         folder = self._new_folder(name)
-        rows.write.parquet(folder.uri, partitionBy=partition_by)
+        rows.write.parquet(folder.uri, partitionBy=partition_by, compression=_CODEC)
         return _describe(rows, folder, partition_by)
 
     def write_load(self, name: str, rows: DataFrame, load_id: str) -> Table:
@@ -104,7 +107,7 @@ class Warehouse:
         folder, levels = self._new_folder(name), ["set_aside", partition_by]
         order = [*levels, sort_by] if sort_by else levels
         marked = rows.withColumn("set_aside", set_aside).sortWithinPartitions(order)
-        marked.write.parquet(folder.uri, partitionBy=levels)
+        marked.write.parquet(folder.uri, partitionBy=levels, compression=_CODEC)
         return (
             _describe(rows, (folder / "set_aside=false").create(), partition_by),
             _describe(rows, (folder / "set_aside=true").create(), partition_by),

@@ -8,6 +8,8 @@ from starloom.plans.publish import ORPHANED_FACTS
 from starloom.plans.release import fact_outcomes, release_deliveries, release_facts
 from starloom.quality.gates import orphan_counts
 from tests.compare import rows
+from tests.history import HISTORY_ORDERS, fill_history
+from tests.plans import shuffled_by
 from tests.samples import SECOND, customer, fill, item, lines_frame, order, product, staged
 from tests.stops import Stopped, StoppingWarehouse
 
@@ -45,3 +47,22 @@ def test_each_fact_is_released_once_and_no_orphan_is_ever_seen(spark, warehouse,
     published = list(map(warehouse.stored, outputs))
     release_deliveries(warehouse, lines_frame(spark, first))
     assert list(map(warehouse.stored, outputs)) == published
+
+
+def test_a_small_delivery_shuffles_none_of_the_history(spark, warehouse):
+    fill_history(warehouse)
+    release_facts(warehouse)
+    lines = lines_frame(
+        spark,
+        staged("orders", order("new", "new")),
+        staged("order_items", item("new", "p5"), item("o7", "p7"), item("o8", "unlisted")),
+        staged("customers", customer("new"), customer("c1"), customer("c2", city=None)),
+    )
+    moved = shuffled_by(spark, lambda: release_deliveries(warehouse, lines))
+    assert 0 < moved.rows < HISTORY_ORDERS / 10
+    counts = [warehouse.table(name).count() for name in (FACT, DIM_CUSTOMER, ORPHANED_FACTS)]
+    assert counts == [HISTORY_ORDERS + 2, HISTORY_ORDERS + 2, 1]
+
+    warehouse.replace(DIM_CUSTOMER, warehouse.snapshot(DIM_CUSTOMER).limit(1))
+    release_facts(warehouse)
+    assert warehouse.table(DIM_CUSTOMER).count() == HISTORY_ORDERS + 2

@@ -75,10 +75,13 @@ def backfill(warehouse: Warehouse, start: date, end: date) -> None:
     """
     orders, items = (warehouse.stored(f"raw.{table}") for table in FACT_SOURCES)
     before = Provenance.of(warehouse)
-    sources = warehouse.read(orders), warehouse.read(items)
+    # An order's versions can differ in their dates, so all of them pass if one is in the range.
+    dated = warehouse.read(orders).withColumn("order_date", F.to_date("order_purchase_timestamp"))
+    concerned = sieve(dated.where(_within([(start, end)])), "order_id")
+    sources = concerned(warehouse.read(orders)), concerned(warehouse.read(items))
     if before.latest_only:
         changes = (rows_outside(warehouse, table, before.appended) for table in (orders, items))
-        facts = latest_facts(*sources, *changes)
+        facts = latest_facts(*sources, *map(concerned, changes))
     else:
         facts = fact_from_raw(*sources)
     is_current = before.loads.issuperset(orders.folders + items.folders)

@@ -16,6 +16,8 @@ from starloom.plans.publish import publish_gated
 from starloom.plans.upkeep import FACTS_BY_PHASE_SQL, run_fact_clustering_upkeep
 from starloom.sources.warehouse import Warehouse
 from tests.compare import assert_same, duck, rows
+from tests.history import HISTORY_ORDERS, fill_history
+from tests.plans import shuffled_by
 from tests.samples import SECOND, customer, fill, item, lines_frame, order, product, staged
 
 
@@ -61,3 +63,16 @@ def test_writers_that_open_the_warehouse_later_keep_the_clustering(spark, wareho
     for rebuild in (publish_gated, build.rebuild_fact):
         rebuild(later)
         assert_clustered(later)
+
+
+def test_a_backfill_of_a_merged_fact_shuffles_only_the_orders_of_its_range(spark, warehouse):
+    fill_history(warehouse)
+    build.rebuild_fact(warehouse, clustered=True)
+    redated = staged("orders", order("o0", bought="2017-08-10 12:00:00"), order("o1"))
+    append_raw(warehouse, lines_frame(spark, redated), ["orders"])
+    merge_fact(warehouse)
+    merged = warehouse.snapshot(FACT)
+    moved = shuffled_by(spark, lambda: backfill(warehouse, date(2017, 6, 1), date(2017, 6, 30)))
+    assert 0 < moved.rows < HISTORY_ORDERS / 10
+    assert_same(warehouse.snapshot(FACT), merged)
+    assert rows(merged.where("month(order_date) = 6").select("order_id")) == [("o1",)]

@@ -8,6 +8,8 @@ all products that lie in the same ones. The pairings that remain are cut into ti
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,24 +139,33 @@ class Baskets:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The ``score`` of each linked ``product``, a link weighing as many baskets as it shares.
 
-        Scores flow from products into baskets and back, which is linear in the contents. A product
-        thereby gets its own share back from each of its baskets; a private basket with a negative
-        gain takes that away again.
+        Scores flow from products into baskets and back, which is linear in the contents. Baskets
+        are dealt into blocks of bounded size, and a product exchanges one number with each of its
+        blocks, however many baskets it has there. A basket too large for a block goes by joins.
         """
-        linked = self.products.where("weight > 0")
-        start = 1 / max(linked.count(), 1)
-        private = self.contents.groupBy("product", "weight").count()
-        private = private.selectExpr("~product AS basket", "product", "weight", "-count AS gain")
-        links = self.contents.selectExpr("basket", "product", "weight", "1L AS gain").union(private)
-        links = materialize(links, "links")
-        scores = linked.select("product", F.lit(start).alias("score"))
-        given = F.sum(F.col("score") / F.col("weight")).alias("pooled")
-        received = F.sum(F.col("gain") * F.col("pooled"))
-        taken = ((1 - damping) * start + damping * received).alias("score")
+        start = 1 / max(self.products.where("weight > 0").count(), 1)
+        load, spark = self._tile_side**2, self.contents.sparkSession
+        blocks = max(self.contents.count() // load + 1, spark.sparkContext.defaultParallelism)
+        giant = F.col("size") > load
+        block = F.when(~giant, F.pmod(F.hash("basket"), F.lit(blocks)))
+        dealt = self.contents.withColumn("block", block)
+        routes = dealt.groupBy("product", "weight").agg(F.collect_set("block").alias("blocks"))
+        routes = materialize(routes, "routes")
+        links = dealt.where(~giant).select("block", "basket", "product")
+        giants = self.contents.where(giant).select("basket", "product")
+        has_giants = not giants.isEmpty()
+
+        scores = routes.select("product", F.lit(start).alias("score"))
+        taken = ((1 - damping) * start + damping * F.sum("received")).alias("score")
         for iteration in range(1, iterations + 1):
-            pools = skew_join(links, scores, "product").groupBy("basket").agg(given)
-            scores = skew_join(links, pools, "basket").groupBy("product").agg(taken)
-            if iteration % _ITERATIONS_PER_WRITE == 0:
+            shares = scores.join(routes.hint("shuffle_hash"), "product")
+            shares = shares.selectExpr("product", "blocks", "score / weight AS share")
+            received = _flow_in_blocks(links, shares, blocks)
+            if has_giants:
+                received = received.union(_flow_by_joins(giants, shares))
+            scores = received.groupBy("product").agg(taken)
+            # Shares that are used twice would double the plan with each iteration.
+            if has_giants or iteration % _ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores, "scores")
         return scores
 
@@ -188,3 +199,28 @@ class Baskets:
             placed(right, "tile_column", "tile_row").hint("shuffle_hash"),
             ["basket", "tile_row", "tile_column"],
         )
+
+
+def _flow_in_blocks(links: DataFrame, shares: DataFrame, blocks: int) -> DataFrame:
+    """For each block, what each ``product`` has ``received`` from the others in its baskets."""
+
+    # Nested, so that it is sent whole to executors that don't have this package.
+    def flow(held: pa.Table, sent: pa.Table) -> pa.Table:
+        sent = sent.sort_by("product")
+        product = np.searchsorted(sent["product"].to_numpy(), held["member"].to_numpy())
+        _, basket = np.unique(held["basket"].to_numpy(), return_inverse=True)
+        given = sent["share"].to_numpy()[product]
+        received = np.bincount(product, np.bincount(basket, given)[basket] - given)
+        return pa.table({"product": sent["product"], "received": received})
+
+    held = links.toDF("home", "basket", "member").repartitionById(blocks, "home")
+    sent = shares.selectExpr("explode(blocks) AS block", "product", "share")
+    both = held.groupBy("home").cogroup(sent.repartitionById(blocks, "block").groupBy("block"))
+    return both.applyInArrow(flow, "product long, received double")
+
+
+def _flow_by_joins(links: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each basket, what each ``product`` has ``received`` from the others in it."""
+    given = skew_join(links, shares.select("product", "share"), "product")
+    pools = given.groupBy("basket").agg(F.sum("share").alias("pooled"))
+    return skew_join(given, pools, "basket").selectExpr("product", "pooled - share AS received")

@@ -16,7 +16,7 @@ from starloom.plans.results import serve_revenue_by_customer
 from starloom.quality import gates, links
 from starloom.reports import buyers, dashboard, fulfilment, payments, revenue
 from tests.compare import rows
-from tests.plans import AT_SCALE, plan_of, settings
+from tests.plans import AT_SCALE, plan_of, settings, shuffled_by
 from tests.samples import JULY, fill, item, order
 
 
@@ -128,3 +128,11 @@ def test_two_giant_baskets_that_share_their_products_are_never_paired(spark):
         ("b", 2, "1"),
         ("b", 3, "10"),
     ]
+
+
+def test_a_round_of_page_rank_shuffles_scores_and_not_baskets(spark):
+    sold = spark.range(60_000).selectExpr("id div 3 AS order_id", "string(id % 50) AS product_id")
+    baskets, scores = Baskets(sold, "order_id"), []
+    moved = shuffled_by(spark, lambda: scores.extend(baskets.page_rank(5, 0.85).collect()))
+    assert [row.score for row in scores] == pytest.approx([1 / 50] * 50)
+    assert 0 < moved.rows < 2 * 60_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import versions
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import sieve, skew_join
 from starloom.operators.marts import FACT, FACTS_OF_SQL, latest_facts
 from starloom.operators.parsing import LOADED_VERSIONS_SQL, loaded_rows
 from starloom.plans.incremental import growing_warehouse, rows_outside
@@ -85,8 +85,11 @@ def _recompute_orders(
 ) -> Table:
     """Write the fact with the facts of some orders computed anew, and return it for publishing."""
     touched = materialize(order_ids.distinct(), "touched")
-    their_orders = materialize(skew_join(orders, touched, "order_id", "left_semi"), "orders")
-    their_items = materialize(skew_join(items, touched, "order_id", "left_semi"), "items")
+    concerned = sieve(touched, "order_id")
+    their_orders = skew_join(concerned(orders), touched, "order_id", "left_semi")
+    their_orders = materialize(their_orders, "orders")
+    # The few other items that pass the sieve find no order to make a fact with.
+    their_items = concerned(items)
 
     def merged(stored: DataFrame) -> DataFrame:
         untouched = skew_join(stored, touched, "order_id", "left_anti")

@@ -15,6 +15,8 @@ from starloom.plans.publish import publish_gated
 from starloom.quality.drift import fact_drift
 from starloom.sources.warehouse import Warehouse
 from tests.compare import assert_same, rows
+from tests.history import HISTORY_ORDERS, fill_history
+from tests.plans import shuffled_by
 from tests.samples import (
     JULY,
     SECOND,
@@ -258,3 +260,15 @@ def test_drift_is_found_where_only_a_value_differs(shop):
     assert fact_drift(stored, build.staged_facts(shop)).isEmpty()
     changed = stored.replace({"june": "other"}, subset=["order_id"])
     assert rows(fact_drift(stored, changed)) == [(date(2017, 6, 1), 1, 1)]
+
+
+def test_a_merge_shuffles_only_the_orders_that_it_touches(spark, warehouse):
+    fill_history(warehouse)
+    build.rebuild_fact(warehouse)
+    resent = staged("orders", order("o0", status="shipped"))
+    lines = lines_frame(spark, resent, staged("order_items", item("o0", position=2)))
+    append_raw(warehouse, lines, ["orders", "order_items"])
+    moved = shuffled_by(spark, lambda: merge_fact(warehouse))
+    assert 0 < moved.rows < HISTORY_ORDERS / 10
+    statuses = warehouse.table(FACT).groupBy("order_status").count()
+    assert rows(statuses) == [("placed", HISTORY_ORDERS - 1), ("shipped", 2)]

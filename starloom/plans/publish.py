@@ -37,7 +37,8 @@ def publish_gated(warehouse: Warehouse) -> None:
     customers, products = concurrently(spark, writes)
     dimensions = {"customer": warehouse.read(customers), "product": warehouse.read(products)}
 
-    flagged = with_month(gates.flag_orphans(star.fact, dimensions), "order_date")
+    sources = {"customer": star.raw("orders"), "product": star.raw("order_items")}
+    flagged = with_month(gates.flag_orphans(star.fact, dimensions, sources), "order_date")
     orphaned = F.col("orphaned_customer") | F.col("orphaned_product")
     key = clustering_key(warehouse, FACT)
     candidate, orphans = warehouse.write_split(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import left_join_few
 from starloom.operators.star import STAR_SQL, Star
+from starloom.sources.scratch import materialize
 
 
 class GateFailed(RuntimeError):
@@ -62,13 +63,23 @@ def orphan_counts(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFram
     )
 
 
-def flag_orphans(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Each fact once, with a flag such as ``orphaned_product`` for each dimension."""
+def flag_orphans(
+    fact: DataFrame, dimensions: dict[str, DataFrame], sources: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Each fact once, with a flag such as ``orphaned_product`` for each dimension.
+
+    The missing ids are found first, and as long as they are few, the facts are not shuffled. To
+    spare a pass over the fact, ``sources`` can name, by subject, a table with all ids that it uses.
+    """
+    flagged = fact
     for subject, dimension in dimensions.items():
         key, flag = f"{subject}_id", f"orphaned_{subject}"
-        known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        fact = skew_join(fact, known, key, "left").withColumn(flag, F.isnull(flag))
-    return fact
+        used = (sources or {}).get(subject, fact).selectExpr(key, f"true AS {flag}")
+        ids = used.union(dimension.selectExpr(key, "false")).groupBy(key)
+        missing = materialize(ids.agg(F.bool_and(flag).alias(flag)).where(flag), "missing")
+        orphaned = F.isnull(key) | F.isnotnull(flag)
+        flagged = left_join_few(flagged, missing, key).withColumn(flag, orphaned)
+    return flagged
 
 
 def star_checks(star: Star) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.operators import staging
+from starloom.operators import joins, staging
 from starloom.operators.marts import DIM_CUSTOMER, DIM_DATE, FACT
 from starloom.plans import runs
 from starloom.plans.publish import ORPHANED_FACTS, publish_gated
@@ -10,6 +10,8 @@ from starloom.plans.refresh import refresh
 from starloom.plans.runs import Run, RunFailed, run_history
 from starloom.quality.gates import GateFailed
 from tests.compare import rows
+from tests.history import HISTORY_ORDERS, fill_history
+from tests.plans import shuffled_by
 from tests.samples import customer, fill, item, order, payment, product
 from tests.stops import Stopped, StoppingWarehouse
 
@@ -124,3 +126,18 @@ def test_a_stop_between_the_switches_leaves_whole_tables_and_the_next_run_finish
     assert rows(shop.table(FACT).select("customer_id")) == [("c1",)] * 2
     publish_gated(shop)
     assert rows(shop.table(FACT).select("customer_id")) == [("c2",)] * 2
+
+
+def test_facts_are_not_shuffled_to_flag_a_few_orphans(spark, warehouse, monkeypatch):
+    fill_history(warehouse, items_each=20)
+    fill(warehouse, products=[product(f"p{at}") for at in range(2, HISTORY_ORDERS)])
+    facts = 20 * HISTORY_ORDERS
+    moved = shuffled_by(spark, lambda: publish_gated(warehouse))
+    # Once to their orders, and once to their months.
+    assert 2 * facts < moved.rows < 3 * facts
+    held = rows(warehouse.snapshot(ORPHANED_FACTS))
+    assert (len(held), warehouse.table(FACT).count()) == (40, facts - 40)
+
+    monkeypatch.setattr(joins, "FEW_ROWS", 1)
+    publish_gated(warehouse)
+    assert rows(warehouse.snapshot(ORPHANED_FACTS)) == held

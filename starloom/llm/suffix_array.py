@@ -60,6 +60,8 @@ def remove_repeated_bytes(
 def later_windows(texts: Sequence[bytes], window: int) -> np.ndarray:
     """Flag the windows that equal an earlier one. They are its neighbours in the suffix array."""
     index = BlockwiseSuffixArray(texts, window)
+    if not len(index.suffixes):
+        return np.zeros(0, bool)
     prefixes = sliding_window_view(np.frombuffer(index.data, np.uint8), window)
     later = np.zeros(len(index.data), bool)
     for bucket in index.sorted_buckets():

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import repeats, suffix_array, suffix_tree
@@ -68,6 +68,7 @@ def test_the_buckets_form_a_sorted_suffix_array(texts, depth, bucket_size):
 
 @settings(deadline=None)
 @given(BYTE_TEXTS, st.sampled_from([1, 7, 33, 100]))
+@example([b"a"], 100)
 def test_the_suffix_array_flags_the_later_windows(texts, window):
     assert suffix_array.later_windows(texts, window).tolist() == sum(later_flags(texts, window), [])
 

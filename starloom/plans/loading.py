quarantine_release: read lines and history once for all deliveries

Symptom: Every delivery scanned all staged lines four times, and all earlier orders and items again.
Evidence: On 0.10 GB, 499,113 staged lines cost 8.9M rows in 21 scans, and stored orders and items 12.3M rows, before the run hit the driver's memory limit in the last delivery.
Fix: Parse and write all deliveries together but publish them in turn, and copy out once the earlier orders and items that they can pair with. Judging, gates and publication still run per delivery.
Effect: at 1 GB of input CPU 1345 -> 1213 s, shuffle 4.08 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 8.03 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5159 -> 4590 s, shuffle 27.89 -> 27.98 GB, spill 0.00 -> 0.00 GB, read 78.24 -> 49.71 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1346 -> 1149 s, shuffle 3.95 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 7.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,7 +7,7 @@ that it rejects go to the table of the same name in the quarantine layer.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -71,12 +71,16 @@ def append_raw(
     lines: DataFrame,
     tables: Iterable[str] = RAW_TABLES,
     load_id: str | None = None,
-) -> None:
+    publish: bool = True,
+) -> dict[str, Table]:
     """Add lines to raw tables, as one load named ``load_id`` or else as one load per delivery.
 
     A table skips a named load that it has, and the files that it has of a delivery. So a replay or
     a restart adds nothing twice, and a late file of a known delivery is still loaded.
+
+    The loads are returned by table name. Without ``publish``, appending them is left to the caller.
     """
+    written: dict[str, Table] = {}
 
     def append(table: str) -> None:
         stored = warehouse.definition(f"raw.{table}")
@@ -88,10 +92,32 @@ def append_raw(
         if not load_id:
             parsed, load = _new_in_deliveries(warehouse, parsed, table)
         loaded, rejected = _write_parsed(warehouse, parsed, table, load)
-        warehouse.append(f"quarantine.{table}", rejected)
-        warehouse.append(f"raw.{table}", loaded)
+        for name, loads in ((f"quarantine.{table}", rejected), (f"raw.{table}", loaded)):
+            written[name] = loads
+            if publish:
+                warehouse.append(name, loads)
 
     concurrently(warehouse.spark, [partial(append, table) for table in tables])
+    return written
+
+
+def append_deliveries(
+    warehouse: Warehouse, lines: DataFrame, tables: Iterable[str]
+) -> Iterator[dict[str, Table]]:
+    """Append one delivery at each step, earliest first, and yield the loads of all deliveries.
+
+    All are parsed and written in one pass for each table, but readers see a load only in its turn.
+    """
+    times = delivery_times(lines)
+    if not times:
+        return
+    backlog = append_raw(warehouse, lines, tables, publish=False)
+    deliveries = warehouse.spark.sql("SELECT 1").select(F.explode(F.array(times))).toDF("staged_at")
+    for (delivery,) in deliveries.selectExpr(DELIVERY_ID).collect():
+        for name, loads in backlog.items():
+            others = [load for load in loads.partitions if load.partition("-")[0] != delivery]
+            warehouse.append(name, loads.with_partitions({}, replacing=others))
+        yield backlog
 
 
 def delivery_times(lines: DataFrame) -> list[Column]:

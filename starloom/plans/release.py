@@ -10,7 +10,7 @@ times come from the lineage of the raw rows, so either way gives the same result
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -23,16 +23,16 @@ from starloom.operators.marts import DIM_CUSTOMER, DIM_PRODUCT, FACT, FACT_COLUM
 from starloom.operators.parsing import LOADED_VERSIONS_SQL
 from starloom.plans.build import DIMENSION_VIEWS, MART_SOURCES
 from starloom.plans.incremental import new_facts, rows_outside
-from starloom.plans.loading import append_raw, copied_warehouse, delivery_times
+from starloom.plans.loading import append_deliveries, copied_warehouse
 from starloom.plans.monthly import add_to_months, write_by_month
-from starloom.plans.provenance import Provenance
+from starloom.plans.provenance import FACT_SOURCES, Provenance
 from starloom.plans.publish import ORPHANED_FACTS
 from starloom.plans.threads import concurrently
 from starloom.quality import gates
 from starloom.sources.definitions import INITIAL_LOAD, Table
 from starloom.sources.exports import read_lines
 from starloom.sources.schemas import key_column
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 _DIMENSIONS = {"customer": DIM_CUSTOMER, "product": DIM_PRODUCT}
@@ -41,12 +41,15 @@ _DIMENSIONS = {"customer": DIM_CUSTOMER, "product": DIM_PRODUCT}
 _STAMPS = {"formed_at": "timestamp_ntz", "published_at": "timestamp_ntz"}
 
 
-def release_facts(warehouse: Warehouse) -> None:
+def release_facts(warehouse: Warehouse, excerpts: Mapping[str, str] | None = None) -> None:
     """Publish the new and the quarantined facts whose customer and product are known by now.
 
     The others stay in the quarantine; a null id matches nothing. Both orphan gates run before
     anything is published, and the dimensions go first. So as long as the raw tables only grow,
     readers see no orphan, even after a stop. Without new loads, nothing is written.
+
+    ``excerpts`` can give, for the folders of earlier orders and items, a smaller folder to read
+    instead. It must hold all their rows that any later load pairs with.
     """
     raw = {table: warehouse.stored(f"raw.{table}") for table in MART_SOURCES}
     orders, items = raw["orders"], raw["order_items"]
@@ -56,7 +59,7 @@ def release_facts(warehouse: Warehouse) -> None:
         return
     adding = bool(applied)
     gated = warehouse.stored(FACT).folders if adding else []
-    waiting = new_facts(warehouse, orders, items, applied or frozenset(), stamped_facts)
+    waiting = _formed_facts(warehouse, orders, items, applied or frozenset(), excerpts or {})
     used = {"customer": warehouse.read(orders), "product": warehouse.read(items)}
     arrived = {subject: warehouse.read(raw[f"{subject}s"]) for subject in _DIMENSIONS}
 
@@ -89,10 +92,16 @@ def release_facts(warehouse: Warehouse) -> None:
 
 
 def release_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append the deliveries among ``lines`` in order of arrival, and release facts after each."""
-    for time in delivery_times(lines):
-        append_raw(warehouse, lines.where(F.col("staged_at") == time), MART_SOURCES)
-        release_facts(warehouse)
+    """Append the deliveries among ``lines`` in order of arrival, and release facts after each.
+
+    The lines and the earlier orders and items are read for all deliveries at once, not for each.
+    """
+    with scratch_scope():
+        excerpts = None
+        for backlog in append_deliveries(warehouse, lines, MART_SOURCES):
+            if excerpts is None:
+                excerpts = _write_excerpts(warehouse, backlog)
+            release_facts(warehouse, excerpts)
 
 
 def fact_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -120,6 +129,42 @@ def _folders(tables: Iterable[Table]) -> frozenset[str]:
     return frozenset(folder for table in tables for folder in table.folders)
 
 
+def _write_excerpts(warehouse: Warehouse, backlog: dict[str, Table]) -> dict[str, str]:
+    """Copy out the earlier orders that a backlog's items may pair with, and the other way round.
+
+    Returns the folder of the copy for each folder that it stands for. A table that only one
+    delivery would read gets none.
+    """
+    excerpts: dict[str, str] = {}
+    for table, partner in zip(FACT_SOURCES, reversed(FACT_SOURCES)):
+        stored, coming = warehouse.stored(f"raw.{table}"), backlog[f"raw.{partner}"]
+        earlier = set(stored.folders).difference(backlog[f"raw.{table}"].folders)
+        if earlier and len(coming.folders) > 1:
+            rows = sieve(warehouse.read(coming), "order_id")(warehouse.read(stored, earlier))
+            folder = (scratch_folder(warehouse.spark, "excerpt") / "rows").uri
+            rows.write.parquet(folder, compression="zstd")
+            excerpts |= dict.fromkeys(earlier, folder)
+    return excerpts
+
+
+def _formed_facts(
+    warehouse: Warehouse,
+    orders: Table,
+    items: Table,
+    applied: frozenset[str],
+    excerpts: Mapping[str, str],
+) -> DataFrame:
+    """The facts that the loads not yet ``applied`` complete. Such a load is always read whole."""
+
+    def abridged(table: Table) -> Table:
+        folders = {excerpts.get(folder, folder) for folder in table.folders}
+        return replace(table.by_load(), partitions={folder: folder for folder in folders})
+
+    if excerpts and applied.issuperset(excerpts):
+        orders, items, applied = abridged(orders), abridged(items), applied.union(excerpts.values())
+    return new_facts(warehouse, orders, items, applied, stamped_facts)
+
+
 def _sieved(listed: dict[str, DataFrame], facts: DataFrame) -> dict[str, DataFrame]:
     """The customer and product rows that ``facts`` may refer to."""
     return {subject: sieve(facts, f"{subject}_id")(rows) for subject, rows in listed.items()}

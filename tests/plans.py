@@ -49,6 +49,19 @@ class Shuffled(NamedTuple):
 
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
     """What ``work`` shuffles if no table is small enough to broadcast, by an event log of it."""
+    tasks = _task_metrics(spark, work)
+    return Shuffled(
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+    )
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows ``work`` reads from files, by an event log of it."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, work))
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -67,8 +80,4 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return Shuffled(
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
-    )
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -9,8 +9,19 @@ from starloom.plans.release import fact_outcomes, release_deliveries, release_fa
 from starloom.quality.gates import orphan_counts
 from tests.compare import rows
 from tests.history import HISTORY_ORDERS, fill_history
-from tests.plans import shuffled_by
-from tests.samples import SECOND, customer, fill, item, lines_frame, order, product, staged
+from tests.plans import rows_read_by, shuffled_by
+from tests.samples import (
+    FIRST,
+    SECOND,
+    THIRD,
+    customer,
+    fill,
+    item,
+    lines_frame,
+    order,
+    product,
+    staged,
+)
 from tests.stops import Stopped, StoppingWarehouse
 
 
@@ -66,3 +77,54 @@ def test_a_small_delivery_shuffles_none_of_the_history(spark, warehouse):
     warehouse.replace(DIM_CUSTOMER, warehouse.snapshot(DIM_CUSTOMER).limit(1))
     release_facts(warehouse)
     assert warehouse.table(DIM_CUSTOMER).count() == HISTORY_ORDERS + 2
+
+
+def test_several_deliveries_read_the_earlier_orders_and_items_once(spark, warehouse):
+    earlier = [f"o{at}" for at in range(HISTORY_ORDERS)]
+    fill(
+        warehouse,
+        orders=list(map(order, earlier)),
+        order_items=list(map(item, earlier)),
+        customers=[customer("c1")],
+        products=[product("p1")],
+    )
+    release_facts(warehouse)
+    files = []
+    for time, reordered, added_to in ((FIRST, "o1", "o2"), (SECOND, "o2", "o3")):
+        files.append(staged("orders", order(reordered), at=time))
+        files.append(staged("order_items", item(added_to), at=time))
+    read = rows_read_by(spark, lambda: release_deliveries(warehouse, lines_frame(spark, *files)))
+    assert 2 * HISTORY_ORDERS <= read < 3 * HISTORY_ORDERS
+    formed = fact_outcomes(warehouse).selectExpr("order_id", "month(formed_at)").dropna()
+    assert rows(formed) == [("o1", 8), ("o2", 8), ("o2", 9), ("o2", 9), ("o3", 9)]
+
+
+def test_deliveries_with_odd_rows_are_written_together_but_appear_in_turn(spark, warehouse):
+    fill(
+        warehouse,
+        orders=[order("twice"), order("twice"), order("untouched"), order(None)],
+        order_items=[item("untouched"), item("early"), item(None)],
+        customers=[customer("c1"), customer(None)],
+        products=[product("p1")],
+    )
+    release_deliveries(warehouse, lines_frame(spark))
+    assert warehouse.definition(FACT) is None
+
+    lines = lines_frame(
+        spark,
+        staged("orders", order(None)),
+        staged("order_items", item(None), item("twice", None)),
+        staged("orders", order("early"), "", "too,short", at=THIRD),
+        staged("order_items", item("twice"), at=THIRD),
+    )
+    with pytest.raises(Stopped):
+        release_deliveries(StoppingWarehouse(warehouse, ORPHANED_FACTS, after=True), lines)
+    shown = ("raw.orders", "raw.order_items", "quarantine.orders", FACT, ORPHANED_FACTS)
+    assert [warehouse.table(name).count() for name in shown] == [5, 5, 0, 1, 2]
+
+    late = staged("order_items", item("early"), name="late.csv")
+    undated = staged("order_items", item("twice"), at=None, name="of_no_delivery.csv")
+    release_deliveries(warehouse, lines.union(lines_frame(spark, late, undated)))
+    assert [warehouse.table(name).count() for name in shown] == [6, 7, 1, 5, 2]
+    last_two = warehouse.stored("raw.order_items").folders[-2:]
+    assert len({folder.rpartition("/")[0] for folder in last_two}) == 1

stream_order_status: keep order versions in a built-in aggregate

Symptom: Counting orders by status took 6,498 CPU seconds a GB, 6,268 of them in Python.
Evidence: On 0.02 GB the three stateful pandas stages took 140 of 142 task seconds; they build several data frames for every order.
Fix: Spark's own aggregate lists each order's thinned versions and derives the move from them. That list grows with each batch that re-sends the order. A stream with a checkpoint of the former operator has to start over.
Effect: at 1 GB of input CPU 1761 -> 402 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8562 -> 537 s, shuffle 0.20 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1733 -> 572 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,8 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from starloom.functions.dates import month_start
 from starloom.operators import versions
@@ -69,7 +67,7 @@ def stream_order_status(
 ) -> StreamingQuery:
     """Keep the number of orders per purchase month and current status, from a stream of lines.
 
-    Each order's current version is keyed state. An order in a batch leaves the group of that
+    Each order's versions are keyed state. An order in a batch leaves the group of its current
     version and enters that of its latest, unless the batch brings only older ones.
     """
     orders = loaded_rows(lines, "orders").where("order_id IS NOT NULL")
@@ -95,28 +93,31 @@ def stream_order_status(
 
 
 def _moves(sent: DataFrame) -> DataFrame:
-    """From a stream of order versions, a 1 for each group entered and a -1 for each one left."""
-    version = sent.drop("order_id").schema
-    moves = StructType([*version[-2:]]).add("order_count", "long")
+    """From a stream of order versions, a 1 for each group entered and a -1 for each one left.
+
+    A maximum would not tell which version it has replaced. So the state lists those that an order
+    had in each batch, after thinning: at most one for each Arrow batch of lines that names it.
+    """
     lineage = ["staged_at", "file_name", "line_no"]
 
     def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Shrink a hot order before the shuffle."""
+        """Shrink a hot order before the shuffle, which also keeps its state small."""
         for frame in frames:
             yield frame.sort_values(lineage).drop_duplicates("order_id", keep="last")
 
-    def move(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        former = [tuple(state.get)] if state.exists else []
-        arrived = (tuple(row[1:]) for frame in frames for row in frame.to_numpy())
-        latest = max([*former, *arrived], key=lambda row: row[: len(lineage)])
-        if [latest] != former:
-            state.update(latest)
-            changes = [(*latest[-2:], 1), *((*left[-2:], -1) for left in former)]
-            yield pd.DataFrame(changes, columns=moves.names)
-
-    by_order = sent.mapInPandas(thinned, sent.schema).groupBy("order_id")
-    return by_order.applyInPandasWithState(
-        move, moves, version, "update", GroupStateTimeout.NoTimeout
+    # Within a stream, the current timestamp is that of the batch.
+    version = F.struct(*lineage, "month_start", "order_status", "batch_time")
+    earlier = F.filter("versions", lambda known: known["batch_time"] != F.current_timestamp())
+    return (
+        sent.mapInPandas(thinned, sent.schema)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(F.collect_list(version).alias("versions"))
+        .select(F.array_max("versions").alias("latest"), F.array_max(earlier).alias("former"))
+        .where("latest IS DISTINCT FROM former")
+        .selectExpr("stack(2, latest, 1L, former, -1L) AS (version, order_count)")
+        .where("version IS NOT NULL")
+        .select("version.month_start", "version.order_status", "order_count")
     )
 
 

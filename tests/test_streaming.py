@@ -17,7 +17,7 @@ from starloom.streaming import ingest, monitors, totals
 from starloom.streaming.batches import start_stream
 from starloom.streaming.replay import replay
 from tests.compare import rows
-from tests.plans import settings
+from tests.plans import settings, shuffled_by
 from tests.samples import (
     JULY,
     SECOND,
@@ -231,6 +231,37 @@ def test_an_order_moves_only_to_a_later_version(warehouse, feed, after):
     ]
 
 
+def test_orders_with_nulls_and_copies_count_once_in_every_batch(warehouse, feed):
+    lines, june = feed("lines"), date(2017, 6, 1)
+    blank = order("o1", bought=None, status=None)
+    first = staged("orders", order("o1"), blank, order("o2"), order(None), "", "too,short")
+    last = staged("orders", order("o1", status="approved"), order("o1", status="done"), at=THIRD)
+    late = staged("orders", order("o1", status="shipped"), at=SECOND)
+    for sent, expected in (
+        ([], set()),
+        (first + first, {(None, None, 1), (june, "placed", 1)}),
+        (last, {(june, "done", 1), (june, "placed", 1)}),
+        (late + first, {(june, "done", 1), (june, "placed", 1)}),
+    ):
+        lines.send(*sent)
+        monitors.stream_order_status(warehouse, lines.stream).awaitTermination()
+        assert set(rows(warehouse.table(monitors.ORDERS_BY_STATUS))) == expected
+
+
+def test_a_hot_order_is_thinned_and_its_state_stays_out_of_python(spark, warehouse, feed):
+    lines, versions = feed("lines"), 25_000
+    lines.send(*staged("orders", *[order("hot")] * versions, order("hot", status="done")))
+
+    def run():
+        query = monitors.stream_order_status(warehouse, lines.stream)
+        query.awaitTermination()
+        (state,) = query.lastProgress["stateOperators"]
+        assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 1)
+
+    assert shuffled_by(spark, run).size < versions / 10
+    assert rows(warehouse.table(monitors.ORDERS_BY_STATUS)) == [(date(2017, 6, 1), "done", 1)]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_every_row_in_several_batches(spark, warehouse, tmp_path, files):
     batches, export = [], str(tmp_path / "export")

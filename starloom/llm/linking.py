near_dedup: rule out non-matches before shuffling or confirming them

Symptom: Five times the documents took 6.5 times the shuffle, and 8 times the task seconds in the tile comparisons.
Evidence: From 0.10 to 0.51 GB the tiles went from 20 to 162 task seconds, intersecting near misses pair by pair. Every band was shuffled twice, and joins moved sketches and texts that they then dropped.
Fix: Count a tile's common shingles in bulk and confirm only pairs that reach the threshold. Count buckets before drawing pivots, and put the bounded Bloom filter before the joins.
Effect: at 0.6 GB of input CPU 439 -> 476 s, shuffle 1.65 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.90 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 7255 -> 2580 s, shuffle 21.72 -> 15.16 GB, spill 6.41 -> 2.92 GB, read 18.80 -> 18.95 GB, longest task 115 -> 28 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 5611 -> 707 s, shuffle 2.09 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.81 GB, longest task 367 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from starloom.llm.blocks import Columns, map_batches, struct_lists, values
 from starloom.operators.components import component_roots
 from starloom.operators.frames import union_all
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import sieve, skew_join
 from starloom.sources.scratch import materialize, stored_step
 
 # The side of a tile holds about this many members, or fewer if their texts exceed these bytes.
@@ -44,12 +44,15 @@ class Matcher:
     """How to decide on a link.
 
     ``screen`` takes two lists of sketches, and marks in a matrix the pairs worth a closer look.
-    For those, ``confirm`` gets what ``prepare`` has made of the two texts.
+    For those, ``confirm`` gets what ``prepare`` has made of the two texts. Where a tile has
+    several such pairs, ``narrow`` first gets the two lists of their texts, and marks those that
+    ``confirm`` may accept.
     """
 
     screen: Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray]
     prepare: Callable[[bytes], Any]
     confirm: Callable[[Any, Any], bool]
+    narrow: Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray] | None = None
 
 
 class _Side(NamedTuple):
@@ -82,13 +85,18 @@ def linked_groups(
 
 @stored_step
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that have several. Buckets with the same members become one."""
+    """The members of the buckets that have several. Buckets with the same members become one.
+
+    Most buckets have a single member, so all are only counted before the others are looked into.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where("size > 1"), "sizes")
+    members = materialize(skew_join(sieve(sizes, "bucket")(members), sizes, "bucket"), "members")
     buckets = members.groupBy("bucket").agg(
         F.min_by("node", F.xxhash64("node")).alias("pivot"),
-        F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("content"),
     )
-    shared = skew_join(members, buckets.where("size > 1"), "bucket")
+    shared = skew_join(members, buckets, "bucket")
     return shared.selectExpr("content AS bucket", "node", "pivot", "size").distinct()
 
 
@@ -103,7 +111,7 @@ def _pivot_tiles(shared: DataFrame, items: DataFrame) -> DataFrame:
     alone = items.selectExpr("node", "array(struct(node AS group, sketch, text)) AS side")
     pairs = shared.where("node <> pivot").select("node", "pivot").distinct()
     pairs = pairs.join(alone.toDF("node", "left"), "node")
-    tiles = skew_join(pairs, alone.toDF("pivot", "right"), "pivot")
+    tiles = skew_join(pairs, sieve(shared, "pivot")(alone.toDF("pivot", "right")), "pivot")
     return tiles.select("left", "right", F.lit(False).alias("diagonal"))
 
 
@@ -144,7 +152,7 @@ def _unsettled_members(
 def _block_tiles(unsettled: DataFrame, items: DataFrame) -> DataFrame:
     """One tile for every two blocks of a bucket, unless both are of its largest group."""
     blocks = (
-        unsettled.join(items, "node")
+        unsettled.join(sieve(unsettled, "node")(items), "node")
         .groupBy("bucket", "block", "minor_blocks", "major_blocks")
         .agg(F.collect_list(F.struct("group", "sketch", "text")).alias("side"))
     )
@@ -206,6 +214,9 @@ def _spanning_links(
     """Confirm the screened pairs of a tile, skipping those that earlier links have connected."""
     wanted = (np.less if diagonal else np.not_equal).outer(left.groups, right.groups)
     wanted &= matcher.screen(left.sketches, right.sketches)
+    if matcher.narrow and np.count_nonzero(wanted) > 1:
+        rows, columns = wanted.any(axis=1), wanted.any(axis=0)
+        wanted[np.ix_(rows, columns)] &= matcher.narrow(left.texts[rows], right.texts[columns])
     prepared = cache(matcher.prepare)
     groups = np.concatenate([left.groups, right.groups])
     for i, j in zip(*np.nonzero(wanted)):

@@ -16,12 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import bounds_of
 from starloom.llm.blocks import Columns, map_blocks, values
 from starloom.llm.corpus import Corpus, read_table
 from starloom.llm.hyperminhash import BUCKETS, SKETCH, band_keys, jaccard, sketches
 from starloom.llm.linking import Matcher, linked_groups
-from starloom.llm.tokens import shingle_hashes, shingles
-from starloom.operators.joins import skew_join
+from starloom.llm.tokens import lengths, shingle_hashes, shingles
+from starloom.operators.joins import sieve, skew_join
 from starloom.sources.scratch import materialize, stored_step
 
 SIMILARITY = 0.75
@@ -75,7 +76,8 @@ def _components(corpus: Corpus, similarity: float, shingle_words: int) -> DataFr
     sets = materialize(equal.agg(F.min("row").alias("node")), "sets")
 
     def describe(nodes: DataFrame) -> DataFrame:
-        wanted = sets.join(nodes, "node").selectExpr("node", "sketch", "node AS row")
+        wanted = sieve(nodes, "node")(sets).join(nodes, "node")
+        wanted = wanted.selectExpr("node", "sketch", "node AS row")
         return corpus.with_texts(materialize(wanted, "wanted"))
 
     bands = partial(_bands, rows_per_band(similarity))
@@ -120,7 +122,27 @@ def _matcher(similarity: float, shingle_words: int) -> Matcher:
         common = len(a & b)
         return common * least.denominator >= (len(a) + len(b) - common) * least.numerator
 
-    return Matcher(screen, lambda text: shingles(text.lower(), shingle_words), confirm)
+    def narrow(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
+        """Variants of one text often lie too closely below the threshold for a sketch to tell."""
+        sets = shingle_hashes([text.lower() for text in (*left, *right)], shingle_words)
+        a, b = sets[: len(left)], sets[len(left) :]
+        common = _common_counts(a, b)
+        return common / (np.add.outer(lengths(a), lengths(b)) - common) >= similarity
+
+    return Matcher(screen, lambda text: shingles(text.lower(), shingle_words), confirm, narrow)
+
+
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each left set shares with each right one. No set may be empty."""
+    elements, numbers = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    *each_left, all_right = np.split(numbers, np.cumsum(lengths(left)))
+    starts = bounds_of(lengths(right))[:-1]
+    counts = np.empty((len(left), len(right)), np.int32)
+    for row, own in enumerate(each_left):
+        held = np.zeros(len(elements), bool)
+        held[own] = True
+        counts[row] = np.add.reduceat(held[all_right], starts, dtype=np.int32)
+    return counts
 
 
 def _unpacked(packed: Sequence[bytes]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """HyperMinHash, and near-duplicate groups against exact similarities of all pairs."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tests.llm.samples import (
     prose,
     reworded,
 )
+from tests.plans import shuffled_by
 
 
 def expected_groups(ids, texts):
@@ -73,6 +75,32 @@ def test_chains_of_copies_around_the_threshold(spark):
     assert bag(near_dedup.near_duplicates(documents(spark, texts))) == bag(expected)
 
 
+def test_variants_just_below_the_threshold_are_not_confirmed_pair_by_pair(spark, monkeypatch):
+    confirmed, matcher = spark.sparkContext.accumulator(0), near_dedup._matcher(0.75, 5)
+
+    def counted(a, b):
+        confirmed.add(1)
+        return matcher.confirm(a, b)
+
+    monkeypatch.setattr(near_dedup, "_matcher", lambda *_: replace(matcher, confirm=counted))
+    # Endings of 20 words leave 120 of 160 shingles in common, exactly the threshold; 21 are below.
+    start = [f"w{at}" for at in range(124)]
+    endings = [[f"e{n}x{at}" for at in range(21 if n % 20 else 20)] for n in range(100)]
+    texts = [" ".join(start + ending) for ending in endings] + [None, ""]
+    expected = expected_groups(range(len(texts)), texts)
+    assert sum(not kept for *_, kept in expected) == 4
+    assert bag(near_dedup.near_duplicates(documents(spark, texts))) == bag(expected)
+    assert confirmed.value < 15 * len(texts)
+
+
+def test_a_band_that_no_other_document_has_is_shuffled_once(spark):
+    texts = [" ".join(f"d{n}x{at}" for at in range(30)) for n in range(300)]
+    docs = documents(spark, [*texts, texts[0] + " more"])
+    bands = hyperminhash.BUCKETS // near_dedup.rows_per_band(0.75)
+    moved = shuffled_by(spark, lambda: near_dedup.near_duplicates(docs))
+    assert moved.rows < 1.5 * bands * len(texts)
+
+
 def test_groups_of_a_data_folder(spark, corpus_folder, corpus_texts):
     expected = expected_groups(range(len(corpus_texts)), corpus_texts)
     assert bag(near_dedup.run_near_dedup(spark, corpus_folder)) == bag(expected)
